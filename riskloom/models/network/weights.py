@@ -1,6 +1,7 @@
 """The network's tensors: their shapes, their first values, and the table they are stored in."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,7 @@ Weights = dict[str, np.ndarray]
 
 WEIGHTS_SCHEMA = "tensor string, shape array<int>, vals array<float>"
 TOWERS = ("t1", "t2")
+OUTPUT_SCALE = 0.1
 
 # Weights are collected and broadcast. Their size depends on the feature count alone, and is held to this.
 MOST_VALUES = 64_000_000
@@ -59,8 +61,12 @@ def head_count(weights: Weights) -> int:
     return weights["res"].shape[1] // weights["q1"].shape[1]
 
 
-def fresh_weights(architecture: Architecture, features: int, seed: int) -> Weights:
-    """Glorot-uniform layers, truncated-normal attention, and gates and embedding uniform within 0.05."""
+def fresh_weights(architecture: Architecture, features: int, seed: int, odds: Sequence[float] = (1, 1)) -> Weights:
+    """Glorot-uniform layers, truncated-normal attention, and gates and embedding uniform within 0.05.
+
+    The output layers start small and at each label's ``odds``. Parallel training takes few steps on a small
+    table, and would otherwise spend them all on finding the base rate and silencing dropout noise.
+    """
     rng = np.random.default_rng(seed)
 
     def first_values(name: str, shape: tuple[int, ...]) -> np.ndarray:
@@ -77,7 +83,11 @@ def fresh_weights(architecture: Architecture, features: int, seed: int) -> Weigh
             values[far] = rng.standard_normal(far.sum())
         return values
 
-    return {name: first_values(name, shape).astype(np.float32) for name, shape in architecture.shapes(features).items()}
+    weights = {name: first_values(name, shape) for name, shape in architecture.shapes(features).items()}
+    for tower, label_odds in zip(TOWERS, odds):
+        weights[f"{tower}c_w"] *= OUTPUT_SCALE
+        weights[f"{tower}c_b"] += math.log(label_odds)
+    return {name: tensor.astype(np.float32) for name, tensor in weights.items()}
 
 
 def load_weights(table: DataFrame) -> Weights:

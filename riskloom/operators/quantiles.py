@@ -68,7 +68,7 @@ def exact_quantiles(values: DataFrame, brackets: Mapping[int, Row], bins: int =
         .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
         .drop("bracketed")
     )
-    ranked = running_totals(cells, ["pos"], ["low"], ["n"]).withColumn("start", F.expr("n_through - n"))
+    ranked = running_totals(cells, ["pos"], ["low", "high"], ["n"]).withColumn("start", F.expr("n_through - n"))
 
     # Quantile i lies between the ranks `below` and `above`. Integer arithmetic keeps them exact.
     below, above = f"(n_total - 1) * i div {bins}", f"((n_total - 1) * i + {bins - 1}) div {bins}"
