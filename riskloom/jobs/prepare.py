@@ -7,8 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.columns import ROW_COLUMNS, VECTORS
-from riskloom.operators.feature_config import FeatureConfig, feature_names, fit_config, load_config, save_config
+from riskloom.operators.feature_config import (
+    MOMENTS,
+    FeatureConfig,
+    feature_names,
+    fit_config,
+    fit_config_on_edges,
+    load_config,
+    save_config,
+)
 from riskloom.operators.feature_vectors import feature_vectors, pack_vectors
+from riskloom.operators.quantiles import approximate_edges
 from riskloom.operators.validation import check_feature_table, count_failures, failing_rows
 from riskloom.session import concurrently
 from riskloom.sources import filesystem
@@ -32,6 +41,19 @@ def fit_and_save_config(table: DataFrame, features: Sequence[str], output: str)
     return load_config(table.sparkSession, f"{output}/config")
 
 
+def fit_approximate_config(table: DataFrame, features: Sequence[str], output: str, rank_error: float) -> DataFrame:
+    """Store a ``config`` whose edges are within ``rank_error`` of their rank, so that no value is shuffled.
+
+    Returns every sketched ``edge`` with its number ``i``, equal ones too, beside its feature's exact moments.
+    """
+    sketched = write_table(approximate_edges(table, features, [], rank_error), f"{output}/edges")
+    edges = dict(sketched.select("pos", "edges").collect())
+    config = fit_config_on_edges(table, {feature: edges.get(pos, []) for pos, feature in enumerate(features)})
+    saved = save_config(table.sparkSession, config, f"{output}/config")
+    listed = sketched.select("pos", "n_values", F.posexplode("edges").alias("i", "edge"))
+    return saved.join(listed, "pos").select("feature", "i", "edge", "n_values", *MOMENTS)
+
+
 def build_vectors(table: DataFrame, features: Sequence[str], output: str, fit_on: DataFrame | None = None) -> DataFrame:
     """Store ``config`` and ``vectors`` in ``output``, and return the latter.
 

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import require_columns
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import lookup_join, measure_bytes
 from riskloom.operators.ordering import with_position
 
-BYTES_PER_CLASS = 48
-
 
 def fit_classes(df: DataFrame, column: str) -> DataFrame:
     """Each non-null ``class_name`` with its ``code``, numbered from 0 in code point order, not by frequency."""
@@ -19,14 +17,11 @@ def fit_classes(df: DataFrame, column: str) -> DataFrame:
 
 def encode(df: DataFrame, classes: DataFrame, column: str, output: str) -> DataFrame:
     """Add ``output``: the code of the class in ``column``, null for null and for an unknown class."""
-    return _look_up(df, classes.withColumnsRenamed({"class_name": column, "code": output}), column, classes)
+    codes = classes.withColumnsRenamed({"class_name": column, "code": output})
+    return lookup_join(df, codes, [column], "left", measure_bytes(classes, "class_name"))
 
 
 def decode(df: DataFrame, classes: DataFrame, column: str, output: str) -> DataFrame:
     """Add ``output``: the name of the class whose code is in ``column``."""
-    return _look_up(df, classes.withColumnsRenamed({"code": column, "class_name": output}), column, classes)
-
-
-def _look_up(df: DataFrame, renamed: DataFrame, key: str, classes: DataFrame) -> DataFrame:
-    n_bytes = classes.agg(F.sum(F.octet_length(F.col("class_name").cast("string")) + BYTES_PER_CLASS)).collect()[0][0]
-    return lookup_join(df, renamed, [key], "left", n_bytes or 0)
+    names = classes.withColumnsRenamed({"code": column, "class_name": output})
+    return lookup_join(df, names, [column], "left", measure_bytes(classes, "class_name"))

@@ -1,20 +1,21 @@
 """The feature config: what is fitted once per feature, and then applied unchanged to all later data."""
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.bins import right_closed
 from riskloom.functions.numeric import round_constant
-from riskloom.operators.quantiles import BINS, approximate_edges, bracket_ranks, exact_quantiles
+from riskloom.operators.quantiles import BINS, exact_distributions
 from riskloom.operators.reshape import stack_values, with_steps
+from riskloom.operators.sketches import moments
 from riskloom.sources.tables import inline_table, write_table
 
 SCHEMA = "pos int, feature string, mean double, std double, edges array<double>, bin_mean double, bin_std double"
+MOMENTS = ("mean", "std", "bin_mean", "bin_std")
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,8 @@ class FeatureStats:
 
     def rounded(self) -> "FeatureStats":
         """The constants to four decimal places, which is how the transforms use them."""
-        moments = {name: round_constant(getattr(self, name)) for name in ("mean", "std", "bin_mean", "bin_std")}
-        return replace(self, edges=tuple(map(round_constant, self.edges)), **moments)
+        constants = {name: round_constant(getattr(self, name)) for name in MOMENTS}
+        return replace(self, edges=tuple(map(round_constant, self.edges)), **constants)
 
 
 # One entry per feature, in the order of the model's input arrays.
@@ -44,45 +45,27 @@ def feature_names(config: FeatureConfig) -> list[str]:
 
 def fit_config(df: DataFrame, features: Sequence[str], bins: int = BINS) -> FeatureConfig:
     """Fit exactly on all rows of ``df``, in two scans however many features there are."""
-    values = stack_values(df, features)
-    summaries = bracket_ranks(values, bins)
-    at_or_below: dict[int, dict[float, int]] = defaultdict(dict)
-    for row in exact_quantiles(values, summaries, bins).collect():
-        at_or_below[row.pos][row.edge] = row.n_through
-
-    config = []
-    for pos, feature in enumerate(features):
-        edges = sorted(at_or_below[pos])
-        through = [0, *(at_or_below[pos][edge] for edge in edges[1:])]
-        sizes = {number: through[number + 1] - through[number] for number in range(len(edges) - 1)}
-        config.append(_stats(feature, summaries.get(pos), edges, sizes))
-    return config
-
-
-def sketch_features(df: DataFrame, features: Sequence[str], rank_error: float, bins: int = BINS) -> dict[int, Row]:
-    """Per feature position, its moments and ``bins + 1`` edges that are within ``rank_error`` of their rank."""
-    return {row.pos: row for row in approximate_edges(stack_values(df, features), ["pos"], rank_error, bins).collect()}
+    return [
+        FeatureStats(feature, found.mean, found.std, found.edges, *_bin_moments(found.bin_sizes))
+        for feature, found in zip(features, exact_distributions(df, features, bins))
+    ]
 
 
-def config_from_sketches(df: DataFrame, features: Sequence[str], sketches: Mapping[int, Row]) -> FeatureConfig:
-    """A config on the edges of :func:`sketch_features`. Its moments are exact, and only counts are shuffled."""
-    edges = [sorted(set(sketches[pos].edges or [])) if pos in sketches else [] for pos in range(len(features))]
-    binned = with_steps(stack_values(df, features), "bin", [right_closed(each) for each in edges])
-    sizes: dict[int, dict[int, int]] = defaultdict(dict)
-    for pos, number, size in binned.groupBy("pos", "bin").count().collect():
-        if number is not None:
-            sizes[pos][number] = size
-    return [_stats(feature, sketches.get(pos), edges[pos], sizes[pos]) for pos, feature in enumerate(features)]
-
-
-def _stats(feature: str, summary: Row | None, edges: Sequence[float], sizes: Mapping[int, int]) -> FeatureStats:
-    if summary is None:
-        return FeatureStats(feature)
-    stats = FeatureStats(feature, summary.mean, summary.std, tuple(edges))
+def _bin_moments(sizes: Sequence[int]) -> tuple[float | None, float | None]:
     if not sizes:
-        return stats
-    n, total, squares = (sum(size * number**power for number, size in sizes.items()) for power in range(3))
-    return replace(stats, bin_mean=total / n, bin_std=math.sqrt((n * squares - total**2) / (n * (n - 1))))
+        return None, None
+    n, total, squares = (sum(size * number**power for number, size in enumerate(sizes)) for power in range(3))
+    return total / n, math.sqrt((n * squares - total**2) / (n * (n - 1)))
+
+
+def fit_config_on_edges(df: DataFrame, edges: Mapping[str, Sequence[float]]) -> FeatureConfig:
+    """Fit the exact moments for features whose ``edges`` are given, such as sketched ones, in one scan."""
+    features, distinct = list(edges), [tuple(sorted(set(each))) for each in edges.values()]
+    binned = with_steps(stack_values(df, features), "bin", [right_closed(each) for each in distinct])
+    config = [FeatureStats(feature, edges=each) for feature, each in zip(features, distinct)]
+    for row in moments(binned, ["pos"], F.avg("bin").alias("bin_mean"), F.stddev("bin").alias("bin_std")).collect():
+        config[row.pos] = replace(config[row.pos], **{name: row[name] for name in MOMENTS})
+    return config
 
 
 def config_table(spark: SparkSession, config: FeatureConfig) -> DataFrame:
@@ -96,6 +79,7 @@ def save_config(spark: SparkSession, config: FeatureConfig, path: str) -> DataFr
 
 
 def load_config(spark: SparkSession, path: str) -> FeatureConfig:
+    """The config that :func:`save_config` stored. Fails if a feature's row is missing."""
     rows = sorted(spark.read.schema(SCHEMA).parquet(path).collect(), key=lambda row: row.pos)
     if not rows or [row.pos for row in rows] != list(range(len(rows))):
         raise ValueError(f"{path} holds no complete feature config")

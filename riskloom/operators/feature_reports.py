@@ -51,8 +51,7 @@ def feature_drift(df: DataFrame, features: Sequence[str], period: str, baseline:
 
 def quantiles_by(df: DataFrame, features: Sequence[str], group: str, rank_error: float) -> DataFrame:
     """Per ``group`` and feature with values, the approximate ``edge`` number ``i`` of 16 equal-frequency bins."""
-    edges = approximate_edges(stack_values(df, features, [group]).dropna(subset=["value"]), [group, "pos"], rank_error)
-    listed = edges.select("*", F.posexplode("edges").alias("i", "edge"))
+    listed = approximate_edges(df, features, [group], rank_error).select("*", F.posexplode("edges").alias("i", "edge"))
     return listed.select(group, name_at(features).alias("feature"), "i", "n_values", "edge")
 
 

@@ -12,16 +12,18 @@ from riskloom.functions.literals import array_literal
 from riskloom.functions.packing import pack, unpack
 from riskloom.functions.scaling import missing_indicator, standardize, standardize_bin
 from riskloom.operators.feature_config import FeatureConfig, FeatureStats, feature_names
-from riskloom.operators.reshape import coerce_numeric
+from riskloom.operators.reshape import coerce_numeric, stack_values, with_steps
 
 Closed = Literal["left", "right"]
 
 
-def bin_rule(stats: FeatureStats, closed: Closed) -> Steps:
-    """Left-closed bins on the rounded edges, or the right-closed bins that were fitted, on the exact edges."""
-    if closed not in ("left", "right"):
-        raise ValueError(f"closed must be 'left' or 'right', not {closed!r}")
-    return left_closed(stats.rounded().edges) if closed == "left" else right_closed(stats.edges)
+def _bin_rules(config: FeatureConfig, closed: Closed) -> list[tuple[FeatureStats, Steps]]:
+    """Left-closed bins with the rounded constants, or the right-closed bins that were fitted with the exact ones."""
+    if closed == "left":
+        return [(stats, left_closed(stats.edges)) for stats in map(FeatureStats.rounded, config)]
+    if closed == "right":
+        return [(stats, right_closed(stats.edges)) for stats in config]
+    raise ValueError(f"closed must be 'left' or 'right', not {closed!r}")
 
 
 def feature_vectors(df: DataFrame, config: FeatureConfig, keep: Sequence[str], closed: Closed = "left") -> DataFrame:
@@ -36,8 +38,8 @@ def feature_vectors(df: DataFrame, config: FeatureConfig, keep: Sequence[str], c
     values = F.array(*map(quoted, feature_names(config)))
     means, stds = array_literal(stats.mean for stats in rounded), array_literal(stats.std for stats in rounded)
     binned = [
-        standardize_bin(stats.feature, bin_rule(stats, closed), stats.bin_mean, stats.bin_std)
-        for stats in (rounded if closed == "left" else config)
+        standardize_bin(stats.feature, bins, stats.bin_mean, stats.bin_std)
+        for stats, bins in _bin_rules(config, closed)
     ]
     return coerce_numeric(df, feature_names(config)).select(
         *keep,
@@ -47,10 +49,13 @@ def feature_vectors(df: DataFrame, config: FeatureConfig, keep: Sequence[str], c
     )
 
 
-def with_bin_numbers(df: DataFrame, config: FeatureConfig, closed: Closed) -> DataFrame:
-    """Add ``bins``: each feature's bin number in the order of the config, null where its value is in no bin."""
-    bins = F.array(*(bin_rule(stats, closed).of(stats.feature) for stats in config))
-    return coerce_numeric(df, feature_names(config)).withColumn("bins", bins)
+def standardized_bins(df: DataFrame, config: FeatureConfig, keep: Sequence[str], closed: Closed) -> DataFrame:
+    """One row per input row and feature: ``keep``, ``pos``, the ``bin`` (null if none) and its z-score ``f_qcut``."""
+    constants, rules = zip(*_bin_rules(config, closed))
+    mean = F.get(array_literal(stats.bin_mean for stats in constants), "pos")
+    std = F.get(array_literal(stats.bin_std for stats in constants), "pos")
+    binned = with_steps(stack_values(df, feature_names(config), keep), "bin", rules)
+    return binned.select(*keep, "pos", "bin", standardize(F.col("bin"), mean, std).alias("f_qcut"))
 
 
 def pack_vectors(df: DataFrame) -> DataFrame:

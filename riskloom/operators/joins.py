@@ -13,7 +13,9 @@ from riskloom.session import shuffle_width
 # Keys are counted in this many hash slots per task, so a hot key has few neighbours to share its salt.
 SLOTS_PER_TASK = 32
 
+# The largest table that is broadcast, and what a narrow row costs in a join's hash table besides its text.
 BROADCAST_BYTES = 64 << 20
+BYTES_PER_ROW = 64
 
 
 def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -23,6 +25,11 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     return winners.select(*keys, "winner.*").select(*map(quoted, df.columns))
 
 
+def measure_bytes(lookup: DataFrame, text: str) -> int:
+    """The size in a join of a table that has the column ``text`` and a few numbers."""
+    return lookup.agg(F.sum(F.octet_length(F.col(text).cast("string")) + BYTES_PER_ROW)).first()[0] or 0
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", lookup_bytes: int | None = None
 ) -> DataFrame:

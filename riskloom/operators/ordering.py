@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType
 from riskloom.functions.bins import Steps
 from riskloom.functions.literals import array_literal
 from riskloom.operators.reshape import with_steps
-from riskloom.operators.sketches import FINEST_RANK_ERROR, summarize
+from riskloom.operators.sketches import FINEST_RANK_ERROR, sketch_quantiles
 from riskloom.session import shuffle_width
 from riskloom.sources.workspace import materialize
 
@@ -29,18 +29,20 @@ def bucket_count(spark: SparkSession) -> int:
     return BUCKETS_PER_TASK * shuffle_width(spark)
 
 
-def value_buckets(values: DataFrame) -> Steps:
-    """Ranges of ``value`` with about equally many rows. They balance the work and never change a result."""
+def with_value_buckets(tallies: DataFrame, values: DataFrame) -> DataFrame:
+    """Add ``bucket``: the number of an ascending range of ``value``, or -1 for null.
+
+    The ranges hold about equally many rows of ``values``, the rows that were tallied. They balance the work
+    and never change a result.
+    """
     count = bucket_count(values.sparkSession)
     ranks = [step / count for step in range(1, count)]
-    summary = summarize(values.select("value"), [], ranks, max(2 / count, FINEST_RANK_ERROR))
-    cuts = sorted(set(summary.select("quantiles").collect()[0].quantiles or []))
-    return Steps(cuts, range(len(cuts) + 1), missing=-1)
+    sketched = sketch_quantiles(values, ["value"], [], ranks, max(2 / count, FINEST_RANK_ERROR))
+    cuts = sorted({cut for row in sketched.collect() for cut in row.quantiles})
+    return with_steps(tallies, "bucket", Steps(cuts, range(len(cuts) + 1), missing=-1))
 
 
-def running_totals(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], counts: Sequence[str]
-) -> DataFrame:
+def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """For each of ``counts`` add ``<count>_through``, its sum up to and including the row, and ``<count>_total``.
 
     Within a ``by`` group, rows are ordered by the column ``bucket`` and then by ``order``. Each bucket gets
@@ -74,13 +76,6 @@ def running_totals(
     return rows.withColumns({**through, **totals}).where("is_data").drop("is_data", "bucket")
 
 
-def running_totals_by_value(
-    tallies: DataFrame, by: Sequence[str], counts: Sequence[str], buckets: Steps
-) -> DataFrame:
-    """:func:`running_totals` in ascending order of ``value``, which must be unique within a group."""
-    return running_totals(with_steps(tallies, "bucket", buckets), by, ["value"], counts)
-
-
 def with_position(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Add ``name``: the row's place, from 0, in a total order of any type.
 

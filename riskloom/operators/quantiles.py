@@ -1,106 +1,178 @@
 """Edges of equal-frequency bins for many columns at once, exact or within a stated error.
 
-Exact edges need no sort of the data. A sketch brackets every wanted rank; a second scan only counts the
-values between the brackets, and keeps apart the few percent that lie within them.
+Exact edges take two scans and no sort of the table. The first sketches a narrow bracket around every wanted
+rank, which cuts a column's range into stretches: a gap, a bracket, the next gap, and so on. The second only
+counts the values in the gaps, and tallies the few percent that lie within brackets. The wanted ranks are then
+looked up in those tallies. The sketch decides how much work that is, never what the result is.
 """
 
+import math
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.bins import Steps, just_above
-from riskloom.operators.ordering import running_totals
-from riskloom.operators.reshape import with_steps
-from riskloom.operators.sketches import summarize
+from riskloom.functions.literals import array_literal
+from riskloom.operators.reshape import coerce_numeric, stack_values, with_steps
+from riskloom.operators.sketches import sketch_quantiles
 from riskloom.session import shuffle_width
+from riskloom.sources.tables import inline_table
 
 BINS = 16
 
 # A bracket reaches this far, as a share of the values, to either side of a wanted rank.
 BRACKET_REACH = 0.001
 
+# In a column with fewer values a bracket would span too few ranks, so all its values are tallied.
+FEWEST_TO_BRACKET = 10_000
 
-def _cuts_per_bracket(values: DataFrame) -> int:
-    """A wide cluster cuts brackets into slices, so that even the values within one go to several tasks."""
-    return min(2 + shuffle_width(values.sparkSession) // 32, 16)
+# The sums of a tally: its count, its values, and their distances from the median, plain and squared.
+SUMS = ("n", "total", "offsets", "squares")
 
 
-def bracket_ranks(values: DataFrame, bins: int = BINS) -> dict[int, Row]:
-    """First scan: per ``pos``, the moments and the sketched values around every inner edge."""
-    offsets = np.linspace(-BRACKET_REACH, BRACKET_REACH, _cuts_per_bracket(values))
-    if not 1 <= bins < 0.5 / BRACKET_REACH:
-        raise ValueError(f"bins must be between 1 and {int(0.5 / BRACKET_REACH) - 1}")
-    ranks = [edge / bins + offset for edge in range(1, bins) for offset in offsets]
-    return {row.pos: row for row in summarize(values, ["pos"], ranks, BRACKET_REACH).collect()}
+@dataclass(frozen=True)
+class Distribution:
+    """A column's mean, sample deviation, distinct quantile edges, and the sizes of the right-closed bins."""
+
+    mean: float | None = None
+    std: float | None = None
+    edges: Sequence[float] = ()
+    bin_sizes: Sequence[int] = ()
 
 
-def _stretches(sketched: Sequence[float], per_bracket: int) -> Steps:
-    """Number the stretches of the value range: a gap, the slices of a bracket, the next gap, and so on."""
-    cuts: list[float] = []
-    for index, value in enumerate(sketched, start=1):
-        closes_bracket = index % per_bracket == 0
-        cuts.append(max([just_above(value) if closes_bracket else value, *cuts[-1:]]))
-    return Steps(cuts, range(len(cuts) + 1))
+def exact_distributions(df: DataFrame, names: Sequence[str], bins: int = BINS) -> list[Distribution]:
+    """The distribution of each named column's clean numbers. Quantiles are linearly interpolated."""
+    if not 1 <= bins < 0.5 / BRACKET_REACH:
+        raise ValueError(f"bins must be between 1 and {int(0.5 / BRACKET_REACH) - 1}")
+    medians, steps = _bracket(df, names, bins)
+    values = with_steps(stack_values(df, names).where("value IS NOT NULL"), "stretch", steps)
+    tallies = _tally(values, medians).persist()
+    try:
+        stretches = _summarize(tallies)
+        ranked = _look_up_ranks(values, tallies, stretches, bins)
+    finally:
+        tallies.unpersist()
+    return [_distribution(stretches[pos], ranked[pos], bins) for pos in range(len(names))]
 
 
-def _value_at(rank: Column) -> Column:
-    """The value of the given rank if it falls into this cell of ranks ``start`` to ``n_through - 1``."""
-    low, high, last = F.col("low"), F.col("high"), F.col("n_through") - 1
-    missed = F.raise_error("a quantile fell outside the bracket of its sketch; run the job again")
-    value = F.when((rank == F.col("start")) | (low == high), low).when(rank == last, high).otherwise(missed)
-    return F.when(rank.between(F.col("start"), last), value)
+def quantile_edges(df: DataFrame, names: Sequence[str], bins: int = BINS) -> DataFrame:
+    """Per named column (``feature``), the distinct exact edges of its bins: ``idx`` from 0 and ``edge``."""
+    found = zip(names, exact_distributions(df, names, bins))
+    rows = [(name, idx, edge) for name, each in found for idx, edge in enumerate(each.edges)]
+    return inline_table(df.sparkSession, rows, "feature string, idx int, edge double")
 
 
-def exact_quantiles(values: DataFrame, brackets: Mapping[int, Row], bins: int = BINS) -> DataFrame:
-    """Second scan: per ``pos`` and ``i`` from 0 to ``bins``, the linearly interpolated quantile ``edge``.
+def approximate_edges(
+    df: DataFrame, names: Sequence[str], by: Sequence[str], rank_error: float, bins: int = BINS
+) -> DataFrame:
+    """In one scan, per group and column (``pos``) with values: ``n_values`` and ``bins + 1`` ascending ``edges``.
 
-    ``n_through`` is the number of values at or below the edge, which gives the bin sizes for free.
+    The ends are the exact minimum and maximum; the others are within ``rank_error`` of their rank.
     """
-    per_bracket = _cuts_per_bracket(values)
-    sketched = {pos: row.quantiles for pos, row in brackets.items() if row.quantiles}
-    stretches = [_stretches(sketched.get(pos, []), per_bracket) for pos in range(max(brackets, default=0) + 1)]
-    bracketed = F.when(F.col("bucket") % per_bracket != 0, F.col("value"))
-    cells = (
-        with_steps(values.where(F.col("value").isNotNull()), "bucket", stretches)
-        .groupBy("pos", "bucket", bracketed.alias("bracketed"))
-        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .drop("bracketed")
+    ranks = [edge / bins for edge in range(bins + 1)]
+    sketched = sketch_quantiles(coerce_numeric(df, names), names, by, ranks, rank_error)
+    return sketched.withColumnsRenamed({"place": "pos", "quantiles": "edges"})
+
+
+def _bracket(df: DataFrame, names: Sequence[str], bins: int) -> tuple[list[float], list[Steps]]:
+    """First scan: each column's rough median, and the rule that numbers its stretches. Gaps are negative."""
+    # A wide cluster cuts every bracket into slices, so that even the values within one go to several tasks.
+    cuts_per_bracket = min(2 + shuffle_width(df.sparkSession) // 32, 16)
+    offsets = np.linspace(-BRACKET_REACH, BRACKET_REACH, cuts_per_bracket)
+    ranks = [0.5, *(edge / bins + offset for edge in range(1, bins) for offset in offsets)]
+    sketched = sketch_quantiles(coerce_numeric(df, names), names, [], ranks, 2 * BRACKET_REACH)
+
+    medians, steps = [0.0] * len(names), [Steps([], [0])] * len(names)
+    for pos, n_values, (median, *bounds) in sketched.collect():
+        medians[pos] = median
+        if n_values >= FEWEST_TO_BRACKET:
+            numbers = [place if place % cuts_per_bracket else -1 - place for place in range(len(bounds) + 1)]
+            cuts = (just_above(bound) if number < 0 else bound for bound, number in zip(bounds, numbers[1:]))
+            steps[pos] = Steps(list(accumulate(cuts, max)), numbers)
+    return medians, steps
+
+
+def _tally(values: DataFrame, medians: Sequence[float]) -> DataFrame:
+    """Second scan: one row per gap and per distinct value in a bracket, with its range and ``SUMS``."""
+    offset = F.col("value") - F.get(array_literal(medians), "pos")
+    return values.groupBy("pos", "stretch", F.expr("if(stretch < 0, NULL, value)").alias("bracketed")).agg(
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.count("*").alias("n"),
+        F.sum("value").alias("total"),
+        F.sum(offset).alias("offsets"),
+        F.sum(offset * offset).alias("squares"),
     )
-    ranked = running_totals(cells, ["pos"], ["low", "high"], ["n"]).withColumn("start", F.expr("n_through - n"))
-
-    # Quantile i lies between the ranks `below` and `above`. Integer arithmetic keeps them exact.
-    below, above = f"(n_total - 1) * i div {bins}", f"((n_total - 1) * i + {bins - 1}) div {bins}"
-    touching = F.expr(f"filter(sequence(0, {bins}), i -> {above} >= start AND {below} < n_through)")
-    neighbours = (
-        ranked.withColumn("i", F.explode(touching))
-        .groupBy("pos", "i")
-        .agg(
-            F.max(_value_at(F.expr(below))).alias("left"),
-            F.max(_value_at(F.expr(above))).alias("right"),
-            F.max(F.expr(f"(n_total - 1) * i % {bins} / {bins}")).alias("share"),
-            F.min("n_through").alias("left_through"),
-            F.max("n_through").alias("right_through"),
-        )
-    )
-    left, right = F.col("left"), F.col("right")
-    edge = left + (right - left) * F.col("share")
-    n_through = F.when(edge < right, F.col("left_through")).otherwise(F.col("right_through"))
-    return neighbours.select("pos", "i", edge.alias("edge"), n_through.alias("n_through"))
-
-
-def quantile_edges(values: DataFrame, bins: int = BINS) -> DataFrame:
-    """Per ``pos``, the distinct exact edges of ``bins`` equal-frequency bins: ``idx`` from 0 and ``edge``."""
-    edges = exact_quantiles(values, bracket_ranks(values, bins), bins).groupBy("pos")
-    listed = edges.agg(F.sort_array(F.collect_set("edge")).alias("edges"))
-    return listed.select("pos", F.posexplode("edges").alias("idx", "edge"))
 
 
-def approximate_edges(values: DataFrame, by: Sequence[str], rank_error: float, bins: int = BINS) -> DataFrame:
-    """In one scan, per group: the moments and ``bins + 1`` ascending ``edges``, null without values.
-
-    The ends are the exact minimum and maximum; the others are within ``rank_error`` of their rank.
-    """
-    summary = summarize(values, by, [edge / bins for edge in range(1, bins)], rank_error)
-    return summary.withColumn("edges", F.concat(F.array("low"), "quantiles", F.array("high"))).drop("quantiles")
+def _summarize(tallies: DataFrame) -> dict[int, list[Row]]:
+    """Per ``pos``, the range and ``SUMS`` of each of its stretches, in ascending order."""
+    sums = [F.min("low").alias("low"), F.max("high").alias("high"), *(F.sum(name).alias(name) for name in SUMS)]
+    stretches = defaultdict(list)
+    for row in sorted(tallies.groupBy("pos", "stretch").agg(*sums).collect(), key=lambda row: row.low):
+        stretches[row.pos].append(row)
+    return stretches
+
+
+def _neighbours(n_values: int, bins: int) -> list[tuple[int, int, float]]:
+    """For each inner quantile, the two ranks it lies between and how far it is from the first to the second."""
+    places = (divmod((n_values - 1) * edge, bins) for edge in range(1, bins))
+    return [(below, below + (rest > 0), rest / bins) for below, rest in places]
+
+
+def _look_up_ranks(
+    values: DataFrame, tallies: DataFrame, stretches: Mapping[int, list[Row]], bins: int
+) -> dict[int, dict[int, Row]]:
+    """Per ``pos`` and wanted rank: its ``value``, and ``through``, the number of values at or below that."""
+    ranks = defaultdict(set)
+    for pos, rows in stretches.items():
+        *starts, n_values = accumulate((row.n for row in rows), initial=0)
+        for below, above, _ in _neighbours(n_values, bins):
+            for rank in (below, above):
+                place = bisect_right(starts, rank) - 1
+                ranks[pos, rows[place].stretch, starts[place]].add(rank)
+
+    # At most two stretches per bin and column are wanted, so this table is small whatever the data.
+    listed = [(*key, sorted(members)) for key, members in ranks.items()]
+    schema, keys = "pos int, stretch int, start long, ranks array<long>", ["pos", "stretch"]
+    wanted = F.broadcast(inline_table(values.sparkSession, listed, schema))
+    if all(stretch >= 0 for _, stretch, _ in ranks):
+        counts = tallies.selectExpr(*keys, "bracketed AS value", "n")
+    else:
+        # The sketch missed a rank, which is very rare: a third scan tallies the gap that it fell into.
+        counts = values.join(wanted, keys, "left_semi").groupBy(*keys, "value").agg(F.count("*").alias("n"))
+
+    so_far = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.join(wanted, keys).withColumn("through", F.col("start") + F.sum("n").over(so_far))
+    found = placed.withColumn("rank", F.explode("ranks")).where("rank >= through - n AND rank < through")
+    ranked = defaultdict(dict)
+    for row in found.select("pos", "rank", "value", "through").collect():
+        ranked[row.pos][row.rank] = row
+    return ranked
+
+
+def _distribution(stretches: Sequence[Row], ranked: Mapping[int, Row], bins: int) -> Distribution:
+    if not stretches:
+        return Distribution()
+    n, total, offsets, squares = (sum(row[name] for row in stretches) for name in SUMS)
+    low, high = stretches[0].low, stretches[-1].high
+    if low == high:
+        return Distribution(low, 0.0 if n > 1 else None, (low,))
+
+    at_or_below = {high: n}
+    for below, above, share in _neighbours(n, bins):
+        left, right = ranked[below], ranked[above]
+        edge = min(left.value + (right.value - left.value) * share, right.value)
+        at_or_below[edge] = left.through if edge < right.value else right.through
+    # The lowest edge opens the first bin instead of closing one.
+    edges, through = zip(*sorted((at_or_below | {low: 0}).items()))
+    # The median is within one deviation of the mean, so this difference loses no precision.
+    spread = squares - offsets * offsets / n if math.isfinite(squares) else math.inf
+    sizes = tuple(end - start for start, end in pairwise(through))
+    return Distribution(total / n, math.sqrt(max(spread, 0) / (n - 1)), edges, sizes)

@@ -41,9 +41,9 @@ def stack_cases(cases: Mapping[str, Mapping[str, Column]], name: str) -> Column:
 
 def stack_vectors(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per example and position: ``keep``, ``pos`` and the entry of each model input there."""
-    arrays = [F.coalesce(F.col(name).cast("array<double>"), F.array()).alias(name) for name in VECTORS]
-    entries = df.select(*keep, F.posexplode(F.arrays_zip(*arrays)).alias("pos", "entry"))
-    return entries.select(*keep, "pos", "entry.*")
+    places = F.array_repeat(F.lit(True), F.greatest(*map(F.array_size, VECTORS)))
+    positions = df.select(*keep, *VECTORS, F.posexplode(places).alias("pos", "is_place"))
+    return positions.select(*keep, "pos", *(F.get(name, "pos").cast("double").alias(name) for name in VECTORS))
 
 
 def with_steps(values: DataFrame, name: str, steps: Steps | Sequence[Steps]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reports on a scored table: how good each score is per split, date, segment or window."""
+"""Reports on a scored table: how good each score is per split, date or segment."""
 
 from collections.abc import Sequence
 from itertools import combinations
@@ -11,10 +11,9 @@ from riskloom.functions.bins import open_ended
 from riskloom.functions.labels import in_a_split, is_known, label_rate
 from riskloom.functions.literals import array_literal, name_at
 from riskloom.functions.numeric import round_metric
-from riskloom.operators.ordering import value_buckets
-from riskloom.operators.quantiles import BINS, quantile_edges
+from riskloom.operators.quantiles import BINS, exact_distributions
 from riskloom.operators.reshape import coerce_numeric, stack_cases, stack_values, with_steps
-from riskloom.operators.separation import auc_ks, auc_ks_of_tallies, outcome, roc_curve, tally
+from riskloom.operators.separation import auc_ks, outcome, roc_curve
 from riskloom.sources.tables import inline_table
 
 # Reports by these columns show all three splits. Any other grouping is judged on the test split alone.
@@ -90,9 +89,7 @@ def group_profile(df: DataFrame, dimensions: Sequence[str], rates: dict[str, str
     ``rates`` maps an output column to the label it averages.
     """
     require_columns(df, [SPLIT, *dimensions, *rates.values()])
-    groups = {
-        name: {"group": F.when(in_population(name), F.col(quoted(name)).cast("string"))} for name in dimensions
-    }
+    groups = {name: {"group": F.when(in_population(name), F.col(quoted(name)).cast("string"))} for name in dimensions}
     return (
         df.where(in_a_split())
         .select(*map(quoted, rates.values()), stack_cases(groups, "dimension"))
@@ -130,26 +127,6 @@ def compare_on_common_rows(df: DataFrame, scores: Sequence[str], label: str) ->
     )
 
 
-def rolling_auc_ks(df: DataFrame, score: str, label: str, date: str = "biz_date", days: int = 28) -> DataFrame:
-    """Exact AUC and KS on the pooled rows of each ``yyyy-MM-dd`` date and the ``days - 1`` days before it.
-
-    Rows are counted per day and score first; only those counts are repeated for the windows they fall in.
-    """
-    require_columns(df, [label, date])
-    text = F.col(quoted(date)).cast("string")
-    day = F.unix_date(F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date")))
-    values = stack_values(df.where(is_known(label)), [score], [day.alias("day"), quoted(label)]).dropna()
-    windows = (
-        tally(values, ["day"], [outcome(label)])
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .groupBy((F.col("day") + F.col("age")).alias("last_day"), "value")
-        .agg(F.expr("sum(if(age = 0, rows, 0)) AS rows"), F.sum("bad0").alias("bad0"), F.sum("good0").alias("good0"))
-    )
-    metrics = auc_ks_of_tallies(windows, ["last_day"], [label], value_buckets(values))
-    last_day = F.date_from_unix_date("last_day").cast("string")
-    return metrics.where(F.col("size") > 0).select(last_day.alias(date), "n_rows", "n_bad", "auc", "ks")
-
-
 def ks_cutoffs(df: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
     """Cut each score at its training KS point, and show per split what that cut-off catches and costs.
 
@@ -188,12 +165,10 @@ def ks_cutoffs(df: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
 
 def score_band_profile(df: DataFrame, scores: Sequence[str], label: str, bands: int = BINS) -> DataFrame:
     """Size and bad rate per split in equal-frequency bands cut on the training rows. Band -1 has no score."""
-    edges: list[list[float]] = [[] for _ in scores]
-    for row in sorted(quantile_edges(stack_values(df.where(F.col(SPLIT) == TRAIN), scores), bands).collect()):
-        edges[row.pos].append(row.edge)
+    fitted = exact_distributions(df.where(F.col(SPLIT) == TRAIN), scores, bands)
     values = stack_values(df.where(in_a_split()), scores, [SPLIT, quoted(label)])
     return (
-        with_steps(values, "band", [open_ended(each, missing=-1) for each in edges])
+        with_steps(values, "band", [open_ended(each.edges, missing=-1) for each in fitted])
         .groupBy("pos", SPLIT, "band")
         .agg(
             F.count("*").alias("size"),

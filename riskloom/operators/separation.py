@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.columns import quoted
-from riskloom.functions.bins import Steps
-from riskloom.operators.ordering import running_totals_by_value, value_buckets
+from riskloom.functions.labels import is_known
+from riskloom.operators.ordering import running_totals, with_value_buckets
 from riskloom.operators.reshape import stack_cases
-from riskloom.operators.sketches import summarize
+from riskloom.operators.sketches import sketch_quantiles
 
 
 class Outcome(NamedTuple):
@@ -35,13 +35,13 @@ def folded(auc: Column) -> Column:
 
 
 def tally(values: DataFrame, by: Sequence[str], outcomes: Sequence[Outcome]) -> DataFrame:
-    """Per group and distinct ``value``: ``rows``, and ``bad<i>`` and ``good<i>`` for the i-th outcome."""
+    """Per group and distinct ``value``: its ``bucket``, ``rows``, and ``bad<i>`` and ``good<i>`` per outcome."""
     sums = [
         F.sum(weight).alias(f"{side}{index}")
         for index, each in enumerate(outcomes)
         for side, weight in each._asdict().items()
     ]
-    return values.groupBy(*by, "value").agg(F.count("*").alias("rows"), *sums)
+    return with_value_buckets(values.groupBy(*by, "value").agg(F.count("*").alias("rows"), *sums), values)
 
 
 def auc_ks(values: DataFrame, by: Sequence[str], outcomes: Mapping[str, Outcome]) -> DataFrame:
@@ -51,20 +51,20 @@ def auc_ks(values: DataFrame, by: Sequence[str], outcomes: Mapping[str, Outcome]
     ``n_scored``, ``n_bad``, ``n_good`` and their sum ``n_rows`` over the rows with a score; the ROC area as it
     is (``plain_auc``) and :func:`folded` (``auc``); and ``ks``. Metrics are null unless both classes occur.
     """
-    tallies = tally(values, by, list(outcomes.values()))
-    return auc_ks_of_tallies(tallies, by, list(outcomes), value_buckets(values))
+    return auc_ks_of_tallies(tally(values, by, list(outcomes.values())), by, list(outcomes))
 
 
 def auc_ks_of_tallies(
-    tallies: DataFrame, by: Sequence[str], targets: Sequence[str], buckets: Steps, carry: Sequence[str] = ()
+    tallies: DataFrame, by: Sequence[str], targets: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
-    """:func:`auc_ks` for rows that :func:`tally` has counted. Further counts in ``carry`` are summed per group."""
+    """:func:`auc_ks` for rows in the form of :func:`tally`. Further counts in ``carry`` are summed per group."""
     counts = ["rows", *carry, *(f"{side}{index}" for index in range(len(targets)) for side in Outcome._fields)]
     marked = tallies.withColumn("scored", F.col("value").isNotNull())
-    return _metrics(running_totals_by_value(marked, [*by, "scored"], counts, buckets), by, targets, carry)
+    return _metrics(running_totals(marked, [*by, "scored"], ["value"], counts), by, targets, carry)
 
 
 def _metrics(curve: DataFrame, by: Sequence[str], targets: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Reduce tallies with running totals. The area is the share of (bad, good) pairs that the bad row wins."""
     aggregates = ["sum(rows) AS size", "sum(if(scored, rows, 0)) AS n_scored"]
     aggregates += [f"sum({name}) AS {name}" for name in carry]
     cases = {}
@@ -100,9 +100,8 @@ def roc_curve(values: DataFrame, by: Sequence[str], label: str) -> DataFrame:
     ``bad`` and ``good`` count the rows at the threshold, ``tp`` and ``fp`` those at or above it, and
     ``n_bad`` and ``n_good`` those of the group. ``tpr`` and ``fpr`` are null if their class is absent.
     """
-    used = values.where(F.col("value").isNotNull() & F.col(quoted(label)).isin(0, 1))
-    tallies = tally(used, by, [outcome(label)]).drop("rows")
-    curve = running_totals_by_value(tallies, by, ["bad0", "good0"], value_buckets(used))
+    used = values.where(F.col("value").isNotNull() & is_known(label))
+    curve = running_totals(tally(used, by, [outcome(label)]), by, ["value"], ["bad0", "good0"])
     return curve.selectExpr(
         *map(quoted, by),
         "value AS threshold",
@@ -120,19 +119,19 @@ def auc_standard_errors(values: DataFrame, by: Sequence[str], label: str, min_cl
 
     The error is exact, needs no resampling, and is null where a class has fewer than ``min_class_rows``.
     """
-    tallies = tally(values, by, [outcome(label, F.col("value").isNotNull().cast("int"))]).drop("rows")
-    placed = running_totals_by_value(tallies, by, ["bad0", "good0"], value_buckets(values)).withColumns(
-        {
-            "beats": F.expr("try_divide(good0_through - good0 / 2, good0_total)"),
-            "beaten_by": F.expr("try_divide(bad0_total - bad0_through + bad0 / 2, bad0_total)"),
-        }
+    tallies = tally(values, by, [outcome(label, F.col("value").isNotNull().cast("int"))])
+    # Counted in half pairs, wins and losses are integers, whose sums do not depend on the order of the rows.
+    placed = running_totals(tallies, by, ["value"], ["bad0", "good0"]).selectExpr(
+        "*",
+        "CAST(2 * good0_through - good0 AS decimal(18)) AS wins",
+        "CAST(2 * (bad0_total - bad0_through) + bad0 AS decimal(18)) AS losses",
     )
     sums = placed.groupBy(*by).agg(
         F.sum("bad0").alias("n_bad"),
         F.sum("good0").alias("n_good"),
-        F.expr("try_divide(sum(bad0 * beats), sum(bad0))").alias("area"),
-        F.expr("try_divide(sum(bad0 * beats * beats), sum(bad0))").alias("bad_square"),
-        F.expr("try_divide(sum(good0 * beaten_by * beaten_by), sum(good0))").alias("good_square"),
+        F.expr("try_divide(sum(bad0 * wins), 2D * sum(good0) * sum(bad0)) AS area"),
+        F.expr("try_divide(sum(bad0 * wins * wins), power(2 * sum(good0), 2) * sum(bad0)) AS bad_square"),
+        F.expr("try_divide(sum(good0 * losses * losses), power(2 * sum(bad0), 2) * sum(good0)) AS good_square"),
     )
     variance = F.expr("(bad_square - area * area) / (n_bad - 1) + (good_square - area * area) / (n_good - 1)")
     enough = F.least("n_bad", "n_good") >= max(min_class_rows, 2)
@@ -147,26 +146,28 @@ def approximate_auc_ks(values: DataFrame, by: Sequence[str], label: str, error:
     ``error`` of the true one at every threshold, whatever the ties, which bounds both metrics.
     """
     points = round(2 / error)
-    is_bad = F.when(F.col(quoted(label)).isin(0, 1), F.col(quoted(label)) == 1)
-    classes = values.select(*by, is_bad.alias("is_bad"), F.when(is_bad.isNotNull(), F.col("value")).alias("value"))
-    summaries = summarize(classes, [*by, "is_bad"], [(point + 0.5) / points for point in range(points)], error / 4)
+    sides = {side: F.when(F.col(quoted(label)) == value, F.col("value")) for side, value in (("bad", 1), ("good", 0))}
+    # A third column, which has a value wherever the others have none, keeps groups without a used row present.
+    unused = F.when(F.coalesce(*sides.values()).isNull(), 0.0)
+    classes = values.select(*by, *(column.alias(name) for name, column in {**sides, "unused": unused}.items()))
+    ranks = [(point + 0.5) / points for point in range(points)]
     tallies = (
-        summaries.select(*by, "is_bad", "n_values", F.explode_outer("quantiles").alias("value"))
-        .repartition(*by or [F.lit(0)])
+        sketch_quantiles(classes, [*sides, "unused"], by, ranks, error / 4)
+        .withColumn("value", F.explode("quantiles"))
         .groupBy(*by, "value")
         .agg(
-            F.sum("n_values").alias("rows"),
-            F.count_if(F.col("is_bad")).alias("bad0"),
-            F.count_if(~F.col("is_bad")).alias("good0"),
+            F.expr("sum(if(place < 2, n_values, 0)) AS rows"),
+            F.expr("count_if(place = 0) AS bad0"),
+            F.expr("count_if(place = 1) AS good0"),
         )
     )
     # A group now has at most 2 * points rows, so a plain window is enough.
-    ascending = Window.partitionBy(*by, "scored").orderBy("value")
+    ascending = Window.partitionBy(*by).orderBy("value")
     frames = {"through": Window.currentRow, "total": Window.unboundedFollowing}
     sums = {
         f"{count}_{name}": F.sum(count).over(ascending.rowsBetween(Window.unboundedPreceding, end))
         for count in ("bad0", "good0")
         for name, end in frames.items()
     }
-    curve = tallies.withColumn("scored", F.col("value").isNotNull()).withColumns(sums)
+    curve = tallies.withColumns({"scored": F.lit(True), **sums})
     return _metrics(curve, by, [label]).select(*by, F.expr(f"size div {points}").alias("n_rows"), "auc", "ks")

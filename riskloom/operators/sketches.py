@@ -1,11 +1,12 @@
-"""One-pass summaries of stacked values: exact counts and moments, and quantiles within a stated error."""
+"""One-pass summaries of numbers: exact counts and moments, and quantiles within a stated error."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.columns import quoted
 from riskloom.functions.literals import array_literal
 from riskloom.session import shuffle_width
 
@@ -18,60 +19,46 @@ FINEST_RANK_ERROR = 0.0002
 TASKS_PER_MERGE = 16
 
 
-def _settled(mean: Column, std: Column) -> dict[str, Column]:
-    """Mean and deviation without the last-digit noise that summing leaves on a constant column."""
-    constant = F.col("low") == F.col("high")
-    return {
-        "mean": F.when(constant, F.col("low")).otherwise(mean),
-        "std": F.when(F.col("n_values") > 1, F.when(constant, 0.0).otherwise(std)),
-    }
+def moments(values: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    """Per group of stacked values: ``size``, ``n_values``, ``mean``, the sample deviation ``std``, and ``more``.
 
-
-def _aggregates() -> list[Column]:
-    return [
+    A constant group has exactly its value as mean and exactly 0 as deviation, without the noise of summing.
+    """
+    n_values, is_constant = F.count("value"), F.min("value") == F.max("value")
+    return values.groupBy(*by).agg(
         F.count("*").alias("size"),
-        F.count("value").alias("n_values"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-    ]
+        n_values.alias("n_values"),
+        F.when(is_constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
+        F.when(n_values > 1, F.when(is_constant, 0.0).otherwise(F.stddev_samp("value"))).alias("std"),
+        *more,
+    )
 
 
-def moments(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: ``size``, ``n_values``, ``low``, ``high``, ``mean`` and the sample deviation ``std``."""
-    return values.groupBy(*by).agg(*_aggregates()).withColumns(_settled(F.col("mean"), F.col("std")))
+def sketch_quantiles(
+    df: DataFrame, names: Sequence[str], by: Sequence[str], ranks: Sequence[float], rank_error: float
+) -> DataFrame:
+    """Per group and named column of doubles that has values there: its ``place``, ``n_values`` and ``quantiles``.
 
+    For each of ``ranks``, ``quantiles`` holds a value whose rank is within ``rank_error`` of it. The ranks 0
+    and 1 give the exact minimum and maximum. On a wide cluster the sketches are merged in two stages, so that
+    no task has to merge one from every input split.
+    """
+    size = _sketch_size(rank_error)
+    sketches = F.expr(f"array({', '.join(f'kll_sketch_agg_double({quoted(name)}, {size})' for name in names)})")
+    per_column = F.posexplode(sketches).alias("place", "sketch")
+    lanes = shuffle_width(df.sparkSession) // TASKS_PER_MERGE
+    if lanes > 1:
+        parts = df.withColumn("merge_lane", F.spark_partition_id() % lanes).groupBy(*by, "merge_lane").agg(per_column)
+        merged = parts.groupBy(*by, "place").agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
+    else:
+        merged = df.groupBy(*by).agg(per_column)
+    quantiles = F.kll_sketch_get_quantile_double("sketch", array_literal(ranks)).alias("quantiles")
+    counted = merged.withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
+    return counted.where("n_values > 0").select(*by, "place", "n_values", quantiles)
 
-def summarize(values: DataFrame, by: Sequence[str], ranks: Sequence[float], rank_error: float) -> DataFrame:
-    """:func:`moments` plus ``quantiles``: for each of ``ranks`` a value whose rank is within ``rank_error``.
 
-    On a wide cluster the sketches are merged in two stages, so no task merges one from every input split.
-    """
+def _sketch_size(rank_error: float) -> int:
     if rank_error < FINEST_RANK_ERROR:
         raise ValueError(f"rank_error must be at least {FINEST_RANK_ERROR}; use exact quantiles below that")
     needed = math.ceil((SAFETY * ERROR_SCALE / rank_error) ** (1 / ERROR_POWER))
-    sketch = F.kll_sketch_agg_double("value", min(max(needed, SMALLEST_SKETCH), LARGEST_SKETCH))
-    lanes = shuffle_width(values.sparkSession) // TASKS_PER_MERGE
-    lane = F.spark_partition_id() % lanes if lanes > 1 else F.lit(0)
-    parts = values.withColumn("lane", lane).groupBy(*by, "lane").agg(*_aggregates(), sketch.alias("sketch"))
-
-    n, group = F.col("n_values"), Window.partitionBy(*by)
-    overall = F.try_divide(F.sum(n * F.col("mean")).over(group), F.sum(n).over(group))
-    squares = F.coalesce((n - 1) * F.col("std") ** 2, F.lit(0.0)) + n * (F.col("mean") - F.col("overall")) ** 2
-    merged = (
-        parts.withColumn("overall", overall)
-        .groupBy(*by)
-        .agg(
-            F.sum("size").alias("size"),
-            F.sum(n).alias("n_values"),
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-            F.max("overall").alias("mean"),
-            F.sum(squares).alias("squares"),
-            F.kll_merge_agg_double("sketch").alias("sketch"),
-        )
-    )
-    quantiles = F.when(n > 0, F.kll_sketch_get_quantile_double("sketch", array_literal(ranks)))
-    std = F.sqrt(F.try_divide("squares", n - 1))
-    return merged.withColumns({**_settled(F.col("mean"), std), "quantiles": quantiles}).drop("squares", "sketch")
+    return min(max(needed, SMALLEST_SKETCH), LARGEST_SKETCH)

@@ -6,14 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.bins import Steps
 from riskloom.functions.numeric import round_metric
 from riskloom.functions.text import tokenize
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import lookup_join, measure_bytes
 from riskloom.operators.ordering import bucket_count
 from riskloom.operators.reshape import stack_cases
 from riskloom.operators.separation import auc_ks_of_tallies
-from riskloom.operators.tfidf import BYTES_PER_TERM, Vocabulary, distinct_terms, tfidf
+from riskloom.operators.tfidf import Vocabulary, distinct_terms, tfidf
 
 # Weights that agree to this many places are ties, whatever the last bits of their square roots.
 TIE_PLACES = 9
@@ -29,14 +28,13 @@ def term_class_profile(docs: DataFrame, key: str, text: str, label: str, vocabul
     """
     labelled = docs.dropna(subset=[label])
     sizes = labelled.groupBy(label).agg(F.count("*").alias("class_size"))
-    n_bytes = sizes.agg(F.sum(F.octet_length(F.col(label).cast("string")) + BYTES_PER_TERM)).collect()[0][0]
     sums = (
         tfidf(labelled, [key, label], text, vocabulary)
         .groupBy("term", label)
         .agg(F.count("*").alias("users"), F.sum("tfidf").alias("weight"))
         .withColumn("class_share", F.col("users") / F.sum("users").over(Window.partitionBy("term")))
     )
-    sized = lookup_join(sums, sizes, [label], lookup_bytes=n_bytes or 0)
+    sized = lookup_join(sums, sizes, [label], lookup_bytes=measure_bytes(sizes, label))
     return sized.select("term", label, "users", "class_share", F.expr("weight / class_size").alias("mean_tfidf"))
 
 
@@ -52,21 +50,22 @@ def term_auc_ks(docs: DataFrame, key: str, text: str, is_bad: Column, vocabulary
         "to": {"value": round_metric(F.col("tfidf"), TIE_PLACES), "n": F.lit(1)},
         "from": {"value": F.lit(0.0), "n": F.lit(-1)},
     }
+    # A term gets buckets in proportion to its users. Weights lie between 0 and 1, and those of common terms
+    # near 0, so fixed ranges serve and save a pass.
+    buckets_per_user = bucket_count(docs.sparkSession) / max(n_bad + n_good, 1)
     tallies = (
-        tfidf(used, [key, "is_bad"], text, vocabulary)
-        .select("term", "is_bad", stack_cases(moves, "move"))
-        .groupBy("term", "value")
+        tfidf(used, [key, "is_bad"], text, vocabulary, keep=["df"])
+        .select("term", "df", "is_bad", stack_cases(moves, "move"))
+        .groupBy("term", "df", "value")
         .agg(
             F.expr("count_if(n > 0) AS rows"),
             F.expr("count_if(n > 0 AND is_bad) AS bad_users"),
             F.expr(f"sum(if(is_bad, n, 0)) + if(value = 0, {n_bad}, 0) AS bad0"),
             F.expr(f"sum(if(is_bad, 0, n)) + if(value = 0, {n_good}, 0) AS good0"),
         )
+        .withColumn("bucket", F.floor(F.sqrt("value") * F.col("df") * buckets_per_user))
     )
-    # Weights lie between 0 and 1, those of common terms near 0, so fixed ranges serve and save a pass.
-    count = bucket_count(docs.sparkSession)
-    buckets = Steps([(step / count) ** 2 for step in range(1, count)], range(count))
-    metrics = auc_ks_of_tallies(tallies, ["term"], ["is_bad"], buckets, carry=["bad_users"])
+    metrics = auc_ks_of_tallies(tallies, ["term"], ["is_bad"], carry=["bad_users"])
     return metrics.select("term", "bad_users", F.expr("size - bad_users").alias("good_users"), "auc", "ks")
 
 

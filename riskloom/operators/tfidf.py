@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.columns import require_columns
 from riskloom.functions.text import tokenize
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import BROADCAST_BYTES, BYTES_PER_ROW, lookup_join
 from riskloom.operators.ordering import with_position
 from riskloom.session import shuffle_width
 from riskloom.sources.tables import write_table
@@ -21,26 +21,46 @@ from riskloom.sources.workspace import materialize
 
 VOCABULARY_SCHEMA = "term string, idx long, df long, idf double"
 
-# What a term costs in a join's hash table, besides its own bytes.
-BYTES_PER_TERM = 64
-
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A stored table of terms with their IDF. It grows with the data, so its size decides how it is joined."""
+    """A stored table of ``size`` terms with their IDF.
+
+    It grows with the data, so only the terms whose ``df`` is at least ``common_from`` are ever broadcast.
+    """
 
     terms: DataFrame
     size: int
-    n_bytes: int
+    common_from: int
 
     @classmethod
-    def measure(cls, terms: DataFrame) -> "Vocabulary":
-        size, text_bytes = terms.agg(F.count("*"), F.sum(F.octet_length("term"))).collect()[0]
-        return cls(terms, size, size * BYTES_PER_TERM + (text_bytes or 0))
-
-    def join(self, rows: DataFrame, how: str) -> DataFrame:
-        """Look up each row's ``term``: by broadcast while that is safe, else by a shuffle with common terms salted."""
-        return lookup_join(rows, self.terms, ["term"], how, self.n_bytes)
+    def measure(cls, terms: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> "Vocabulary":
+        """Count the terms, and find how many of the most frequent ones fit into ``broadcast_bytes``."""
+        by_magnitude = terms.groupBy(F.length(F.bin("df")).alias("digits"))
+        sizes = by_magnitude.agg(F.count("*"), F.sum(F.octet_length("term") + BYTES_PER_ROW)).collect()
+        common_from, room = 1, broadcast_bytes
+        for digits, _, n_bytes in sorted(sizes, reverse=True):
+            room -= n_bytes
+            if room < 0:
+                common_from = 2**digits
+                break
+        return cls(terms, sum(count for _, count, _ in sizes), common_from)
+
+    def look_up(self, counts: DataFrame, ids: Sequence[str], how: str) -> DataFrame:
+        """Join :func:`term_counts` to the terms; ``how`` is inner or left.
+
+        The common terms make up nearly all rows, and are found without moving them. Only the rows of the other
+        terms travel to the full table, and then back to their document.
+        """
+        if self.common_from == 1:
+            return counts.join(F.broadcast(self.terms), "term", how)
+        common = F.broadcast(self.terms.where(F.col("df") >= self.common_from))
+        rare = lookup_join(counts.join(common, "term", "left_anti"), self.terms, ["term"], how)
+        return counts.join(common, "term").unionByName(_by_document(rare, ids))
+
+
+def _by_document(df: DataFrame, ids: Sequence[str]) -> DataFrame:
+    return df.repartition(shuffle_width(df.sparkSession), *ids)
 
 
 def smoothed_idf(documents: int) -> Column:
@@ -71,6 +91,7 @@ def save_vocabulary(frequencies: DataFrame, path: str) -> DataFrame:
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
+    """The vocabulary that :func:`save_vocabulary` stored."""
     return Vocabulary.measure(spark.read.schema(VOCABULARY_SCHEMA).parquet(path))
 
 
@@ -83,27 +104,44 @@ def term_counts(docs: DataFrame, ids: Sequence[str], text: str, keep_empty: bool
     require_columns(docs, [*ids, text])
     generate = F.posexplode_outer if keep_empty else F.posexplode
     return (
-        docs.repartition(shuffle_width(docs.sparkSession), *ids)
+        _by_document(docs, ids)
         .select(*ids, generate(tokenize(F.col(text))).alias("pos", "term"))
         .groupBy(*ids, "term")
         .agg(F.count("*").alias("tf"), F.min("pos").cast("long").alias("first_pos"))
     )
 
 
-def tfidf(docs: DataFrame, ids: Sequence[str], text: str, vocabulary: Vocabulary) -> DataFrame:
-    """Per document and known ``term``, the weight ``tfidf``. A document's squared weights sum to 1."""
-    weighted = _normalized(vocabulary.join(term_counts(docs, ids, text), "inner"), ids)
-    return weighted.select(*ids, "term", "tfidf")
+def tfidf(
+    docs: DataFrame, ids: Sequence[str], text: str, vocabulary: Vocabulary, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Per document and known ``term``: the weight ``tfidf``, and the vocabulary's columns in ``keep``.
+
+    A document's squared weights sum to 1.
+    """
+    raw = F.col("tf") * F.col("idf")
+    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*ids)))
+    known = vocabulary.look_up(term_counts(docs, ids, text), ids, "inner")
+    return known.select(*ids, "term", (raw / length).alias("tfidf"), *keep)
 
 
 def tfidf_lists(docs: DataFrame, ids: Sequence[str], text: str, vocabulary: Vocabulary, name: str) -> DataFrame:
     """One row per document, also without known terms: ``weights``, its sorted (``name``, ``tfidf``) pairs.
 
-    ``name`` is the vocabulary column that stands for a term: ``term`` or ``idx``.
+    ``name`` is the vocabulary column that stands for a term: ``term`` or ``idx``. The length is summed in that
+    order, so documents with equal counts get the same weights to the last bit.
     """
-    weighted = _normalized(vocabulary.join(term_counts(docs, ids, text, keep_empty=True), "left"), ids)
-    entry = F.when(F.col("tfidf").isNotNull(), F.struct(name, "tfidf"))
-    return weighted.groupBy(*ids).agg(F.sort_array(F.collect_list(entry)).alias("weights"))
+    entry = F.when(F.col("idf").isNotNull(), F.struct(name, F.expr("tf * idf AS weight")))
+    counts = vocabulary.look_up(term_counts(docs, ids, text, keep_empty=True), ids, "left")
+    weights = F.aggregate(
+        "raw",
+        F.lit(0.0),
+        lambda squares, each: squares + each["weight"] * each["weight"],
+        lambda squares: F.transform(
+            "raw", lambda each: F.struct(each[name].alias(name), (each["weight"] / F.sqrt(squares)).alias("tfidf"))
+        ),
+    )
+    listed = counts.groupBy(*ids).agg(F.sort_array(F.collect_list(entry)).alias("raw"))
+    return listed.select(*ids, weights.alias("weights"))
 
 
 def tfidf_vectors(docs: DataFrame, ids: Sequence[str], text: str, vocabulary: Vocabulary) -> DataFrame:
@@ -116,14 +154,6 @@ def tfidf_vectors(docs: DataFrame, ids: Sequence[str], text: str, vocabulary: Vo
     )
 
 
-def _normalized(counts: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Summing in term order gives documents with equal counts the same weights to the last bit."""
-    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-    document = Window.partitionBy(*ids).orderBy("term").rowsBetween(*whole)
-    raw = F.col("tf") * F.col("idf")
-    return counts.withColumn("tfidf", raw / F.sqrt(F.sum(raw * raw).over(document)))
-
-
 def ml_vector() -> Column:
     """A row of :func:`tfidf_vectors` as the sparse vector that MLlib estimators take, built in the JVM."""
     sparse = F.struct(F.lit(0).alias("type"), F.col("width").alias("size"), "indices", "values")

@@ -8,12 +8,14 @@ from riskloom.jobs import app_risk
 from riskloom.operators import class_codes, sampling, term_reports
 from riskloom.operators import tfidf as weighting
 from riskloom.plans.lender import app_lists, distinct_uploads
+from riskloom.sources.tables import write_table
 from riskloom.sources.workspace import new_folder
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of every app list, with its place in the list."""
-    return app_lists(spark, data_dir).select("user_id", F.posexplode(text.tokenize(F.col("applist"))).alias("pos", "term"))
+    tokens = F.posexplode(text.tokenize(F.col("applist"))).alias("pos", "term")
+    return app_lists(spark, data_dir).select("user_id", tokens)
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def tfidf_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's risk class as a code, and decoded again from the kept class list."""
     users = app_lists(spark, data_dir)
-    classes = class_codes.fit_classes(users, "credit_risk")
+    classes = write_table(class_codes.fit_classes(users, "credit_risk"), new_folder(spark, "classes"))
     coded = class_codes.encode(users, classes, "credit_risk", "code")
     return class_codes.decode(coded, classes, "code", "decoded").select("user_id", "code", "decoded")
 
@@ -76,7 +78,8 @@ def unseen_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which apps go with which risk class: users, class share and mean weight per term and class."""
     users = app_lists(spark, data_dir)
-    return term_reports.term_class_profile(users, "user_id", "applist", "credit_risk", weighting.fit_idf(users, "applist"))
+    vocabulary = weighting.fit_idf(users, "applist")
+    return term_reports.term_class_profile(users, "user_id", "applist", "credit_risk", vocabulary)
 
 
 def term_auc_ks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import KEYS, LABELS, ROW_COLUMNS, SPLIT, TRAIN
 from riskloom.functions.labels import in_a_split, month
-from riskloom.functions.literals import name_at
 from riskloom.jobs import prepare
 from riskloom.operators import feature_config, feature_reports, quantiles, reshape
 from riskloom.operators import feature_vectors as transforms
 from riskloom.operators.score_reports import score_metrics
 from riskloom.plans.lender import FEATURES, LABEL_RATES, applications, feature_feed, table
 from riskloom.sources.shards import example_set
-from riskloom.sources.tables import inline_table, write_table
+from riskloom.sources.tables import write_table
 from riskloom.sources.workspace import new_folder
 
 
@@ -33,8 +32,7 @@ def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact, distinct edges of 16 equal-frequency bins of every feature."""
-    edges = quantiles.quantile_edges(reshape.stack_values(applications(spark, data_dir), FEATURES))
-    return edges.select(name_at(FEATURES).alias("feature"), "idx", "edge")
+    return quantiles.quantile_edges(applications(spark, data_dir), FEATURES)
 
 
 def fit_feature_config(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +44,7 @@ def fit_feature_config(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a config whose edges are within 0.1% of their rank, and show all 17 edges of each feature."""
     rows = applications(spark, data_dir)
-    sketches = feature_config.sketch_features(rows, FEATURES, rank_error=0.001)
-    config = feature_config.config_from_sketches(rows, FEATURES, sketches)
-    saved = feature_config.save_config(spark, config, new_folder(spark, "config"))
-    edges = [(pos, i, edge, each.n_values) for pos, each in sketches.items() for i, edge in enumerate(each.edges or [])]
-    listed = inline_table(spark, edges, "pos int, i int, edge double, n_values long")
-    return saved.join(listed, "pos").select("feature", "i", "edge", "n_values", "mean", "std", "bin_mean", "bin_std")
+    return prepare.fit_approximate_config(rows, FEATURES, new_folder(spark, "config"), rank_error=0.001)
 
 
 def approx_quantiles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,20 +74,14 @@ def feature_vectors_train_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_fit_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bins and their z-scores under the rule they were fitted with, which keeps discrete features centred."""
-    return _bins_by_position(applications(spark, data_dir), "right")
+    rows = applications(spark, data_dir)
+    return transforms.standardized_bins(rows, feature_config.fit_config(rows, FEATURES), KEYS, "right")
 
 
 def standardize_applied_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bins and their z-scores under the left-closed rule that the model inputs use."""
-    return _bins_by_position(applications(spark, data_dir), "left")
-
-
-def _bins_by_position(rows: DataFrame, closed: transforms.Closed) -> DataFrame:
-    config = feature_config.fit_config(rows, FEATURES)
-    binned = transforms.with_bin_numbers(rows, config, closed)
-    vectors = transforms.feature_vectors(binned, config, [*KEYS, "bins"], closed)
-    entries = vectors.select(*KEYS, F.posexplode(F.arrays_zip("bins", "f_qcut")))
-    return entries.selectExpr(*KEYS, "pos", "col.bins AS bin", "col.f_qcut")
+    rows = applications(spark, data_dir)
+    return transforms.standardized_bins(rows, feature_config.fit_config(rows, FEATURES), KEYS, "left")
 
 
 def pack_features(spark: SparkSession, data_dir: str) -> DataFrame:

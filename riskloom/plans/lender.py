@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.network.weights import Weights, load_weights
-from riskloom.sources.tables import read_table, spread
+from riskloom.session import tune
+from riskloom.sources.tables import read_spread
 from riskloom.sources.tfrecord.reader import RecordFiles
 
 # The feature columns of loan_features and feature_feed with their stored types, in model input order.
@@ -67,19 +68,25 @@ STREAM_SCHEMAS = {
     "app_uploads": "upload_id long, user_id long, uploaded_at timestamp_ntz, applist string",
 }
 
+# Tables with few columns are quick to process, so only above this size is it worth dealing them out to all cores.
+NARROW_TABLE_BYTES = 4 << 20
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, f"{data_dir}/{name}.parquet")
+
+def table(spark: SparkSession, data_dir: str, name: str, spread_from: int | None = None) -> DataFrame:
+    """The table ``name``. From ``spread_from`` bytes, if given, its rows reach all cores whatever its layout."""
+    tune(spark)
+    path = f"{data_dir}/{name}.parquet"
+    return spark.read.parquet(path) if spread_from is None else read_spread(spark, path, spread_from)
 
 
 def applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """``loan_features``: one row per loan application, with its split, labels, weights and raw features."""
-    return spread(table(spark, data_dir, "loan_features"))
+    return table(spark, data_dir, "loan_features", spread_from=0)
 
 
 def scored_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """``loan_scores``: applications with the scores and the grade they got when they were decided."""
-    return table(spark, data_dir, "loan_scores")
+    return table(spark, data_dir, "loan_scores", spread_from=NARROW_TABLE_BYTES)
 
 
 def label_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +101,7 @@ def feature_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """``app_lists``: every user's installed apps and, where known, risk class."""
-    return table(spark, data_dir, "app_lists")
+    return table(spark, data_dir, "app_lists", spread_from=NARROW_TABLE_BYTES)
 
 
 def distinct_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +111,7 @@ def distinct_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """``packed_examples``: the partner's model inputs as delimited text."""
-    return spread(table(spark, data_dir, "packed_examples"))
+    return table(spark, data_dir, "packed_examples", spread_from=0)
 
 
 def record_files(spark: SparkSession, data_dir: str) -> RecordFiles:

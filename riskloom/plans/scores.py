@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.columns import LABELS, SPLIT, TEST
 from riskloom.functions.labels import in_a_split, month
 from riskloom.functions.literals import name_at
-from riskloom.operators import classification, probability_metrics, score_reports, separation
+from riskloom.operators import classification, probability_metrics, rolling, score_reports, separation
 from riskloom.operators.merges import before_any_report, merge_labels
 from riskloom.operators.reshape import stack_values
 from riskloom.plans.lender import LABEL_RATES, SCORES, label_reports, scored_loans
@@ -97,7 +97,7 @@ def auc_ks_by_month_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_auc_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier model's AUC and KS over a trailing 28 days, which shows decay that single days hide in noise."""
-    return score_reports.rolling_auc_ks(_split_loans(spark, data_dir), "old_prob", "label")
+    return rolling.rolling_auc_ks(_split_loans(spark, data_dir), "old_prob", "label")
 
 
 def compare_scores_common_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,5 +130,6 @@ def approx_auc_ks(spark: SparkSession, data_dir: str) -> DataFrame:
 def auc_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score's test AUC per product with its standard error, to tell real gaps from noise."""
     loans = score_reports.report_population(scored_loans(spark, data_dir), "product")
-    errors = separation.auc_standard_errors(stack_values(loans, SCORES, ["product", "label"]), ["product", "pos"], "label")
+    values = stack_values(loans, SCORES, ["product", "label"])
+    errors = separation.auc_standard_errors(values, ["product", "pos"], "label")
     return errors.select("product", name_at(SCORES).alias("score"), "n_bad", "n_good", "auc", "std_error")

@@ -10,10 +10,19 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The JVM only interprets methods above 8,000 bytes, and Spark generates one for a scan of some 30 columns.
+# With this limit Spark splits such a stage into small methods, which is several times faster.
+RUNTIME_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
+    **RUNTIME_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Streams remember every message id, which must not be limited by the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every expression dominates planning time on wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,6 +33,13 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def tune(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere those ``RUNTIME_SETTINGS`` that its owner has not set."""
+    for key, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -1,5 +1,7 @@
 """Small files and folder listings, on whichever file system Spark itself uses for a path."""
 
+from contextlib import closing
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
@@ -42,6 +45,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def row_groups(spark: SparkSession, file: str) -> int:
+    """How many row groups a Parquet file has, which is how many tasks can share the reading of it."""
+    parquet, configuration = spark._jvm.org.apache.parquet.hadoop, spark._jsc.hadoopConfiguration()
+    source = parquet.util.HadoopInputFile.fromPath(_locate(spark, file)[1], configuration)
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRowGroups().size()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The whole file. Raises ``EOFError`` if the file system finds that it was not written to its end."""
     system, location = _locate(spark, path)
@@ -57,9 +68,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make ``content`` the whole file, creating its folders as needed."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
+    with closing(system.create(location, True)) as stream:
         stream.write(content)
-    finally:
-        stream.close()

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 from riskloom.session import cores
 from riskloom.sources import filesystem
 
-# An input below this size may be a single Parquet row group, which only one task can read.
-ONE_SPLIT_BYTES = 128 << 20
+# A larger Parquet file always has several row groups, and with them several readers.
+ONE_SPLIT_BYTES = 256 << 20
 
 # Whatever the session's defaults: replace the whole table, and mark it once it is complete.
 WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -48,11 +48,15 @@ def lot_of_row(lots: int) -> Column:
     return F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(lots)).cast("int")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work. A large one is returned as it is."""
-    spark = df.sparkSession
-    files = df.inputFiles()
-    if len(files) >= min(cores(spark), 64):
-        return df
-    size = sum(filesystem.size_in_bytes(spark, unquote(file)) for file in files)
-    return df.repartition(cores(spark)) if size < ONE_SPLIT_BYTES else df
+def read_spread(spark: SparkSession, path: str, least_bytes: int = 0) -> DataFrame:
+    """Read Parquet ahead of costly per-row work, so that all cores get a share of the rows.
+
+    Only one task can read a row group. A small table with too few of them is therefore dealt out after the scan,
+    unless it is below ``least_bytes`` and not worth the shuffle. Any other table is read as it is.
+    """
+    table = spark.read.parquet(path)
+    if least_bytes <= filesystem.size_in_bytes(spark, path) < ONE_SPLIT_BYTES:
+        files = table.inputFiles()[: cores(spark)]
+        if 2 * sum(filesystem.row_groups(spark, unquote(file)) for file in files) < cores(spark):
+            return table.repartitionById(cores(spark), lot_of_row(cores(spark)))
+    return table
