@@ -29,8 +29,9 @@ from riskloom.sources.shards import (
     write_parquet_shards,
 )
 from riskloom.sources.tables import inline_table, write_table
+from riskloom.sources.tfrecord.frames import BAD_HEADER, COMPLETE, ENDINGS
 from riskloom.sources.tfrecord.messages import FIELDS
-from riskloom.sources.tfrecord.reader import ENDINGS, RecordFiles, folder_of, is_shard
+from riskloom.sources.tfrecord.reader import BAD_CHECKSUM, BAD_MESSAGE, SOUND, RecordFiles, folder_of, is_shard
 from riskloom.sources.tfrecord.writer import write_messages
 from riskloom.sources.workspace import materialize
 
@@ -61,7 +62,7 @@ def export_shards(packed: DataFrame, width: int, output: str, shards: int | None
 
 def check_records(files: RecordFiles, width: int, columns: Sequence[str] = tuple(FIELDS)) -> DataFrame:
     """All frames with a ``status``: that of the example if the frame is sound, else the damage or the ending."""
-    status = F.when(F.col("frame") == "sound", example_status(width)).otherwise(F.col("frame"))
+    status = F.when(F.col("frame") == SOUND, example_status(width)).otherwise(F.col("frame"))
     return files.frames(columns).withColumn("status", status).drop("frame")
 
 
@@ -73,7 +74,7 @@ def take_records(
     The files are decoded once, and only rejected records keep their raw ``message``.
     """
     accepted = F.col("status").isin(*accept)
-    checked = check_records(files, width, columns).where(F.col("status") != "complete")
+    checked = check_records(files, width, ["message", *columns]).where(F.col("status") != COMPLETE)
     stored = materialize(checked.withColumn("message", F.when(~accepted, F.col("message"))), "records")
     write_table(stored.where(~accepted).select("path", "record_no", "status", "message"), quarantine)
     return stored.where(accepted).select("path", "record_no", *columns, "status")
@@ -84,12 +85,12 @@ def audit_records(files: RecordFiles, width: int) -> DataFrame:
     status, is_ending = F.col("status"), F.col("status").isin(*ENDINGS)
     counts = {
         "frames": ~is_ending,
-        "bad_checksum": status == "bad_checksum",
-        "bad_message": status == "bad_message",
+        "bad_checksum": status == BAD_CHECKSUM,
+        "bad_message": status == BAD_MESSAGE,
         "scorable": is_scorable(),
         "trainable": status.isin(*TRAINABLE),
     }
-    ending = F.max(F.when(status == "bad_header", "bad_length").when(is_ending, status))
+    ending = F.max(F.when(status == BAD_HEADER, "bad_length").when(is_ending, status))
     shards = (
         check_records(files, width)
         .groupBy("path")
@@ -105,7 +106,7 @@ def reshard_records(files: RecordFiles, width: int, output: str, shards: int | N
     Returns ``folder`` and ``message`` as read back from the new shards, with all checksums verified.
     """
     spark = files.files.sparkSession
-    scorable = check_records(files, width, [*KEYS, *VECTORS]).where(is_scorable())
+    scorable = check_records(files, width, ["message", *KEYS, *VECTORS]).where(is_scorable())
     messages = materialize(scorable.select(folder_of().alias("source"), "path", "record_no", "message"), "messages")
     sizes = messages.groupBy("source").agg(F.sum(F.length("message"))).collect()
     layout = [(source, _folder_name(source), shard_count(size, shards)) for source, size in sizes]
@@ -115,7 +116,7 @@ def reshard_records(files: RecordFiles, width: int, output: str, shards: int | N
     placed = lookup_join(messages, folders, ["source"], lookup_bytes=n_bytes)
     counts = {folder: count for _, folder, count in layout}
     write_messages(placed.withColumn("shard", F.pmod(F.xxhash64("path", "record_no"), "shards")), output, counts)
-    written = RecordFiles.below(spark, output, list(counts)).sound_frames([]).withColumn("folder", folder_of())
+    written = RecordFiles.below(spark, output, list(counts)).sound_frames(["message"]).withColumn("folder", folder_of())
     return lookup_join(written, folders, ["folder"], lookup_bytes=n_bytes).selectExpr("source AS folder", "message")
 
 

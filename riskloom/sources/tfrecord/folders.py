@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 from riskloom.sources.filesystem import qualified
@@ -18,24 +18,29 @@ ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 @dataclass(frozen=True)
 class Folder:
+    """A folder that tasks can read and write. It can be sent to them as it is."""
+
     system: fs.FileSystem
     path: str
 
     def child(self, name: str) -> "Folder":
-        return Folder(self.system, f"{self.path}/{name}")
+        """The folder ``name`` below this one; this one itself for an empty name."""
+        return Folder(self.system, f"{self.path}/{name}") if name else self
 
-    def files(self, recursive: bool = False) -> list[str]:
-        """The paths of the folder's files, relative to it."""
+    def files(self, recursive: bool = False) -> dict[str, int]:
+        """The size of each of the folder's files, by its path relative to the folder."""
         found = self.system.get_file_info(fs.FileSelector(self.path, recursive=recursive))
-        return sorted(info.path.removeprefix(f"{self.path}/") for info in found if info.is_file)
+        return {info.path.removeprefix(f"{self.path}/"): info.size for info in found if info.is_file}
 
     def write(self, name: str, content: bytes) -> None:
+        """Make ``content`` the whole file, creating the folder as needed."""
         self.system.create_dir(self.path)
         with self.system.open_output_stream(f"{self.path}/{name}", compression=None) as stream:
             stream.write(content)
 
-    def open(self, name: str):
-        return self.system.open_input_stream(f"{self.path}/{name}", compression=None, buffer_size=1 << 20)
+    def open(self, name: str) -> NativeFile:
+        """A stream of the file's bytes."""
+        return self.system.open_input_stream(f"{self.path}/{name}", compression=None)
 
     def is_complete(self) -> bool:
         """Whether this library wrote the folder to its end."""

@@ -1,18 +1,33 @@
 """The frames of a record file: an 8-byte length, its checksum, the message, and the message's checksum."""
 
 import struct
-from collections.abc import Iterator, Sequence
-from typing import BinaryIO
+from collections.abc import Iterator
+from functools import lru_cache
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+from riskloom.sources.tfrecord import wire
 
 # The reversed CRC-32C polynomial, and the constant that the file format adds to a rotated checksum.
 CASTAGNOLI = 0x82F63B78
 MASK_DELTA = 0xA282EAD8
 
 HEADER = struct.Struct("<QI")
-FOOTER = struct.Struct("<I")
-READ_BYTES = 1 << 20
+FOOTER_BYTES = 4
+
+# How a file can end: after a whole frame, inside one, or at a header that fails its checksum.
+ENDINGS = COMPLETE, CUT, BAD_HEADER = ("complete", "cut", "bad_header")
+
+
+class Block(NamedTuple):
+    """Successive whole frames of a file, with their sizes. Only a file's last block has an ``ending``."""
+
+    first_record: int
+    content: bytes
+    sizes: list[int]
+    ending: str | None
 
 
 def _crc_table() -> np.ndarray:
@@ -25,70 +40,62 @@ def _crc_table() -> np.ndarray:
 CRC_TABLE = _crc_table()
 
 
-def checksums(messages: Sequence[bytes]) -> list[int]:
+def checksums(messages: pa.Array) -> np.ndarray:
     """The masked CRC-32C of each message. All messages advance together, one byte position at a time."""
-    lengths = np.fromiter(map(len, messages), np.int64, len(messages))
-    longest_first = np.argsort(-lengths)
-    starts = (np.cumsum(lengths) - lengths)[longest_first]
-    data = np.frombuffer(b"".join(messages), np.uint8)
+    data, offsets = wire.flatten(messages)
+    lengths = np.diff(offsets)
+    longest_first = np.argsort(-lengths, kind="stable")
+    starts = offsets[longest_first]
     crc = np.full(len(messages), 0xFFFFFFFF, np.uint32)
     still_running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
     for position, count in enumerate(still_running.tolist()):
         running = crc[:count]
         running[:] = CRC_TABLE.take(running.astype(np.uint8) ^ data[position:].take(starts[:count])) ^ (running >> 8)
     crc[longest_first] = ~crc
-    return (((crc >> 15) | (crc << 17)) + MASK_DELTA).tolist()
-
-
-def join_frames(messages: Sequence[bytes]) -> bytes:
-    """The messages as a run of frames."""
-    length_sums = checksums([len(message).to_bytes(8, "little") for message in messages])
-    return b"".join(
-        HEADER.pack(len(message), length_sum) + message + FOOTER.pack(message_sum)
-        for message, length_sum, message_sum in zip(messages, length_sums, checksums(messages))
-    )
-
-
-def cut_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[int, list[bytes], str | None]]:
-    """Walk a file by its headers alone. Yields a first record number, that block's frames, and an ending.
-
-    A frame is a message followed by its checksum. Only the last block has an ending: ``complete``, ``cut``
-    inside a frame, or ``bad_header``, after which no later frame can be found.
-    """
-    sound_headers: dict[bytes, int] = {}
-    first, frames, size, ending = 0, [], 0, "complete"
-    while header := stream.read(HEADER.size):
-        if len(header) < HEADER.size:
-            ending = "cut"
-            break
-        if header not in sound_headers:
-            length, checksum = HEADER.unpack(header)
-            if checksums([header[:8]]) != [checksum]:
-                ending = "bad_header"
+    return ((crc >> 15) | (crc << 17)) + MASK_DELTA
+
+
+def join_frames(messages: pa.Array) -> np.ndarray:
+    """The bytes of the messages as a run of frames."""
+    lengths = _little_endian(np.diff(wire.flatten(messages)[1]), 8)
+    sums = [_little_endian(checksums(each), FOOTER_BYTES) for each in (lengths, messages)]
+    return wire.flatten(wire.concat(lengths, sums[0], messages.cast(pa.binary()), sums[1]))[0]
+
+
+def _little_endian(numbers: np.ndarray, n_bytes: int) -> pa.Array:
+    return wire.binary(numbers.astype(f"<u{n_bytes}"), n_bytes * np.arange(len(numbers) + 1))
+
+
+def cut_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[Block]:
+    """Walk a file by its headers alone. After a header that fails its checksum no later frame can be found."""
+    first, rest = 0, b""
+    while chunk := stream.read(max(block_bytes, len(rest))):
+        data, sizes, at, size = rest + chunk, [], 0, 0
+        while at + HEADER.size <= len(data):
+            size = _frame_size(data[at : at + HEADER.size])
+            if size is None or at + size > len(data):
                 break
-            sound_headers[header] = length + FOOTER.size
-        frame = _read(stream, sound_headers[header])
-        if len(frame) < sound_headers[header]:
-            ending = "cut"
-            break
-        frames.append(frame)
-        size += len(frame)
-        if size >= block_bytes:
-            yield first, frames, None
-            first, frames, size = first + len(frames), [], 0
-    yield first, frames, ending
-
-
-def _read(stream: BinaryIO, length: int) -> bytes:
-    """Up to ``length`` bytes, in pieces, so that an absurd length in a header allocates nothing."""
-    pieces = []
-    while length and (piece := stream.read(min(length, READ_BYTES))):
-        pieces.append(piece)
-        length -= len(piece)
-    return b"".join(pieces)
-
-
-def open_frames(frames: Sequence[bytes]) -> tuple[list[bytes], list[bool]]:
-    """The messages in the frames of :func:`cut_blocks`, and whether each matches its checksum."""
-    messages = [frame[: -FOOTER.size] for frame in frames]
-    return messages, [frame.endswith(FOOTER.pack(found)) for frame, found in zip(frames, checksums(messages))]
+            sizes.append(size)
+            at += size
+        if size is None:
+            yield Block(first, data[:at], sizes, BAD_HEADER)
+            return
+        if sizes:
+            yield Block(first, data[:at], sizes, None)
+        first, rest = first + len(sizes), data[at:]
+    yield Block(first, b"", [], CUT if rest else COMPLETE)
+
+
+@lru_cache(maxsize=4096)
+def _frame_size(header: bytes) -> int | None:
+    """Records differ little in length, so nearly every header has been checked before."""
+    length, checksum = HEADER.unpack(header)
+    return HEADER.size + length + FOOTER_BYTES if checksums(pa.array([header[:8]]))[0] == checksum else None
+
+
+def open_frames(data: np.ndarray, sizes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The messages in a run of whole frames of the given sizes, and whether each matches its checksum."""
+    ends = sizes.cumsum()
+    messages = wire.slices(data, ends - sizes + HEADER.size, ends - FOOTER_BYTES)
+    stated, _ = wire.flatten(wire.slices(data, ends - FOOTER_BYTES, ends))
+    return messages, checksums(messages) == stated.view("<u4")

@@ -1,11 +1,21 @@
-"""Examples as protocol buffer messages."""
+"""Examples as the ``Example`` messages of the TFRecord format.
 
-from collections.abc import Mapping, Sequence
+Field 1 of a message holds its entries (field 1, repeated), each a name (1) and a value (2). A value holds one
+list, whose field number tells the type of its items (field 1).
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from riskloom.columns import KEYS, LABELS, SPLIT, VECTORS, WEIGHTS
+from riskloom.sources.tfrecord import wire
+from riskloom.sources.tfrecord.wire import Fields, Messages, delimited, per_distinct, tag
 
-# The list that holds each column of an example. Text and integers are single values, floats whole arrays.
-TEXT, FLOATS, INTEGER = "bytes_list", "float_list", "int64_list"
+# The field numbers of the three kinds of list. Text and integers are single values here, floats whole arrays.
+TEXT, FLOATS, INTEGER = 1, 2, 3
 FIELDS = {
     **dict.fromkeys((*KEYS, SPLIT), TEXT),
     **dict.fromkeys((*LABELS, *WEIGHTS), INTEGER),
@@ -13,70 +23,85 @@ FIELDS = {
 }
 SPARK_TYPES = {TEXT: "string", FLOATS: "array<float>", INTEGER: "long"}
 
-# The public Example message of the TFRecord format.
-DESCRIPTOR = """
-name: "example.proto" syntax: "proto3"
-message_type { name: "BytesList" field { name: "value" number: 1 label: LABEL_REPEATED type: TYPE_BYTES } }
-message_type { name: "FloatList" field { name: "value" number: 1 label: LABEL_REPEATED type: TYPE_FLOAT } }
-message_type { name: "Int64List" field { name: "value" number: 1 label: LABEL_REPEATED type: TYPE_INT64 } }
-message_type {
-  name: "Feature"
-  oneof_decl { name: "kind" }
-  field { name: "bytes_list" number: 1 type: TYPE_MESSAGE type_name: ".BytesList" oneof_index: 0 }
-  field { name: "float_list" number: 2 type: TYPE_MESSAGE type_name: ".FloatList" oneof_index: 0 }
-  field { name: "int64_list" number: 3 type: TYPE_MESSAGE type_name: ".Int64List" oneof_index: 0 }
-}
-message_type {
-  name: "Features"
-  field { name: "feature" number: 1 label: LABEL_REPEATED type: TYPE_MESSAGE type_name: ".Features.FeatureEntry" }
-  nested_type {
-    name: "FeatureEntry"
-    options { map_entry: true }
-    field { name: "key" number: 1 type: TYPE_STRING }
-    field { name: "value" number: 2 type: TYPE_MESSAGE type_name: ".Feature" }
-  }
-}
-message_type { name: "Example" field { name: "features" number: 1 type: TYPE_MESSAGE type_name: ".Features" } }
-"""
 
+def encode_examples(rows: pa.RecordBatch) -> pa.Array:
+    """The message of each row, the same bytes every time. Null columns are left out."""
+    entries = []
+    for name, kind in FIELDS.items():
+        key = delimited(1, pa.array([name.encode()]))[0].as_py()
+        value = delimited(2, delimited(kind, delimited(1, _to_bytes(rows[name], kind))))
+        entries.append(delimited(1, wire.concat(key, value)).fill_null(b""))
+    return delimited(1, wire.concat(*entries))
+
+
+def _to_bytes(column: pa.Array, kind: int) -> pa.Array:
+    if kind == TEXT:
+        return column.cast(pa.binary())
+    if kind == INTEGER:
+        return wire.varints(column)
+    floats = column.values.to_numpy(zero_copy_only=False).astype("<f4", copy=False)
+    return pc.if_else(column.is_valid(), wire.binary(floats, 4 * column.offsets.to_numpy()), None)
+
+
+def decode_examples(encoded: pa.Array, columns: Sequence[str]) -> tuple[dict[str, pa.Array], np.ndarray]:
+    """The named columns, and which of the byte strings are valid messages.
 
-class ExampleCodec:
-    """Turns rows into messages and back. Build one in each task; the message class cannot be shipped."""
-
-    def __init__(self, columns: Sequence[str] = tuple(FIELDS)):
-        try:
-            from google.protobuf import descriptor_pb2, message, message_factory, text_format
-        except ImportError as error:
-            raise ImportError("record files need the protobuf package on the executors") from error
-        file = text_format.Parse(DESCRIPTOR, descriptor_pb2.FileDescriptorProto())
-        self._example = message_factory.GetMessages([file])["Example"]
-        self._invalid = message.DecodeError
-        self._fields = [(name, FIELDS[name]) for name in columns]
-
-    def encode(self, row: Mapping) -> bytes:
-        """The message of a row, the same bytes every time. Null columns are left out."""
-        example = self._example()
-        entries = example.features.feature
-        for name, kind in self._fields:
-            if (value := row[name]) is not None:
-                items = value if kind == FLOATS else [value.encode() if kind == TEXT else value]
-                getattr(entries[name], kind).value.extend(items)
-        return example.SerializeToString(deterministic=True)
-
-    def decode(self, message: bytes) -> dict | None:
-        """The columns that a message holds in the right type and number; None if it is no message at all."""
-        try:
-            entries = self._example.FromString(message).features.feature
-        except self._invalid:
-            return None
-        row = {}
-        for name, kind in self._fields:
-            items = getattr(entries[name], kind).value
-            if kind == FLOATS:
-                row[name] = items[:] or None
-            elif len(items) == 1:
-                row[name] = _text(items[0]) if kind == TEXT else items[0]
-        return row
+    A column is null unless the message holds it in the right type and number. Of a repeated entry the last stands.
+    """
+    messages = Messages(encoded)
+    entries = messages.fields_in(messages.fields_in(messages.whole).tagged(tag(1))).tagged(tag(1))
+    parts = messages.fields_in(entries)
+    names, values = parts.tagged(tag(1)), parts.tagged(tag(2))
+    lists = messages.fields_in(values).tagged(*map(tag, SPARK_TYPES))
+    items = _items(messages, lists)
+    spelt = per_distinct(messages.values(names), _text, pa.string())
+    messages.is_valid[names.message[np.asarray(spelt.is_null())]] = False
+
+    list_of_entry = np.full(len(entries.tag), -1)
+    list_of_entry[values.parent[lists.parent]] = np.arange(len(lists.tag))
+    decoded = {}
+    for name in columns:
+        kind, named = FIELDS[name], names.take(pc.indices_nonzero(pc.equal(spelt, name)).to_numpy())
+        list_of_message = np.full(len(encoded), -1)
+        list_of_message[named.message] = list_of_entry[named.parent]
+        list_of_message[~messages.is_valid] = -1
+        own = items[kind].take(np.flatnonzero(list_of_message[items[kind].message] == items[kind].parent))
+        decoded[name] = _to_column(messages, own, kind)
+    return decoded, messages.is_valid
+
+
+def _items(messages: Messages, lists: Fields) -> dict[int, Fields]:
+    """The items of each kind of list. Numbers come packed, many to a field, or one by one."""
+    found = messages.fields_in(lists)
+    tags = {TEXT: [tag(1)], FLOATS: [tag(1), tag(1, wire.FIXED32)], INTEGER: [tag(1), tag(1, wire.VARINT)]}
+    items = {kind: found.take(lists.tag[found.parent] == tag(kind)).tagged(*tags[kind]) for kind in tags}
+    floats, integers = items[FLOATS], items[INTEGER]
+    messages.is_valid[floats.message[(floats.end - floats.start) % 4 != 0]] = False
+    messages.is_valid[integers.message[messages.data[integers.end - 1] >= 0x80]] = False
+    return items
+
+
+def _to_column(messages: Messages, items: Fields, kind: int) -> pa.Array:
+    counts = np.bincount(items.message, minlength=len(messages.is_valid))
+    data, item_offsets = wire.flatten(messages.values(items))
+    offsets = item_offsets[np.r_[0, counts.cumsum()]]
+    if kind == FLOATS:
+        is_empty = pa.array(np.diff(offsets) == 0)
+        return pa.ListArray.from_arrays((offsets // 4).astype(np.int32), data.view("<f4"), mask=is_empty)
+    if kind == INTEGER:
+        return per_distinct(wire.binary(data, offsets), _single_integer, pa.int64())
+    single = pc.if_else(counts == 1, wire.binary(data, offsets), None)
+    try:
+        return single.cast(pa.string())
+    except pa.ArrowInvalid:
+        return per_distinct(single, _text, pa.string())
+
+
+def _single_integer(packed: bytes) -> int | None:
+    if sum(byte < 0x80 for byte in packed) != 1 or len(packed) > wire.LONGEST_VARINT:
+        return None
+    unsigned = sum((byte & 0x7F) << 7 * place for place, byte in enumerate(packed))
+    return (unsigned + 2**63) % 2**64 - 2**63
 
 
 def _text(raw: bytes) -> str | None:

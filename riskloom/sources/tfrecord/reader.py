@@ -2,32 +2,39 @@
 
 The format cannot be split at an arbitrary offset. So one cheap pass cuts every file into blocks along its
 headers, and the blocks are shuffled before the costly checking and decoding. One huge file, or a great many
-tiny ones, thus keep all tasks equally busy.
+tiny ones, thus keep all tasks equally busy. Folders of evenly sized shards are read without that shuffle.
 """
 
 import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.session import shuffle_width
+from riskloom.session import cores, shuffle_width
 from riskloom.sources.shards import SHARD_PREFIX, UnfinishedFolder
 from riskloom.sources.tables import inline_table
+from riskloom.sources.tfrecord import wire
 from riskloom.sources.tfrecord.folders import STATUS_FILE, Folder, locate
-from riskloom.sources.tfrecord.frames import cut_blocks, open_frames
-from riskloom.sources.tfrecord.messages import FIELDS, SPARK_TYPES, ExampleCodec
+from riskloom.sources.tfrecord.frames import COMPLETE, cut_blocks, open_frames
+from riskloom.sources.tfrecord.messages import FIELDS, SPARK_TYPES, decode_examples
 from riskloom.sources.workspace import ship_library
 
 BLOCK_BYTES = 64 << 10
-RECORDS_PER_BATCH = 4096
+BATCH_BYTES = 2 << 20
 
-BLOCK_SCHEMA = "path string, first_record long, frames array<binary>, ending string"
-ENDINGS = ("complete", "cut", "bad_header")
+BLOCK_SCHEMA = "path string, first_record long, content binary, sizes array<long>, ending string"
+
+# What a whole frame can be, and the columns that can be read from a sound one: its bytes, or its example's.
+STATES = SOUND, BAD_MESSAGE, BAD_CHECKSUM = ("sound", "bad_message", "bad_checksum")
+COLUMN_TYPES = {"message": "binary", **{name: SPARK_TYPES[kind] for name, kind in FIELDS.items()}}
 
 
 def is_shard() -> Column:
@@ -37,7 +44,7 @@ def is_shard() -> Column:
 
 def folder_of() -> Column:
     """``path`` before its last slash; empty if it has none."""
-    return F.regexp_extract("path", r"(?s)\A(.*)/", 1)
+    return F.left("path", F.length("path") - F.length(F.substring_index("path", "/", -1)) - 1)
 
 
 @dataclass(frozen=True)
@@ -46,90 +53,103 @@ class RecordFiles:
 
     files: DataFrame
     root: Folder | None = None
+    is_balanced: bool = False
 
     @classmethod
     def below(cls, spark: SparkSession, path: str, folders: Sequence[str] | None = None) -> "RecordFiles":
         """All files below ``path``, or those in the named ``folders`` of it. Refuses a half-written folder."""
         root = locate(spark, path)
         if folders is None:
-            names = root.files(recursive=True)
+            sizes = root.files(recursive=True)
         else:
-            names = [f"{folder}/{name}" for folder in folders for name in root.child(folder).files()]
-        for folder, _, name in (name.rpartition("/") for name in names):
-            if name == STATUS_FILE and not (root.child(folder) if folder else root).is_complete():
+            sizes = {f"{each}/{name}": size for each in folders for name, size in root.child(each).files().items()}
+        for folder, _, name in (name.rpartition("/") for name in sizes):
+            if name == STATUS_FILE and not root.child(folder).is_complete():
                 raise UnfinishedFolder(f"{path}/{folder}")
-        return cls(inline_table(spark, zip(names), "path string"), root)
+
+        # Dealing the files out from the largest down gives every task about the same number of bytes.
+        tasks = max(min(len(sizes), shuffle_width(spark)), 1)
+        listed = inline_table(spark, enumerate(sorted(sizes, key=sizes.get, reverse=True)), "turn int, path string")
+        is_balanced = max(sizes.values(), default=0) * cores(spark) <= sum(sizes.values())
+        return cls(listed.repartitionById(tasks, F.col("turn") % tasks).select("path"), root, is_balanced)
 
     def in_folders(self, *names: str) -> "RecordFiles":
+        """Only the files that lie directly in one of the named folders."""
         return replace(self, files=self.files.where(folder_of().isin(*names)))
 
     def frames(self, columns: Sequence[str] = tuple(FIELDS)) -> DataFrame:
-        """One row per frame of every shard, and one for its end: ``path``, ``record_no``, ``frame``, ``message``.
+        """One row per frame of every shard, and one for its end: ``path``, ``record_no`` and ``frame``.
 
-        ``frame`` is ``sound``, ``bad_checksum`` or ``bad_message``, or one of ``ENDINGS``. Sound frames also
-        have the example's ``columns``, null where one is absent or mistyped. The other columns are not decoded.
+        ``frame`` is one of ``STATES`` or of ``frames.ENDINGS``. All of ``COLUMN_TYPES`` follow, but only
+        ``columns`` are filled in. An example's column is null where it is absent or mistyped.
         """
-        ship_library(self.files.sparkSession)
-        fields = "".join(f", {name} {SPARK_TYPES[kind]}" for name, kind in FIELDS.items())
-        schema = StructType.fromDDL(f"path string, record_no long, frame string, message binary{fields}")
-        arrow_schema = to_arrow_schema(schema)
-        balanced = self._blocks().repartition(shuffle_width(self.files.sparkSession), "path", "first_record")
-        return balanced.mapInArrow(lambda blocks: _decode(blocks, columns, arrow_schema), schema)
+        spark, root = self.files.sparkSession, self.root
+        ship_library(spark)
+        listed = ", ".join(f"{name} {kind}" for name, kind in COLUMN_TYPES.items())
+        schema = StructType.fromDDL(f"path string, record_no long, frame string, {listed}")
+        block_types, frame_types = to_arrow_schema(StructType.fromDDL(BLOCK_SCHEMA)), to_arrow_schema(schema)
+
+        def cut(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _cut(files, root, block_types)
+
+        def decode(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _decode(blocks, columns, frame_types)
+
+        shards = self.files.where(is_shard()).select(["path"] if root else ["path", "content"])
+        if self.is_balanced:
+            return shards.mapInArrow(lambda files: decode(cut(files)), schema)
+        blocks = shards.mapInArrow(cut, BLOCK_SCHEMA).repartition(shuffle_width(spark), "path", "first_record")
+        return blocks.mapInArrow(decode, schema)
 
     def sound_frames(self, columns: Sequence[str] = tuple(FIELDS)) -> DataFrame:
         """:meth:`frames` for files that must be flawless: any damage fails the job."""
         failure = F.raise_error(F.format_string("%s: record %d is %s", "path", "record_no", "frame"))
         state = F.col("frame")
-        return self.frames(columns).where(F.when(state.isin("sound", "complete"), state == "sound").otherwise(failure))
-
-    def _blocks(self) -> DataFrame:
-        root, schema = self.root, to_arrow_schema(StructType.fromDDL(BLOCK_SCHEMA))
-        shards = self.files.where(is_shard()).select(["path"] if root else ["path", "content"])
-        return shards.mapInArrow(lambda files: _cut(files, root, schema), BLOCK_SCHEMA)
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Rows one at a time, since each may hold a whole file."""
-    for batch in batches:
-        for index in range(batch.num_rows):
-            yield batch.slice(index, 1).to_pylist()[0]
-
-
-def _gathered(blocks: Iterator[dict]) -> Iterator[list[dict]]:
-    """Runs of blocks with enough records between them to make a batch."""
-    run, records = [], 0
-    for block in blocks:
-        run.append(block)
-        records += len(block["frames"]) + 1
-        if records >= RECORDS_PER_BATCH:
-            yield run
-            run, records = [], 0
-    if run:
-        yield run
+        return self.frames(columns).where(F.when(state.isin(SOUND, COMPLETE), state == SOUND).otherwise(failure))
 
 
 def _cut(files: Iterator[pa.RecordBatch], root: Folder | None, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    def blocks() -> Iterator[dict]:
-        for file in _rows(files):
-            with root.open(file["path"]) if root else io.BytesIO(file["content"]) as stream:
+    """The blocks of the files. A file in a folder is streamed, so it may be larger than a task's memory."""
+    waiting, n_bytes = [], 0
+    for batch in files:
+        for index, path in enumerate(batch["path"].to_pylist()):
+            with root.open(path) if root else io.BytesIO(batch["content"][index].as_py()) as stream:
                 for block in cut_blocks(stream, BLOCK_BYTES):
-                    yield dict(zip(schema.names, (file["path"], *block)))
-
-    for run in _gathered(blocks()):
-        yield pa.RecordBatch.from_pylist(run, schema)
-
-
-def _decode(blocks: Iterator[pa.RecordBatch], columns: Sequence[str], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    codec = ExampleCodec(columns)
-    for run in _gathered(_rows(blocks)):
-        opened = zip(*open_frames([frame for block in run for frame in block["frames"]]))
-        rows = []
-        for block in run:
-            path, end = block["path"], block["first_record"] + len(block["frames"])
-            for record_no, (message, is_intact) in zip(range(block["first_record"], end), opened):
-                example = codec.decode(message) if is_intact else None
-                state = "sound" if example is not None else "bad_message" if is_intact else "bad_checksum"
-                rows.append(dict(example or {}, path=path, record_no=record_no, frame=state, message=message))
-            if block["ending"]:
-                rows.append({"path": path, "record_no": end, "frame": block["ending"]})
-        yield pa.RecordBatch.from_pylist(rows, schema)
+                    waiting.append({"path": path, **block._asdict()})
+                    n_bytes += len(path) + len(block.content)
+                    if n_bytes >= BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(waiting, schema)
+                        waiting, n_bytes = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_pylist(waiting, schema)
+
+
+def _decode(batches: Iterator[pa.RecordBatch], columns: Sequence[str], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        portion = wire.flatten(batch["content"])[1][:-1] // BATCH_BYTES
+        for start, end in pairwise([*np.unique(portion, return_index=True)[1], len(batch)]):
+            yield _with_schema(_open_blocks(batch[start:end], columns), schema)
+        last = batch.filter(batch["ending"].is_valid())
+        after = pc.add(last["first_record"], last["sizes"].value_lengths())
+        yield _with_schema({"path": last["path"], "record_no": after, "frame": last["ending"]}, schema)
+
+
+def _open_blocks(blocks: pa.RecordBatch, columns: Sequence[str]) -> dict[str, pa.Array]:
+    """The columns of one row for each frame in ``blocks``."""
+    counts = blocks["sizes"].value_lengths().to_numpy()
+    block = np.repeat(np.arange(len(blocks)), counts)
+    messages, is_intact = open_frames(wire.flatten(blocks["content"])[0], blocks["sizes"].flatten().to_numpy())
+    fields = [name for name in columns if name != "message"]
+    examples, is_valid = decode_examples(pc.if_else(is_intact, messages, b""), fields)
+    return {
+        "path": blocks["path"].take(block),
+        "record_no": (blocks["first_record"].to_numpy() + counts - counts.cumsum())[block] + np.arange(len(block)),
+        "frame": pc.if_else(is_intact, pc.if_else(is_valid, SOUND, BAD_MESSAGE), BAD_CHECKSUM),
+        **({"message": messages} if "message" in columns else {}),
+        **examples,
+    }
+
+
+def _with_schema(columns: dict[str, pa.Array], schema: pa.Schema) -> pa.RecordBatch:
+    rows = len(columns["path"])
+    return pa.record_batch([columns.get(field.name, pa.nulls(rows, field.type)) for field in schema], schema=schema)

@@ -8,26 +8,29 @@ import contextlib
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import groupby, islice
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import require_columns
 from riskloom.session import shuffle_width
-from riskloom.sources.shards import SHARDS, SHARD_PREFIX
+from riskloom.sources.shards import SHARD_PREFIX, SHARDS
 from riskloom.sources.tfrecord.folders import COMPLETE, STATUS_FILE, WRITING, Folder, locate
 from riskloom.sources.tfrecord.frames import join_frames
-from riskloom.sources.tfrecord.messages import FIELDS, INTEGER, SPARK_TYPES, ExampleCodec
+from riskloom.sources.tfrecord.messages import FIELDS, INTEGER, SPARK_TYPES, encode_examples
 from riskloom.sources.workspace import ship_library
 
-RECORDS_PER_WRITE = 4096
+Encoder = Callable[[pa.RecordBatch], pa.Array]
+
 OWN_SHARD = re.compile(rf"{SHARD_PREFIX}-[0-9]{{5,}}\.tfrecord")
 
 
 def shard_name(number: int) -> str:
+    """The file name of a folder's shard, counting from 0."""
     return f"{SHARD_PREFIX}-{number:05d}.tfrecord"
 
 
@@ -36,14 +39,14 @@ def write_examples(examples: DataFrame, root: str, folder: str, shards: int = SH
     require_columns(examples, FIELDS)
     dealt = examples.select(*map(_as_stored, FIELDS)).repartition(shards)
     placed = dealt.withColumns({"folder": F.lit(folder), "shard": F.spark_partition_id()})
-    _write(placed, root, {folder: shards}, lambda: ExampleCodec().encode)
+    _write(placed, root, {folder: shards}, encode_examples)
 
 
 def write_messages(messages: DataFrame, root: str, shards: Mapping[str, int]) -> None:
     """Write each ``message`` byte for byte to its ``folder`` and ``shard``. ``shards`` counts them per folder."""
     tasks = max(shuffle_width(messages.sparkSession), sum(shards.values()) // SHARDS)
     placed = messages.select("folder", "shard", "message").repartition(tasks, "folder", "shard")
-    _write(placed.sortWithinPartitions("folder", "shard"), root, shards, lambda: itemgetter("message"))
+    _write(placed.sortWithinPartitions("folder", "shard"), root, shards, itemgetter("message"))
 
 
 def _as_stored(name: str) -> Column:
@@ -54,16 +57,14 @@ def _as_stored(name: str) -> Column:
     return stored.alias(name)
 
 
-def _write(placed: DataFrame, root: str, shards: Mapping[str, int], new_encoder: Callable[[], Callable]) -> None:
+def _write(placed: DataFrame, root: str, shards: Mapping[str, int], encode: Encoder) -> None:
     ship_library(placed.sparkSession)
     base = locate(placed.sparkSession, root)
     unwritten = {name: _begin(base.child(name)) | set(map(shard_name, range(shards[name]))) for name in shards}
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = new_encoder()
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (folder, shard), members in groupby(rows, itemgetter("folder", "shard")):
-            _write_shard(base.child(folder), shard_name(shard), map(encode, members))
+        for (folder, shard), runs in groupby(_runs(batches), itemgetter(0)):
+            _write_shard(base.child(folder), shard_name(shard), (encode(rows) for _, rows in runs))
             yield pa.record_batch({"folder": [folder], "name": [shard_name(shard)]})
 
     for folder, name in placed.mapInArrow(write_partition, "folder string, name string").collect():
@@ -75,6 +76,14 @@ def _write(placed: DataFrame, root: str, shards: Mapping[str, int], new_encoder:
         base.child(folder).write(STATUS_FILE, COMPLETE)
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
+    """Cut batches wherever the folder or the shard changes, and name the place of each piece."""
+    for batch in batches:
+        ends = {end for name in ("folder", "shard") for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+        for start, end in pairwise([0, *sorted(ends)]):
+            yield (batch["folder"][start].as_py(), batch["shard"][start].as_py()), batch[start:end]
+
+
 def _begin(folder: Folder) -> set[str]:
     """Mark the folder as unfinished and return its earlier shards. Shards from other writers are not touched."""
     folder.system.create_dir(folder.path)
@@ -86,12 +95,12 @@ def _begin(folder: Folder) -> set[str]:
     return earlier
 
 
-def _write_shard(folder: Folder, name: str, messages: Iterable[bytes]) -> None:
+def _write_shard(folder: Folder, name: str, batches: Iterable[pa.Array]) -> None:
     hidden = f"{folder.path}/_{name}.{uuid.uuid4().hex}"
     try:
         with folder.system.open_output_stream(hidden, compression=None) as stream:
-            while chunk := list(islice(messages, RECORDS_PER_WRITE)):
-                stream.write(join_frames(chunk))
+            for messages in batches:
+                stream.write(join_frames(messages))
         folder.system.move(hidden, f"{folder.path}/{name}")
     except BaseException:
         with contextlib.suppress(OSError):
