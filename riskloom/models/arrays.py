@@ -1,6 +1,7 @@
 """Between Spark partitions and NumPy: examples as matrices, and adding up what each partition computes."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,14 @@ GATHER_BYTES = 128 << 20
 PIECE_SCHEMA = "array int, start long, partition int, content binary"
 
 
+@contextmanager
+def unbuffered() -> Iterator[None]:
+    """Keep NumPy from copying broadcast operands into a buffer, which triples the cost of scaling matrix rows."""
+    with np.errstate():
+        np.setbufsize(256)
+        yield
+
+
 def model_inputs(element_type: str = "double") -> Column:
     """The three arrays of an example, end to end, as the column ``inputs``."""
     return F.concat(*VECTORS).cast(f"array<{element_type}>").alias("inputs")

@@ -1,6 +1,7 @@
 """The arithmetic that a task does on one batch of examples.
 
-Each layer returns its output and a function that takes the gradient of that output back to its input.
+Between the layers a batch is a matrix with one column per example. Each layer returns its output and a function
+that takes the gradient of that output back to its input.
 """
 
 from collections.abc import Callable
@@ -9,15 +10,17 @@ from functools import partial
 import numpy as np
 
 from riskloom.functions.losses import CLIP
-from riskloom.models.network.weights import TOWERS, Weights, head_count
+from riskloom.models.network.weights import GATES, TOWERS, Weights, head_count
 
 NORMALIZATION_EPSILON = 1e-3
 
 Backward = Callable[[np.ndarray], np.ndarray]
 Step = tuple[np.ndarray, Backward]
+Layer = Callable[[np.ndarray], Step]
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """Probabilities from log odds of any size."""
     return np.exp(-np.logaddexp(0, -logits))
 
 
@@ -27,7 +30,7 @@ def weighted_cross_entropy(probabilities: np.ndarray, labels: np.ndarray, weight
     return -float(np.sum(weights * np.log(np.where(labels == 1, clipped, 1 - clipped))))
 
 
-def _chain(x: np.ndarray, layers: list[Callable[[np.ndarray], Step]]) -> Step:
+def _chain(x: np.ndarray, layers: list[Layer]) -> Step:
     backwards = []
     for layer in layers:
         x, backward = layer(x)
@@ -41,10 +44,15 @@ def _chain(x: np.ndarray, layers: list[Callable[[np.ndarray], Step]]) -> Step:
     return x, through_all
 
 
-def _attention_row(by_input: np.ndarray, affinity: np.ndarray, query: int) -> np.ndarray:
-    """Row ``query`` of every example's attention matrix, as inputs by examples."""
-    shares = by_input * affinity[query][:, None]
-    shares *= by_input[query]
+def _relu(x: np.ndarray) -> None:
+    """In place. NumPy compares with a row of zeros several times faster than with the number 0."""
+    np.maximum(x, np.zeros(x.shape[-1], x.dtype), out=x)
+
+
+def _attention_row(x: np.ndarray, affinity: np.ndarray, query: int) -> np.ndarray:
+    """Row ``query`` of every example's attention matrix, as a column."""
+    shares = x * affinity[query][:, None]
+    shares *= x[query]
     shares -= shares.max(axis=0)
     np.exp(shares, out=shares)
     shares *= 1 / shares.sum(axis=0)
@@ -71,95 +79,102 @@ class BatchPass:
         self.moments: Weights = {}
 
     def logits(self, inputs: np.ndarray) -> Step:
-        """One logit per label, from rows that hold ``f``, ``f_nan`` and ``f_qcut`` end to end."""
+        """A row with one logit per label, for each row of ``f``, ``f_nan`` and ``f_qcut`` end to end.
+
+        The gated inputs feed both towers three times over: as they are, through attention, and through deep layers.
+        """
         wide, wide_back = self._wide(inputs)
         deep_layers = [*self._hidden("deep1"), *self._hidden("deep2"), partial(self._dense, "deep3")]
         deep, deep_back = _chain(wide, deep_layers)
         cross_layers = [self._attend, partial(self._dropout, self.attention_dropout), partial(self._dense, "proj")]
         crossed, crossed_back = _chain(wide, cross_layers)
-        shared = np.hstack([wide, crossed, deep])
+        shared = np.vstack([wide, crossed, deep])
         outputs, tower_backs = zip(*(_chain(shared, self._tower(name)) for name in TOWERS))
 
         def backward(gradient: np.ndarray) -> np.ndarray:
-            of_shared = sum(back(gradient[:, [label]]) for label, back in enumerate(tower_backs))
-            of_wide, of_crossed, of_deep = np.hsplit(of_shared, [wide.shape[1], 2 * wide.shape[1]])
-            return wide_back(of_wide + crossed_back(of_crossed) + deep_back(of_deep))
+            of_shared = sum(back(gradient.T[[label]]) for label, back in enumerate(tower_backs))
+            of_wide, of_crossed, of_deep = np.split(of_shared, [len(wide), 2 * len(wide)])
+            return wide_back(of_wide + crossed_back(of_crossed) + deep_back(of_deep)).T
 
-        return np.hstack(outputs), backward
+        return np.vstack(outputs).T, backward
 
     def attention_sums(self, inputs: np.ndarray) -> np.ndarray:
         """The attention matrices summed over the batch: heads by querying input by attended input."""
-        by_input = np.ascontiguousarray(self._wide(inputs)[0].T)
+        wide, _ = self._wide(inputs)
         affinities = [queries @ keys.T for queries, keys, _ in self._heads()]
-        rows = range(len(by_input))
-        return np.array([[_attention_row(by_input, each, row).sum(axis=1) for row in rows] for each in affinities])
+        rows = range(len(wide))
+        return np.array([[_attention_row(wide, each, row).sum(axis=1) for row in rows] for each in affinities])
 
     def _wide(self, inputs: np.ndarray) -> Step:
-        return _chain(inputs, [self._gates, partial(self._normalize, "wide")])
+        return _chain(np.ascontiguousarray(inputs.T), [self._gates, partial(self._normalize, "wide")])
 
-    def _hidden(self, name: str) -> list:
+    def _hidden(self, name: str) -> list[Layer]:
         return [partial(self._dense, name), partial(self._normalize, name)]
 
-    def _tower(self, name: str) -> list:
+    def _tower(self, name: str) -> list[Layer]:
         drop, output = partial(self._dropout, self.tower_dropout), partial(self._dense, f"{name}c", relu=False)
         return [drop, *self._hidden(f"{name}a"), drop, *self._hidden(f"{name}b"), drop, output]
 
-    def _gates(self, inputs: np.ndarray) -> Step:
+    def _gates(self, x: np.ndarray) -> Step:
         """Scale every input. The scaled missing flag is added to both other views, as a learned fill value."""
-        views = dict(zip(("gate_f", "gate_nan", "gate_qcut"), np.hsplit(inputs, 3)))
-        value, fill, binned = (view * self.weights[gate] for gate, view in views.items())
+        gates = np.concatenate([self.weights[name] for name in GATES])[:, None]
+        value, fill, binned = np.split(x * gates, 3)
 
         def backward(gradient: np.ndarray) -> np.ndarray:
-            of_value, of_binned = np.hsplit(gradient, 2)
-            of_views = dict(zip(views, (of_value, of_value + of_binned, of_binned)))
-            self.gradients |= {gate: np.einsum("bi,bi->i", of_views[gate], views[gate]) for gate in views}
-            return np.hstack([of_views[gate] * self.weights[gate] for gate in views])
+            of_value, of_binned = np.split(gradient, 2)
+            of_gated = np.vstack([of_value, of_value + of_binned, of_binned])
+            self.gradients |= zip(GATES, np.split(np.vecdot(of_gated, x), 3))
+            return of_gated * gates
 
-        return np.hstack([value + fill, fill + binned]), backward
+        return np.vstack([value + fill, fill + binned]), backward
 
     def _dense(self, name: str, x: np.ndarray, relu: bool = True) -> Step:
         kernel = self.weights[f"{name}_w"]
-        y = x @ kernel
-        y += self.weights[f"{name}_b"]
+        y = kernel.T @ x
+        y += self.weights[f"{name}_b"][:, None]
         if relu:
-            np.maximum(y, np.zeros_like(y[:1]), out=y)
+            _relu(y)
 
         def backward(gradient: np.ndarray) -> np.ndarray:
             gradient = gradient * (y > 0) if relu else gradient
-            self.gradients |= {f"{name}_w": x.T @ gradient, f"{name}_b": gradient.sum(axis=0)}
-            return gradient @ kernel.T
+            self.gradients |= {f"{name}_w": x @ gradient.T, f"{name}_b": gradient.sum(axis=1)}
+            return kernel.dot(gradient)
 
         return y, backward
 
     def _normalize(self, name: str, x: np.ndarray) -> Step:
         scale, shift, mean, variance = self.weights[f"{name}_bn"]
+        examples = x.shape[1]
         if self.rng:
-            mean = x.mean(axis=0)
-        centred = x - mean
+            mean = x.mean(axis=1)
+        centred = x - mean[:, None]
         if self.rng:
-            variance = np.einsum("bi,bi->i", centred, centred) / len(x)
+            variance = np.vecdot(centred, centred) / examples
             self.moments[f"{name}_bn"] = np.stack([mean, variance])
         inverse = 1 / np.sqrt(variance + NORMALIZATION_EPSILON)
+        factor = (scale * inverse)[:, None]
 
         def backward(gradient: np.ndarray) -> np.ndarray:
-            of_scale, of_shift = np.einsum("bi,bi->i", gradient, centred) * inverse, gradient.sum(axis=0)
+            of_scale, of_shift = np.vecdot(gradient, centred) * inverse, gradient.sum(axis=1)
             self.gradients[f"{name}_bn"] = np.pad([of_scale, of_shift], [(0, 2), (0, 0)])
-            of_x = centred * (-of_scale * inverse / len(x))
+            of_x = centred * (-of_scale * inverse / examples)[:, None]
             of_x += gradient
-            of_x -= of_shift / len(x)
-            of_x *= scale * inverse
+            of_x -= (of_shift / examples)[:, None]
+            of_x *= factor
             return of_x
 
-        y = centred * (scale * inverse)
-        y += shift
+        y = centred * factor
+        y += shift[:, None]
         return y, backward
 
     def _dropout(self, rate: float, x: np.ndarray) -> Step:
         if not self.rng or not rate:
             return x, lambda gradient: gradient
+        # Each 64-bit draw decides four values.
         draws = self.rng.bit_generator.random_raw(-(-x.size // 4)).view(np.uint16)[: x.size].reshape(x.shape)
-        mask = (draws >= round(rate * 2**16)) * x.dtype.type(1 / (1 - rate))
-        return x * mask, lambda gradient: gradient * mask
+        mask = (draws >= round(rate * 2**16)).astype(x.dtype)
+        mask *= 1 / (1 - rate)
+        return x * mask, lambda gradient: np.multiply(gradient, mask, out=gradient)
 
     def _heads(self) -> list[list[np.ndarray]]:
         """Per head, the queries, keys and values of the unscaled embeddings."""
@@ -173,51 +188,51 @@ class BatchPass:
         same for all examples, so they are computed once, and examples only contribute the scalar factors.
         """
         embed, heads = self.weights["embed"], self._heads()
-        by_input, residual = np.ascontiguousarray(x.T), embed @ self.weights["res"]
-        outputs, head_backs = zip(*(self._head(by_input, *projected) for projected in heads))
-        y = np.concatenate(outputs, axis=1)
-        y += residual[:, :, None] * by_input[:, None, :]
-        np.maximum(y, np.zeros_like(y[0]), out=y)
+        residual = embed @ self.weights["res"]
+        y = residual[:, :, None] * x[:, None, :]
+        head_backs = [self._add_head(x, part, *head) for part, head in zip(np.split(y, len(heads), axis=1), heads)]
+        _relu(y)
 
         def backward(gradient: np.ndarray) -> np.ndarray:
-            gradient = np.ascontiguousarray(gradient.T).reshape(y.shape)
+            gradient = gradient.reshape(y.shape)
             gradient *= y > 0
-            of_x = np.einsum("idb,id->ib", gradient, residual)
-            of_projected = {"res": np.einsum("idb,ib->id", gradient, by_input)}
+            of_x = (residual[:, None, :] @ gradient)[:, 0]
+            of_projected = {"res": np.vecdot(gradient, x[:, None, :])}
             for head, (back, part) in enumerate(zip(head_backs, np.split(gradient, len(heads), axis=1)), start=1):
                 of_inputs, *of_roles = back(part)
                 of_x += of_inputs
                 of_projected |= {f"{role}{head}": each for role, each in zip("qkv", of_roles)}
             self.gradients |= {name: embed.T @ each for name, each in of_projected.items()}
             self.gradients["embed"] = sum(each @ self.weights[name].T for name, each in of_projected.items())
-            return of_x.T
-
-        return y.reshape(-1, len(x)).T, backward
-
-    def _head(self, by_input: np.ndarray, queries: np.ndarray, keys: np.ndarray, values: np.ndarray):
-        """One head, one querying input at a time, which keeps the working set in the processor's cache."""
-        affinity = queries @ keys.T
-        y = np.empty((*values.shape, by_input.shape[1]), by_input.dtype)
-        rows = []
-        for query in range(len(by_input)):
-            shares = _attention_row(by_input, affinity, query)
-            np.matmul(values.T, shares * by_input, out=y[query])
+            return of_x
+
+        return y.reshape(-1, x.shape[1]), backward
+
+    def _add_head(
+        self, x: np.ndarray, y: np.ndarray, queries: np.ndarray, keys: np.ndarray, values: np.ndarray
+    ) -> Callable[[np.ndarray], tuple[np.ndarray, ...]]:
+        """Add one head's output to ``y``, one querying input at a time, which stays in the processor's cache."""
+        affinity, rows = queries @ keys.T, []
+        for query in range(len(x)):
+            shares = _attention_row(x, affinity, query)
+            y[query] += values.T @ (shares * x)
             if self.rng:
                 rows.append(shares)
 
         def backward(gradient: np.ndarray) -> tuple[np.ndarray, ...]:
-            of_x, of_affinity, of_values = map(np.zeros_like, (by_input, affinity, values))
+            of_x, of_affinity, of_values = map(np.zeros_like, (x, affinity, values))
             for query, shares in enumerate(rows):
-                of_values += (shares * by_input) @ gradient[query].T
+                of_values += (shares * x) @ gradient[query].T
                 of_energy = values @ gradient[query]
-                of_x += of_energy * shares
-                of_energy *= by_input
-                of_energy -= np.einsum("db,db->b", gradient[query], y[query])
                 of_energy *= shares
-                of_x += of_energy * by_input[query] * affinity[query][:, None]
-                of_energy *= by_input
-                of_affinity[query] = of_energy @ by_input[query]
-                of_x[query] += affinity[query] @ of_energy
+                of_x += of_energy
+                of_energy *= x
+                of_energy -= np.multiply(shares, of_energy.sum(axis=0), out=shares)
+                of_x[query] += affinity[query] @ np.multiply(of_energy, x, out=shares)
+                of_energy *= x[query]
+                of_affinity[query] = np.vecdot(of_energy, x)
+                of_energy *= affinity[query][:, None]
+                of_x += of_energy
             return of_x, of_affinity @ keys, of_affinity.T @ queries, of_values
 
-        return y, backward
+        return backward

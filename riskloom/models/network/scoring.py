@@ -7,16 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import PROBABILITIES, VECTORS, require_columns
-from riskloom.models.arrays import matrix, model_inputs
+from riskloom.models.arrays import matrix, model_inputs, unbuffered
 from riskloom.models.network.layers import BatchPass, sigmoid
 from riskloom.models.network.weights import Weights, feature_count
 from riskloom.sources.workspace import ship_library
 
-ROWS_PER_PASS = 512
-
-# Matrix kernels treat leftover rows differently in the last bit. Padding to whole tiles makes a row's
-# result independent of where in a batch it lies.
-ROWS_PER_TILE = 64
+# Matrix kernels differ in the last bit between shapes. Padding every pass to this many rows makes a row's
+# result independent of the batch it comes in.
+ROWS_PER_PASS = 384
 
 # The network has long saturated at this size, and products of larger inputs could overflow.
 LARGEST_INPUT = 1e100
@@ -28,9 +26,10 @@ def share_weights(df: DataFrame, weights: Weights) -> Broadcast:
     return df.sparkSession.sparkContext.broadcast({name: each.astype(np.float64) for name, each in weights.items()})
 
 
+@unbuffered()
 def predict(weights: Weights, inputs: np.ndarray) -> np.ndarray:
     """Both probabilities for each row, with the stored normalisation statistics and no dropout."""
-    padded = np.pad(inputs, [(0, -len(inputs) % ROWS_PER_TILE), (0, 0)])
+    padded = np.pad(inputs, [(0, -len(inputs) % ROWS_PER_PASS), (0, 0)])
     logits = np.empty((len(padded), len(PROBABILITIES)))
     for start in range(0, len(padded), ROWS_PER_PASS):
         logits[start : start + ROWS_PER_PASS] = BatchPass(weights).logits(padded[start : start + ROWS_PER_PASS])[0]

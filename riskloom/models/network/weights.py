@@ -14,6 +14,7 @@ from riskloom.sources.tables import inline_table, write_table
 Weights = dict[str, np.ndarray]
 
 WEIGHTS_SCHEMA = "tensor string, shape array<int>, vals array<float>"
+GATES = ("gate_f", "gate_nan", "gate_qcut")
 TOWERS = ("t1", "t2")
 OUTPUT_SCALE = 0.1
 
@@ -27,6 +28,8 @@ class WeightsError(ValueError):
 
 @dataclass(frozen=True)
 class Architecture:
+    """The widths of the deep layers, of the attention between inputs, and of each label's tower."""
+
     deep: tuple[int, int, int] = (64, 32, 16)
     embedding: int = 16
     heads: int = 2
@@ -36,7 +39,7 @@ class Architecture:
     def shapes(self, features: int) -> dict[str, tuple[int, ...]]:
         """Every tensor's shape. A ``_bn`` tensor stacks a normalisation's scale, shift, mean and variance."""
         wide, attended = 2 * features, self.heads * self.head_width
-        shapes = {name: (features,) for name in ("gate_f", "gate_nan", "gate_qcut")}
+        shapes = {name: (features,) for name in GATES}
         shapes |= {"wide_bn": (4, wide), "embed": (wide, self.embedding), "res": (self.embedding, attended)}
         for head in range(1, self.heads + 1):
             shapes |= {f"{role}{head}": (self.embedding, self.head_width) for role in "qkv"}
@@ -54,10 +57,12 @@ class Architecture:
 
 
 def feature_count(weights: Weights) -> int:
+    """How long each of the network's three input arrays is."""
     return len(weights["gate_f"])
 
 
 def head_count(weights: Weights) -> int:
+    """How many attention heads the network has."""
     return weights["res"].shape[1] // weights["q1"].shape[1]
 
 
