@@ -40,6 +40,7 @@ class AppListStore:
         self._lists = KeyedTable(spark, f"{path}/lists", ["user_id"], UPLOAD_ORDER)
 
     def create(self, app_lists: DataFrame) -> None:
+        """Store the first lists, one row per user, and fit their vocabulary. Fails if the store exists."""
         require_columns(app_lists, LIST_COLUMNS)
         if self._lists.version():
             raise FileExistsError(f"{self.path} already holds app lists")
@@ -47,9 +48,11 @@ class AppListStore:
         self._commit(app_lists.selectExpr(*LIST_COLUMNS, *never_uploaded), document_frequencies(app_lists, "applist"))
 
     def lists(self) -> DataFrame:
+        """Every user's current list and class."""
         return self._lists.read().select(*LIST_COLUMNS)
 
     def vocabulary(self) -> DataFrame:
+        """The terms of the current lists, with ``idx``, ``df`` and ``idf``."""
         return self.spark.read.schema(VOCABULARY_SCHEMA).parquet(self._vocabulary_path(self._lists.version()))
 
     def merge(self, uploads: DataFrame, quarantine: str) -> None:
@@ -59,7 +62,8 @@ class AppListStore:
         """
         current, stored = current_uploads(uploads), self._lists.read()
         write_table(uploads.where(F.col("user_id").isNull()), quarantine)
-        before = stored.select("user_id", "credit_risk", F.struct(*UPLOAD_ORDER).alias("held"), F.expr("applist AS old"))
+        held = F.struct(*UPLOAD_ORDER).alias("held")
+        before = stored.select("user_id", "credit_risk", held, F.col("applist").alias("old"))
         is_later = F.col("held").isNull() | (F.struct(*UPLOAD_ORDER) > F.col("held"))
         changed = materialize(current.join(before, "user_id", "left").where(is_later), "changed")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import KEYS, PROBABILITIES, SPLIT, TRAIN, VALIDATION, VECTORS
 from riskloom.jobs.deliveries import take_records
-from riskloom.models.network.history import history_table
+from riskloom.models.network.history import save_history
 from riskloom.models.network.scoring import score
 from riskloom.models.network.training import Training, fit_network
 from riskloom.models.network.weights import Weights, feature_count
@@ -28,12 +28,12 @@ def train_from_records(
 ) -> DataFrame:
     """Train on the folder ``train``, validate on ``testA``, and return one row per epoch.
 
-    ``output`` receives ``quarantine`` and ``model``. A run that was stopped goes on from its last whole epoch.
+    ``output`` receives ``quarantine``, ``model`` and ``history``. A stopped run goes on from its last whole epoch.
     """
     records = take_records(files.in_folders(TRAIN, VALIDATION), width, TRAINABLE, f"{output}/quarantine")
     train, validation = (records.where(folder_of() == name) for name in (TRAIN, VALIDATION))
     history = fit_network(train, validation, f"{output}/model", training, pause_after=pause_after)
-    return history_table(records.sparkSession, history)
+    return save_history(records.sparkSession, history, f"{output}/history")
 
 
 def fine_tune(packed: DataFrame, weights: Weights, output: str, training: Training = Training()) -> DataFrame:
@@ -41,7 +41,8 @@ def fine_tune(packed: DataFrame, weights: Weights, output: str, training: Traini
     used = packed.where(F.col(SPLIT).isin(TRAIN, VALIDATION))
     examples = training_examples(check_packed(used, feature_count(weights)))
     train, validation = (example_set(examples, name) for name in (TRAIN, VALIDATION))
-    return history_table(packed.sparkSession, fit_network(train, validation, f"{output}/model", training, weights))
+    history = fit_network(train, validation, f"{output}/model", training, weights)
+    return save_history(packed.sparkSession, history, f"{output}/history")
 
 
 def score_records(files: RecordFiles, weights: Weights, output: str) -> DataFrame:

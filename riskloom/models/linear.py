@@ -40,13 +40,14 @@ def fit_linear(examples: DataFrame, penalty: float = 1e-3) -> DataFrame:
     weights = {name: F.when(used, F.col(name)).otherwise(0) for name, used in zip(WEIGHTS, usable)}
     stored = materialize(examples.withColumns(labels | weights).select(model_columns()), "examples")
 
-    facts = [f"count_if(labels[{i}] >= 0)" for i in (0, 1)]
-    facts += [f"any(labels[{i}] = 0 AND weights[{i}] > 0) AND any(labels[{i}] = 1 AND weights[{i}] > 0)" for i in (0, 1)]
-    width, *found = stored.selectExpr("max(size(inputs))", *facts).collect()[0]
+    counts = [f"count_if(labels[{i}] >= 0)" for i in (0, 1)]
+    has_both = [" AND ".join(f"any(labels[{i}] = {value} AND weights[{i}] > 0)" for value in (0, 1)) for i in (0, 1)]
+    width, *found = stored.selectExpr("max(size(inputs))", *counts, *has_both).first()
     rows = {label: count for label, (count, can_fit) in enumerate(zip(found[:2], found[2:])) if can_fit}
-    fitted = _minimize(stored, width, rows, penalty) if rows else {}
-    models = [(name, fitted[i][0], fitted[i][1:]) if i in fitted else (name, None, None) for i, name in enumerate(LABELS)]
-    return inline_table(examples.sparkSession, models, MODEL_SCHEMA)
+    models = dict.fromkeys(LABELS, (None, None))
+    for label, parameters in (_minimize(stored, width, rows, penalty) if rows else {}).items():
+        models[LABELS[label]] = (parameters[0], parameters[1:])
+    return inline_table(examples.sparkSession, [(name, *model) for name, model in models.items()], MODEL_SCHEMA)
 
 
 def _minimize(stored: DataFrame, width: int, rows: dict[int, int], penalty: float) -> dict[int, np.ndarray]:

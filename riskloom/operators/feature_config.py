@@ -40,6 +40,7 @@ FeatureConfig = Sequence[FeatureStats]
 
 
 def feature_names(config: FeatureConfig) -> list[str]:
+    """The columns that a config applies to, in its order."""
     return [stats.feature for stats in config]
 
 

@@ -38,11 +38,12 @@ def score_metrics(
 
     Each score is judged on the rows where it is a finite number. With ``weight``, a row counts that often.
     """
-    keep = list(dict.fromkeys([*by, *labels, *([weight] if weight else [])]))
-    require_columns(df, keep)
-    times = F.greatest(F.col(quoted(weight)), F.lit(0)) if weight else 1
-    values = stack_values(df, scores, [quoted(name) for name in keep])
-    metrics = auc_ks(values, [*by, "pos"], {label: outcome(label, times) for label in labels})
+    require_columns(df, [*by, *labels, *([weight] if weight else [])])
+    times = F.greatest(F.col(quoted(weight)), F.lit(0)) if weight else F.lit(1)
+    truths = {label: f"truth{index}" for index, label in enumerate(labels)}
+    keep = [*by, times.alias("times"), *(F.col(quoted(label)).alias(name) for label, name in truths.items())]
+    outcomes = {label: outcome(name, F.col("times")) for label, name in truths.items()}
+    metrics = auc_ks(stack_values(df, scores, keep), [*by, "pos"], outcomes)
     return metrics.withColumn("score", name_at(scores)).drop("pos")
 
 

@@ -23,6 +23,7 @@ def stacked(rows: str, names: tuple[str, ...] = FEATURES) -> str:
 
 
 def four_places(value: str) -> str:
+    """A value rounded to four places, halves to even."""
     return f"(round_even({value} * 1e4, 0) / 1e4)"
 
 
@@ -80,6 +81,7 @@ def vectors(rows: str) -> str:
 
 
 def last_per(keys: str, rows: str, time: str, serial: str) -> str:
+    """For each key, the row with the latest ``time`` and then the highest ``serial``."""
     return f"(FROM {rows} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {time} DESC, {serial} DESC) = 1)"
 
 
@@ -120,6 +122,7 @@ def tokens(docs: str) -> str:
 
 
 def idf(docs: str = "app_lists") -> str:
+    """Each term of the documents with its ``df`` and ``idf``."""
     return f"""(
         SELECT term, count(DISTINCT user_id) AS df, ln((1 + (SELECT count(*) FROM {docs})) / (1 + df)) + 1 AS idf
         FROM {tokens(docs)} GROUP BY term)"""

@@ -29,7 +29,8 @@ def train_and_score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def multitask_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the network on the applications and report its KS and AUC per split and label."""
     output = new_folder(spark, "network")
-    return loan_models.model_report(loan_models.train_and_score(applications(spark, data_dir), FEATURES, output), output)
+    predictions = loan_models.train_and_score(applications(spark, data_dir), FEATURES, output)
+    return loan_models.model_report(predictions, output)
 
 
 def multitask_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,12 +62,14 @@ FROM (SELECT *, CAST(if(high_is_bad, x >= cutoff, x < cutoff) AS INTEGER) AS fla
       FROM {_USED} JOIN chosen USING (score))
 GROUP BY ALL"""
 
+_POPULATIONS = {"train_test": _LOANS, "biz_date": _LOANS, "channel": _TEST_LOANS, "product": _TEST_LOANS}
+
 GROUP_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS dimension, {name} AS "group", count(*) AS size,
            avg(label) FILTER (label IN (0, 1)) AS mean, avg(label2) FILTER (label2 IN (0, 1)) AS mean2
     FROM {loans} WHERE {name} IS NOT NULL GROUP BY {name}"""
-    for name, loans in [("train_test", _LOANS), ("biz_date", _LOANS), ("channel", _TEST_LOANS), ("product", _TEST_LOANS)]
+    for name, loans in _POPULATIONS.items()
 )
 
 WEIGHTED_LOG_LOSS = f"""

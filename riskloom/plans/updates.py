@@ -26,9 +26,10 @@ from riskloom.sources.workspace import new_folder
 def upsert_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored applications after the feature feed was merged in, with what happened to each row."""
     output = new_folder(spark, "features")
-    stored = updates.store_for_messages(table(spark, data_dir, "loan_features"), f"{output}/table")
+    stored = updates.store_for_messages(applications(spark, data_dir), f"{output}/table")
     updates.merge_feature_feed(stored, feature_feed(spark, data_dir), FEATURES, f"{output}/quarantine")
-    return coerce_numeric(stored.read(), FEATURES).select(*KEYS, "action", "msg_id", SPLIT, *LABELS, *WEIGHTS, *FEATURES)
+    merged = coerce_numeric(stored.read(), FEATURES)
+    return merged.select(*KEYS, "action", "msg_id", SPLIT, *LABELS, *WEIGHTS, *FEATURES)
 
 
 def refresh_vector_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +63,5 @@ def upsert_app_lists_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     store.create(app_lists(spark, data_dir))
     before = store.vocabulary().selectExpr("term", "df AS df_before")
     store.merge(table(spark, data_dir, "app_uploads"), f"{output}/quarantine")
-    return store.vocabulary().join(before, "term", "left").fillna(0, ["df_before"]).select("term", "df_before", "df", "idf")
+    compared = store.vocabulary().join(before, "term", "left").fillna(0, ["df_before"])
+    return compared.select("term", "df_before", "df", "idf")

@@ -2,6 +2,7 @@
 
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -9,20 +10,21 @@ from pyspark.sql import SparkSession
 SUCCESS = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority, so that it names the same place on every machine."""
-    system, location = _locate(spark, path)
+    system, location = hadoop_path(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = hadoop_path(spark, path)
     return system.exists(location)
 
 
@@ -33,7 +35,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = hadoop_path(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -41,21 +43,21 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
-    system, location = _locate(spark, path)
+    system, location = hadoop_path(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def row_groups(spark: SparkSession, file: str) -> int:
     """How many row groups a Parquet file has, which is how many tasks can share the reading of it."""
     parquet, configuration = spark._jvm.org.apache.parquet.hadoop, spark._jsc.hadoopConfiguration()
-    source = parquet.util.HadoopInputFile.fromPath(_locate(spark, file)[1], configuration)
+    source = parquet.util.HadoopInputFile.fromPath(hadoop_path(spark, file)[1], configuration)
     with closing(parquet.ParquetFileReader.open(source)) as reader:
         return reader.getRowGroups().size()
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The whole file. Raises ``EOFError`` if the file system finds that it was not written to its end."""
-    system, location = _locate(spark, path)
+    system, location = hadoop_path(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes())
@@ -69,6 +71,6 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Make ``content`` the whole file, creating its folders as needed."""
-    system, location = _locate(spark, path)
+    system, location = hadoop_path(spark, path)
     with closing(system.create(location, True)) as stream:
         stream.write(content)

@@ -40,7 +40,7 @@ def _to_bytes(column: pa.Array, kind: int) -> pa.Array:
     if kind == INTEGER:
         return wire.varints(column)
     floats = column.values.to_numpy(zero_copy_only=False).astype("<f4", copy=False)
-    return pc.if_else(column.is_valid(), wire.binary(floats, 4 * column.offsets.to_numpy()), None)
+    return wire.binary(floats, 4 * column.offsets.to_numpy(), np.asarray(column.is_valid()))
 
 
 def decode_examples(encoded: pa.Array, columns: Sequence[str]) -> tuple[dict[str, pa.Array], np.ndarray]:
@@ -90,7 +90,7 @@ def _to_column(messages: Messages, items: Fields, kind: int) -> pa.Array:
         return pa.ListArray.from_arrays((offsets // 4).astype(np.int32), data.view("<f4"), mask=is_empty)
     if kind == INTEGER:
         return per_distinct(wire.binary(data, offsets), _single_integer, pa.int64())
-    single = pc.if_else(counts == 1, wire.binary(data, offsets), None)
+    single = wire.binary(data, offsets, counts == 1)
     try:
         return single.cast(pa.string())
     except pa.ArrowInvalid:

@@ -7,7 +7,7 @@ tiny ones, thus keep all tasks equally busy. Folders of evenly sized shards are
 
 import io
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -75,7 +75,7 @@ class RecordFiles:
 
     def in_folders(self, *names: str) -> "RecordFiles":
         """Only the files that lie directly in one of the named folders."""
-        return replace(self, files=self.files.where(folder_of().isin(*names)))
+        return RecordFiles(self.files.where(folder_of().isin(*names)), self.root)
 
     def frames(self, columns: Sequence[str] = tuple(FIELDS)) -> DataFrame:
         """One row per frame of every shard, and one for its end: ``path``, ``record_no`` and ``frame``.

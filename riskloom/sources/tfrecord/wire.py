@@ -22,9 +22,10 @@ def tag(number: int, wire_type: int = DELIMITED) -> int:
     return number << 3 | wire_type
 
 
-def binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The byte strings that lie between successive ``offsets`` of ``data``, without copying them."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+def binary(data: np.ndarray, offsets: np.ndarray, is_valid: np.ndarray | None = None) -> pa.Array:
+    """The byte strings between successive ``offsets`` of ``data``, not copied; null where not ``is_valid``."""
+    validity = None if is_valid is None else pa.py_buffer(np.packbits(is_valid, bitorder="little"))
+    buffers = [validity, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 

@@ -8,7 +8,8 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.sources import filesystem
 from riskloom.sources.tables import write_table
 
+_materialized: list[str] = []
 _shipping = threading.Lock()
 _shipped_to: weakref.WeakSet = weakref.WeakSet()
 
@@ -41,7 +43,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a working folder. Later reads start there, also after executors are lost."""
-    return write_table(df, new_folder(df.sparkSession, purpose), partition_by)
+    folder = new_folder(df.sparkSession, purpose)
+    _materialized.append(folder)
+    return write_table(df, folder, partition_by)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the working tables that this process has made with :func:`materialize` since entering.
+
+    Results may read from them, so store or collect those inside the scope. Scopes can nest, but not overlap.
+    """
+    made_before = len(_materialized)
+    try:
+        yield
+    finally:
+        while len(_materialized) > made_before:
+            system, folder = filesystem.hadoop_path(spark, _materialized.pop())
+            system.delete(folder, True)
 
 
 def ship_library(spark: SparkSession) -> None:

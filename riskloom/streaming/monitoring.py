@@ -39,8 +39,11 @@ def watch_features(
     """Keep :func:`daily_moments` current. Each message counts once, on the day it was sent."""
     day = F.date_format("sent_at", "yyyy-MM-dd").alias("sent_day")
     values = stack_values(once_per_id(feed, "msg_id", "sent_at", lateness), features, [day])
-    running = moments(values, ["sent_day", "pos"]).withColumn("feature", name_at(features))
-    changed = running.selectExpr("sent_day", "feature", "size AS messages", "size - n_values AS n_missing", "mean", "std")
+    changed = (
+        moments(values, ["sent_day", "pos"])
+        .withColumn("feature", name_at(features))
+        .selectExpr("sent_day", "feature", "size AS messages", "size - n_values AS n_missing", "mean", "std")
+    )
 
     def upsert(rows: DataFrame, batch: int) -> None:
         daily_moments(rows.sparkSession, sinks).upsert(_stamped(rows, batch))
@@ -75,6 +78,6 @@ def watch_labels(
     a key, which come from a file stream, are dealt to ``lanes`` state partitions; its reports go to all of them.
     """
     rows = scored.where(has_key()).select(*KEYS, *columns, lot_of_row(lanes).alias("lane"))
-    distinct = reports.where(has_key()).select(*KEYS, *REPORT_ORDER, *LABELS).dropDuplicates(["report_id"])
+    distinct = once_per_id(reports.where(has_key()).select(*KEYS, *REPORT_ORDER, *LABELS), "report_id", "reported_at")
     copied = distinct.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     return [sinks.append(rows.join(copied, [*KEYS, "lane"]).drop("lane"), "labelled")]

@@ -1,16 +1,29 @@
 """Dropping redelivered rows from a stream."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def once_per_id(rows: DataFrame, key: str, time: str, lateness: str | None) -> DataFrame:
+def once_per_id(rows: DataFrame, key: str, time: str, lateness: str | None = None) -> DataFrame:
     """The first delivery of each ``key``.
 
     By default every id is remembered, so no row is ever too late and the state grows with the ids. If the
     source promises a greatest ``lateness`` in ``time``, such as ``"14 days"``, older ids are forgotten.
+
+    A stream cannot aggregate ahead of its state, so the reading tasks drop the copies they see themselves.
+    A message that a faulty sender repeats without end thus cannot swamp the one task that holds its id.
     """
+
+    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    thinned = rows.mapInArrow(without_local_copies, rows.schema)
     if lateness is None:
-        return rows.dropDuplicates([key])
-    timed = rows.withColumn("event_time", F.col(time).cast("timestamp")).withWatermark("event_time", lateness)
+        return thinned.dropDuplicates([key])
+    timed = thinned.withColumn("event_time", F.col(time).cast("timestamp")).withWatermark("event_time", lateness)
     return timed.dropDuplicates([key, "event_time"]).drop("event_time")
