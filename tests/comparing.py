@@ -1,5 +1,9 @@
-"""Comparing a Spark result with SQL over the same Parquet tables."""
+"""Comparing Spark results with SQL over the same Parquet tables, with each other, and with plain rows."""
 
+import contextlib
+import io
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -7,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 
 def run_sql(sql, data_dir):
@@ -20,6 +25,22 @@ def rows_of(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+@contextlib.contextmanager
+def started(spark, data_dir, queries):
+    """A future result per query. Small queries mostly wait for planning, so several run side by side."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {query: pool.submit(lambda query: query(spark, data_dir).toArrow(), query) for query in queries}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected(request, parameter):
+    """The values that ``parameter`` takes in those of a module's tests that this run has selected."""
+    calls = [item.callspec for item in request.session.items if item.path == request.path and hasattr(item, "callspec")]
+    return list(dict.fromkeys(call.params[parameter] for call in calls if parameter in call.params))
+
+
 def _in_order(table):
     """Sorted by the exact columns first, and then by the doubles, ignoring noise in their last digits."""
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
@@ -36,7 +57,7 @@ def assert_same_table(actual, expected, tolerance=1e-9):
         assert ours.is_null().equals(theirs.is_null()), f"{name} is null in other rows"
         ours, theirs = ours.drop_null().to_numpy(), theirs.drop_null().to_numpy()
         if ours.dtype.kind == "f":
-            np.testing.assert_allclose(ours, theirs, rtol=tolerance, atol=tolerance / 100, equal_nan=False, err_msg=name)
+            np.testing.assert_allclose(ours, theirs, tolerance, tolerance / 100, equal_nan=False, err_msg=name)
         else:
             np.testing.assert_array_equal(ours, theirs, err_msg=name)
 
@@ -44,3 +65,20 @@ def assert_same_table(actual, expected, tolerance=1e-9):
 def assert_same_rows(actual, expected):
     assert actual.columns == expected.columns
     assert sorted(map(repr, actual.collect())) == sorted(map(repr, expected.collect()))
+
+
+def bag(df, *columns):
+    """How often each row occurs."""
+    return Counter(map(tuple, df.select(*columns or df.columns).collect()))
+
+
+def plan_of(df):
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def largest_share(df):
+    """The share of all rows that the fullest partition holds."""
+    sizes = Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()

@@ -1,12 +1,15 @@
 import os
+from functools import partial
 
 import pytest
 
 from riskloom.session import build_session
+from riskloom.sources.tables import inline_table
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session in which a failed task is tried once more, as it would be on a cluster."""
     settings = {
         "spark.master": "local[*, 2]",
         "spark.driver.memory": "8g",
@@ -29,6 +32,26 @@ def data_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def table(spark):
+    """Makes a DataFrame of literal rows and a schema."""
+    return partial(inline_table, spark)
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
