@@ -20,7 +20,7 @@ from riskloom.operators.score_reports import auc_ks_report
 from riskloom.plans.catalog import ready_made_queries
 from riskloom.session import build_session
 from riskloom.sources.shards import UnfinishedFolder
-from riskloom.sources.tables import read_table, write_table
+from riskloom.sources.tables import create_table_as, is_location, read_table, write_table
 from riskloom.sources.tfrecord.reader import RecordFiles
 from riskloom.sources.versioned import MonthlyTable
 from riskloom.sources.workspace import scratch_scope
@@ -43,12 +43,18 @@ class UsageError(ValueError):
     """The options name something that does not exist."""
 
 
+def _stored(result: DataFrame, table: str) -> DataFrame:
+    """The result as read back from ``table``, or as it is if no table was named."""
+    if not table:
+        return result
+    return write_table(result, table) if is_location(table) else create_table_as(result, table)
+
+
 def report(
     spark: SparkSession, table: str, scores: list[str], label: str = "label", group: str = SPLIT, output: str = ""
 ) -> DataFrame:
     """Report size, label rate, and each score's KS and AUC per group."""
-    result = auc_ks_report(read_table(spark, table), scores, label, group)
-    return write_table(result, output) if output else result
+    return _stored(auc_ks_report(read_table(spark, table), scores, label, group), output).orderBy("group")
 
 
 def validate(spark: SparkSession, table: str, features: list[str], output: str) -> DataFrame:
@@ -111,8 +117,8 @@ def score_apps(
     spark: SparkSession, table: str, model: str, output: str, key: str = "user_id", text: str = "applist"
 ) -> DataFrame:
     """Give every app list a risk class and a high-risk probability from a stored forest."""
-    stored = app_risk.AppRiskModel.load(spark, model)
-    return write_table(stored.predict(read_table(spark, table), [key], app_risk.AppColumns(key, text)), output)
+    fitted = app_risk.AppRiskModel.load(spark, model)
+    return _stored(fitted.predict(read_table(spark, table), [key], app_risk.AppColumns(key, text)), output)
 
 
 def merge_features(
@@ -140,8 +146,7 @@ def query(spark: SparkSession, name: str, data: str, output: str = "") -> DataFr
     known = ready_made_queries()
     if name not in known:
         raise UsageError(f"there is no query {name}; choose from {', '.join(sorted(known))}")
-    result = known[name](spark, data)
-    return write_table(result, output) if output else result
+    return _stored(known[name](spark, data), output)
 
 
 COMMANDS = (

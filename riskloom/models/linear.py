@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import LABELS, PROBABILITIES, VECTORS, WEIGHTS, require_columns
 from riskloom.functions.labels import is_known
-from riskloom.functions.literals import array_literal
-from riskloom.models.arrays import example_batches, model_columns, model_inputs, sum_over_partitions
+from riskloom.models.arrays import example_batches, matrix, model_columns, model_inputs, sum_over_partitions
 from riskloom.models.network.layers import sigmoid
 from riskloom.sources.tables import inline_table
-from riskloom.sources.workspace import materialize
+from riskloom.sources.workspace import materialize, ship_library
 
 MODEL_SCHEMA = "target string, intercept double, coefficients array<double>"
 
@@ -93,11 +92,18 @@ def _derivatives(batches: Iterator[pa.RecordBatch], parameters: np.ndarray) -> S
 
 def score_linear(examples: DataFrame, models: DataFrame) -> DataFrame:
     """Replace the three arrays by ``prob`` and ``prob2``. A label without a model gets nulls."""
-    by_label = {row.target: row for row in models.collect()}
-    probabilities = {}
-    for name, label in zip(PROBABILITIES, LABELS):
-        model = by_label[label]
-        terms = F.zip_with(model_inputs(), array_literal(model.coefficients or []), lambda x, slope: x * slope)
-        logit = F.aggregate(terms, F.lit(model.intercept).cast("double"), lambda total, term: total + term)
-        probabilities[name] = 1 / (1 + F.exp(-logit))
-    return examples.withColumns(probabilities).drop(*VECTORS)
+    require_columns(examples, VECTORS)
+    ship_library(examples.sparkSession)
+    fitted = {target: (intercept, slopes) for target, intercept, slopes in models.dropna().collect()}
+
+    def probabilities(inputs: pa.Array, label: str) -> pa.Array:
+        if label not in fitted:
+            return pa.nulls(len(inputs), pa.float64())
+        intercept, slopes = fitted[label]
+        return pa.array(sigmoid(intercept + np.vecdot(matrix(inputs, len(slopes)), slopes)))
+
+    @F.arrow_udf("prob double, prob2 double")
+    def linear(inputs: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([probabilities(inputs, label) for label in LABELS], PROBABILITIES)
+
+    return examples.withColumn("scored", linear(model_inputs())).select("*", "scored.*").drop("scored", *VECTORS)

@@ -34,19 +34,17 @@ def feature_vectors(df: DataFrame, config: FeatureConfig, keep: Sequence[str], c
     is off centre; ``closed="right"`` applies the fitted bins instead.
     """
     require_columns(df, keep)
-    rounded = [stats.rounded() for stats in config]
-    values = F.array(*map(quoted, feature_names(config)))
-    means, stds = array_literal(stats.mean for stats in rounded), array_literal(stats.std for stats in rounded)
+    names, rounded = feature_names(config), map(FeatureStats.rounded, config)
+    scaled = [standardize(F.col(quoted(stats.feature)), F.lit(stats.mean), F.lit(stats.std)) for stats in rounded]
     binned = [
         standardize_bin(stats.feature, bins, stats.bin_mean, stats.bin_std)
         for stats, bins in _bin_rules(config, closed)
     ]
-    return coerce_numeric(df, feature_names(config)).select(
-        *keep,
-        F.transform(values, lambda value, pos: standardize(value, means[pos], stds[pos])).alias("f"),
-        F.transform(values, missing_indicator).alias("f_nan"),
-        F.array(*binned).alias("f_qcut"),
-    )
+    # With a higher-order function in it, Spark compiles this projection as many small methods. Fused into one
+    # method with the scan, it would exceed the JVM's size limit.
+    flags = F.transform(F.array(*map(quoted, names)), missing_indicator)
+    arrays = (F.array(*scaled), flags, F.array(*binned))
+    return coerce_numeric(df, names).select(*keep, *(array.alias(name) for array, name in zip(arrays, VECTORS)))
 
 
 def standardized_bins(df: DataFrame, config: FeatureConfig, keep: Sequence[str], closed: Closed) -> DataFrame:

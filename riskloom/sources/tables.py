@@ -19,20 +19,44 @@ ONE_SPLIT_BYTES = 256 << 20
 WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def is_location(table: str) -> bool:
+    """Whether ``table`` is a Parquet location, rather than a catalog name such as ``risk.features``."""
+    return "/" in table or table.endswith(".parquet")
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """Read a Parquet location, or a catalog table if ``table`` is a bare name such as ``risk.features``."""
-    return spark.read.parquet(table) if "/" in table or table.endswith(".parquet") else spark.table(table)
+    """Read a Parquet location or a catalog table."""
+    return spark.read.parquet(table) if is_location(table) else spark.table(table)
+
+
+def write_new_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store ``df`` as Parquet at a path that does not exist yet, and return the stored table."""
+    return _write(df, path, partition_by, "errorifexists")
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``df`` as Parquet in place of any earlier output, and return the stored table."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
+    """Store ``df`` as Parquet in place of an earlier call's output, finished or not, and return the stored table.
+
+    A hidden file beside the folder marks it as such an output. Any other files at ``path`` fail the call.
+    """
+    spark = df.sparkSession
+    parent, _, name = filesystem.qualified(spark, path).rpartition("/")
+    marker = f"{parent}/.{name}.riskloom"
+    if not filesystem.exists(spark, marker):
+        if filesystem.children(spark, path):
+            raise FileExistsError(f"{path} holds files that this library did not write")
+        filesystem.write_bytes(spark, marker, b"")
+    return _write(df, path, partition_by, "overwrite")
+
+
+def _write(df: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> DataFrame:
+    df.write.mode(mode).options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def create_table_as(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``df`` at ``path`` as the new catalog table ``name``. Fails if that name is taken."""
-    df.write.format("parquet").option("path", path).partitionBy(*partition_by).saveAsTable(name)
+def create_table_as(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store ``df`` as the new catalog table ``name``, and return it. Fails if that name is taken."""
+    df.write.format("parquet").partitionBy(*partition_by).saveAsTable(name)
     return df.sparkSession.table(name)
 
 

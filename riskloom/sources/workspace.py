@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources import filesystem
-from riskloom.sources.tables import write_table
+from riskloom.sources.tables import write_new_table
 
 _materialized: list[str] = []
 _shipping = threading.Lock()
@@ -45,7 +45,7 @@ def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -
     """Compute ``df`` once into a working folder. Later reads start there, also after executors are lost."""
     folder = new_folder(df.sparkSession, purpose)
     _materialized.append(folder)
-    return write_table(df, folder, partition_by)
+    return write_new_table(df, folder, partition_by)
 
 
 @contextmanager

@@ -69,8 +69,9 @@ def test_stored_tables_take_messages_and_reports(spark, run, loans, feed, output
     assert f"|{before}|{1 - before}|1|" in printed.replace(" ", "")
 
 
-def test_a_ready_made_query_runs_by_name(run, data_dir):
-    assert "testA" in run(f"query --name weighted_log_loss --data {data_dir}")
+def test_a_ready_made_query_runs_by_name_into_a_catalog_table(spark, run, data_dir):
+    assert "testA" in run(f"query --name weighted_log_loss --data {data_dir} --output losses")
+    assert spark.table("losses").count() == 3
 
 
 @pytest.mark.parametrize("command", ["report --table {loans} --scores absent", "query --name absent --data ."])

@@ -134,6 +134,7 @@ def test_training_learns_and_reports_the_true_validation_figures(spark, sets, un
 def test_a_stopped_training_resumes_to_the_same_weights(spark, sets, uninterrupted, output, torn, attempts):
     assert len(fit_network(*sets, output, QUICK_TRAINING, pause_after=2)) == 3
     if torn:
+        # A checkpoint cut off in mid-write, made up for the test.
         last = Path(checkpoint_path(output, 2))
         last.write_bytes(last.read_bytes()[:2000])
     history = fit_network(sets[0].repartition(3), sets[1], output, QUICK_TRAINING)

@@ -13,14 +13,25 @@ from riskloom.sources.workspace import materialize, new_folder, scratch_scope, s
 from tests.comparing import bag, largest_share, plan_of
 
 
-def test_a_catalog_table_is_read_by_name_and_pruned_by_partition(spark, table, output):
+def test_a_catalog_table_is_read_by_name_and_pruned_by_partition(spark, table):
     rows = table([("a", "train"), ("b", "testA")], "uid string, train_test string")
-    create_table_as(rows, "stored_vectors", output, partition_by=["train_test"])
+    create_table_as(rows, "stored_vectors", partition_by=["train_test"])
     training = read_table(spark, "stored_vectors").where("train_test = 'train'")
     assert training.collect() == [("a", "train")]
     assert "PartitionFilters: [isnotnull(train_test" in plan_of(training)
 
 
+def test_only_the_librarys_own_output_is_ever_replaced(spark, tmp_path):
+    for rows in (5, 2):
+        assert write_table(spark.range(rows), f"{tmp_path}/ours/").count() == rows
+    spark.range(3).write.parquet(f"{tmp_path}/theirs")
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path / "theirs", tmp_path / "notes.txt", tmp_path):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(1), str(path))
+    assert (spark.read.parquet(f"{tmp_path}/theirs").count(), (tmp_path / "notes.txt").read_text()) == (3, "keep")
+
+
 def test_only_a_file_with_too_few_row_groups_is_dealt_out(spark, tmp_path):
     paths = {rows: str(tmp_path / f"groups of {rows}.parquet") for rows in (10, 1000)}
     for rows, path in paths.items():
