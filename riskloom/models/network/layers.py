@@ -50,7 +50,11 @@ def _relu(x: np.ndarray) -> None:
 
 
 def _attention_row(x: np.ndarray, affinity: np.ndarray, query: int) -> np.ndarray:
-    """Row ``query`` of every example's attention matrix, as a column."""
+    """Row ``query`` of every example's attention matrix, as a column.
+
+    Rows are computed one at a time, and again on the way back. Whole matrices would take gigabytes for a
+    batch with a few hundred features.
+    """
     shares = x * affinity[query][:, None]
     shares *= x[query]
     shares -= shares.max(axis=0)
@@ -59,6 +63,28 @@ def _attention_row(x: np.ndarray, affinity: np.ndarray, query: int) -> np.ndarra
     return shares
 
 
+def _head_gradients(
+    x: np.ndarray, gradient: np.ndarray, queries: np.ndarray, keys: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The gradient of one head's output, taken back to ``x`` and to its queries, keys and values."""
+    affinity = queries @ keys.T
+    of_x, of_affinity, of_values = map(np.zeros_like, (x, affinity, values))
+    for query in range(len(x)):
+        shares = _attention_row(x, affinity, query)
+        of_values += (shares * x) @ gradient[query].T
+        of_energy = values @ gradient[query]
+        of_energy *= shares
+        of_x += of_energy
+        of_energy *= x
+        of_energy -= np.multiply(shares, of_energy.sum(axis=0), out=shares)
+        of_x[query] += affinity[query] @ np.multiply(of_energy, x, out=shares)
+        of_energy *= x[query]
+        of_affinity[query] = np.vecdot(of_energy, x)
+        of_energy *= affinity[query][:, None]
+        of_x += of_energy
+    return of_x, of_affinity @ keys, of_affinity.T @ queries, of_values
+
+
 class BatchPass:
     """One pass over one batch.
 
@@ -172,9 +198,15 @@ class BatchPass:
             return x, lambda gradient: gradient
         # Each 64-bit draw decides four values.
         draws = self.rng.bit_generator.random_raw(-(-x.size // 4)).view(np.uint16)[: x.size].reshape(x.shape)
-        mask = (draws >= round(rate * 2**16)).astype(x.dtype)
-        mask *= 1 / (1 - rate)
-        return x * mask, lambda gradient: np.multiply(gradient, mask, out=gradient)
+        is_kept = draws >= round(rate * 2**16)
+
+        def thin_out(values: np.ndarray) -> np.ndarray:
+            thinned = is_kept.astype(values.dtype)
+            thinned *= values
+            thinned *= 1 / (1 - rate)
+            return thinned
+
+        return thin_out(x), thin_out
 
     def _heads(self) -> list[list[np.ndarray]]:
         """Per head, the queries, keys and values of the unscaled embeddings."""
@@ -190,7 +222,10 @@ class BatchPass:
         embed, heads = self.weights["embed"], self._heads()
         residual = embed @ self.weights["res"]
         y = residual[:, :, None] * x[:, None, :]
-        head_backs = [self._add_head(x, part, *head) for part, head in zip(np.split(y, len(heads), axis=1), heads)]
+        for part, (queries, keys, values) in zip(np.split(y, len(heads), axis=1), heads):
+            affinity = queries @ keys.T
+            for query in range(len(x)):
+                part[query] += values.T @ (_attention_row(x, affinity, query) * x)
         _relu(y)
 
         def backward(gradient: np.ndarray) -> np.ndarray:
@@ -198,8 +233,8 @@ class BatchPass:
             gradient *= y > 0
             of_x = (residual[:, None, :] @ gradient)[:, 0]
             of_projected = {"res": np.vecdot(gradient, x[:, None, :])}
-            for head, (back, part) in enumerate(zip(head_backs, np.split(gradient, len(heads), axis=1)), start=1):
-                of_inputs, *of_roles = back(part)
+            for head, part in enumerate(np.split(gradient, len(heads), axis=1), start=1):
+                of_inputs, *of_roles = _head_gradients(x, part, *heads[head - 1])
                 of_x += of_inputs
                 of_projected |= {f"{role}{head}": each for role, each in zip("qkv", of_roles)}
             self.gradients |= {name: embed.T @ each for name, each in of_projected.items()}
@@ -207,32 +242,3 @@ class BatchPass:
             return of_x
 
         return y.reshape(-1, x.shape[1]), backward
-
-    def _add_head(
-        self, x: np.ndarray, y: np.ndarray, queries: np.ndarray, keys: np.ndarray, values: np.ndarray
-    ) -> Callable[[np.ndarray], tuple[np.ndarray, ...]]:
-        """Add one head's output to ``y``, one querying input at a time, which stays in the processor's cache."""
-        affinity, rows = queries @ keys.T, []
-        for query in range(len(x)):
-            shares = _attention_row(x, affinity, query)
-            y[query] += values.T @ (shares * x)
-            if self.rng:
-                rows.append(shares)
-
-        def backward(gradient: np.ndarray) -> tuple[np.ndarray, ...]:
-            of_x, of_affinity, of_values = map(np.zeros_like, (x, affinity, values))
-            for query, shares in enumerate(rows):
-                of_values += (shares * x) @ gradient[query].T
-                of_energy = values @ gradient[query]
-                of_energy *= shares
-                of_x += of_energy
-                of_energy *= x
-                of_energy -= np.multiply(shares, of_energy.sum(axis=0), out=shares)
-                of_x[query] += affinity[query] @ np.multiply(of_energy, x, out=shares)
-                of_energy *= x[query]
-                of_affinity[query] = np.vecdot(of_energy, x)
-                of_energy *= affinity[query][:, None]
-                of_x += of_energy
-            return of_x, of_affinity @ keys, of_affinity.T @ queries, of_values
-
-        return backward
