@@ -6,8 +6,10 @@ from ``spark-submit`` or the Spark defaults.
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import SPLIT, SchemaError
@@ -43,6 +45,18 @@ class UsageError(ValueError):
     """The options name something that does not exist."""
 
 
+# Errors that the user can put right. They end a command with a message instead of a trace.
+MISTAKES = (
+    UsageError,
+    SchemaError,
+    WeightsError,
+    UnfinishedFolder,
+    FileExistsError,
+    FileNotFoundError,
+    AnalysisException,
+)
+
+
 def _stored(result: DataFrame, table: str) -> DataFrame:
     """The result as read back from ``table``, or as it is if no table was named."""
     if not table:
@@ -183,11 +197,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _add_options(commands.add_parser(name, help=each.__doc__, description=each.__doc__), each)
     options = vars(parser.parse_args(arguments))
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
     command = options.pop("command")
     spark = build_session(f"riskloom {command.__name__}")
     try:
         with scratch_scope(spark):
             if (result := command(spark, **options)) is not None:
                 result.show(ROWS_SHOWN, truncate=False)
-    except (UsageError, SchemaError, WeightsError, UnfinishedFolder, FileExistsError) as error:
+    except MISTAKES as error:
         parser.exit(2, f"riskloom: {type(error).__name__}: {error}\n")

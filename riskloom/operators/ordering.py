@@ -4,6 +4,7 @@ A window over a whole group sorts the group in a single task. Here the group's o
 every bucket is summed on its own, and only the bucket totals are accumulated across the group.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -19,6 +20,7 @@ from riskloom.session import shuffle_width
 from riskloom.sources.workspace import materialize
 
 BUCKETS_PER_TASK = 4
+LEAST_BUCKET_ROWS = 2000
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 ROW_NUMBER_BITS = 33
@@ -32,13 +34,16 @@ def bucket_count(spark: SparkSession) -> int:
 def with_value_buckets(tallies: DataFrame, values: DataFrame) -> DataFrame:
     """Add ``bucket``: the number of an ascending range of ``value``, or -1 for null.
 
-    The ranges hold about equally many rows of ``values``, the rows that were tallied. They balance the work
-    and never change a result.
+    The ranges hold about equally many rows of ``values``, the rows that were tallied, and a small table gets
+    fewer of them. They balance the work and never change a result.
     """
     count = bucket_count(values.sparkSession)
     ranks = [step / count for step in range(1, count)]
     sketched = sketch_quantiles(values, ["value"], [], ranks, max(2 / count, FINEST_RANK_ERROR))
-    cuts = sorted({cut for row in sketched.collect() for cut in row.quantiles})
+    cuts = []
+    for row in sketched.collect():
+        merged = math.ceil(count * LEAST_BUCKET_ROWS / row.n_values)
+        cuts = sorted(set(row.quantiles[merged - 1 :: merged]))
     return with_steps(tallies, "bucket", Steps(cuts, range(len(cuts) + 1), missing=-1))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import quoted, require_columns
 from riskloom.operators.ordering import bucket_count, running_totals
-from riskloom.session import shuffle_width
+from riskloom.session import tasks_for
 
 COPIES_PER_BLOCK = 10_000
 
@@ -33,7 +33,7 @@ def number_copies(df: DataFrame) -> DataFrame:
         df.groupBy(*columns)
         .agg((F.count("*") - 1).alias("last_copy"))
         .withColumn("first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_BLOCK))))
-        .repartition(shuffle_width(df.sparkSession), *columns, first)
+        .repartition(tasks_for(df), *columns, first)
     )
     copies = F.sequence(first, F.least(first + (COPIES_PER_BLOCK - 1), last))
     return blocks.select(*columns, F.explode(copies).alias("copy"))

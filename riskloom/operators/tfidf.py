@@ -15,7 +15,7 @@ from riskloom.columns import require_columns
 from riskloom.functions.text import tokenize
 from riskloom.operators.joins import BROADCAST_BYTES, BYTES_PER_ROW, lookup_join
 from riskloom.operators.ordering import with_position
-from riskloom.session import shuffle_width
+from riskloom.session import tasks_for
 from riskloom.sources.tables import write_table
 from riskloom.sources.workspace import materialize
 
@@ -46,22 +46,6 @@ class Vocabulary:
                 break
         return cls(terms, sum(count for _, count, _ in sizes), common_from)
 
-    def look_up(self, counts: DataFrame, ids: Sequence[str], how: str) -> DataFrame:
-        """Join :func:`term_counts` to the terms; ``how`` is inner or left.
-
-        The common terms make up nearly all rows, and are found without moving them. Only the rows of the other
-        terms travel to the full table, and then back to their document.
-        """
-        if self.common_from == 1:
-            return counts.join(F.broadcast(self.terms), "term", how)
-        common = F.broadcast(self.terms.where(F.col("df") >= self.common_from))
-        rare = lookup_join(counts.join(common, "term", "left_anti"), self.terms, ["term"], how)
-        return counts.join(common, "term").unionByName(_by_document(rare, ids))
-
-
-def _by_document(df: DataFrame, ids: Sequence[str]) -> DataFrame:
-    return df.repartition(shuffle_width(df.sparkSession), *ids)
-
 
 def smoothed_idf(documents: int) -> Column:
     """IDF from the column ``df``, as if one more document held every term. It is never below 1."""
@@ -104,13 +88,27 @@ def term_counts(docs: DataFrame, ids: Sequence[str], text: str, keep_empty: bool
     require_columns(docs, [*ids, text])
     generate = F.posexplode_outer if keep_empty else F.posexplode
     return (
-        _by_document(docs, ids)
+        docs.repartition(tasks_for(docs), *ids)
         .select(*ids, generate(tokenize(F.col(text))).alias("pos", "term"))
         .groupBy(*ids, "term")
         .agg(F.count("*").alias("tf"), F.min("pos").cast("long").alias("first_pos"))
     )
 
 
+def _counts_with_idf(docs: DataFrame, ids: Sequence[str], text: str, vocabulary: Vocabulary, how: str) -> DataFrame:
+    """:func:`term_counts` joined to the vocabulary. A left join keeps every document, an inner one only known terms.
+
+    The common terms make up nearly all rows, and are found without moving them. Only the rows of the other
+    terms travel to the full table, and then back to their document's partition.
+    """
+    counts = term_counts(docs, ids, text, keep_empty=how == "left")
+    if vocabulary.common_from == 1:
+        return counts.join(F.broadcast(vocabulary.terms), "term", how)
+    common = F.broadcast(vocabulary.terms.where(F.col("df") >= vocabulary.common_from))
+    rare = lookup_join(counts.join(common, "term", "left_anti"), vocabulary.terms, ["term"], how)
+    return counts.join(common, "term").unionByName(rare.repartition(tasks_for(docs), *ids))
+
+
 def tfidf(
     docs: DataFrame, ids: Sequence[str], text: str, vocabulary: Vocabulary, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -120,7 +118,7 @@ def tfidf(
     """
     raw = F.col("tf") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*ids)))
-    known = vocabulary.look_up(term_counts(docs, ids, text), ids, "inner")
+    known = _counts_with_idf(docs, ids, text, vocabulary, "inner")
     return known.select(*ids, "term", (raw / length).alias("tfidf"), *keep)
 
 
@@ -131,7 +129,7 @@ def tfidf_lists(docs: DataFrame, ids: Sequence[str], text: str, vocabulary: Voca
     order, so documents with equal counts get the same weights to the last bit.
     """
     entry = F.when(F.col("idf").isNotNull(), F.struct(name, F.expr("tf * idf AS weight")))
-    counts = vocabulary.look_up(term_counts(docs, ids, text, keep_empty=True), ids, "left")
+    counts = _counts_with_idf(docs, ids, text, vocabulary, "left")
     weights = F.aggregate(
         "raw",
         F.lit(0.0),

@@ -5,11 +5,13 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+LEAST_TASK_BYTES = 8 << 20
+
 # The JVM only interprets methods above 8,000 bytes, and Spark generates one for a scan of some 30 columns.
 # With this limit Spark splits such a stage into small methods, which is several times faster.
 RUNTIME_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
@@ -50,6 +52,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores(spark))
 
 
+def tasks_for(df: DataFrame) -> int:
+    """How many tasks to deal ``df`` out to: :func:`shuffle_width`, or down to one per core if it is small.
+
+    Spark never merges the partitions of a shuffle whose width was given, so its size estimate decides here.
+    """
+    spark, n_bytes = df.sparkSession, int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return min(max(n_bytes // LEAST_TASK_BYTES, cores(spark)), shuffle_width(spark))
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:

@@ -1,5 +1,6 @@
 """Plain tables: Parquet folders, catalog tables and small tables of constants."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
@@ -12,8 +13,11 @@ from pyspark.sql.types import StructType
 from riskloom.session import cores
 from riskloom.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 # A larger Parquet file always has several row groups, and with them several readers.
 ONE_SPLIT_BYTES = 256 << 20
+MOST_SPREAD_TASKS = 64
 
 # Whatever the session's defaults: replace the whole table, and mark it once it is complete.
 WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -46,6 +50,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
         if filesystem.children(spark, path):
             raise FileExistsError(f"{path} holds files that this library did not write")
         filesystem.write_bytes(spark, marker, b"")
+    log.info("writing %s", path)
     return _write(df, path, partition_by, "overwrite")
 
 
@@ -78,9 +83,8 @@ def read_spread(spark: SparkSession, path: str, least_bytes: int = 0) -> DataFra
     Only one task can read a row group. A small table with too few of them is therefore dealt out after the scan,
     unless it is below ``least_bytes`` and not worth the shuffle. Any other table is read as it is.
     """
-    table = spark.read.parquet(path)
+    table, tasks = spark.read.parquet(path), min(cores(spark), MOST_SPREAD_TASKS)
     if least_bytes <= filesystem.size_in_bytes(spark, path) < ONE_SPLIT_BYTES:
-        files = table.inputFiles()[: cores(spark)]
-        if 2 * sum(filesystem.row_groups(spark, unquote(file)) for file in files) < cores(spark):
-            return table.repartitionById(cores(spark), lot_of_row(cores(spark)))
+        if 2 * sum(filesystem.row_groups(spark, unquote(file)) for file in table.inputFiles()[:tasks]) < tasks:
+            return table.repartitionById(tasks, lot_of_row(tasks))
     return table

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.session import cores, shuffle_width
+from riskloom.session import cores, shuffle_width, tasks_for
 from riskloom.sources.shards import SHARD_PREFIX, UnfinishedFolder
 from riskloom.sources.tables import inline_table
 from riskloom.sources.tfrecord import wire
@@ -98,7 +98,8 @@ class RecordFiles:
         shards = self.files.where(is_shard()).select(["path"] if root else ["path", "content"])
         if self.is_balanced:
             return shards.mapInArrow(lambda files: decode(cut(files)), schema)
-        blocks = shards.mapInArrow(cut, BLOCK_SCHEMA).repartition(shuffle_width(spark), "path", "first_record")
+        tasks = shuffle_width(spark) if root else tasks_for(self.files)
+        blocks = shards.mapInArrow(cut, BLOCK_SCHEMA).repartition(tasks, "path", "first_record")
         return blocks.mapInArrow(decode, schema)
 
     def sound_frames(self, columns: Sequence[str] = tuple(FIELDS)) -> DataFrame:

@@ -44,7 +44,7 @@ def write_examples(examples: DataFrame, root: str, folder: str, shards: int = SH
 
 def write_messages(messages: DataFrame, root: str, shards: Mapping[str, int]) -> None:
     """Write each ``message`` byte for byte to its ``folder`` and ``shard``. ``shards`` counts them per folder."""
-    tasks = max(shuffle_width(messages.sparkSession), sum(shards.values()) // SHARDS)
+    tasks = min(shuffle_width(messages.sparkSession), sum(shards.values())) or 1
     placed = messages.select("folder", "shard", "message").repartition(tasks, "folder", "shard")
     _write(placed.sortWithinPartitions("folder", "shard"), root, shards, itemgetter("message"))
 

@@ -36,7 +36,7 @@ def test_only_a_file_with_too_few_row_groups_is_dealt_out(spark, tmp_path):
     paths = {rows: str(tmp_path / f"groups of {rows}.parquet") for rows in (10, 1000)}
     for rows, path in paths.items():
         pq.write_table(pa.table({"x": [1] * 1000}), path, row_group_size=rows)
-    assert largest_share(read_spread(spark, paths[1000])) <= 2 / cores(spark)
+    assert largest_share(read_spread(spark, paths[1000])) <= 2 / min(cores(spark), 8)
     assert "Exchange" not in plan_of(read_spread(spark, paths[10]))
     assert "Exchange" not in plan_of(read_spread(spark, paths[1000], least_bytes=1 << 20))
 
