@@ -104,7 +104,7 @@ def train_and_score(
 ) -> DataFrame:
     """Go from a feature table to a trained network, its predictions and their report."""
     predictions = loan_models.train_and_score(read_table(spark, table), features, output, Training(epochs=epochs))
-    return loan_models.model_report(predictions, output)
+    return loan_models.model_report(predictions, output).orderBy(SPLIT, "target")
 
 
 def serve(spark: SparkSession, landing: str, like: str, model: str, output: str, interval: str = "") -> DataFrame:

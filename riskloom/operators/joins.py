@@ -25,9 +25,9 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     return winners.select(*keys, "winner.*").select(*map(quoted, df.columns))
 
 
-def measure_bytes(lookup: DataFrame, text: str) -> int:
-    """The size in a join of a table that has the column ``text`` and a few numbers."""
-    return lookup.agg(F.sum(F.octet_length(F.col(text).cast("string")) + BYTES_PER_ROW)).first()[0] or 0
+def measure_bytes(lookup: DataFrame, *texts: str) -> int:
+    """The size in a join of a table that has the columns ``texts`` and a few numbers."""
+    return lookup.agg(F.sum(F.octet_length(F.concat_ws("", *texts)) + BYTES_PER_ROW)).first()[0] or 0
 
 
 def lookup_join(

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.columns import require_columns
 from riskloom.functions.text import tokenize
-from riskloom.operators.joins import BROADCAST_BYTES, BYTES_PER_ROW, lookup_join
+from riskloom.operators.joins import BROADCAST_BYTES, BYTES_PER_ROW
 from riskloom.operators.ordering import with_position
 from riskloom.session import tasks_for
 from riskloom.sources.tables import write_table
@@ -99,13 +99,14 @@ def _counts_with_idf(docs: DataFrame, ids: Sequence[str], text: str, vocabulary:
     """:func:`term_counts` joined to the vocabulary. A left join keeps every document, an inner one only known terms.
 
     The common terms make up nearly all rows, and are found without moving them. Only the rows of the other
-    terms travel to the full table, and then back to their document's partition.
+    terms travel to the full table, and then back to their document's partition. Should one of those be frequent
+    in new documents, adaptive execution splits its part of that join.
     """
     counts = term_counts(docs, ids, text, keep_empty=how == "left")
     if vocabulary.common_from == 1:
         return counts.join(F.broadcast(vocabulary.terms), "term", how)
     common = F.broadcast(vocabulary.terms.where(F.col("df") >= vocabulary.common_from))
-    rare = lookup_join(counts.join(common, "term", "left_anti"), vocabulary.terms, ["term"], how)
+    rare = counts.join(common, "term", "left_anti").join(vocabulary.terms, "term", how)
     return counts.join(common, "term").unionByName(rare.repartition(tasks_for(docs), *ids))
 
 

@@ -10,8 +10,9 @@ from riskloom.columns import KEYS, LABELS, ROW_COLUMNS, SPLIT, VECTORS, WEIGHTS,
 from riskloom.functions.labels import has_key, has_labels, has_weights, in_a_split, is_known
 from riskloom.functions.numeric import is_finite, to_number
 from riskloom.operators.feature_vectors import with_unpacked_vectors
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import lookup_join, measure_bytes
 from riskloom.sources.tables import inline_table
+from riskloom.sources.workspace import materialize
 
 CHECKS = ("repeated_key", "unknown_split", *(f"bad_{name}" for name in (*LABELS, *WEIGHTS)), "bad_number")
 
@@ -38,7 +39,8 @@ def check_feature_table(df: DataFrame, features: Sequence[str]) -> None:
 def failing_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """The rows of a feature table that fail a check, unchanged, with the names in ``failed_checks``."""
     check_feature_table(df, features)
-    repeated = df.groupBy(*KEYS).agg((F.count("*") > 1).alias("is_repeated")).where("is_repeated")
+    counted = df.groupBy(*KEYS).agg((F.count("*") > 1).alias("is_repeated"))
+    repeated = materialize(counted.where("is_repeated"), "repeated-keys")
     schema = df.schema
     readable = [
         F.col(quoted(name)).isNull() | to_number(F.col(quoted(name)), schema[name].dataType).isNotNull()
@@ -53,7 +55,8 @@ def failing_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
         F.array_min(F.array(F.lit(True), *readable)),
     ]
     failed = [F.when(passed, None).otherwise(name) for name, passed in zip(CHECKS, passes, strict=True)]
-    checked = lookup_join(df, repeated, KEYS, "left").withColumn("failed_checks", F.array_compact(F.array(*failed)))
+    marked = lookup_join(df, repeated, KEYS, "left", measure_bytes(repeated, *KEYS))
+    checked = marked.withColumn("failed_checks", F.array_compact(F.array(*failed)))
     return checked.where(F.size("failed_checks") > 0).drop("is_repeated")
 
 

@@ -159,5 +159,6 @@ def test_the_classification_report_covers_classes_from_either_side(table):
         ("macro avg", ""): pytest.approx((2 / 9, 2 / 9, 2 / 9, 4)),
         ("weighted avg", ""): pytest.approx((0.5, 0.5, 0.5, 4)),
     }
+    assert list(report)[1:4] == [("class", "B"), ("class", "C"), ("accuracy", "")]
     assert accuracy(graded, "truth", "given").collect() == [(4, 0.5)]
     assert classification_report(graded.where("truth IS NULL"), "truth", "given").isEmpty()
