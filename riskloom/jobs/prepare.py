@@ -21,7 +21,7 @@ from riskloom.operators.quantiles import approximate_edges
 from riskloom.operators.validation import check_feature_table, count_failures, failing_rows
 from riskloom.session import concurrently
 from riskloom.sources import filesystem
-from riskloom.sources.shards import EXAMPLE_SETS, UnfinishedFolder, example_set, example_set_bytes, shard_count
+from riskloom.sources.shards import EXAMPLE_SETS, SHARDS, UnfinishedFolder, example_set, example_set_bytes, shard_count
 from riskloom.sources.tables import write_table
 from riskloom.sources.tfrecord.reader import RecordFiles, folder_of
 from riskloom.sources.tfrecord.writer import write_examples
@@ -89,8 +89,9 @@ def prepare_training_sets(
 ) -> list[str]:
     """Write ``config``, ``vectors`` and the ``exports`` below ``output``, and return the names of those written.
 
-    The exports are the table ``packed`` and the record folders ``train``, ``testA`` and ``dataset``. A run
-    replaces all earlier output; with ``resume`` it keeps what an interrupted run on the same table finished.
+    The exports are the table ``packed`` and the record folders ``train``, ``testA`` and ``dataset``. Unless
+    ``shards`` is given, a folder gets 10; one too large for that gets a shard per input split, without a shuffle.
+    A run replaces all earlier output; with ``resume`` it keeps what an interrupted run on the same table finished.
     """
     spark = table.sparkSession
     check_feature_table(table, features)
@@ -117,7 +118,8 @@ def prepare_training_sets(
         if name == "packed":
             write_table(pack_vectors(vectors), f"{output}/packed")
         else:
-            write_examples(example_set(vectors, name), output, name, shard_count(sizes[name], shards))
+            count = shard_count(sizes[name], shards)
+            write_examples(example_set(vectors, name), output, name, count if shards or count == SHARDS else None)
         progress.mark(name, done=True)
 
     concurrently(spark, export, [name for name in exports if name in pending])

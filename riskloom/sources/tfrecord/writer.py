@@ -34,12 +34,16 @@ def shard_name(number: int) -> str:
     return f"{SHARD_PREFIX}-{number:05d}.tfrecord"
 
 
-def write_examples(examples: DataFrame, root: str, folder: str, shards: int = SHARDS) -> None:
-    """Make ``root/folder`` hold exactly these examples, dealt in turn to ``shards`` files."""
+def write_examples(examples: DataFrame, root: str, folder: str, shards: int | None = SHARDS) -> None:
+    """Make ``root/folder`` hold exactly these examples, dealt in turn to ``shards`` files.
+
+    With ``shards=None`` nothing is shuffled, and every partition that has rows becomes a shard.
+    """
     require_columns(examples, FIELDS)
-    dealt = examples.select(*map(_as_stored, FIELDS)).repartition(shards)
+    typed = examples.select(*map(_as_stored, FIELDS))
+    dealt = typed.repartition(shards) if shards else typed
     placed = dealt.withColumns({"folder": F.lit(folder), "shard": F.spark_partition_id()})
-    _write(placed, root, {folder: shards}, encode_examples)
+    _write(placed, root, {folder: shards or 0}, encode_examples)
 
 
 def write_messages(messages: DataFrame, root: str, shards: Mapping[str, int]) -> None:

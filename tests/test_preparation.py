@@ -52,6 +52,13 @@ def test_all_outputs_agree_and_a_second_run_replaces_the_first(spark, table, out
     assert_same_rows(with_unpacked_vectors(spark.read.parquet(f"{output}/packed")).select(vectors.columns), vectors)
 
 
+def test_a_set_too_large_for_ten_shards_is_written_split_by_split(spark, table, output, monkeypatch):
+    monkeypatch.setattr("riskloom.sources.shards.LARGEST_SHARD_BYTES", 100)
+    prepare.prepare_training_sets(table(LOANS, LOAN_SCHEMA).coalesce(1), FEATURES, output)
+    assert bag(prepare.read_training_sets(spark, output), "folder", *ROW_COLUMNS) == exported(LOANS)
+    assert len(list(Path(output, "dataset").glob("part*"))) == 1
+
+
 def test_a_restart_redoes_only_what_was_unfinished(spark, table, output, monkeypatch):
     loans, write = table(LOANS, LOAN_SCHEMA), prepare.write_examples
 
