@@ -1,4 +1,7 @@
-"""Keeping the stored feature, vector and score tables current. Only the months that a load touches are rewritten."""
+"""Keeping the stored feature, vector and score tables current.
+
+Only the months that a load touches are rewritten. Give every load its own ``quarantine`` path to keep all rejects.
+"""
 
 from collections.abc import Sequence
 

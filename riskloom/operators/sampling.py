@@ -3,6 +3,7 @@
 Every draw is a hash of the seed and the row, so it does not depend on row order, partitioning or retries.
 """
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -15,6 +16,9 @@ from riskloom.session import tasks_for
 
 COPIES_PER_BLOCK = 10_000
 
+# Each pass of the search for a draw by its rank settles the bits down to the next of these.
+SEARCH_SHIFTS = (54, 44, 34, 24, 14, 0)
+
 
 def draw(seed: int, *columns: str | Column) -> Column:
     """A pseudo-random 64-bit integer that depends only on the seed and the columns."""
@@ -52,21 +56,44 @@ def with_random_place(df: DataFrame, keys: Sequence[str], seed: int, by: Sequenc
     return placed.selectExpr(*map(quoted, df.columns), "one_through - 1 AS place", "one_total AS n_rows")
 
 
-def train_test_split(
+def is_held_out(
     df: DataFrame, keys: Sequence[str], test_share: float = 0.2, seed: int = 42, exact: bool = True
-) -> DataFrame:
-    """Add ``split``: ``test`` for exactly ``ceil(test_share * n)`` rows drawn at random, else ``train``.
+) -> Column:
+    """True for the ``ceil(test_share * n)`` rows of ``df`` with the lowest draws. Rows with equal keys stay together.
 
-    With ``exact=False`` the share is only expected, no shuffle is needed, and new rows never move old ones.
+    No row is shuffled: a few passes over the keys find the highest draw that is held out. With ``exact=False``
+    there is no pass at all and new rows never move old ones, but the share is only the expected one.
     """
-    if not 0 <= test_share <= 1:
+    require_columns(df, keys)
+    if not 0 < test_share < 1:
         raise ValueError("test_share must be between 0 and 1")
     if not exact:
-        held_out = F.shiftrightunsigned(draw(seed, *keys), 11) < int(test_share * 2**53)
-        return df.withColumn("split", F.when(held_out, "test").otherwise("train"))
-    held_out = F.col("place") < F.col("n_rows") * F.lit(Decimal(str(test_share)))
-    placed = with_random_place(df, keys, seed)
-    return placed.withColumn("split", F.when(held_out, "test").otherwise("train")).drop("place", "n_rows")
+        return draw(seed, *keys) < int((test_share - 0.5) * 2**64)
+    return draw(seed, *keys) <= _draw_at_share(df.select(draw(seed, *keys).alias("draw")), Decimal(str(test_share)))
+
+
+def _draw_at_share(draws: DataFrame, share: Decimal) -> int:
+    """Count the draws by their leading bits, and narrow down to the range that holds the wanted rank."""
+    rank, highest = None, 0
+    for shift in SEARCH_SHIFTS:
+        prefix = F.shiftright("draw", shift)
+        ranges = sorted(draws.groupBy(prefix).agg(F.count("*"), F.max("draw")).collect())
+        rank = rank or math.ceil(share * sum(size for _, size, _ in ranges))
+        for bits, size, highest in ranges:
+            if rank == size:
+                return highest
+            if rank < size:
+                draws = draws.where(prefix == bits)
+                break
+            rank -= size
+    return highest
+
+
+def train_test_split(
+    df: DataFrame, keys: Sequence[str], test_share: float = 0.2, seed: int = 42, exact: bool = True
+) -> DataFrame:
+    """Add ``split``: ``test`` where :func:`is_held_out`, and ``train`` elsewhere."""
+    return df.withColumn("split", F.when(is_held_out(df, keys, test_share, seed, exact), "test").otherwise("train"))
 
 
 def with_folds(df: DataFrame, keys: Sequence[str], folds: int = 5, seed: int = 42) -> DataFrame:

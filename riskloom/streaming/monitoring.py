@@ -76,6 +76,7 @@ def watch_labels(
 
     Reports follow weeks or months later, and may even come first, so neither side's state expires. The rows of
     a key, which come from a file stream, are dealt to ``lanes`` state partitions; its reports go to all of them.
+    More lanes spread a hot key further. The number must stay the same for the life of the checkpoint.
     """
     rows = scored.where(has_key()).select(*KEYS, *columns, lot_of_row(lanes).alias("lane"))
     distinct = once_per_id(reports.where(has_key()).select(*KEYS, *REPORT_ORDER, *LABELS), "report_id", "reported_at")

@@ -15,7 +15,7 @@ def held_out(df, **options):
     return {row.id for row in train_test_split(df, ["id"], **options).collect() if row.split == "test"}
 
 
-@pytest.mark.parametrize("count", [0, 1, 15, 1001])
+@pytest.mark.parametrize("count", [0, 1, 15, 1001, 150_001])
 def test_a_fifth_rounded_up_is_held_out(spark, count):
     sizes = bag(train_test_split(spark.range(count), ["id"]), "split")
     assert (sizes["test",], sizes.total()) == (math.ceil(count / 5), count)
@@ -30,8 +30,14 @@ def test_the_split_depends_on_the_seed_and_not_on_the_layout(spark, configure):
     assert held_out(ids.orderBy(F.desc("id")).repartition(3)) == drawn
 
 
-def test_the_inexact_split_needs_no_shuffle_and_new_rows_move_no_old_ones(spark):
-    assert "Exchange" not in plan_of(train_test_split(spark.range(10), ["id"], exact=False))
+def test_no_row_is_shuffled_and_rows_of_one_key_stay_together(spark):
+    split = train_test_split(spark.range(990).selectExpr("id % 9 AS id"), ["id"])
+    assert "Exchange" not in plan_of(split)
+    assert set(bag(split).values()) == {110}
+    assert bag(split, "split")["test",] == 220
+
+
+def test_new_rows_move_no_old_ones_in_an_inexact_split(spark):
     before, after = held_out(spark.range(5000), exact=False), held_out(spark.range(9000), exact=False)
     assert 900 < len(before) < 1100
     assert before == {each for each in after if each < 5000}
