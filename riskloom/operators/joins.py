@@ -17,6 +17,9 @@ SLOTS_PER_TASK = 32
 BROADCAST_BYTES = 64 << 20
 BYTES_PER_ROW = 64
 
+# A key filter has at most this many 64-bit words, so it fits a broadcast however many keys it stands for.
+FILTER_WORDS = BROADCAST_BYTES // BYTES_PER_ROW
+
 
 def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the one that is greatest in ``order``. Each task keeps its own winners before the shuffle."""
@@ -40,22 +43,48 @@ def lookup_join(
     """
     if lookup_bytes is not None and lookup_bytes <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(keys), how)
-    tasks = shuffle_width(facts.sparkSession)
-    slots = tasks * SLOTS_PER_TASK
-    slot = _slot(facts, keys, slots)
-    sizes = dict(facts.groupBy(slot).count().collect())
-    half_share = max(sum(sizes.values()) / tasks / 2, 1)
-    if max(sizes.values(), default=0) <= half_share:
+    ways = measure_spread(facts, keys)
+    if max(ways) == 1:
         return facts.join(lookup, list(keys), how)
 
-    ways = (max(math.ceil(sizes.get(index, 0) / half_share), 1) for index in range(slots))
-    fan_out = F.get(array_literal(ways, "int"), slot)
+    salts = fan_out(facts, keys, ways)
     # The input partition tells equal rows apart and, unlike a random salt, is the same when a task reruns.
-    salted = facts.withColumn("salt", F.spark_partition_id() % fan_out)
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
+    salted = facts.withColumn("salt", F.spark_partition_id() % salts)
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def measure_spread(facts: DataFrame, keys: Sequence[str]) -> list[int]:
+    """For each hash slot of the keys, how many tasks its rows need so that none gets over half a fair share."""
+    tasks = shuffle_width(facts.sparkSession)
+    slots = tasks * SLOTS_PER_TASK
+    sizes = dict(facts.groupBy(_slot(facts, keys, slots)).count().collect())
+    half_share = max(sum(sizes.values()) / tasks / 2, 1)
+    return [max(math.ceil(sizes.get(index, 0) / half_share), 1) for index in range(slots)]
+
+
+def fan_out(facts: DataFrame, keys: Sequence[str], ways: Sequence[int]) -> Column:
+    """A key's entry in the result of :func:`measure_spread`, on either side of a join with ``facts``."""
+    return F.get(array_literal(ways, "int"), _slot(facts, keys, len(ways)))
+
+
+def split_by_match(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``facts`` whose key may be in ``lookup``, and those whose key is certainly not.
+
+    Every key of ``lookup`` sets one bit of a broadcast filter, so ``facts`` is not shuffled. The more keys there
+    are, the more rows land in the first part without a match; a matching row never lands in the second.
+    """
+    slot = _slot(facts, keys, 64 * words)
+    word, bit = F.shiftright(slot, 6), slot % 64
+    hashed = lookup.select(word.alias("filter_word"), bit.alias("bit"))
+    key_filter = hashed.groupBy("filter_word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS filter_bits"))
+    marked = facts.join(F.broadcast(key_filter), word == F.col("filter_word"), "left")
+    may_match = F.bit_get("filter_bits", bit).eqNullSafe(1)
+    return tuple(marked.where(side).drop(*key_filter.columns) for side in (may_match, ~may_match))
+
+
 def _slot(facts: DataFrame, keys: Sequence[str], slots: int) -> Column:
     """Keys are hashed in the types of ``facts``, since equal numbers of different types hash differently."""
     typed = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]

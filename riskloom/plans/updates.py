@@ -26,7 +26,7 @@ from riskloom.sources.workspace import new_folder
 def upsert_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored applications after the feature feed was merged in, with what happened to each row."""
     output = new_folder(spark, "features")
-    stored = updates.store_for_messages(applications(spark, data_dir), f"{output}/table")
+    stored = updates.store_for_messages(table(spark, data_dir, "loan_features"), f"{output}/table")
     updates.merge_feature_feed(stored, feature_feed(spark, data_dir), FEATURES, f"{output}/quarantine")
     merged = coerce_numeric(stored.read(), FEATURES)
     return merged.select(*KEYS, "action", "msg_id", SPLIT, *LABELS, *WEIGHTS, *FEATURES)
@@ -50,7 +50,7 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_late_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of the stored scored loans after all reports were merged in, and whether they changed."""
     output = new_folder(spark, "labels")
-    stored = updates.store_for_reports(scored_loans(spark, data_dir), f"{output}/table")
+    stored = updates.store_for_reports(table(spark, data_dir, "loan_scores"), f"{output}/table")
     updates.merge_label_reports(stored, label_reports(spark, data_dir), f"{output}/quarantine")
     changed = F.expr("NOT (label <=> label_original AND label2 <=> label2_original)")
     return stored.read().select(*KEYS, SPLIT, *LABELS, changed.alias("changed"))

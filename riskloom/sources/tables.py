@@ -72,7 +72,7 @@ def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def lot_of_row(lots: int) -> Column:
+def lot_of_row(lots: int | Column) -> Column:
     """A repeatable number below ``lots`` from a row's place in its Parquet file, so even equal rows part ways."""
     return F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(lots)).cast("int")
 

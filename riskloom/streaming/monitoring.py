@@ -1,5 +1,6 @@
 """Watching features and scores as they arrive. Each ``watch`` function starts a job and returns its queries."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.columns import KEYS, LABELS
 from riskloom.functions.labels import has_key, in_a_split, is_known
 from riskloom.functions.literals import name_at
+from riskloom.operators.joins import fan_out, measure_spread
 from riskloom.operators.merges import REPORT_ORDER
 from riskloom.operators.probability_metrics import grid_auc, grid_counts
 from riskloom.operators.reshape import stack_values
 from riskloom.operators.sketches import moments
+from riskloom.sources import filesystem
 from riskloom.sources.tables import lot_of_row
 from riskloom.sources.versioned import KeyedTable
 from riskloom.streaming.sinks import Sinks
@@ -70,15 +73,27 @@ def watch_auc(scored: DataFrame, probability: str, label: str, sinks: Sinks) ->
 
 
 def watch_labels(
-    scored: DataFrame, reports: DataFrame, columns: Sequence[str | Column], sinks: Sinks, lanes: int = 4
+    scored: DataFrame,
+    reports: DataFrame,
+    columns: Sequence[str | Column],
+    sinks: Sinks,
+    lanes: int = 4,
+    history: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Append each scored row's ``columns`` to ``labelled`` once for every label report on its key.
 
     Reports follow weeks or months later, and may even come first, so neither side's state expires. The rows of
     a key, which come from a file stream, are dealt to ``lanes`` state partitions; its reports go to all of them.
-    More lanes spread a hot key further. The number must stay the same for the life of the checkpoint.
+    Keys that are hot in the stored rows ``history`` get as many more lanes as it takes to even out the tasks.
+    The lanes are settled at the first start and kept with the checkpoint, whose state depends on them.
     """
-    rows = scored.where(has_key()).select(*KEYS, *columns, lot_of_row(lanes).alias("lane"))
+    spark, settled = scored.sparkSession, f"{sinks.checkpoint('labelled')}-lanes.json"
+    if not filesystem.exists(spark, sinks.checkpoint("labelled")):
+        needed = [1] if history is None else measure_spread(history.where(has_key()), KEYS)
+        filesystem.write_bytes(spark, settled, json.dumps([max(each, lanes) for each in needed]).encode())
+    lanes_of_key = fan_out(scored, KEYS, json.loads(filesystem.read_bytes(spark, settled)))
+
+    rows = scored.where(has_key()).select(*KEYS, *columns, lot_of_row(lanes_of_key).alias("lane"))
     distinct = once_per_id(reports.where(has_key()).select(*KEYS, *REPORT_ORDER, *LABELS), "report_id", "reported_at")
-    copied = distinct.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    copied = distinct.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes_of_key - 1)))
     return [sinks.append(rows.join(copied, [*KEYS, "lane"]).drop("lane"), "labelled")]

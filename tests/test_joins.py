@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskloom.operators.joins import BROADCAST_BYTES, latest, lookup_join, measure_bytes
+from riskloom.operators.joins import BROADCAST_BYTES, latest, lookup_join, measure_bytes, split_by_match
 from tests.comparing import bag, largest_share, plan_of
 
 
@@ -33,6 +33,16 @@ def test_only_a_lookup_that_was_measured_to_be_small_is_broadcast(facts, lookup)
     assert "Broadcast" not in plan_of(lookup_join(facts, lookup, ["key"], lookup_bytes=BROADCAST_BYTES + 1))
 
 
+@pytest.mark.parametrize(("words", "most_in_vain"), [(1, 1.0), (1000, 0.05)])
+def test_a_key_filter_of_any_size_keeps_every_match(facts, lookup, words, most_in_vain):
+    candidates, others = split_by_match(facts, lookup, ["key"], words)
+    matching = bag(facts.join(lookup, "key", "left_semi"), "id", "key")
+    assert bag(candidates) + bag(others) == bag(facts)
+    assert matching <= bag(candidates)
+    assert candidates.count() - matching.total() <= most_in_vain * (9000 - matching.total())
+    assert "hashpartitioning(key" not in plan_of(others)
+
+
 def test_the_latest_row_wins_whole_with_its_nulls(table):
     rows = [("a", 1, 9, "old"), ("a", 2, 1, "tie"), ("a", 2, 2, None), ("a", 2, 2, None), ("b", None, 1, "only")]
     found = latest(table(rows, "key string, time int, serial int, note string"), ["key"], ["time", "serial"])
