@@ -5,18 +5,19 @@ labels in some ten passes over the data, where a quasi-Newton solver takes hundr
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import LABELS, PROBABILITIES, VECTORS, WEIGHTS, require_columns
 from riskloom.functions.labels import is_known
-from riskloom.models.arrays import example_batches, matrix, model_columns, model_inputs, sum_over_partitions
+from riskloom.models.arrays import example_batches, model_columns, sum_over_partitions
 from riskloom.models.network.layers import sigmoid
 from riskloom.sources.tables import inline_table
-from riskloom.sources.workspace import materialize, ship_library
+from riskloom.sources.workspace import materialize
 
 MODEL_SCHEMA = "target string, intercept double, coefficients array<double>"
 
@@ -91,19 +92,17 @@ def _derivatives(batches: Iterator[pa.RecordBatch], parameters: np.ndarray) -> S
 
 
 def score_linear(examples: DataFrame, models: DataFrame) -> DataFrame:
-    """Replace the three arrays by ``prob`` and ``prob2``. A label without a model gets nulls."""
+    """Replace the three arrays by ``prob`` and ``prob2``, in the JVM. A label without a model gets nulls."""
     require_columns(examples, VECTORS)
-    ship_library(examples.sparkSession)
-    fitted = {target: (intercept, slopes) for target, intercept, slopes in models.dropna().collect()}
-
-    def probabilities(inputs: pa.Array, label: str) -> pa.Array:
-        if label not in fitted:
-            return pa.nulls(len(inputs), pa.float64())
-        intercept, slopes = fitted[label]
-        return pa.array(sigmoid(intercept + np.vecdot(matrix(inputs, len(slopes)), slopes)))
-
-    @F.arrow_udf("prob double, prob2 double")
-    def linear(inputs: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays([probabilities(inputs, label) for label in LABELS], PROBABILITIES)
-
-    return examples.withColumn("scored", linear(model_inputs())).select("*", "scored.*").drop("scored", *VECTORS)
+    logits = {target: _logit(intercept, slopes) for target, intercept, slopes in models.dropna().collect()}
+    probabilities = [1 / (1 + F.exp(-logits.get(label, F.lit(None).cast("double")))) for label in LABELS]
+    return examples.withColumns(dict(zip(PROBABILITIES, probabilities))).drop(*VECTORS)
+
+
+def _logit(intercept: float, slopes: Sequence[float]) -> Column:
+    """The weighted sum of the inputs. Adding in pairs keeps the expression shallow however many there are."""
+    inputs = product(VECTORS, range(len(slopes) // len(VECTORS)))
+    terms = [f"{intercept!r}D", *(f"{name}[{pos}] * {slope!r}D" for (name, pos), slope in zip(inputs, slopes))]
+    while len(terms) > 1:
+        terms = [f"({' + '.join(pair)})" for pair in batched(terms, 2)]
+    return F.expr(terms[0])

@@ -116,5 +116,9 @@ def epoch_batches(df: DataFrame, epochs: int, batch_size: int = 1024, seed: int
 
 def shuffle_examples(df: DataFrame, keys: Sequence[str], shards: int, seed: int, epoch: int) -> DataFrame:
     """Deal the rows into ``shards`` partitions, each in a random order that is drawn afresh for the epoch."""
-    order = draw(seed, F.lit(epoch), *keys)
-    return df.repartition(shards, order).sortWithinPartitions(order)
+    return reorder_shards(df.repartition(shards, draw(seed, F.lit(epoch), *keys)), keys, seed, epoch)
+
+
+def reorder_shards(df: DataFrame, keys: Sequence[str], seed: int, epoch: int) -> DataFrame:
+    """Put the rows of each partition into the epoch's random order. No row leaves its task."""
+    return df.sortWithinPartitions(draw(seed, F.lit(epoch), *keys))

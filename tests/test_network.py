@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from riskloom.models import arrays
-from riskloom.models.network import inspection, training
+from riskloom.models.network import checkpoints, inspection, training
 from riskloom.models.network.checkpoints import checkpoint_path
 from riskloom.models.network.history import Epoch, best_epoch, is_finished, next_rate
 from riskloom.models.network.layers import BatchPass
@@ -149,6 +149,25 @@ def test_the_checkpoint_of_other_examples_is_not_resumed(sets, output):
     assert [(each.epoch, each.attempt) for each in history] == [(0, 1)]
 
 
+def test_a_checkpoint_that_cannot_be_written_fails_the_training(sets, output, monkeypatch):
+    def disk_is_full(*_):
+        raise OSError("no space")
+
+    monkeypatch.setattr(checkpoints, "save_state", disk_is_full)
+    with pytest.raises(OSError, match="no space"):
+        fit_network(*sets, output, QUICK_TRAINING, pause_after=0)
+
+
+def test_lost_shards_are_rebuilt_as_they_were(spark, sets, uninterrupted, output, monkeypatch):
+    def without_cache(*arguments):
+        totals = arrays.sum_over_partitions(*arguments)
+        spark.catalog.clearCache()
+        return totals
+
+    monkeypatch.setattr(training, "sum_over_partitions", without_cache)
+    assert fit_network(*sets, output, QUICK_TRAINING, pause_after=1) == uninterrupted[0][:2]
+
+
 def test_lost_tasks_repeat_their_work_exactly(spark, sets, uninterrupted, output, monkeypatch):
     def with_losses(df, partitions, contribute, like):
         def dies_once(batches):
