@@ -27,7 +27,8 @@ def finite(value: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """The finite number that ``text`` spells, ignoring white space around it; otherwise null."""
-    return F.when(text.rlike(DECIMAL_TEXT), finite(text.try_cast("double")))
+    # The remainder by infinity keeps a finite number and makes an overflow NaN. Unlike a test, it parses only once.
+    return F.when(text.rlike(DECIMAL_TEXT), F.nanvl(text.try_cast("double") % math.inf, F.lit(None)))
 
 
 def to_number(value: Column, data_type: T.DataType) -> Column:

@@ -46,6 +46,10 @@ class Vocabulary:
                 break
         return cls(terms, sum(count for _, count, _ in sizes), common_from)
 
+    def most_common(self, count: int) -> list[str]:
+        """The ``count`` terms that most documents hold, ties in code point order."""
+        return [row.term for row in self.terms.orderBy(F.desc("df"), "term").take(count)]
+
 
 def smoothed_idf(documents: int) -> Column:
     """IDF from the column ``df``, as if one more document held every term. It is never below 1."""
@@ -82,32 +86,40 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
 def term_counts(docs: DataFrame, ids: Sequence[str], text: str, keep_empty: bool = False) -> DataFrame:
     """Per document and ``term``: its count ``tf`` and the place of its first token, ``first_pos``.
 
-    The texts are shuffled by id while they are still one row each. Every later step per document, here and
-    in the callers, reuses that partitioning. ``keep_empty`` gives a document without terms one null term.
+    A document's tokens are sorted within its row and the runs of equal ones are measured, so nothing is shuffled
+    and no task builds a table of all its terms. ``keep_empty`` gives a document without terms one null term.
     """
     require_columns(docs, [*ids, text])
-    generate = F.posexplode_outer if keep_empty else F.posexplode
+    generate = F.inline_outer if keep_empty else F.inline
+    opens_run = "(each, i) -> NOT each.sorted.token <=> get(sorted, i - 1).token"
+    run_ends = F.expr("slice(array_append(runs.token_no, bigint(size(sorted))), 2, size(runs))")
+    counts = ["run.sorted.token AS term", "run_end - run.token_no AS tf", "run.sorted.token_no AS first_pos"]
     return (
-        docs.repartition(tasks_for(docs), *ids)
-        .select(*ids, generate(tokenize(F.col(text))).alias("pos", "term"))
-        .groupBy(*ids, "term")
-        .agg(F.count("*").alias("tf"), F.min("pos").cast("long").alias("first_pos"))
+        docs.select(*ids, tokenize(F.col(text)).alias("token"))
+        .withColumn("token_no", F.expr("slice(sequence(0L, size(token)), 1, size(token))"))
+        .withColumn("sorted", F.sort_array(F.arrays_zip("token", "token_no")))
+        .withColumn("runs", F.expr(f"filter(arrays_zip(sorted, token_no), {opens_run})"))
+        .select(*ids, generate(F.arrays_zip("runs", run_ends)).alias("run", "run_end"))
+        .select(*ids, *map(F.expr, counts))
     )
 
 
 def _counts_with_idf(docs: DataFrame, ids: Sequence[str], text: str, vocabulary: Vocabulary, how: str) -> DataFrame:
-    """:func:`term_counts` joined to the vocabulary. A left join keeps every document, an inner one only known terms.
+    """:func:`term_counts` joined to the vocabulary. A left join keeps every document, in rows whose ``idf`` is null.
 
-    The common terms make up nearly all rows, and are found without moving them. Only the rows of the other
-    terms travel to the full table, and then back to their document's partition. Should one of those be frequent
-    in new documents, adaptive execution splits its part of that join.
+    The texts are shuffled by id while they are still one row each, and every later step per document reuses that
+    partitioning. The common terms make up nearly all rows, and are found without moving them. Only the rows of the
+    other terms travel to the full table, and then back to their document's partition. Should one of those be
+    frequent in new documents, adaptive execution splits its part of that join.
     """
-    counts = term_counts(docs, ids, text, keep_empty=how == "left")
+    require_columns(docs, [*ids, text])
+    tasks = tasks_for(docs)
+    counts = term_counts(docs.repartition(tasks, *ids), ids, text, keep_empty=how == "left")
     if vocabulary.common_from == 1:
         return counts.join(F.broadcast(vocabulary.terms), "term", how)
     common = F.broadcast(vocabulary.terms.where(F.col("df") >= vocabulary.common_from))
-    rare = counts.join(common, "term", "left_anti").join(vocabulary.terms, "term", how)
-    return counts.join(common, "term").unionByName(rare.repartition(tasks_for(docs), *ids))
+    rare = counts.join(common, "term", "left_anti").join(vocabulary.terms, "term")
+    return counts.join(common, "term", how).unionByName(rare.repartition(tasks, *ids))
 
 
 def tfidf(
@@ -160,9 +172,9 @@ def ml_vector() -> Column:
 
 
 def tfidf_columns(
-    docs: DataFrame, ids: Sequence[str], text: str, vocabulary: Vocabulary, terms: Sequence[str]
+    docs: DataFrame, ids: Sequence[str], text: str, vocabulary: Vocabulary, terms: Sequence[str], prefix: str = ""
 ) -> DataFrame:
     """The matrix for a short list of ``terms``, with one column each and 0 where a document lacks the term."""
     weights = tfidf_lists(docs, ids, text, vocabulary, "term").withColumn("weights", F.map_from_entries("weights"))
-    cells = [F.coalesce(F.try_element_at("weights", F.lit(term)), F.lit(0.0)).alias(term) for term in terms]
+    cells = [F.coalesce(F.try_element_at("weights", F.lit(term)), F.lit(0.0)).alias(prefix + term) for term in terms]
     return weights.select(*ids, *cells)

@@ -8,6 +8,7 @@ from riskloom.operators.class_codes import decode, encode, fit_classes
 from riskloom.operators.term_reports import vocabulary_sizes
 from riskloom.operators.tfidf import Vocabulary, ml_vector, term_counts, tfidf, tfidf_columns, tfidf_vectors
 from tests import brute_force, made_up
+from tests.comparing import bag
 
 USERS = made_up.users(200)
 TEXTS = [text for _, text, _ in USERS]
@@ -61,6 +62,16 @@ def test_a_very_long_list_counts_to_its_end(table):
     assert sorted(term_counts(docs, ["id"], "text").collect()) == [(1, "chat", 50_000, 0), (1, "last", 1, 50_000)]
 
 
+@pytest.mark.parametrize("generated_code", [True, False])
+def test_many_distinct_terms_and_none_at_all_are_counted(table, configure, generated_code):
+    configure("spark.sql.codegen.wholeStage", generated_code)
+    many = " ".join(f"app{number % 30_000}" for number in range(50_000))
+    docs = table([(1, many), (2, None), (3, "? x")], "id int, text string").repartition(2)
+    expected = {(1, f"app{number}", 1 + (number < 20_000), number) for number in range(30_000)}
+    found = bag(term_counts(docs, ["id"], "text", keep_empty=True))
+    assert found == dict.fromkeys([*expected, (2, None, None, None), (3, None, None, None)], 1)
+
+
 def test_the_size_of_a_large_vocabulary_is_estimated_closely(spark):
     old, new = (spark.range(*ids).selectExpr("concat('chat app', id) AS text") for ids in ((60_000,), (40_000, 90_000)))
     found = {row.source: row[1:] for row in vocabulary_sizes({"old": old, "new": new}, "text", "both").collect()}
