@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import SPLIT, SchemaError
 from riskloom.jobs import app_risk, deliveries, loan_models, network, updates
+from riskloom.jobs.app_lists import AppListStore
 from riskloom.jobs.prepare import prepare_training_sets, validate_features
 from riskloom.models.network.training import Training, trained_weights
 from riskloom.models.network.weights import WeightsError, load_weights
@@ -89,11 +90,23 @@ def audit(spark: SparkSession, records: str, width: int) -> DataFrame:
     return deliveries.audit_records(RecordFiles.below(spark, records), width).orderBy("path")
 
 
+def reshard(spark: SparkSession, records: str, width: int, output: str, shards: int | None = None) -> DataFrame:
+    """Rewrite the scorable records of a delivery as a few clean shards per folder, and count them."""
+    written = deliveries.reshard_records(RecordFiles.below(spark, records), width, output, shards)
+    return written.groupBy("folder").count().orderBy("folder")
+
+
 def train(spark: SparkSession, records: str, width: int, output: str, epochs: int = Training.epochs) -> DataFrame:
     """Train the two-label network on the record folders train and testA. A stopped run is resumed."""
     return network.train_from_records(RecordFiles.below(spark, records), width, output, Training(epochs=epochs))
 
 
+def fine_tune(spark: SparkSession, packed: str, weights: str, output: str, epochs: int = Training.epochs) -> DataFrame:
+    """Go on training a stored network on a table of packed examples. The stored weights stay as they are."""
+    start = load_weights(read_table(spark, weights))
+    return network.fine_tune(read_table(spark, packed), start, output, Training(epochs=epochs))
+
+
 def score(spark: SparkSession, records: str, weights: str, output: str) -> DataFrame:
     """Score a folder of record shards with a stored network."""
     return network.score_records(RecordFiles.below(spark, records), load_weights(read_table(spark, weights)), output)
@@ -107,6 +120,11 @@ def train_and_score(
     return loan_models.model_report(predictions, output).orderBy(SPLIT, "target")
 
 
+def score_features(spark: SparkSession, table: str, model: str, output: str, best: bool = False) -> DataFrame:
+    """Score a table of raw features with the config and the final (or best) weights that train-and-score saved."""
+    return _stored(loan_models.score_applications(read_table(spark, table), model, "best" if best else "final"), output)
+
+
 def serve(spark: SparkSession, landing: str, like: str, model: str, output: str, interval: str = "") -> DataFrame:
     """Score feature messages, shaped LIKE a table, as they land. Without an interval, stop when none is left."""
     feed, sinks = read_landing(spark, landing, read_table(spark, like).schema), Sinks(output, interval or None)
@@ -155,6 +173,15 @@ def merge_labels(spark: SparkSession, store: str, reports: str, quarantine: str,
     return stored.read().groupBy("label_original", "label").count()
 
 
+def merge_apps(spark: SparkSession, store: str, uploads: str, quarantine: str, create_from: str = "") -> DataFrame:
+    """Merge uploads into stored app lists and their vocabulary, which the first run creates from a plain table."""
+    stored = AppListStore(spark, store)
+    if create_from:
+        stored.create(read_table(spark, create_from))
+    stored.merge(read_table(spark, uploads), quarantine)
+    return stored.vocabulary().orderBy("df", ascending=False)
+
+
 def query(spark: SparkSession, name: str, data: str, output: str = "") -> DataFrame:
     """Run one of the ready-made queries on the folder that holds a lender's tables."""
     known = ready_made_queries()
@@ -168,14 +195,18 @@ COMMANDS = (
     validate,
     prepare,
     audit,
+    reshard,
     train,
+    fine_tune,
     score,
     train_and_score,
+    score_features,
     serve,
     train_apps,
     score_apps,
     merge_features,
     merge_labels,
+    merge_apps,
     query,
 )
 

@@ -45,6 +45,11 @@ def matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), width)
 
 
+def as_lists(rows: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of arrays."""
+    return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), rows.ravel())
+
+
 def batches_of(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """Cut a stream of batches anew, so that all but the last have exactly ``rows`` rows."""
     waiting: list[pa.RecordBatch] = []

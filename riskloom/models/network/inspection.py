@@ -1,4 +1,4 @@
-"""What a stored network relies on: the cost of losing features, and where its attention goes.
+"""What a stored network relies on: the cost of losing features, the reasons for a score, and where it attends.
 
 All variants of an example are scored in the task that holds it, so only a few sums are ever shuffled.
 """
@@ -10,7 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.arrays import batches_of, example_batches, matrix, model_columns, model_inputs, sum_over_partitions
+from riskloom.columns import VECTORS, quoted, require_columns
+from riskloom.models.arrays import (
+    as_lists,
+    batches_of,
+    example_batches,
+    matrix,
+    model_columns,
+    model_inputs,
+    sum_over_partitions,
+)
 from riskloom.models.network.layers import BatchPass, weighted_cross_entropy
 from riskloom.models.network.scoring import LARGEST_INPUT, ROWS_PER_PASS, predict, share_weights
 from riskloom.models.network.weights import Weights, feature_count
@@ -23,15 +32,18 @@ SUMS = ("n_rows", "total_loss", "prob_change", "prob2_change")
 BLANK = np.array([[0.0], [1.0], [0.0]])
 
 
+def _predict_blanked(weights: Weights, inputs: np.ndarray, positions: list[int]) -> np.ndarray:
+    """Both probabilities for each row, had the features at ``positions`` been missing."""
+    views = inputs.clip(-LARGEST_INPUT, LARGEST_INPUT).reshape(len(inputs), 3, inputs.shape[1] // 3)
+    views[:, :, positions] = BLANK
+    return predict(weights, views.reshape(inputs.shape))
+
+
 def _blanking_sums(weights: Weights, batches: Iterator[pa.RecordBatch], variants: Sequence[list[int]]) -> np.ndarray:
     """For each list of positions to blank, the ``SUMS``. Changes are measured from the first variant."""
     sums = np.zeros((len(variants), len(SUMS)))
     for inputs, labels, row_weights in example_batches(batches, ROWS_PER_PASS, 3 * feature_count(weights)):
-        scored = []
-        for positions in variants:
-            views = inputs.clip(-LARGEST_INPUT, LARGEST_INPUT).reshape(len(inputs), 3, -1)
-            views[:, :, positions] = BLANK
-            scored.append(predict(weights, views.reshape(inputs.shape)))
+        scored = [_predict_blanked(weights, inputs, positions) for positions in variants]
         for row, each in zip(sums, scored):
             row += [len(each), weighted_cross_entropy(each, labels, row_weights), *np.abs(each - scored[0]).sum(axis=0)]
     return sums
@@ -73,6 +85,32 @@ def greedy_elimination(examples: DataFrame, weights: Weights) -> DataFrame:
     return inline_table(examples.sparkSession, steps, "step int, pos int, total_loss double")
 
 
+def prediction_reasons(examples: DataFrame, weights: Weights, most: int = 3) -> DataFrame:
+    """Why each example's ``prob`` is as high as it is, for telling an applicant what led to a decline.
+
+    A feature's ``effect`` is by how much ``prob`` would fall if its value were unknown. The arrays give way to one
+    row for each of the ``most`` features (``pos``) with the largest positive effect, with its ``place`` from 1.
+    An example that no feature counts against has one row, in which these three are null.
+    """
+    require_columns(examples, VECTORS)
+    shared, features = share_weights(examples, weights), feature_count(weights)
+
+    @F.arrow_udf("prob double, effects array<double>")
+    def explain(inputs: pa.Array) -> pa.Array:
+        rows, variants = matrix(inputs, 3 * features), [[], *([pos] for pos in range(features))]
+        scored = np.column_stack([_predict_blanked(shared.value, rows, positions)[:, 0] for positions in variants])
+        return pa.StructArray.from_arrays([scored[:, 0], as_lists(scored[:, :1] - scored[:, 1:])], ["prob", "effects"])
+
+    ranked = "sort_array(transform(explained.effects, (effect, pos) -> struct(-effect AS change, pos)))"
+    reasons = F.expr(f"slice(filter({ranked}, each -> each.change < 0), 1, {most})")
+    kept = [quoted(name) for name in examples.columns if name not in VECTORS]
+    return (
+        examples.select(*kept, explain(model_inputs()).alias("explained"))
+        .select(*kept, "explained.prob", F.posexplode_outer(reasons).alias("rank", "reason"))
+        .selectExpr(*kept, "prob", "rank + 1 AS place", "reason.pos", "-reason.change AS effect")
+    )
+
+
 def mean_attention(examples: DataFrame, weights: Weights) -> DataFrame:
     """Per ``head``, ``query_pos`` and ``key_pos``, that entry of the attention matrix averaged over the examples."""
     shared, width = share_weights(examples, weights), 3 * feature_count(weights)

@@ -1,9 +1,9 @@
 """Reports on a scored table: how good each score is per split, date or segment."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.columns import SPLIT, TEST, TRAIN, quoted, require_columns
@@ -128,11 +128,10 @@ def compare_on_common_rows(df: DataFrame, scores: Sequence[str], label: str) ->
     )
 
 
-def ks_cutoffs(df: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
-    """Cut each score at its training KS point, and show per split what that cut-off catches and costs.
+def _ks_points(df: DataFrame, scores: Sequence[str], label: str) -> dict[str, Row]:
+    """For each score whose training rows have both classes, the ``threshold`` of its KS point and ``high_is_bad``.
 
-    Gaps are compared as exact integers, and the highest threshold wins ties. A score whose training rows
-    lack a class has no cut-off and gives no rows.
+    Gaps are compared as exact integers, and the highest threshold wins ties.
     """
     training = stack_values(df.where(F.col(SPLIT) == TRAIN), scores, [quoted(label)])
     gap = F.expr("CAST(tp AS decimal(18)) * n_good - CAST(fp AS decimal(18)) * n_bad")
@@ -142,28 +141,64 @@ def ks_cutoffs(df: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
         .groupBy("pos")
         .agg(F.max(F.struct(F.abs(gap), "threshold", (gap >= 0).alias("high_is_bad"))).alias("point"))
     )
-    points = dict(best.collect())
+    return {scores[pos]: point for pos, point in best.collect()}
+
+
+def _decisions(df: DataFrame, scores: Sequence[str], points: Mapping[str, Row], keep: Sequence[str]) -> DataFrame:
+    """Per row and ``score`` that has a value and a KS point: ``cutoff``, ``high_is_bad`` and ``is_flagged``."""
 
     def chosen(field: str, kind: str) -> Column:
-        known = (points[pos][field] if pos in points else None for pos in range(len(scores)))
+        known = (points[score][field] if score in points else None for score in scores)
         return F.get(array_literal(known, kind), "pos")
 
-    is_bad = F.col(quoted(label)) == 1
-    flagged = (F.col("value") >= F.col("cutoff")) == F.col("high_is_bad")
     return (
-        stack_values(df.where(in_a_split() & is_known(label)), scores, [SPLIT, quoted(label)])
+        stack_values(df, scores, keep)
         .withColumns({"cutoff": chosen("threshold", "double"), "high_is_bad": chosen("high_is_bad", "boolean")})
         .dropna(subset=["value", "cutoff"])
-        .groupBy(name_at(scores).alias("score"), SPLIT, "cutoff", "high_is_bad")
+        .withColumns({"score": name_at(scores), "is_flagged": F.expr("(value >= cutoff) = high_is_bad")})
+    )
+
+
+def _labelled(df: DataFrame, label: str) -> DataFrame:
+    return df.where(in_a_split() & is_known(label)).withColumn("is_bad", F.col(quoted(label)) == 1)
+
+
+def ks_cutoffs(df: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
+    """Cut each score at its training KS point, and show per split what that cut-off catches and costs.
+
+    A score whose training rows lack a class has no cut-off and gives no rows.
+    """
+    return (
+        _decisions(_labelled(df, label), scores, _ks_points(df, scores, label), [SPLIT, "is_bad"])
+        .groupBy("score", SPLIT, "cutoff", "high_is_bad")
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_if(flagged).alias("flagged"),
-            F.avg(F.when(is_bad, flagged.cast("int"))).alias("bad_caught"),
-            F.avg(F.when(~is_bad, flagged.cast("int"))).alias("good_lost"),
+            F.count_if("is_flagged").alias("flagged"),
+            F.expr("avg(int(is_flagged)) FILTER (WHERE is_bad) AS bad_caught"),
+            F.expr("avg(int(is_flagged)) FILTER (WHERE NOT is_bad) AS good_lost"),
         )
     )
 
 
+def swap_sets(df: DataFrame, current: str, challengers: Sequence[str], label: str) -> DataFrame:
+    """Whose decision would change if a ``challenger`` replaced the ``current`` score, each cut at its KS point.
+
+    Per split, the rows that have both scores and a known label fall under a ``decision``: ``approved`` or
+    ``declined`` by both, ``swap_in`` if only the challenger approves, and ``swap_out`` if only it declines.
+    A challenger is better if its swap-ins have a lower ``bad_rate`` than its swap-outs.
+    """
+    points = _ks_points(df, [current, *challengers], label)
+    today = _decisions(_labelled(df, label), [current], points, [SPLIT, "is_bad", *map(quoted, challengers)])
+    keep = [SPLIT, "is_bad", "was_flagged"]
+    both = _decisions(today.withColumnRenamed("is_flagged", "was_flagged"), challengers, points, keep)
+    decision = "if(was_flagged, if(is_flagged, 'declined', 'swap_in'), if(is_flagged, 'swap_out', 'approved'))"
+    return (
+        both.groupBy(F.col("score").alias("challenger"), SPLIT, F.expr(decision).alias("decision"))
+        .agg(F.count("*").alias("n_rows"), F.count_if("is_bad").alias("n_bad"))
+        .withColumn("bad_rate", F.expr("n_bad / n_rows"))
+    )
+
+
 def score_band_profile(df: DataFrame, scores: Sequence[str], label: str, bands: int = BINS) -> DataFrame:
     """Size and bad rate per split in equal-frequency bands cut on the training rows. Band -1 has no score."""
     fitted = exact_distributions(df.where(F.col(SPLIT) == TRAIN), scores, bands)

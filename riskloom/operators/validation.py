@@ -1,16 +1,29 @@
 """Finding the rows that break what training and scoring assume."""
 
 from collections.abc import Sequence
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.columns import KEYS, LABELS, ROW_COLUMNS, SPLIT, VECTORS, WEIGHTS, SchemaError, quoted, require_columns
+from riskloom.columns import (
+    KEYS,
+    LABELS,
+    ROW_COLUMNS,
+    SPLIT,
+    SPLITS,
+    VECTORS,
+    WEIGHTS,
+    SchemaError,
+    quoted,
+    require_columns,
+)
 from riskloom.functions.labels import has_key, has_labels, has_weights, in_a_split, is_known
 from riskloom.functions.numeric import is_finite, to_number
 from riskloom.operators.feature_vectors import with_unpacked_vectors
 from riskloom.operators.joins import lookup_join, measure_bytes
+from riskloom.operators.reshape import stack_cases
 from riskloom.sources.tables import inline_table
 from riskloom.sources.workspace import materialize
 
@@ -67,6 +80,31 @@ def count_failures(failing: DataFrame) -> DataFrame:
     return checks.unionByName(failures).groupBy("check_name").agg(F.sum("n").alias("failed_rows"))
 
 
+def split_overlap(df: DataFrame, person: str = KEYS[0]) -> DataFrame:
+    """Per split with rows and ``other_split``: how many of its people, and of its rows, that one shares.
+
+    A model has partly seen the test rows of people who are also in its training rows, which flatters its metrics.
+    """
+    require_columns(df, [person, SPLIT])
+    rows_in = [F.count_if(F.col(SPLIT) == name).alias(name) for name in SPLITS]
+    people = df.where(in_a_split()).dropna(subset=[quoted(person)]).groupBy(quoted(person)).agg(*rows_in)
+    pairs = {
+        f"{own} {other}": {SPLIT: F.lit(own), "other_split": F.lit(other), "n": F.col(own), "shared": F.col(other) > 0}
+        for own, other in permutations(SPLITS, 2)
+    }
+    return (
+        people.select(stack_cases(pairs, "pair"))
+        .where("n > 0")
+        .groupBy(SPLIT, "other_split")
+        .agg(
+            F.count("*").alias("people"),
+            F.count_if("shared").alias("shared_people"),
+            F.sum("n").alias("n_rows"),
+            F.expr("sum(if(shared, n, 0)) AS shared_rows"),
+        )
+    )
+
+
 def example_status(width: int) -> Column:
     """The first thing that is wrong with an example whose arrays should have ``width`` numbers, or ``ok``."""
     sized = F.array(*(F.array_size(name) for name in VECTORS)).eqNullSafe(F.array_repeat(F.lit(width), 3))

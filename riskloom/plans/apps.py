@@ -48,6 +48,13 @@ def tfidf_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tfidf_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matrix as a table to look at: every user's weights of the 20 most common apps, in columns ``app_<name>``."""
+    users = app_lists(spark, data_dir)
+    vocabulary = weighting.fit_idf(users, "applist")
+    return weighting.tfidf_columns(users, ["user_id"], "applist", vocabulary, vocabulary.most_common(20), "app_")
+
+
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's risk class as a code, and decoded again from the kept class list."""
     users = app_lists(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.columns import KEYS, LABELS, ROW_COLUMNS, SPLIT, TRAIN
 from riskloom.functions.labels import in_a_split, month
 from riskloom.jobs import prepare
-from riskloom.operators import feature_config, feature_reports, quantiles, reshape
+from riskloom.operators import feature_config, feature_reports, quantiles, reshape, validation
 from riskloom.operators import feature_vectors as transforms
 from riskloom.operators.score_reports import score_metrics
 from riskloom.plans.lender import FEATURES, LABEL_RATES, applications, feature_feed, table
@@ -25,6 +25,11 @@ def validate_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.validate_features(table(spark, data_dir, "loan_features"), FEATURES, new_folder(spark, "validation"))
 
 
+def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many applicants and applications each split shares with the others: is the test split really unseen?"""
+    return validation.split_overlap(table(spark, data_dir, "loan_features"))
+
+
 def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, missing count, mean and standard deviation of every feature."""
     return feature_reports.feature_moments(applications(spark, data_dir), FEATURES)

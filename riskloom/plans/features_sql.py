@@ -101,3 +101,11 @@ SELECT name AS feature,
        feed_rows / (SELECT greatest(count(DISTINCT msg_id), 1) FROM feature_feed) AS feed_share
 FROM (SELECT name, x, 'base' AS side FROM fitted UNION ALL SELECT name, x, 'feed' FROM {stacked(MESSAGES)})
 JOIN rounded USING (name) GROUP BY 1, 2"""
+
+SPLIT_OVERLAP = f"""
+SELECT train_test, other_split, count(DISTINCT uid) AS people, count(DISTINCT uid) FILTER (is_shared) AS shared_people,
+       count(*) AS n_rows, count(*) FILTER (is_shared) AS shared_rows
+FROM (SELECT uid, train_test, unnest(['train', 'testA', 'testB']) AS other_split FROM loan_features WHERE {IN_A_SPLIT})
+LEFT JOIN (SELECT DISTINCT uid, train_test AS other_split, true AS is_shared FROM loan_features)
+    USING (uid, other_split)
+WHERE other_split <> train_test GROUP BY ALL"""

@@ -94,6 +94,12 @@ def greedy_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.greedy_elimination(examples, partner_network(spark, data_dir))
 
 
+def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every scorable example, the three features that raise its default probability most."""
+    examples = scoring_examples(_partner_examples(spark, data_dir))
+    return inspection.prediction_reasons(examples, partner_network(spark, data_dir))
+
+
 def attention_by_input_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pairs of inputs the partner's network attends to, on average over all its examples."""
     examples = scoring_examples(_partner_examples(spark, data_dir))

@@ -81,6 +81,16 @@ def ks_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_reports.ks_cutoffs(scored_loans(spark, data_dir), SCORES, "label")
 
 
+def score_swap_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loans that each other score would decide differently from the earlier model, and how they turned out."""
+    return score_reports.swap_sets(scored_loans(spark, data_dir), SCORES[0], SCORES[1:], "label")
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier model's mean probability beside the observed rate, per split, label and band of 0.05."""
+    return probability_metrics.calibration(_split_loans(spark, data_dir), [SPLIT], SCORES[:2])
+
+
 def weighted_auc_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC and KS per split with every loan counted by its weight, so a thinned sample stands for all loans."""
     metrics = score_reports.score_metrics(_split_loans(spark, data_dir), SCORES, ["label"], [SPLIT], "label_wgt")

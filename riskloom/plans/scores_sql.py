@@ -51,17 +51,39 @@ ROC_CURVE = f"""
 SELECT train_test, score, threshold, tp, fp, tp / nullif(n_bad, 0) AS tpr, fp / nullif(n_good, 0) AS fpr
 FROM {_CURVES}"""
 
-KS_CUTOFFS = f"""
-WITH chosen AS (
+_KS_POINTS = f"""(
     SELECT score, threshold AS cutoff, tp * n_good >= fp * n_bad AS high_is_bad
     FROM {_CURVES} WHERE train_test = 'train' AND n_bad > 0 AND n_good > 0
-    QUALIFY row_number() OVER (PARTITION BY score ORDER BY abs(tp * n_good - fp * n_bad) DESC, threshold DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY score ORDER BY abs(tp * n_good - fp * n_bad) DESC, threshold DESC) = 1)"""
+
+KS_CUTOFFS = f"""
 SELECT score, train_test, cutoff, high_is_bad, count(*) AS n_rows, count(*) FILTER (flag = 1) AS flagged,
        avg(flag) FILTER (y = 1) AS bad_caught, avg(flag) FILTER (y = 0) AS good_lost
 FROM (SELECT *, CAST(if(high_is_bad, x >= cutoff, x < cutoff) AS INTEGER) AS flag
-      FROM {_USED} JOIN chosen USING (score))
+      FROM {_USED} JOIN {_KS_POINTS} USING (score))
 GROUP BY ALL"""
 
+SCORE_SWAP_SETS = f"""
+WITH today AS (
+    SELECT train_test, label, {", ".join(SCORES[1:])}, if(high_is_bad, old_prob < cutoff, old_prob >= cutoff) AS passed
+    FROM (SELECT *, 'old_prob' AS score FROM {_LOANS}) JOIN {_KS_POINTS} USING (score)
+    WHERE isfinite(old_prob) AND label IN (0, 1)),
+challenged AS (
+    SELECT *, if(high_is_bad, x < cutoff, x >= cutoff) AS passes
+    FROM {stacked("today", SCORES[1:])} JOIN {_KS_POINTS} ON name = score WHERE x IS NOT NULL)
+SELECT name AS challenger, train_test,
+       CASE WHEN passed AND passes THEN 'approved' WHEN passed THEN 'swap_out' WHEN passes THEN 'swap_in'
+            ELSE 'declined' END AS decision,
+       count(*) AS n_rows, count(*) FILTER (label = 1) AS n_bad, avg(label) AS bad_rate
+FROM challenged GROUP BY ALL"""
+
+PROBABILITY_CALIBRATION = f"""
+SELECT train_test, target, CAST(len([i FOR i IN range(1, 20) IF i / 20 < x]) AS INTEGER) AS band, count(*) AS n_rows,
+       sum(w * x) / sum(w) AS mean_prob, sum(w * y) / sum(w) AS bad_rate, CAST(sum(w) AS BIGINT) AS weight
+FROM (SELECT train_test, unnest(['label', 'label2']) AS target, unnest([label, label2]) AS y,
+             unnest([old_prob, old_prob2]) AS x, unnest([label_wgt, label2_wgt]) AS w FROM {_LOANS})
+WHERE x BETWEEN 0 AND 1 AND y IN (0, 1) AND w > 0 GROUP BY train_test, target, band"""
+
 _POPULATIONS = {"train_test": _LOANS, "biz_date": _LOANS, "channel": _TEST_LOANS, "product": _TEST_LOANS}
 
 GROUP_PROFILE = " UNION ALL ".join(

@@ -41,6 +41,9 @@ def test_from_a_feature_table_through_record_folders_to_predictions(spark, run,
     assert "val_loss" in run(f"train --records {output}/sets --width 4 --output {output}/network --epochs 1")
     run(f"score --records {output}/sets/dataset --weights {output}/network/model/final --output {output}/scores")
     assert bag(spark.read.parquet(f"{output}/scores/predictions"), "uid") == bag(spark.read.parquet(loans), "uid")
+    assert "dataset|207" in run(f"reshard --records {output}/sets --width 4 --output {output}/fewer --shards 1")
+    tuning = f"fine-tune --packed {output}/sets/packed --weights {output}/network/model/final --output {output}/tuned"
+    assert "val_loss" in run(f"{tuning} --epochs 1")
 
 
 def test_a_trained_network_is_reported_on_and_serves_the_same_scores(spark, run, loans, feed, output):
@@ -49,6 +52,11 @@ def test_a_trained_network_is_reported_on_and_serves_the_same_scores(spark, run,
     assert spark.read.parquet(f"{output}/by-split").count() == 3
     in_batch = spark.read.parquet(f"{output}/predictions").where("uid = 'u1'").selectExpr("string(prob)").first()[0]
     assert in_batch in run(f"serve --landing {feed} --like {feed} --model {output} --output {output}/served")
+    spark.read.parquet(loans).select("uid", "biz_date", *made_up.FEATURES).write.parquet(f"{output}/unlabelled")
+    run(f"score-features --table {output}/unlabelled --model {output} --output {output}/later")
+    later = spark.read.parquet(f"{output}/later")
+    assert later.columns == ["uid", "biz_date", "prob", "prob2"]
+    assert bag(later) == bag(spark.read.parquet(f"{output}/predictions"), *later.columns)
 
 
 def test_an_app_model_is_trained_and_applied_under_other_column_names(spark, table, run, output):
@@ -69,6 +77,15 @@ def test_stored_tables_take_messages_and_reports(spark, run, loans, feed, output
     assert f"|{before}|{1 - before}|1|" in printed.replace(" ", "")
 
 
+def test_stored_app_lists_take_uploads(table, run, output):
+    table([(1, "chat bank", "low"), (2, "chat", None)], made_up.USER_SCHEMA).write.parquet(f"{output}/users")
+    uploads = table([(1, 1, "chat loans"), (2, None, "bank")], "upload_id long, user_id long, applist string")
+    uploads.selectExpr("*", "timestamp_ntz'2025-01-01' AS uploaded_at").write.parquet(f"{output}/uploads")
+    sources = f"--create-from {output}/users --uploads {output}/uploads"
+    printed = run(f"merge-apps --store {output}/apps {sources} --quarantine {output}/quarantine").replace(" ", "")
+    assert "|chat|0|2|" in printed and "|loans|1|1|" in printed and "bank" not in printed
+
+
 def test_a_ready_made_query_runs_by_name_into_a_catalog_table(spark, run, data_dir):
     assert "testA" in run(f"query --name weighted_log_loss --data {data_dir} --output losses")
     assert spark.table("losses").count() == 3

@@ -205,6 +205,17 @@ def test_elimination_gives_up_the_cheapest_feature_first(table):
     assert len(gone) == 3
 
 
+def test_reasons_are_the_features_whose_absence_lowers_the_probability_most(table):
+    unknown = ("unknown", "2024-01-01", "train", 0, 0, 1, 1, [0.0] * 3, [1.0] * 3, [0.0] * 3)
+    found = inspection.prediction_reasons(table([*ROWS[:60], unknown], EXAMPLE_SCHEMA), WEIGHTS, most=2)
+    effects = np.column_stack([blanked_loss([])[1][:60, 0] - blanked_loss([pos])[1][:60, 0] for pos in range(3)])
+    expected = []
+    for row, each in zip(ROWS, effects):
+        ranked = enumerate([pos for pos in np.argsort(-each)[:2] if each[pos] > 0], start=1)
+        expected += [(row[0], place, pos, pytest.approx(each[pos])) for place, pos in ranked] or [(row[0], *[None] * 3)]
+    assert found.select("uid", "place", "pos", "effect").collect() == [*expected, ("unknown", None, None, None)]
+
+
 def test_mean_attention_is_the_mean_of_the_attention_matrices(table):
     found = sorted(inspection.mean_attention(table(ROWS, EXAMPLE_SCHEMA), WEIGHTS).collect())
     expected = brute_force.network(WEIGHTS, made_up.inputs_of(ROWS))[1].mean(axis=0)

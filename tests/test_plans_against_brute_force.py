@@ -173,6 +173,14 @@ def test_elimination_order(rows, validation, weights):
     assert len(gone) == 12
 
 
+@of(networks.prediction_reasons)
+def test_every_scorable_example_has_its_largest_effect_first(rows, unpacked, weights):
+    scorable = list(filter(is_scorable, unpacked))
+    as_given, *blanked = (apply(weights, scorable, {pos} - {-1})[0][:, 0] for pos in range(-1, 12))
+    found = [row["effect"] or 0 for row in rows if row["place"] in (1, None)]
+    assert sorted(found) == pytest.approx(sorted((as_given - blanked).max(axis=0).clip(0)))
+
+
 @of(networks.attention_by_input_pair)
 def test_attention_means(rows, unpacked, weights):
     found = [row[-1] for row in sorted(columns(rows, "head", "query_pos", "key_pos", "mean_attention"))]
@@ -285,6 +293,17 @@ def test_the_vocabulary_size_is_close(rows, data_dir):
     assert (row["tokens"], row["distinct_terms"]) == (len(terms), pytest.approx(len(terms.unique()), rel=0.05))
 
 
+@of(apps.tfidf_columns)
+def test_the_most_common_apps_each_have_a_column_of_weights(rows, data_dir):
+    users, texts = zip(*columns(rows_of(data_dir, "app_lists"), "user_id", "applist"))
+    weighted = dict(zip(users, brute_force.tfidf(texts, texts)))
+    common = Counter(sorted(term for each in weighted.values() for term in each)).most_common(20)
+    assert sorted(row["user_id"] for row in rows) == sorted(users)
+    for row in rows:
+        cells = {f"app_{term}": weighted[row["user_id"]].get(term, 0) for term, _ in common}
+        assert row == pytest.approx({"user_id": row["user_id"], **cells})
+
+
 @of(features.pack_features)
 def test_packed_strings_spell_the_vectors(rows, data_dir):
     found = [

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.sampling import epoch_batches, number_copies, shuffle_examples, train_test_split, with_folds
+from riskloom.operators.validation import split_overlap
 from tests.comparing import assert_same_rows, bag, plan_of
 
 
@@ -72,3 +73,13 @@ def test_shards_are_redealt_for_each_epoch_but_not_for_each_run(spark):
     )
     assert first == again != second
     assert sorted(first) == sorted(second)
+
+
+def test_people_in_two_splits_are_counted_from_both_sides(table):
+    rows = [("a", "train")] * 3 + [("a", "testB"), ("b", "train"), ("b", "Test"), ("c", None), (None, "testB")]
+    assert sorted(split_overlap(table(rows, "uid string, train_test string")).collect()) == [
+        ("testB", "testA", 1, 0, 1, 0),
+        ("testB", "train", 1, 1, 1, 1),
+        ("train", "testA", 2, 0, 4, 0),
+        ("train", "testB", 2, 1, 4, 3),
+    ]

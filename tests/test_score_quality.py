@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from riskloom.columns import SchemaError
 from riskloom.operators.classification import accuracy, classification_report
 from riskloom.operators.ordering import running_totals
-from riskloom.operators.probability_metrics import threshold_auc, weighted_log_loss
+from riskloom.operators.probability_metrics import calibration, threshold_auc, weighted_log_loss
 from riskloom.operators.rolling import rolling_auc_ks
-from riskloom.operators.score_reports import auc_ks_report, ks_cutoffs, score_metrics, score_summary
+from riskloom.operators.score_reports import auc_ks_report, ks_cutoffs, score_metrics, score_summary, swap_sets
 from riskloom.operators.separation import approximate_auc_ks, auc_ks, auc_standard_errors, outcome, roc_curve, tally
 from tests import brute_force
 from tests.comparing import largest_share
@@ -132,6 +132,27 @@ def test_the_cutoff_of_a_score_in_which_high_is_safe_flags_low_scores(table):
     ]
 
 
+def test_swap_sets_hold_the_rows_that_two_scores_decide_differently(table):
+    rows = [
+        *[("train", 1, 0.9, 300), ("train", 0, 0.1, 700), ("testB", 0, 0.95, 800), ("testB", 1, 0.2, 400)],
+        *[("testB", 0, 0.2, 400), ("testB", 1, math.nan, 400), ("testB", 1, 0.2, None), ("testB", None, 0.2, 400)],
+    ]
+    scored = table(rows, "train_test string, y int, p double, points int").withColumn("retired", F.lit(None))
+    assert sorted(swap_sets(scored, "p", ["points", "retired"], "y").collect()) == [
+        ("points", "testB", "swap_in", 1, 0, 0.0),
+        ("points", "testB", "swap_out", 2, 1, 0.5),
+        ("points", "train", "approved", 1, 0, 0.0),
+        ("points", "train", "declined", 1, 1, 1.0),
+    ]
+
+
+def test_calibration_counts_rows_by_their_weight(table):
+    rows = [(0.0, 1.0, 0, 1, 3, 1), (0.5, 1.5, 1, 1, 1, 1), (0.2, math.nan, 1, 1, 0, 1), (0.2, 0.9, -1, 0, 1, None)]
+    scored = table(rows, "p double, q double, label int, label2 int, label_wgt int, label2_wgt int")
+    found = sorted(calibration(scored, [], ["p", "q"], bands=2).collect())
+    assert found == [("label", 0, 2, 0.125, 0.25, 4), ("label2", 1, 1, 1.0, 1.0, 1)]
+
+
 def test_an_empty_table_still_has_a_summary(table):
     assert score_summary(table([], "x double, y int"), ["x"], ["y"]).collect() == [("x", "y", 0, 0, None, None)]
 
