@@ -168,6 +168,19 @@ def test_lost_shards_are_rebuilt_as_they_were(spark, sets, uninterrupted, output
     assert fit_network(*sets, output, QUICK_TRAINING, pause_after=1) == uninterrupted[0][:2]
 
 
+@pytest.mark.parametrize("batch_size", [8, 500])
+def test_every_epoch_puts_the_examples_into_other_batches(sets, output, monkeypatch, batch_size):
+    first_batches, train_on = [], training._train_on
+
+    def watched(shards, *arguments):
+        first_batches.append({row.id for row in shards.select("id").collect()[:batch_size]})
+        return train_on(shards, *arguments)
+
+    monkeypatch.setattr(training, "_train_on", watched)
+    fit_network(*sets, output, replace(QUICK_TRAINING, batch_size=batch_size), pause_after=1)
+    assert len(first_batches[0] & first_batches[1]) < 0.7 * batch_size
+
+
 def test_lost_tasks_repeat_their_work_exactly(spark, sets, uninterrupted, output, monkeypatch):
     def with_losses(df, partitions, contribute, like):
         def dies_once(batches):
