@@ -19,7 +19,7 @@ from riskloom.sources import filesystem
 from riskloom.sources.tables import lot_of_row
 from riskloom.sources.versioned import KeyedTable
 from riskloom.streaming.sinks import Sinks
-from riskloom.streaming.state import once_per_id
+from riskloom.streaming.state import EVENT_TIME, expiring, once_per_id
 
 
 def _by_batch(spark: SparkSession, sinks: Sinks, name: str, keys: Sequence[str]) -> KeyedTable:
@@ -79,21 +79,34 @@ def watch_labels(
     sinks: Sinks,
     lanes: int = 4,
     history: DataFrame | None = None,
+    horizon: str | None = None,
 ) -> list[StreamingQuery]:
     """Append each scored row's ``columns`` to ``labelled`` once for every label report on its key.
 
-    Reports follow weeks or months later, and may even come first, so neither side's state expires. The rows of
-    a key, which come from a file stream, are dealt to ``lanes`` state partitions; its reports go to all of them.
-    Keys that are hot in the stored rows ``history`` get as many more lanes as it takes to even out the tasks.
-    The lanes are settled at the first start and kept with the checkpoint, whose state depends on them.
+    The rows of a key, which come from a file stream, are dealt to ``lanes`` state partitions; its reports go to all
+    of them. Keys that are hot in the stored rows ``history`` get as many more lanes as it takes to even out the tasks.
+
+    Reports follow weeks or months later, and may even come first, so by default neither side's state expires. With
+    a ``horizon`` such as ``"540 days"``, an application is closed and forgotten once both streams have reached
+    business dates that much later. Only keys with a real date that is not in the future are paired then.
     """
+    lanes_of_key, on, is_open = _settled_lanes(scored, sinks, lanes, history), [*KEYS, "lane"], has_key()
+    if horizon is not None:
+        on.append(EVENT_TIME)
+        is_open &= F.col("biz_date").try_cast("timestamp") <= F.date_add(F.current_date(), 1)
+
+    rows = scored.where(is_open).select(*KEYS, *columns, lot_of_row(lanes_of_key).alias("lane"))
+    keyed = reports.where(is_open).select(*KEYS, *REPORT_ORDER, *LABELS)
+    every_lane = F.explode(F.sequence(F.lit(0), lanes_of_key - 1))
+    copied = once_per_id(keyed, "report_id", "biz_date", horizon).withColumn("lane", every_lane)
+    pairs = expiring(rows, "biz_date", horizon).join(copied, on)
+    return [sinks.append(pairs.drop("lane", EVENT_TIME), "labelled")]
+
+
+def _settled_lanes(scored: DataFrame, sinks: Sinks, least: int, history: DataFrame | None) -> Column:
+    """A key's number of lanes. The state depends on it, so it is fixed at the first start and kept for later ones."""
     spark, settled = scored.sparkSession, f"{sinks.checkpoint('labelled')}-lanes.json"
     if not filesystem.exists(spark, sinks.checkpoint("labelled")):
         needed = [1] if history is None else measure_spread(history.where(has_key()), KEYS)
-        filesystem.write_bytes(spark, settled, json.dumps([max(each, lanes) for each in needed]).encode())
-    lanes_of_key = fan_out(scored, KEYS, json.loads(filesystem.read_bytes(spark, settled)))
-
-    rows = scored.where(has_key()).select(*KEYS, *columns, lot_of_row(lanes_of_key).alias("lane"))
-    distinct = once_per_id(reports.where(has_key()).select(*KEYS, *REPORT_ORDER, *LABELS), "report_id", "reported_at")
-    copied = distinct.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes_of_key - 1)))
-    return [sinks.append(rows.join(copied, [*KEYS, "lane"]).drop("lane"), "labelled")]
+        filesystem.write_bytes(spark, settled, json.dumps([max(each, least) for each in needed]).encode())
+    return fan_out(scored, KEYS, json.loads(filesystem.read_bytes(spark, settled)))

@@ -1,4 +1,4 @@
-"""Dropping redelivered rows from a stream."""
+"""Dropping redelivered rows from a stream, and letting its state expire."""
 
 from collections.abc import Iterator
 
@@ -7,6 +7,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+EVENT_TIME = "event_time"
+
+
+def expiring(rows: DataFrame, time: str, after: str | None) -> DataFrame:
+    """Add ``time`` as ``EVENT_TIME``. State that is keyed by it expires once it lies ``after`` behind the newest row.
+
+    Without ``after`` the rows pass as they are, and nothing expires.
+    """
+    if after is None:
+        return rows
+    return rows.withColumn(EVENT_TIME, F.col(time).cast("timestamp")).withWatermark(EVENT_TIME, after)
+
 
 def once_per_id(rows: DataFrame, key: str, time: str, lateness: str | None = None) -> DataFrame:
     """The first delivery of each ``key``.
@@ -22,8 +34,5 @@ def once_per_id(rows: DataFrame, key: str, time: str, lateness: str | None = Non
         for batch in batches:
             yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
-    thinned = rows.mapInArrow(without_local_copies, rows.schema)
-    if lateness is None:
-        return thinned.dropDuplicates([key])
-    timed = thinned.withColumn("event_time", F.col(time).cast("timestamp")).withWatermark("event_time", lateness)
-    return timed.dropDuplicates([key, "event_time"]).drop("event_time")
+    thinned = expiring(rows.mapInArrow(without_local_copies, rows.schema), time, lateness)
+    return thinned.dropDuplicates([key] if lateness is None else [key, EVENT_TIME])
