@@ -5,7 +5,7 @@ labels in some ten passes over the data, where a quasi-Newton solver takes hundr
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import batched, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import LABELS, PROBABILITIES, VECTORS, WEIGHTS, require_columns
 from riskloom.functions.labels import is_known
-from riskloom.models.arrays import example_batches, model_columns, sum_over_partitions
+from riskloom.functions.literals import array_literal
+from riskloom.models.arrays import example_batches, model_columns, model_inputs, sum_over_partitions
 from riskloom.models.network.layers import sigmoid
 from riskloom.sources.tables import inline_table
 from riskloom.sources.workspace import materialize
@@ -23,6 +24,7 @@ MODEL_SCHEMA = "target string, intercept double, coefficients array<double>"
 
 ROWS_PER_PASS = 4096
 MOST_PASSES = 100
+MOST_UNROLLED_INPUTS = 128
 
 # Newton's method has converged when it expects to lower the objective by less than this.
 NEGLIGIBLE_GAIN = 1e-15
@@ -100,9 +102,9 @@ def score_linear(examples: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def _logit(intercept: float, slopes: Sequence[float]) -> Column:
-    """The weighted sum of the inputs. Adding in pairs keeps the expression shallow however many there are."""
+    """The weighted sum of the inputs, written out term by term as long as the JVM can compile that."""
+    if len(slopes) > MOST_UNROLLED_INPUTS:
+        weighted = F.zip_with(model_inputs(), array_literal(slopes), lambda value, slope: value * slope)
+        return F.aggregate(weighted, F.lit(intercept), lambda total, term: total + term)
     inputs = product(VECTORS, range(len(slopes) // len(VECTORS)))
-    terms = [f"{intercept!r}D", *(f"{name}[{pos}] * {slope!r}D" for (name, pos), slope in zip(inputs, slopes))]
-    while len(terms) > 1:
-        terms = [f"({' + '.join(pair)})" for pair in batched(terms, 2)]
-    return F.expr(terms[0])
+    return intercept + F.expr(" + ".join(f"{name}[{pos}] * {slope!r}D" for (name, pos), slope in zip(inputs, slopes)))

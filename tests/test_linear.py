@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from riskloom.models.linear import fit_linear, score_linear
+from riskloom.models.linear import MODEL_SCHEMA, fit_linear, score_linear
 from tests import made_up
 
 USABLE = made_up.examples(400)
@@ -27,3 +27,13 @@ def test_a_label_with_one_class_has_no_model(table):
     examples = table(USABLE, made_up.EXAMPLE_SCHEMA).where("label = 1 OR label_wgt = 0")
     scored = score_linear(examples, fit_linear(examples)).collect()
     assert all(row.prob is None and 0 < row.prob2 < 1 for row in scored)
+
+
+@pytest.mark.parametrize("features", [1, 42, 500])
+def test_models_of_any_width_are_applied_and_saturate_without_overflow(table, features):
+    rng = np.random.default_rng(0)
+    slopes, inputs = rng.normal(size=3 * features) / features, rng.normal(size=(3, 3 * features))
+    inputs[1], inputs[2] = 1e12 * slopes, -1e12 * slopes
+    examples = table(inputs.reshape(3, 3, -1).tolist(), "f array<double>, f_nan array<double>, f_qcut array<double>")
+    scored = score_linear(examples.repartition(1), table([("label", -0.5, slopes.tolist())], MODEL_SCHEMA)).collect()
+    assert [row.prob for row in scored] == pytest.approx([1 / (1 + np.exp(0.5 - inputs[0] @ slopes)), 1, 0])
