@@ -2,7 +2,7 @@
 
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -16,6 +16,7 @@ MASK_DELTA = 0xA282EAD8
 
 HEADER = struct.Struct("<QI")
 FOOTER_BYTES = 4
+CHUNK_BYTES = 64
 
 # How a file can end: after a whole frame, inside one, or at a header that fails its checksum.
 ENDINGS = COMPLETE, CUT, BAD_HEADER = ("complete", "cut", "bad_header")
@@ -30,28 +31,51 @@ class Block(NamedTuple):
     ending: str | None
 
 
-def _crc_table() -> np.ndarray:
-    table = np.arange(256, dtype=np.uint32)
+@cache
+def _zero_tables(power: int) -> np.ndarray:
+    """What becomes of each low and each high half of the CRC register over ``2 ** power`` zero bytes."""
+    if power:
+        return _over_zeros(_zero_tables(power - 1), power - 1)
+    registers = np.arange(1 << 16, dtype=np.uint32) << np.uint32([[0], [16]])
     for _ in range(8):
-        table = (table >> 1) ^ ((table & 1) * CASTAGNOLI)
-    return table
+        registers = (registers >> 1) ^ ((registers & 1) * CASTAGNOLI)
+    return registers
 
 
-CRC_TABLE = _crc_table()
+def _over_zeros(registers: np.ndarray, power: int) -> np.ndarray:
+    low, high = _zero_tables(power)
+    return low.take(registers & 0xFFFF) ^ high.take(registers >> 16)
+
+
+def _skip(registers: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+    """Move each register, in place, over its own number of zero bytes."""
+    needed = int(np.bitwise_or.reduce(n_bytes))
+    for power in range(needed.bit_length()):
+        if needed >> power & 1:
+            chosen = np.flatnonzero(n_bytes & (1 << power))
+            registers[chosen] = _over_zeros(registers[chosen], power)
+    return registers
 
 
 def checksums(messages: pa.Array) -> np.ndarray:
-    """The masked CRC-32C of each message. All messages advance together, one byte position at a time."""
-    data, offsets = wire.flatten(messages)
-    lengths = np.diff(offsets)
-    longest_first = np.argsort(-lengths, kind="stable")
-    starts = offsets[longest_first]
-    crc = np.full(len(messages), 0xFFFFFFFF, np.uint32)
-    still_running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-    for position, count in enumerate(still_running.tolist()):
-        running = crc[:count]
-        running[:] = CRC_TABLE.take(running.astype(np.uint8) ^ data[position:].take(starts[:count])) ^ (running >> 8)
-    crc[longest_first] = ~crc
+    """The masked CRC-32C of each message, at the same cost per byte for long and short ones.
+
+    A CRC is linear, and leading zeros leave an empty register empty. So the messages are padded in front to whole
+    chunks, all chunks are summed side by side, and each chunk's sum is then moved to the end of its message.
+    """
+    lengths = np.diff(wire.flatten(messages)[1])
+    counts = np.maximum(-(-lengths // CHUNK_BYTES), 1)
+    missing = counts * CHUNK_BYTES - lengths
+    zeros = wire.binary(np.zeros(missing.sum(), np.uint8), np.r_[0, missing.cumsum()])
+    padded, _ = wire.flatten(wire.concat(zeros, messages.cast(pa.binary())))
+
+    registers = np.zeros(counts.sum(), np.uint32)
+    for words in padded.view("<u4").reshape(-1, CHUNK_BYTES // 4).T:
+        registers = _over_zeros(registers ^ words, 2)
+    ends = counts.cumsum()
+    moved = _skip(registers, (np.repeat(ends - 1, counts) - np.arange(len(registers))) * CHUNK_BYTES)
+    initial = _skip(np.full(len(messages), 0xFFFFFFFF, np.uint32), lengths)
+    crc = ~(np.bitwise_xor.reduceat(moved, ends - counts) ^ initial)
     return ((crc >> 15) | (crc << 17)) + MASK_DELTA
 
 

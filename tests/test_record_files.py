@@ -5,7 +5,9 @@ All damaged files here are made up for the tests.
 
 import io
 import math
+import random
 import struct
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -84,6 +86,14 @@ def test_checksums_match_the_published_crc32c_values():
     assert checksums(pa.array(list(published))).tolist() == masked
 
 
+def test_long_messages_are_checked_in_chunks():
+    messages = [random.Random(size).randbytes(size) for size in (63, 64, 65, 0, 4097, 100_003, 1)]
+    assert checksums(pa.array(messages)).astype("<u4").tobytes() == b"".join(map(masked_crc, messages))
+    started = time.process_time()
+    checksums(pa.array([bytes(range(256)) * 4096]))
+    assert time.process_time() - started < 0.5
+
+
 @repeatable
 @given(st.lists(st.binary(max_size=200), min_size=1), st.integers(1, 300))
 def test_frames_are_cut_back_into_their_messages_at_any_block_size(messages, block_bytes):
