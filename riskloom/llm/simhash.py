@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from riskloom.functions.literals import array_literal
 from riskloom.llm.batches import Batches, Columns, map_batches, per_text
 from riskloom.llm.bk_tree import BITS, BkTree
 from riskloom.llm.components import ENDS, connected_components, stars
 from riskloom.llm.documents import elect, keep_elected, numbered, row_key, texts_of
 from riskloom.llm.lookups import Lookup
-from riskloom.sources.tables import inline_table
 from riskloom.sources.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -91,13 +91,13 @@ def _deal_to_shards(distinct: Lookup, radius: int, tree_nodes: int) -> DataFrame
     Near fingerprints agree on one of any ``radius + 1`` parts of their bits, so each part defines a bucket. Within
     a crowded bucket the same holds for the remaining bits, and it is split again until it fits a tree.
     """
-    spark = distinct.table.sparkSession
     pending, crowded_rows = distinct.table.withColumn("parent", F.lit(0).cast("long")), {0: distinct.n_rows}
     placed, n_placed = [], distinct.n_rows
     while crowded_rows:
         n_placed += radius * sum(crowded_rows.values())
-        masks = [(parent, mask) for parent in crowded_rows for mask in _finer_masks(parent, radius + 1)]
-        split = pending.join(F.broadcast(inline_table(spark, masks, "parent long, mask long")), "parent")
+        finer = array_literal((_finer_masks(parent, radius + 1) for parent in crowded_rows), "array<long>")
+        masks = F.map_from_arrays(array_literal(crowded_rows, "long"), finer)[F.col("parent")]
+        split = pending.withColumn("mask", F.explode(masks))
         split = split.withColumn("agreed", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = split.where(F.bit_count("mask") < BITS - radius).groupBy("mask", "agreed").count()
         crowded = Lookup.store(sizes.where(F.col("count") > tree_nodes), "crowded-buckets")
