@@ -71,7 +71,7 @@ def discover_identifiers(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()
     """The ``value`` of every candidate among ``mentions`` that a confident pattern vouches for.
 
     A seed has full trust, and a discovered value has the confidence of its best pattern. Each step scores all
-    patterns by their values, and then all values by their patterns, until no value is added.
+    patterns by their values, and then all values by their patterns.
     """
     links = mentions.select(F.explode(_patterns()).alias("pattern"), "value", "kind").where("pattern IS NOT NULL")
     seed = F.min(F.nullif("kind", F.lit(CANDIDATE))).alias("seed")
@@ -85,8 +85,8 @@ def discover_identifiers(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()
             break
         vouched = confident.join(edges.where("seed IS NULL"), ["pattern"]).groupBy("value")
         best = vouched.agg(F.max(F.struct("confidence", "kind")).alias("best")).select("value", "best.*")
-        n_before, found = found.n_rows, Lookup.store(best, "identifiers", F.octet_length("value"))
-        if found.n_rows == n_before:
+        found = Lookup.store(best, "identifiers", F.octet_length("value"))
+        if not found.n_rows:
             break
         trust = F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.col("confidence")).alias("trust")
         kind = F.coalesce("seed", "kind").alias("kind")
