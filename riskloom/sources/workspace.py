@@ -6,6 +6,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+import warnings
 import weakref
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -27,6 +28,8 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
+        if configured.startswith("file:") and not context.master.startswith("local"):
+            warnings.warn(f"spark.checkpoint.dir is {configured}, which works only if every machine mounts it")
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
@@ -48,6 +51,22 @@ def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -
     return write_new_table(df, folder, partition_by)
 
 
+@contextmanager
+def temporary_table(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the working folder is removed on leaving."""
+    folder = new_folder(df.sparkSession, purpose)
+    stored = write_new_table(df, folder, partition_by)
+    try:
+        yield stored
+    finally:
+        _remove_own(df.sparkSession, folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    system, location = filesystem.hadoop_path(spark, folder)
+    system.delete(location, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the working tables that this process has made with :func:`materialize` since entering.
@@ -59,8 +78,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         while len(_materialized) > made_before:
-            system, folder = filesystem.hadoop_path(spark, _materialized.pop())
-            system.delete(folder, True)
+            _remove_own(spark, _materialized.pop())
 
 
 def ship_library(spark: SparkSession) -> None:
