@@ -45,7 +45,8 @@ def _blanking_sums(weights: Weights, batches: Iterator[pa.RecordBatch], variants
     for inputs, labels, row_weights in example_batches(batches, ROWS_PER_PASS, 3 * feature_count(weights)):
         scored = [_predict_blanked(weights, inputs, positions) for positions in variants]
         for row, each in zip(sums, scored):
-            row += [len(each), weighted_cross_entropy(each, labels, row_weights), *np.abs(each - scored[0]).sum(axis=0)]
+            loss = weighted_cross_entropy(each, labels, row_weights).sum()
+            row += [len(each), loss, *np.abs(each - scored[0]).sum(axis=0)]
     return sums
 
 

@@ -24,10 +24,10 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def weighted_cross_entropy(probabilities: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
-    """The sum over a batch and over both labels."""
+def weighted_cross_entropy(probabilities: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The loss of each example and label."""
     clipped = np.clip(probabilities.astype(np.float64), CLIP, 1 - CLIP)
-    return -float(np.sum(weights * np.log(np.where(labels == 1, clipped, 1 - clipped))))
+    return -weights * np.log(np.where(labels == 1, clipped, 1 - clipped))
 
 
 def _chain(x: np.ndarray, layers: list[Layer]) -> Step:
@@ -132,7 +132,10 @@ class BatchPass:
         return np.array([[_attention_row(wide, each, row).sum(axis=1) for row in rows] for each in affinities])
 
     def _wide(self, inputs: np.ndarray) -> Step:
-        return _chain(np.ascontiguousarray(inputs.T), [self._gates, partial(self._normalize, "wide")])
+        """Inputs may be of any size until they are normalised, so this first step always runs in double precision."""
+        layers = [self._gates, partial(self._normalize, "wide")]
+        wide, backward = _chain(np.ascontiguousarray(inputs.T, np.float64), layers)
+        return wide.astype(inputs.dtype, copy=False), backward
 
     def _hidden(self, name: str) -> list[Layer]:
         return [partial(self._dense, name), partial(self._normalize, name)]

@@ -29,7 +29,7 @@ def share_weights(df: DataFrame, weights: Weights) -> Broadcast:
 @unbuffered()
 def predict(weights: Weights, inputs: np.ndarray) -> np.ndarray:
     """Both probabilities for each row, with the stored normalisation statistics and no dropout."""
-    padded = np.pad(inputs, [(0, -len(inputs) % ROWS_PER_PASS), (0, 0)])
+    padded = np.pad(inputs.clip(-LARGEST_INPUT, LARGEST_INPUT), [(0, -len(inputs) % ROWS_PER_PASS), (0, 0)])
     logits = np.empty((len(padded), len(PROBABILITIES)))
     for start in range(0, len(padded), ROWS_PER_PASS):
         logits[start : start + ROWS_PER_PASS] = BatchPass(weights).logits(padded[start : start + ROWS_PER_PASS])[0]
@@ -43,7 +43,7 @@ def score(examples: DataFrame, weights: Weights) -> DataFrame:
 
     @F.arrow_udf("prob double, prob2 double")
     def network(inputs: pa.Array) -> pa.Array:
-        probabilities = predict(shared.value, matrix(inputs, width).clip(-LARGEST_INPUT, LARGEST_INPUT))
+        probabilities = predict(shared.value, matrix(inputs, width))
         return pa.StructArray.from_arrays(list(probabilities.T), PROBABILITIES)
 
     return examples.withColumn("scored", network(model_inputs())).select("*", "scored.*").drop("scored", *VECTORS)

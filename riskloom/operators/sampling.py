@@ -28,17 +28,15 @@ def draw(seed: int, *columns: str | Column) -> Column:
 def number_copies(df: DataFrame) -> DataFrame:
     """Add ``copy``, counting from 0 among equal rows, so that each of them gets a draw of its own.
 
-    Equal rows are counted and then written out again in blocks, so a row that is repeated very often is
-    never numbered by one task.
+    Equal rows are counted, which takes one shuffle, and then written out again in blocks. Only the blocks of a row
+    that is repeated very often are dealt out once more, so that it is never numbered by one task.
     """
     columns = [quoted(name) for name in df.columns]
     first, last = F.col("first_copy"), F.col("last_copy")
-    blocks = (
-        df.groupBy(*columns)
-        .agg((F.count("*") - 1).alias("last_copy"))
-        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_BLOCK))))
-        .repartition(tasks_for(df), *columns, first)
-    )
+    counted = df.groupBy(*columns).agg((F.count("*") - 1).alias("last_copy"))
+    cut = counted.withColumn("first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_BLOCK))))
+    is_frequent = last >= COPIES_PER_BLOCK
+    blocks = cut.where(~is_frequent).union(cut.where(is_frequent).repartition(tasks_for(df), *columns, first))
     copies = F.sequence(first, F.least(first + (COPIES_PER_BLOCK - 1), last))
     return blocks.select(*columns, F.explode(copies).alias("copy"))
 
@@ -116,9 +114,5 @@ def epoch_batches(df: DataFrame, epochs: int, batch_size: int = 1024, seed: int
 
 def shuffle_examples(df: DataFrame, keys: Sequence[str], shards: int, seed: int, epoch: int) -> DataFrame:
     """Deal the rows into ``shards`` partitions, each in a random order that is drawn afresh for the epoch."""
-    return reorder_shards(df.repartition(shards, draw(seed, F.lit(epoch), *keys)), keys, seed, epoch)
-
-
-def reorder_shards(df: DataFrame, keys: Sequence[str], seed: int, epoch: int) -> DataFrame:
-    """Put the rows of each partition into the epoch's random order. No row leaves its task."""
-    return df.sortWithinPartitions(draw(seed, F.lit(epoch), *keys))
+    order = draw(seed, F.lit(epoch), *keys)
+    return df.repartition(shards, order).sortWithinPartitions(order)

@@ -18,6 +18,7 @@ from riskloom.models.network.training import fit_network, trained_weights
 from riskloom.models.network.weights import Architecture, WeightsError, fresh_weights, load_weights, save_weights
 from riskloom.operators.probability_metrics import threshold_auc, weighted_log_loss
 from tests import brute_force, made_up
+from tests.comparing import plan_of
 from tests.made_up import EXAMPLE_SCHEMA, QUICK_TRAINING
 
 WEIGHTS = made_up.weights()
@@ -51,7 +52,7 @@ def blanked_loss(positions):
 @pytest.fixture(scope="module")
 def sets(table):
     repeated = made_up.examples(900) + made_up.examples(1) * 100
-    return table(repeated, EXAMPLE_SCHEMA), table(made_up.examples(300, seed=1), EXAMPLE_SCHEMA)
+    return table(repeated, EXAMPLE_SCHEMA), table([*made_up.examples(299, seed=1), ROWS[-1]], EXAMPLE_SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -126,8 +127,8 @@ def test_training_learns_and_reports_the_true_validation_figures(spark, sets, un
     assert min(history[-1].val_auc, history[-1].val_auc2) > 0.8
     for which, epoch in (("final", history[-1]), ("best", history[best_epoch(history)])):
         scored = score(sets[1], trained_weights(spark, folder, which))
-        assert weighted_log_loss(scored, []).first().total == pytest.approx(epoch.val_loss, rel=1e-5)
-        assert threshold_auc(scored, [], {"label2": "prob2"}).first().auc == pytest.approx(epoch.val_auc2, abs=1e-3)
+        assert weighted_log_loss(scored, []).first().total == pytest.approx(epoch.val_loss, rel=1e-10)
+        assert threshold_auc(scored, [], {"label2": "prob2"}).first().auc == pytest.approx(epoch.val_auc2)
 
 
 @pytest.mark.parametrize(("torn", "attempts"), [(False, [1, 1, 1, 2, 2]), (True, [1, 1, 2, 2, 2])])
@@ -158,27 +159,45 @@ def test_a_checkpoint_that_cannot_be_written_fails_the_training(sets, output, mo
         fit_network(*sets, output, QUICK_TRAINING, pause_after=0)
 
 
-def test_lost_shards_are_rebuilt_as_they_were(spark, sets, uninterrupted, output, monkeypatch):
-    def without_cache(*arguments):
-        totals = arrays.sum_over_partitions(*arguments)
-        spark.catalog.clearCache()
-        return totals
+def test_the_size_of_the_cluster_changes_nothing(spark, sets, uninterrupted, output, monkeypatch, configure):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    configure("spark.sql.shuffle.partitions", 2)
+    assert fit_network(*(each.repartition(2) for each in sets), output, QUICK_TRAINING) == uninterrupted[0]
+    assert_same_weights(trained_weights(spark, output), trained_weights(spark, uninterrupted[1]))
 
-    monkeypatch.setattr(training, "sum_over_partitions", without_cache)
-    assert fit_network(*sets, output, QUICK_TRAINING, pause_after=1) == uninterrupted[0][:2]
+
+def test_huge_inputs_are_trained_on_as_they_are(spark, table, sets, output):
+    huge = table([(*ROWS[-1][:7], [1e9, 3e38, 0.0], *ROWS[-1][8:])], EXAMPLE_SCHEMA)
+    (epoch,) = fit_network(sets[0].union(huge), sets[1], output, replace(QUICK_TRAINING, epochs=1))
+    assert np.isfinite([epoch.train_loss, epoch.val_loss]).all()
+    assert trained_weights(spark, output)["wide_bn"][3, 1] > 1e30
+
+
+@pytest.mark.parametrize(("batch_size", "most_local_batches"), [(8, 200), (400, 200), (100, 2)])
+def test_every_epoch_deals_the_examples_to_other_shards(sets, batch_size, most_local_batches):
+    examples, first_shards = training.Examples.to_train_on(sets[0]), []
+    how = replace(QUICK_TRAINING, batch_size=batch_size, most_local_batches=most_local_batches)
+    for epoch in (0, 1):
+        with examples.dealt(2, how, epoch) as portions:
+            assert sum(portion.count() for portion in portions) == 1000
+            first_shards.append({row.id for row in portions[0].where(F.spark_partition_id() == 0).collect()})
+    stayed = len(first_shards[0] & first_shards[1]) / len(first_shards[0])
+    assert stayed == pytest.approx(1 / (2 * len(portions)), abs=0.1)
 
 
-@pytest.mark.parametrize("batch_size", [8, 500])
-def test_every_epoch_puts_the_examples_into_other_batches(sets, output, monkeypatch, batch_size):
-    first_batches, train_on = [], training._train_on
+def test_storing_examples_shuffles_those_to_train_on_once_and_the_others_never(sets, monkeypatch):
+    plans, store = [], training.materialize
 
-    def watched(shards, *arguments):
-        first_batches.append({row.id for row in shards.select("id").collect()[:batch_size]})
-        return train_on(shards, *arguments)
+    def watched(df, purpose):
+        df.collect()
+        plans.append(plan_of(df).split("== Initial Plan ==")[0])
+        return store(df, purpose)
 
-    monkeypatch.setattr(training, "_train_on", watched)
-    fit_network(*sets, output, replace(QUICK_TRAINING, batch_size=batch_size), pause_after=1)
-    assert len(first_batches[0] & first_batches[1]) < 0.7 * batch_size
+    monkeypatch.setattr(training, "materialize", watched)
+    monkeypatch.setattr("riskloom.operators.sampling.COPIES_PER_BLOCK", 50)
+    training.Examples.to_train_on(sets[0])
+    training.Examples.to_validate_on(sets[1])
+    assert "ReusedExchange" in plans[0] and "Exchange" not in plans[1]
 
 
 def test_lost_tasks_repeat_their_work_exactly(spark, sets, uninterrupted, output, monkeypatch):

@@ -196,6 +196,11 @@ def test_training_sees_every_trainable_record_in_every_epoch(rows, records):
     assert len(rows) == min(30, max(history, key=lambda row: row["train_auc"])["epoch"] + 6)
 
 
+def test_training_on_the_largest_delivery_learns(spark, data_root):
+    history = networks.multitask_fit(spark, f"{data_root}/sf0.1").collect()
+    assert history[0].train_rows >= 4000 and max(row.train_auc for row in history) > 0.57
+
+
 def test_fine_tuning_moves_every_tensor_and_keeps_the_test_quality(spark, data_root):
     """Only the largest tables have enough test rows to show a change of 0.03."""
     largest = f"{data_root}/sf0.1"
