@@ -66,18 +66,18 @@ def check_records(files: RecordFiles, width: int, columns: Sequence[str] = tuple
     return files.frames(columns).withColumn("status", status).drop("frame")
 
 
-def take_records(
-    files: RecordFiles, width: int, accept: Sequence[str], quarantine: str, columns: Sequence[str] = tuple(FIELDS)
-) -> DataFrame:
-    """The records with an accepted status. The others, and where files broke off, are stored in ``quarantine``.
+def take_records(files: RecordFiles, width: int, accept: Sequence[str], quarantine: str) -> DataFrame:
+    """The records with an accepted status. The others, and where files broke off, are stored in ``quarantine``."""
+    return sort_out(check_records(files, width, ["message", *FIELDS]), accept, quarantine)
 
-    The files are decoded once, and only rejected records keep their raw ``message``.
-    """
+
+def sort_out(checked: DataFrame, accept: Sequence[str], quarantine: str) -> DataFrame:
+    """Compute rows of :func:`check_records` once; quarantine the rejected with their ``message``, return the rest."""
     accepted = F.col("status").isin(*accept)
-    checked = check_records(files, width, ["message", *columns]).where(F.col("status") != COMPLETE)
-    stored = materialize(checked.withColumn("message", F.when(~accepted, F.col("message"))), "records")
+    frames = checked.where(F.col("status") != COMPLETE)
+    stored = materialize(frames.withColumn("message", F.when(~accepted, F.col("message"))), "records")
     write_table(stored.where(~accepted).select("path", "record_no", "status", "message"), quarantine)
-    return stored.where(accepted).select("path", "record_no", *columns, "status")
+    return stored.where(accepted).drop("message")
 
 
 def audit_records(files: RecordFiles, width: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.columns import KEYS, PROBABILITIES, SPLIT, TRAIN, VALIDATION, VECTORS
-from riskloom.jobs.deliveries import take_records
+from riskloom.jobs.deliveries import check_records, sort_out, take_records
 from riskloom.models.network.history import save_history
 from riskloom.models.network.scoring import score
 from riskloom.models.network.training import Training, fit_network
@@ -13,6 +13,7 @@ from riskloom.operators.validation import (
     SCORABLE,
     TRAINABLE,
     check_packed,
+    is_scorable,
     rejected_examples,
     scoring_examples,
     training_examples,
@@ -46,10 +47,17 @@ def fine_tune(packed: DataFrame, weights: Weights, output: str, training: Traini
 
 
 def score_records(files: RecordFiles, weights: Weights, output: str) -> DataFrame:
-    """Store ``predictions`` by row key, and ``quarantine``, below ``output``. Returns the predictions."""
-    columns = [*KEYS, *VECTORS]
-    records = take_records(files, feature_count(weights), SCORABLE, f"{output}/quarantine", columns)
-    return write_table(score(records.select(columns), weights), f"{output}/predictions")
+    """Store ``predictions`` by row key, and ``quarantine``, below ``output``. Returns the predictions.
+
+    Records are scored in the pass that decodes them, so no array is stored. Rejected ones pass through as zeros.
+    """
+    width = feature_count(weights)
+    checked = check_records(files, width, ["message", *KEYS, *VECTORS])
+    zeros = F.array_repeat(F.lit(0.0), width)
+    inputs = [F.when(is_scorable(), F.col(name)).otherwise(zeros).alias(name) for name in VECTORS]
+    scored = score(checked.select("path", "record_no", "status", "message", *KEYS, *inputs), weights)
+    predictions = sort_out(scored, SCORABLE, f"{output}/quarantine").select(*KEYS, *PROBABILITIES)
+    return write_table(predictions, f"{output}/predictions")
 
 
 def predictions_table(spark: SparkSession, output: str) -> KeyedTable:

@@ -1,19 +1,36 @@
 """Record folders on shared storage. Tasks have no Hadoop client, so these go through Arrow's file systems."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 from riskloom.sources.filesystem import qualified
 
-# A folder written here has a status file, which says "complete" only while all its shards belong together.
+# A folder written here has a status file. It says "complete", and how many shards count, only while those belong
+# together. It says "retired" once a later delivery to the same place has left the folder out.
 STATUS_FILE = "_STATUS"
-WRITING, COMPLETE = b"writing\n", b"complete\n"
+WRITING = b"writing"
+FINISHED = COMPLETE, RETIRED = (b"complete", b"retired")
 
-# Hadoop's names for the stores that Arrow knows under another scheme.
-ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Hadoop's settings for S3, after "fs.s3a.", and Arrow's names for them.
+S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "assumed.role.arn": "role_arn",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
+
+# The other stores that Arrow reaches, with the prefix of Hadoop's settings for each.
+OTHER_STORES = {"gs": "fs.gs.", "abfs": "fs.azure.", "abfss": "fs.azure."}
+
+
+class UnreachableStore(ValueError):
+    """Tasks could not open this store in the way that Spark does."""
 
 
 @dataclass(frozen=True)
@@ -42,18 +59,47 @@ class Folder:
         """A stream of the file's bytes."""
         return self.system.open_input_stream(f"{self.path}/{name}", compression=None)
 
-    def is_complete(self) -> bool:
-        """Whether this library wrote the folder to its end."""
-        try:
-            with self.open(STATUS_FILE) as stream:
-                return stream.read() == COMPLETE
-        except FileNotFoundError:
-            return False
+    def status(self) -> tuple[bytes, int | None]:
+        """What the status file says, and the number of shards if it gives one."""
+        with self.open(STATUS_FILE) as stream:
+            state, _, count = stream.read().strip().partition(b" ")
+        return state, int(count) if count else None
+
+    def set_status(self, state: bytes, shards: int = 0) -> None:
+        """Say what state the folder is in, and how many of its shards hold the current records."""
+        self.write(STATUS_FILE, b"%s %d\n" % (state, shards))
 
 
 def locate(spark: SparkSession, path: str) -> Folder:
-    """The folder that Spark means by ``path``."""
-    scheme, _, rest = qualified(spark, path).partition(":")
+    """The folder that Spark means by ``path``, opened with the session's ``spark.hadoop`` settings."""
+    prefix, settings = "spark.hadoop.", spark.sparkContext.getConf().getAll()
+    hadoop = {key.removeprefix(prefix): value for key, value in settings if key.startswith(prefix)}
+    return open_folder(qualified(spark, path), hadoop)
+
+
+def open_folder(uri: str, hadoop: Mapping[str, str]) -> Folder:
+    """The folder at ``uri`` under these Hadoop settings. Fails at once if they cannot be passed on."""
+    scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return Folder(fs.LocalFileSystem(), "/" + rest.lstrip("/"))
-    return Folder(*fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"))
+    authority, _, inner = rest.removeprefix("//").partition("/")
+    if scheme in ("s3", "s3a", "s3n"):
+        return Folder(fs.S3FileSystem(**_s3_options(authority, hadoop)), f"{authority}/{inner}")
+    if scheme in ("hdfs", "viewfs"):
+        host, port = f"{scheme}://{authority.partition(':')[0]}", urlsplit(uri).port or 0
+        return Folder(fs.HadoopFileSystem(host, port, extra_conf=dict(hadoop)), f"/{inner}")
+    if scheme not in OTHER_STORES:
+        raise UnreachableStore(f"record folders cannot be kept on {scheme}:")
+    if lost := sorted(key for key in hadoop if key.startswith(OTHER_STORES[scheme])):
+        raise UnreachableStore(f"record folders cannot use {', '.join(lost)}; set these in the executors' environment")
+    return Folder(*fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}"))
+
+
+def _s3_options(bucket: str, hadoop: Mapping[str, str]) -> dict[str, str]:
+    """A bucket's own settings take precedence, as they do in Hadoop."""
+
+    def setting(name: str) -> str | None:
+        return hadoop.get(f"fs.s3a.bucket.{bucket}.{name}", hadoop.get(f"fs.s3a.{name}"))
+
+    options = {option: setting(name) for name, option in S3_OPTIONS.items() if setting(name)}
+    return options | {"scheme": "http" if setting("connection.ssl.enabled") == "false" else "https"}

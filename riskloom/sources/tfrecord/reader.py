@@ -8,7 +8,9 @@ tiny ones, thus keep all tasks equally busy. Folders of evenly sized shards are
 import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,10 @@ from riskloom.session import cores, shuffle_width, tasks_for
 from riskloom.sources.shards import SHARD_PREFIX, UnfinishedFolder
 from riskloom.sources.tables import inline_table
 from riskloom.sources.tfrecord import wire
-from riskloom.sources.tfrecord.folders import STATUS_FILE, Folder, locate
+from riskloom.sources.tfrecord.folders import FINISHED, STATUS_FILE, Folder, locate
 from riskloom.sources.tfrecord.frames import COMPLETE, cut_blocks, open_frames
 from riskloom.sources.tfrecord.messages import FIELDS, SPARK_TYPES, decode_examples
+from riskloom.sources.tfrecord.writer import OWN_SHARD
 from riskloom.sources.workspace import ship_library
 
 BLOCK_BYTES = 64 << 10
@@ -63,9 +66,7 @@ class RecordFiles:
             sizes = root.files(recursive=True)
         else:
             sizes = {f"{each}/{name}": size for each in folders for name, size in root.child(each).files().items()}
-        for folder, _, name in (name.rpartition("/") for name in sizes):
-            if name == STATUS_FILE and not root.child(folder).is_complete():
-                raise UnfinishedFolder(f"{path}/{folder}")
+        sizes = _without_superseded(root, sizes)
 
         # Dealing the files out from the largest down gives every task about the same number of bytes.
         tasks = max(min(len(sizes), shuffle_width(spark)), 1)
@@ -74,8 +75,9 @@ class RecordFiles:
         return cls(listed.repartitionById(tasks, F.col("turn") % tasks).select("path"), root, is_balanced)
 
     def in_folders(self, *names: str) -> "RecordFiles":
-        """Only the files that lie directly in one of the named folders."""
-        return RecordFiles(self.files.where(folder_of().isin(*names)), self.root)
+        """Only the files that lie directly in one of the named folders. Parquet can test the prefix in its scan."""
+        has_prefix = reduce(or_, (F.col("path").startswith(name and f"{name}/") for name in names))
+        return RecordFiles(self.files.where(has_prefix & folder_of().isin(*names)), self.root)
 
     def frames(self, columns: Sequence[str] = tuple(FIELDS)) -> DataFrame:
         """One row per frame of every shard, and one for its end: ``path``, ``record_no`` and ``frame``.
@@ -109,6 +111,22 @@ class RecordFiles:
         return self.frames(columns).where(F.when(state.isin(SOUND, COMPLETE), state == SOUND).otherwise(failure))
 
 
+def _without_superseded(root: Folder, sizes: dict[str, int]) -> dict[str, int]:
+    """Leave out the shards that a folder's status no longer counts, and fail on an unfinished folder."""
+    counts = {}
+    for folder in (path.rpartition("/")[0] for path in sizes if path.rpartition("/")[2] == STATUS_FILE):
+        state, counts[folder] = root.child(folder).status()
+        if state not in FINISHED:
+            raise UnfinishedFolder(root.child(folder).path)
+
+    def is_current(path: str) -> bool:
+        folder, _, name = path.rpartition("/")
+        own = OWN_SHARD.fullmatch(name)
+        return not own or counts.get(folder) is None or int(own[1]) < counts[folder]
+
+    return {path: size for path, size in sizes.items() if is_current(path)}
+
+
 def _cut(files: Iterator[pa.RecordBatch], root: Folder | None, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The blocks of the files. A file in a folder is streamed, so it may be larger than a task's memory."""
     waiting, n_bytes = [], 0

@@ -8,6 +8,7 @@ import contextlib
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -19,14 +20,15 @@ from pyspark.sql import functions as F
 from riskloom.columns import require_columns
 from riskloom.session import shuffle_width
 from riskloom.sources.shards import SHARD_PREFIX, SHARDS
-from riskloom.sources.tfrecord.folders import COMPLETE, STATUS_FILE, WRITING, Folder, locate
+from riskloom.sources.tfrecord.folders import COMPLETE, RETIRED, STATUS_FILE, WRITING, Folder, locate
 from riskloom.sources.tfrecord.frames import join_frames
 from riskloom.sources.tfrecord.messages import FIELDS, INTEGER, SPARK_TYPES, encode_examples
 from riskloom.sources.workspace import ship_library
 
 Encoder = Callable[[pa.RecordBatch], pa.Array]
 
-OWN_SHARD = re.compile(rf"{SHARD_PREFIX}-[0-9]{{5,}}\.tfrecord")
+OWN_SHARD = re.compile(rf"{SHARD_PREFIX}-([0-9]{{5,}})\.tfrecord")
+FOLDERS_AT_ONCE = 32
 
 
 def shard_name(number: int) -> str:
@@ -47,7 +49,17 @@ def write_examples(examples: DataFrame, root: str, folder: str, shards: int | No
 
 
 def write_messages(messages: DataFrame, root: str, shards: Mapping[str, int]) -> None:
-    """Write each ``message`` byte for byte to its ``folder`` and ``shard``. ``shards`` counts them per folder."""
+    """Write each ``message`` byte for byte to its ``folder`` and ``shard``. ``shards`` counts them per folder.
+
+    Folders that this library wrote below ``root`` earlier, and that get nothing now, are retired: their files stay,
+    but no longer read as records.
+    """
+    base = locate(messages.sparkSession, root)
+    base.system.create_dir(base.path)
+    places = (path.rpartition("/") for path in base.files(recursive=True))
+    stale = [folder for folder, _, name in places if name == STATUS_FILE and folder not in shards]
+    _for_each(lambda folder: base.child(folder).set_status(RETIRED), stale)
+
     tasks = min(shuffle_width(messages.sparkSession), sum(shards.values())) or 1
     placed = messages.select("folder", "shard", "message").repartition(tasks, "folder", "shard")
     _write(placed.sortWithinPartitions("folder", "shard"), root, shards, itemgetter("message"))
@@ -64,20 +76,30 @@ def _as_stored(name: str) -> Column:
 def _write(placed: DataFrame, root: str, shards: Mapping[str, int], encode: Encoder) -> None:
     ship_library(placed.sparkSession)
     base = locate(placed.sparkSession, root)
-    unwritten = {name: _begin(base.child(name)) | set(map(shard_name, range(shards[name]))) for name in shards}
+    earlier = dict(zip(shards, _for_each(lambda name: _begin(base.child(name)), shards)))
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (folder, shard), runs in groupby(_runs(batches), itemgetter(0)):
             _write_shard(base.child(folder), shard_name(shard), (encode(rows) for _, rows in runs))
-            yield pa.record_batch({"folder": [folder], "name": [shard_name(shard)]})
+            yield pa.record_batch({"folder": [folder], "shard": [shard]})
+
+    def finish(name: str) -> None:
+        """Shards that got no record, and those that only an earlier export had, become empty shards."""
+        count = max(shards[name], max(written[name], default=-1) + 1)
+        for unused in (earlier[name] | set(map(shard_name, range(count)))) - set(map(shard_name, written[name])):
+            base.child(name).write(unused, b"")
+        base.child(name).set_status(COMPLETE, count)
+
+    written = {name: [] for name in shards}
+    for folder, shard in placed.mapInArrow(write_partition, "folder string, shard long").collect():
+        written[folder].append(shard)
+    _for_each(finish, shards)
+
 
-    for folder, name in placed.mapInArrow(write_partition, "folder string, name string").collect():
-        unwritten[folder].discard(name)
-    # Shards that got no record, and those that only an earlier export had, become empty shards.
-    for folder, names in unwritten.items():
-        for name in names:
-            base.child(folder).write(name, b"")
-        base.child(folder).write(STATUS_FILE, COMPLETE)
+def _for_each(visit: Callable[[str], object], folders: Iterable[str]) -> list:
+    """Visit folders side by side, since each visit mostly waits for the store."""
+    with ThreadPoolExecutor(FOLDERS_AT_ONCE) as pool:
+        return list(pool.map(visit, folders))
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
@@ -95,7 +117,7 @@ def _begin(folder: Folder) -> set[str]:
     earlier = {name for name in names if name.startswith(SHARD_PREFIX)}
     if earlier and not (STATUS_FILE in names and all(map(OWN_SHARD.fullmatch, earlier))):
         raise FileExistsError(f"{folder.path} holds shards that this library did not write")
-    folder.write(STATUS_FILE, WRITING)
+    folder.set_status(WRITING)
     return earlier
 
 

@@ -18,12 +18,16 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
+from riskloom.jobs import deliveries
 from riskloom.jobs.deliveries import audit_records, reshard_records, take_records
+from riskloom.jobs.network import score_records
 from riskloom.operators.validation import TRAINABLE
 from riskloom.sources.shards import UnfinishedFolder
+from riskloom.sources.tables import write_table
+from riskloom.sources.tfrecord.folders import UnreachableStore, open_folder
 from riskloom.sources.tfrecord.frames import checksums, cut_blocks, join_frames
 from riskloom.sources.tfrecord.messages import FIELDS, decode_examples, encode_examples
-from riskloom.sources.tfrecord.reader import RecordFiles
+from riskloom.sources.tfrecord.reader import RecordFiles, folder_of, is_shard
 from riskloom.sources.tfrecord.writer import write_examples
 from tests import example_messages, made_up
 from tests.brute_force import frame, masked_crc, read_frames
@@ -163,6 +167,39 @@ def test_resharding_keeps_messages_byte_for_byte_and_stays_in_its_folder(deliver
     assert len(shards) == 9 and all(shard.parents[1] == Path(output) for shard in shards)
 
 
+def test_a_second_smaller_delivery_leaves_no_old_record_and_ten_shards(spark, delivery, output):
+    reshard_records(delivery, 2, output, shards=20)
+    reshard_records(delivery.in_folders("train"), 2, output)
+    current = RecordFiles.below(spark, output)
+    assert bag(current.files.where(is_shard()), folder_of()) == {("train",): 10}
+    assert bag(current.sound_frames(), folder_of()) == {("train",): 4}
+    assert sum(len(read_frames(shard.read_bytes())[0]) for shard in Path(output, "train").glob("part*")) == 4
+
+
+def test_the_choice_of_folders_reaches_the_parquet_scan(delivery, output):
+    frames = RecordFiles(write_table(delivery.files, output)).in_folders("train", "testA").frames()
+    assert "StringStartsWith(path,train/)" in plan_of(frames)
+
+
+def test_scoring_stores_no_decoded_arrays(delivery, output, monkeypatch):
+    stored, store = [], deliveries.materialize
+    monkeypatch.setattr(deliveries, "materialize", lambda df, purpose: stored.extend(df.columns) or store(df, purpose))
+    assert score_records(delivery, made_up.weights(features=2), output).count() == 9
+    assert stored and not set(stored) & set(ARRAYS)
+
+
+def test_the_sessions_store_settings_are_passed_on_or_refused(monkeypatch):
+    # The keys and hosts are made up for the test.
+    hadoop = {"fs.s3a.access.key": "a", "fs.s3a.bucket.b.access.key": "own", "fs.s3a.endpoint": "store.example:9000"}
+    monkeypatch.setattr("pyarrow.fs.S3FileSystem", dict)
+    opened = open_folder("s3a://b/sets", hadoop)
+    assert opened.system == {"access_key": "own", "endpoint_override": "store.example:9000", "scheme": "https"}
+    assert opened.path == "b/sets"
+    for uri in ("gs://b/sets", "ftp://host/sets"):
+        with pytest.raises(UnreachableStore):
+            open_folder(uri, {"fs.gs.auth.type": "made-up"})
+
+
 def test_one_huge_file_is_decoded_by_many_tasks_in_its_own_order(table):
     content = join_frames(pa.array([message(label=[number]) for number in range(20_000)])).tobytes()
     frames = RecordFiles(table([("a/part-0", content)], "path string, content binary")).sound_frames()
