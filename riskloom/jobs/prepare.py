@@ -1,16 +1,15 @@
 """From a raw feature table to a saved config, model input tables and record folders."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.columns import ROW_COLUMNS, VECTORS
+from riskloom.columns import ROW_COLUMNS, SPLIT, TRAIN, VALIDATION, VECTORS, quoted
 from riskloom.operators.feature_config import (
     MOMENTS,
     FeatureConfig,
-    feature_names,
     fit_config,
     fit_config_on_edges,
     load_config,
@@ -22,12 +21,16 @@ from riskloom.operators.validation import check_feature_table, count_failures, f
 from riskloom.session import concurrently
 from riskloom.sources import filesystem
 from riskloom.sources.shards import EXAMPLE_SETS, SHARDS, UnfinishedFolder, example_set, example_set_bytes, shard_count
-from riskloom.sources.tables import write_table
+from riskloom.sources.tables import register_table, write_table
+from riskloom.sources.tfrecord.folders import locate
 from riskloom.sources.tfrecord.reader import RecordFiles, folder_of
 from riskloom.sources.tfrecord.writer import write_examples
 
 OUTPUTS = ("config", "vectors", "packed", *EXAMPLE_SETS)
 
+# The partition column of the prepared tables: train, testA or other. Tags themselves may be any text.
+SUBSET = "subset"
+
 
 def validate_features(table: DataFrame, features: Sequence[str], output: str) -> DataFrame:
     """Store the rows that fail a check in ``output/quarantine``, and return the counts per check."""
@@ -78,6 +81,14 @@ class Progress:
         path = f"{self.output}/_progress/{name}"
         return filesystem.exists(self.spark, path) and filesystem.size_in_bytes(self.spark, path) > 0
 
+    def settle_input(self, fingerprint: str) -> None:
+        """Note which input the outputs are made from, or fail if finished ones were made from another."""
+        path = f"{self.output}/_progress/input"
+        if not self.is_done("config"):
+            filesystem.write_bytes(self.spark, path, fingerprint.encode())
+        elif not filesystem.exists(self.spark, path) or filesystem.read_bytes(self.spark, path) != fingerprint.encode():
+            raise ValueError(f"cannot resume: {self.output} was prepared from other rows or other features")
+
 
 def prepare_training_sets(
     table: DataFrame,
@@ -86,46 +97,57 @@ def prepare_training_sets(
     shards: int | None = None,
     resume: bool = False,
     exports: Sequence[str] = ("packed", *EXAMPLE_SETS),
+    table_names: Mapping[str, str] | None = None,
 ) -> list[str]:
     """Write ``config``, ``vectors`` and the ``exports`` below ``output``, and return the names of those written.
 
     The exports are the table ``packed`` and the record folders ``train``, ``testA`` and ``dataset``. Unless
     ``shards`` is given, a folder gets 10; one too large for that gets a shard per input split, without a shuffle.
-    A run replaces all earlier output; with ``resume`` it keeps what an interrupted run on the same table finished.
+    ``vectors`` and ``packed`` are partitioned by ``subset``, and ``table_names`` may give them names in the catalog.
+    A run replaces all earlier output; with ``resume`` it keeps what an interrupted run on the same rows finished.
     """
     spark = table.sparkSession
     check_feature_table(table, features)
+    if set(exports) & set(EXAMPLE_SETS):
+        locate(spark, output)  # Fails before the fit if tasks could not write there.
     progress = Progress(spark, output)
     if not resume:
         for name in reversed(OUTPUTS):
             progress.mark(name, done=False)
+    progress.settle_input(_fingerprint(table, [*ROW_COLUMNS, *features]))
     pending = [name for name in ("config", "vectors", *exports) if not progress.is_done(name)]
 
     if "config" in pending:
         save_config(spark, fit_config(table, features), f"{output}/config")
         progress.mark("config", done=True)
-    config = load_config(spark, f"{output}/config")
-    if feature_names(config) != list(features):
-        raise ValueError(f"cannot resume: the config in {output} is for other features")
-    transformed = feature_vectors(table, config, ROW_COLUMNS)
+    subset = F.when(F.col(SPLIT).isin(TRAIN, VALIDATION), F.col(SPLIT)).otherwise("other")
+    transformed = feature_vectors(table, load_config(spark, f"{output}/config"), ROW_COLUMNS).withColumn(SUBSET, subset)
     if "vectors" in pending:
-        write_table(transformed, f"{output}/vectors")
+        write_table(transformed, f"{output}/vectors", [SUBSET])
         progress.mark("vectors", done=True)
     vectors = spark.read.schema(transformed.schema).parquet(f"{output}/vectors")
     sizes = example_set_bytes(vectors, len(features))
 
     def export(name: str) -> None:
         if name == "packed":
-            write_table(pack_vectors(vectors), f"{output}/packed")
+            write_table(pack_vectors(vectors), f"{output}/packed", [SUBSET])
         else:
-            count = shard_count(sizes[name], shards)
-            write_examples(example_set(vectors, name), output, name, count if shards or count == SHARDS else None)
+            examples, count = example_set(vectors, name, SUBSET), shard_count(sizes[name], shards)
+            write_examples(examples, output, name, count if shards or count == SHARDS else None)
         progress.mark(name, done=True)
 
     concurrently(spark, export, [name for name in exports if name in pending])
+    for stored, name in (table_names or {}).items():
+        register_table(spark, name, f"{output}/{stored}")
     return pending
 
 
+def _fingerprint(table: DataFrame, columns: Sequence[str]) -> str:
+    """The columns, the number of rows and the sum of their hashes, none of which depends on the table's layout."""
+    hashes = F.xxhash64(*(F.xxhash64(quoted(name)) for name in columns)).cast("decimal(20)")
+    return repr([*columns, *table.agg(F.count("*"), F.sum(hashes)).first()])
+
+
 def read_training_sets(spark: SparkSession, output: str) -> DataFrame:
     """The records of all three folders, with their ``folder``. Fails on an unfinished folder or a damaged frame."""
     unfinished = [name for name in EXAMPLE_SETS if not Progress(spark, output).is_done(name)]

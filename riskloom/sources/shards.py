@@ -23,9 +23,9 @@ class UnfinishedFolder(RuntimeError):
     """A folder is still being written, or its writer was interrupted."""
 
 
-def example_set(examples: DataFrame, name: str) -> DataFrame:
-    """The rows tagged ``name``, or all of them for the scoring set."""
-    return examples if name == ALL_ROWS else examples.where(F.col(SPLIT) == name)
+def example_set(examples: DataFrame, name: str, tag: str = SPLIT) -> DataFrame:
+    """The rows whose ``tag`` is ``name``, or all of them for the scoring set."""
+    return examples if name == ALL_ROWS else examples.where(F.col(tag) == name)
 
 
 def shard_count(n_bytes: int, shards: int | None = None) -> int:

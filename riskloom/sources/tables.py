@@ -65,6 +65,19 @@ def create_table_as(df: DataFrame, name: str, partition_by: Sequence[str] = ())
     return df.sparkSession.table(name)
 
 
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let the catalog table ``name`` stand for the Parquet folder ``path``. Fails if it stands for anything else."""
+    location = filesystem.qualified(spark, path)
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, location, "parquet")
+    described = {row[0]: row[1] for row in spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [name]).collect()}
+    if "Location" not in described or filesystem.qualified(spark, unquote(described["Location"])) != location:
+        raise FileExistsError(f"the table {name} already exists elsewhere")
+    if "# Partition Information" in described:
+        spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+
+
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of literal rows. Passing it as Arrow keeps it in the plan and starts no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -11,8 +11,9 @@ from riskloom.columns import ROW_COLUMNS, VECTORS, SchemaError
 from riskloom.jobs import deliveries, prepare
 from riskloom.operators.feature_vectors import with_unpacked_vectors
 from riskloom.sources.shards import LARGEST_SHARD_BYTES, UnfinishedFolder, read_parquet_shards, shard_count
+from riskloom.sources.tables import register_table
 from tests import made_up
-from tests.comparing import assert_same_rows, bag
+from tests.comparing import assert_same_rows, bag, plan_of
 from tests.made_up import FEATURES, LOAN_SCHEMA, PACKED_SCHEMA
 
 LOANS = made_up.loans(120)
@@ -46,17 +47,30 @@ def test_all_outputs_agree_and_a_second_run_replaces_the_first(spark, table, out
     prepare.prepare_training_sets(table(made_up.loans(300, seed=9), LOAN_SCHEMA), FEATURES, output, shards=12)
     prepare.prepare_training_sets(table(LOANS, LOAN_SCHEMA), FEATURES, output)
     records, vectors = prepare.read_training_sets(spark, output), spark.read.parquet(f"{output}/vectors")
+    assert set(bag(vectors, "subset")) == {("train",), ("testA",), ("other",)}
     assert bag(records, "folder", *ROW_COLUMNS) == exported(LOANS)
     single = vectors.withColumns({name: vectors[name].cast("array<float>") for name in VECTORS})
-    assert_same_rows(records.where("folder = 'dataset'").drop("folder"), single)
+    assert_same_rows(records.where("folder = 'dataset'").drop("folder"), single.drop("subset"))
     assert_same_rows(with_unpacked_vectors(spark.read.parquet(f"{output}/packed")).select(vectors.columns), vectors)
 
 
+def test_the_prepared_tables_can_be_read_by_name_and_by_subset(spark, table, output):
+    names = {"vectors": "prepared_vectors", "packed": "prepared_packed"}
+    for rows in (LOANS[:2], LOANS):
+        prepare.prepare_training_sets(table(rows, LOAN_SCHEMA), FEATURES, output, exports=["packed"], table_names=names)
+        assert [spark.table(name).count() for name in names.values()] == [len(rows)] * 2
+    validation = spark.table("prepared_vectors").where("subset = 'testA'")
+    assert set(bag(validation, "train_test")) == {("testA",)}
+    assert "PartitionFilters: [isnotnull(subset" in plan_of(validation)
+    with pytest.raises(FileExistsError, match="elsewhere"):
+        register_table(spark, "prepared_vectors", f"{output}/packed")
+
+
 def test_a_set_too_large_for_ten_shards_is_written_split_by_split(spark, table, output, monkeypatch):
     monkeypatch.setattr("riskloom.sources.shards.LARGEST_SHARD_BYTES", 100)
     prepare.prepare_training_sets(table(LOANS, LOAN_SCHEMA).coalesce(1), FEATURES, output)
     assert bag(prepare.read_training_sets(spark, output), "folder", *ROW_COLUMNS) == exported(LOANS)
-    assert len(list(Path(output, "dataset").glob("part*"))) == 1
+    assert len(list(Path(output, "dataset").glob("part*"))) == len(list(Path(output, "vectors").rglob("part*"))) == 3
 
 
 def test_a_restart_redoes_only_what_was_unfinished(spark, table, output, monkeypatch):
@@ -74,8 +88,10 @@ def test_a_restart_redoes_only_what_was_unfinished(spark, table, output, monkeyp
         prepare.read_training_sets(spark, output)
     with pytest.raises(ValueError, match="other features"):
         prepare.prepare_training_sets(loans, FEATURES[:2], output, resume=True)
+    with pytest.raises(ValueError, match="other rows"):
+        prepare.prepare_training_sets(loans.replace("u7", "u77"), FEATURES, output, resume=True)
 
-    assert prepare.prepare_training_sets(loans, FEATURES, output, resume=True) == ["testA"]
+    assert prepare.prepare_training_sets(loans.repartition(3), FEATURES, output, resume=True) == ["testA"]
     assert bag(prepare.read_training_sets(spark, output), "folder", *ROW_COLUMNS) == exported(LOANS)
 
 

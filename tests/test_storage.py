@@ -55,6 +55,8 @@ def test_a_cluster_must_name_a_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
     assert shared_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/a/"})) == "hdfs:/a"
+    with pytest.warns(UserWarning, match="every machine"):
+        shared_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "file:/a"}))
 
 
 def test_tuning_leaves_what_the_owner_of_a_session_has_set(spark, configure):
