@@ -50,6 +50,12 @@ def test_the_last_message_of_each_key_stands(table, output, loads):
     assert stored.live_folders()["2024-02"] == untouched
 
 
+def test_rows_from_many_tasks_make_one_file_per_month(table, output):
+    stored = updates.store_for_messages(table(STORED * 50, STORED_SCHEMA).repartition(16), output)
+    updates.merge_feature_feed(stored, table(FEED, FEED_SCHEMA), ["debt"], f"{output}-quarantine")
+    assert len(stored.read().inputFiles()) == len(stored.live_folders()) == 3
+
+
 def test_a_failed_merge_leaves_the_table_readable_and_the_next_one_succeeds(spark, table, output):
     stored, feed = updates.store_for_messages(table(STORED, STORED_SCHEMA), output), table(FEED, FEED_SCHEMA)
     before, quarantine = bag(stored.read()), f"{output}-quarantine"
