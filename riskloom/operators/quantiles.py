@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.bins import Steps, just_above
 from riskloom.functions.literals import array_literal
 from riskloom.operators.reshape import coerce_numeric, stack_values, with_steps
-from riskloom.operators.sketches import sketch_quantiles
+from riskloom.operators.sketches import FINEST_RANK_ERROR, sketch_quantiles
 from riskloom.session import shuffle_width
 from riskloom.sources.tables import inline_table
 
@@ -29,6 +29,9 @@ BINS = 16
 # A bracket reaches this far, as a share of the values, to either side of a wanted rank.
 BRACKET_REACH = 0.001
 
+# About as many values as the finest sketch keeps within one bracket.
+MOST_CUTS_PER_BRACKET = 256
+
 # In a column with fewer values a bracket would span too few ranks, so all its values are tallied.
 FEWEST_TO_BRACKET = 10_000
 
@@ -83,10 +86,11 @@ def approximate_edges(
 def _bracket(df: DataFrame, names: Sequence[str], bins: int) -> tuple[list[float], list[Steps]]:
     """First scan: each column's rough median, and the rule that numbers its stretches. Gaps are negative."""
     # A wide cluster cuts every bracket into slices, so that even the values within one go to several tasks.
-    cuts_per_bracket = min(2 + shuffle_width(df.sparkSession) // 32, 16)
+    cuts_per_bracket = min(2 + shuffle_width(df.sparkSession) // 32, MOST_CUTS_PER_BRACKET)
     offsets = np.linspace(-BRACKET_REACH, BRACKET_REACH, cuts_per_bracket)
     ranks = [0.5, *(edge / bins + offset for edge in range(1, bins) for offset in offsets)]
-    sketched = sketch_quantiles(coerce_numeric(df, names), names, [], ranks, 2 * BRACKET_REACH)
+    rank_error = max(2 * BRACKET_REACH * min(16 / cuts_per_bracket, 1), FINEST_RANK_ERROR)
+    sketched = sketch_quantiles(coerce_numeric(df, names), names, [], ranks, rank_error)
 
     medians, steps = [0.0] * len(names), [Steps([], [0])] * len(names)
     for pos, n_values, (median, *bounds) in sketched.collect():
