@@ -1,6 +1,5 @@
 """Watching features and scores as they arrive. Each ``watch`` function starts a job and returns its queries."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,12 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.columns import KEYS, LABELS
 from riskloom.functions.labels import has_key, in_a_split, is_known
 from riskloom.functions.literals import name_at
-from riskloom.operators.joins import fan_out, measure_spread
 from riskloom.operators.merges import REPORT_ORDER
 from riskloom.operators.probability_metrics import grid_auc, grid_counts
 from riskloom.operators.reshape import stack_values
 from riskloom.operators.sketches import moments
-from riskloom.sources import filesystem
 from riskloom.sources.tables import lot_of_row
 from riskloom.sources.versioned import KeyedTable
 from riskloom.streaming.sinks import Sinks
@@ -77,36 +74,27 @@ def watch_labels(
     reports: DataFrame,
     columns: Sequence[str | Column],
     sinks: Sinks,
-    lanes: int = 4,
-    history: DataFrame | None = None,
+    lanes: int = 1024,
     horizon: str | None = None,
 ) -> list[StreamingQuery]:
     """Append each scored row's ``columns`` to ``labelled`` once for every label report on its key.
 
-    The rows of a key, which come from a file stream, are dealt to ``lanes`` state partitions; its reports go to all
-    of them. Keys that are hot in the stored rows ``history`` get as many more lanes as it takes to even out the tasks.
+    The rows, which come from a file stream, are dealt at random to ``lanes`` state partitions per key. A report is
+    copied only to those lanes of its key that have a row, now or later. So an ordinary key uses one lane, and a key
+    spreads over more tasks as it turns hot, without anybody having to know beforehand.
 
     Reports follow weeks or months later, and may even come first, so by default neither side's state expires. With
     a ``horizon`` such as ``"540 days"``, an application is closed and forgotten once both streams have reached
     business dates that much later. Only keys with a real date that is not in the future are paired then.
     """
-    lanes_of_key, on, is_open = _settled_lanes(scored, sinks, lanes, history), [*KEYS, "lane"], has_key()
+    key, is_open = list(KEYS), has_key()
     if horizon is not None:
-        on.append(EVENT_TIME)
+        key.append(EVENT_TIME)
         is_open &= F.col("biz_date").try_cast("timestamp") <= F.date_add(F.current_date(), 1)
 
-    rows = scored.where(is_open).select(*KEYS, *columns, lot_of_row(lanes_of_key).alias("lane"))
+    dealt = scored.where(is_open).select(*KEYS, *columns, lot_of_row(lanes).alias("lane"))
+    rows = expiring(dealt, "biz_date", horizon)
+    lanes_in_use = rows.select(*key, "lane").dropDuplicates()
     keyed = reports.where(is_open).select(*KEYS, *REPORT_ORDER, *LABELS)
-    every_lane = F.explode(F.sequence(F.lit(0), lanes_of_key - 1))
-    copied = once_per_id(keyed, "report_id", "biz_date", horizon).withColumn("lane", every_lane)
-    pairs = expiring(rows, "biz_date", horizon).join(copied, on)
-    return [sinks.append(pairs.drop("lane", EVENT_TIME), "labelled")]
-
-
-def _settled_lanes(scored: DataFrame, sinks: Sinks, least: int, history: DataFrame | None) -> Column:
-    """A key's number of lanes. The state depends on it, so it is fixed at the first start and kept for later ones."""
-    spark, settled = scored.sparkSession, f"{sinks.checkpoint('labelled')}-lanes.json"
-    if not filesystem.exists(spark, sinks.checkpoint("labelled")):
-        needed = [1] if history is None else measure_spread(history.where(has_key()), KEYS)
-        filesystem.write_bytes(spark, settled, json.dumps([max(each, least) for each in needed]).encode())
-    return fan_out(scored, KEYS, json.loads(filesystem.read_bytes(spark, settled)))
+    copied = once_per_id(keyed, "report_id", "biz_date", horizon).join(lanes_in_use, key)
+    return [sinks.append(rows.join(copied, [*key, "lane"]).drop("lane", EVENT_TIME), "labelled")]

@@ -1,7 +1,5 @@
 """Dropping redelivered rows from a stream, and letting its state expire."""
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -28,11 +26,12 @@ def once_per_id(rows: DataFrame, key: str, time: str, lateness: str | None = Non
 
     A stream cannot aggregate ahead of its state, so the reading tasks drop the copies they see themselves.
     A message that a faulty sender repeats without end thus cannot swamp the one task that holds its id.
+    Only the ids pass through Python for that.
     """
 
-    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(ids, ids), pa.array(range(len(ids)), pa.int32()))
 
-    thinned = expiring(rows.mapInArrow(without_local_copies, rows.schema), time, lateness)
+    thinned = expiring(rows.where(is_first_in_batch.asNondeterministic()(key)), time, lateness)
     return thinned.dropDuplicates([key] if lateness is None else [key, EVENT_TIME])
