@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import islice
+from operator import eq
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,7 @@ COUNTED_BYTES = {
     "n_stops": set(b".,;:!?"),
 }
 BYTE_COUNTER = np.array([[byte in counted for byte in range(256)] for counted in COUNTED_BYTES.values()], np.int64)
-STATISTICS = ("n_words", "n_lines", "n_dup_lines", "n_repeat_words", *COUNTED_BYTES)
+STATISTICS = ("n_words", "n_lines", "n_dup_lines", "n_repeat_words", "n_echoes", *COUNTED_BYTES)
 
 # The coordinates of a document, each with the smallest spread that is a matter of quality rather than of chance.
 # Square roots even out the variance of shares. Length is no coordinate: a long document is not a bad one.
@@ -39,6 +40,7 @@ COORDINATES = {
     "sqrt(n_stops / word_chars)": 0.04,
     "sqrt(n_dup_lines / n_lines)": 0.12,
     "sqrt(n_repeat_words / n_words)": 0.12,
+    "sqrt(n_echoes / n_words)": 0.05,
 }
 
 # The statistics of a text this short vary by chance as much again as those of long texts vary in all.
@@ -59,7 +61,7 @@ def text_statistics(text: bytes) -> tuple[int, ...]:
     """The ``STATISTICS`` of a whole text.
 
     Lines count only if they hold a word; a duplicate equals an earlier line. A repeat word lies in a window of five
-    words that occurs more than once, its first occurrence included.
+    words that occurs more than once, its first occurrence included. An echo equals the word before it.
     """
     words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
     windows = list(zip(*(islice(words, skip, None) for skip in range(WINDOW_WORDS))))
@@ -67,8 +69,9 @@ def text_statistics(text: bytes) -> tuple[int, ...]:
     if len(occurrences) < len(windows):
         is_repeated = np.fromiter(map(occurrences.get, windows), np.int64) > 1
         n_repeat_words = np.count_nonzero(np.convolve(is_repeated, np.ones(WINDOW_WORDS)))
+    n_echoes = sum(map(eq, words, words[1:]))
     counted = BYTE_COUNTER @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    return len(words), len(lines), len(lines) - len(set(lines)), n_repeat_words, *counted.tolist()
+    return len(words), len(lines), len(lines) - len(set(lines)), n_repeat_words, n_echoes, *counted.tolist()
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
