@@ -39,17 +39,12 @@ def per_text(spark: SparkSession, compute: Callable[[bytes], object], result_typ
     return for_each(text.cast("binary"))
 
 
-def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Successive ranges of rows whose ``sizes`` add up to about ``limit``. A larger row is never cut."""
-    firsts = np.unique((sizes.cumsum() - sizes) // limit, return_index=True)[1]
-    return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(sizes)]))
-
-
 def portions(batches: Batches, column: str, limit: int = PORTION_BYTES) -> Batches:
-    """Cut batches into parts of about ``limit`` bytes. ``column`` holds each row's text, or else its size."""
+    """Cut batches, between rows, into parts of about ``limit``. ``column`` holds each row's text, or else its size."""
     for batch in batches:
         sizes = batch[column] if pa.types.is_integer(batch[column].type) else pc.binary_length(batch[column])
-        yield from (batch[rows] for rows in slices_by_size(sizes.to_numpy(), limit))
+        firsts = np.unique(offsets_of(sizes.to_numpy())[:-1] // limit, return_index=True)[1]
+        yield from (batch[start:end] for start, end in pairwise([*firsts.tolist(), len(batch)]))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -8,27 +8,27 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from riskloom.columns import quoted, require_columns
 from riskloom.llm.batches import Batches, Columns, lists, map_batches, offsets_of, portions
 from riskloom.llm.documents import numbered, texts_of
 from riskloom.llm.lookups import releasing_shuffles
 from riskloom.llm.tokenizer import ID_COLUMNS, SharedTokenizer, id_columns, unpack_ids
-from riskloom.llm.word_table import COMMON_BYTES, WordTable, join_common, split_texts
-from riskloom.sources.tables import inline_table
+from riskloom.llm.word_table import COMMON_BYTES, WordTable
+from riskloom.llm.words import code_words, split_words
 from riskloom.sources.workspace import materialize
 
 # A draft is a few megabytes of documents, with a code in the position of every word.
-DRAFT_SCHEMA = "doc_ids array<long>, n_words array<int>, codes binary, rare_words array<string>"
+DRAFT_SCHEMA = "doc_ids array<long>, n_words array<int>, codes binary, rare_words array<binary>"
 
-PIECES_AT_ONCE = 1 << 18
+IDS_AT_ONCE = 1 << 19
 
 
 def encode(docs: DataFrame, tokenizer_path: str, common_bytes: int = COMMON_BYTES) -> DataFrame:
     """Per row: ``doc_id``, and the tokenizer's ``ids`` and ``id_bytes`` for its whole text; none for a null text.
 
-    Spark splits the words, and each distinct one is encoded once. The ids of common words are broadcast. Those of
+    Tasks split the words, and each distinct one is encoded once. The ids of common words are broadcast. Those of
     rare words are joined by word and sent back to their positions. A draft asks for a word only once, so no word
     or group of copies can overload that join. ``common_bytes`` changes no result.
     """
@@ -36,7 +36,7 @@ def encode(docs: DataFrame, tokenizer_path: str, common_bytes: int = COMMON_BYTE
     tokenizer = SharedTokenizer.load(spark, tokenizer_path)
 
     def draft(batches: Batches) -> Iterator[Columns]:
-        return (_draft(batch, common.value) for batch in portions(batches, "n_bytes"))
+        return (_draft(batch, common.value) for batch in portions(batches, "text"))
 
     def fill_in(batches: Batches) -> Iterator[Columns]:
         return (_fill_in(row, common.value) for batch in batches for row in batch.to_struct_array())
@@ -44,7 +44,7 @@ def encode(docs: DataFrame, tokenizer_path: str, common_bytes: int = COMMON_BYTE
     with releasing_shuffles(spark):
         table = WordTable.of(texts, tokenizer, common_bytes)
         common = table.common
-        drafts = numbered(map_batches(split_texts(texts, tokenizer), draft, DRAFT_SCHEMA), "drafts")
+        drafts = numbered(map_batches(texts, draft, DRAFT_SCHEMA), "drafts")
         found = drafts.select("row_no", F.posexplode("rare_words").alias("position", "word")).join(table.rare, "word")
         in_position = F.sort_array(F.collect_list(F.struct("position", "id_bytes")))["id_bytes"]
         answers = materialize(found.groupBy("row_no").agg(in_position.alias("rare_ids")), "rare-ids")
@@ -54,39 +54,45 @@ def encode(docs: DataFrame, tokenizer_path: str, common_bytes: int = COMMON_BYTE
 def decode(encoded: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Per row: the columns ``keep``, and the ``text`` that the tokenizer decodes its ``ids`` to.
 
-    Special tokens stay, ids outside the vocabulary are skipped, and null or no ids give the empty text. The ids
-    are joined to a broadcast table of pieces. That keeps them in their task and order, so nothing is shuffled.
+    Special tokens stay, ids outside the vocabulary are skipped, and null or no ids give the empty text.
+    Every task joins its ids to a broadcast table of pieces, so they keep their order and nothing is shuffled.
     """
     require_columns(encoded, [*keep, "ids"])
-    spark = encoded.sparkSession
-    tokenizer = SharedTokenizer.load(spark, tokenizer_path)
-    pieces = inline_table(spark, tokenizer.pieces().items(), "id int, piece binary")
-
-    tokens = encoded.select(F.struct(*map(quoted, keep)).alias("head"), F.posexplode_outer("ids").alias("pos", "id"))
-    head = F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("head")).alias("head")
-    spelled = tokens.join(F.broadcast(pieces), "id", "left").select(head, "piece")
+    tokenizer = SharedTokenizer.load(encoded.sparkSession, tokenizer_path)
+    by_id = pa.record_batch(list(zip(*tokenizer.pieces().items())), ["id", "piece"])
+    pieces = encoded.sparkSession.sparkContext.broadcast(by_id)
+    separator = b"" if tokenizer.is_byte_level else b" "
 
     def spell(batches: Batches) -> Iterator[Columns]:
-        return (_spell(batch, tokenizer.is_byte_level) for batch in _whole_documents(batches))
+        for batch in portions(batches, "n_ids", IDS_AT_ONCE):
+            yield {"kept": batch["kept"], "text": _join_pieces(batch["ids"], pieces.value, separator)}
+
+    rows = encoded.select(F.struct(*map(quoted, keep)).alias("kept"), F.coalesce("ids", F.array()).alias("ids"))
+    schema = StructType([rows.schema["kept"]]).add("text", "string")
+    return map_batches(rows.withColumn("n_ids", F.size("ids")), spell, schema).select("kept.*", "text")
 
-    schema = StructType([spelled.schema["head"]]).add("text", StringType())
-    return map_batches(spelled, spell, schema).select("head.*", "text")
 
+def _join_pieces(ids: pa.ListArray, pieces: pa.RecordBatch, separator: bytes) -> pa.Array:
+    """The text of each list of ids. Pieces that do not add up to whole characters leave replacement marks."""
+    matched = pieces["piece"].take(pc.index_in(ids.flatten(), pieces["id"]))
+    offsets = offsets_of(np.asarray(matched.is_valid()))[offsets_of(ids.value_lengths().to_numpy())]
+    joined = pc.binary_join(lists(matched.drop_null(), offsets), separator)
+    return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-def _draft(batch: pa.RecordBatch, common: pa.Table) -> Columns:
-    codes, rare_words = join_common(batch["words"].flatten(), common)
-    whole = [0, len(batch)]
+
+def _draft(batch: pa.RecordBatch, common: pa.RecordBatch) -> Columns:
+    words, text_offsets = split_words(batch["text"])
+    codes, rare_words = code_words(words, common["word"])
     return {
-        "doc_ids": lists(batch["doc_id"], whole),
-        "n_words": lists(batch["words"].value_lengths(), whole),
+        "doc_ids": lists(batch["doc_id"], [0, len(batch)]),
+        "n_words": [np.diff(text_offsets)],
         "codes": [_compress(codes)],
         "rare_words": lists(rare_words, [0, len(rare_words)]),
     }
 
 
-def _fill_in(draft: pa.StructScalar, common: pa.Table) -> Columns:
-    rare_ids = draft["rare_ids"].values or pa.array([], pa.binary())
-    by_code = pa.concat_arrays([*common["id_bytes"].chunks, rare_ids])
+def _fill_in(draft: pa.StructScalar, common: pa.RecordBatch) -> Columns:
+    by_code = pa.concat_arrays([common["id_bytes"], draft["rare_ids"].values or pa.array([], pa.binary())])
     ids, word_offsets = unpack_ids(by_code.take(_expand(draft["codes"].as_py())))
     offsets = word_offsets[offsets_of(draft["n_words"].values.to_numpy())]
     return {"doc_id": draft["doc_ids"].values, **id_columns(ids, offsets)}
@@ -99,25 +105,3 @@ def _compress(codes: np.ndarray) -> bytes:
 
 def _expand(compressed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(compressed), np.uint8).reshape(4, -1).T.ravel().view("<u4")
-
-
-def _whole_documents(batches: Batches) -> Batches:
-    """Cut a stream of pieces anew, so that every batch starts at a row that has a ``head``."""
-    waiting, n_rows = [], 0
-    for batch in batches:
-        if n_rows >= PIECES_AT_ONCE and batch["head"].null_count < len(batch):
-            cut = pc.index(batch["head"].is_valid(), True).as_py()
-            yield pa.concat_batches([*waiting, batch[:cut]])
-            waiting, n_rows, batch = [], 0, batch[cut:]
-        waiting.append(batch)
-        n_rows += len(batch)
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
-def _spell(batch: pa.RecordBatch, is_byte_level: bool) -> Columns:
-    """Byte-level pieces are joined as they are, with broken characters replaced; other pieces with spaces."""
-    firsts = np.flatnonzero(batch["head"].is_valid())
-    offsets = offsets_of(np.asarray(batch["piece"].is_valid()))[np.r_[firsts, len(batch)]]
-    joined = pc.binary_join(lists(batch["piece"].drop_null(), offsets), b"" if is_byte_level else b" ")
-    return {"head": batch["head"].take(firsts), "text": [text.decode(errors="replace") for text in joined.to_pylist()]}

@@ -1,28 +1,13 @@
 """Encoding whole texts within one task, without asking the tokenizer twice about the same word."""
 
-import string
-
 import numpy as np
 import pyarrow as pa
 
-from riskloom.llm.tokenizer import STOPS, SharedTokenizer, unpack_ids
-from riskloom.sources.tfrecord import wire
+from riskloom.llm.tokenizer import SharedTokenizer, unpack_ids
+from riskloom.llm.words import code_words, split_words
 
 REMEMBERED_WORDS = 1 << 19
 
-OTHER, ALPHANUMERIC, STOP, BLANK, BLANK_LEAD = range(5)
-
-# Every white-space character beyond ASCII starts with one of the bytes under BLANK_LEAD.
-BYTES_OF_CLASS = {
-    ALPHANUMERIC: (string.ascii_letters + string.digits).encode(),
-    STOP: STOPS.encode(),
-    BLANK: string.whitespace.encode(),
-    BLANK_LEAD: b"\xc2\xe1\xe2\xe3",
-}
-CLASS_OF_BYTE = bytes(
-    next((kind for kind, members in BYTES_OF_CLASS.items() if byte in members), OTHER) for byte in range(256)
-)
-
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, and remembers a bounded number of words."""
@@ -33,33 +18,13 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id``, and the offsets between the texts."""
-        data, text_offsets = wire.flatten(texts)
-        word_offsets = _word_offsets(data, text_offsets)
-        n_known = len(self.words)
-        coded = pa.concat_arrays([self.words, wire.binary(data, word_offsets)]).dictionary_encode()
-        id_bytes = pa.concat_arrays([self.id_bytes, self.tokenizer.encode_words(coded.dictionary[n_known:])])
+        words, text_offsets = split_words(texts)
+        codes, new_words = code_words(words, self.words)
+        id_bytes = pa.concat_arrays([self.id_bytes, self.tokenizer.encode_words(new_words)])
         # Frequent words tend to come up early, so the earliest are the ones to keep.
-        self.words, self.id_bytes = coded.dictionary[: self.capacity], id_bytes[: self.capacity]
+        self.words = pa.concat_arrays([self.words, new_words])[: self.capacity]
+        self.id_bytes = id_bytes[: self.capacity]
 
-        ids, offsets = unpack_ids(id_bytes.take(coded.indices[n_known:]))
-        offsets = offsets[np.searchsorted(word_offsets, text_offsets)]
+        ids, word_offsets = unpack_ids(id_bytes.take(codes))
+        offsets = word_offsets[text_offsets]
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Places that no pre-token can span, judged from the bytes alone.
-
-    They lie where white space begins, between a letter or digit and a stop, and after a lone line break.
-    """
-    classes = np.frombuffer(data.tobytes().translate(CLASS_OF_BYTE), np.uint8)
-    is_blank, is_lead, is_alphanumeric = classes == BLANK, classes == BLANK_LEAD, classes == ALPHANUMERIC
-    may_be_blank = is_blank.copy()
-    may_be_blank[1:] |= is_lead[:-1]
-    may_be_blank[2:] |= is_lead[:-2]
-
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_blank[1:] & ~may_be_blank[:-1]
-    is_cut[1:-1] |= is_cut[:-2] & (data[:-1] == ord("\n")) & is_alphanumeric[1:]
-    is_cut[1:-1] |= is_alphanumeric[:-1] & (classes[1:] == STOP)
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)

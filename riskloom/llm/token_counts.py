@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +12,11 @@ from riskloom.llm.batches import Batches, Columns, lists, map_batches, offsets_o
 from riskloom.llm.documents import numbered, texts_of
 from riskloom.llm.lookups import releasing_shuffles
 from riskloom.llm.tokenizer import SharedTokenizer
-from riskloom.llm.word_table import COMMON_BYTES, WordTable, join_common, split_texts
+from riskloom.llm.word_table import COMMON_BYTES, WordTable
+from riskloom.llm.words import code_words, split_words
 from riskloom.operators.joins import lookup_join
 
-TALLY_SCHEMA = "doc_id long, n_bytes long, n_common long, rare array<struct<word: string, frequency: long>>"
+TALLY_SCHEMA = "doc_id long, n_bytes long, n_common long, rare array<struct<word: binary, frequency: long>>"
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, common_bytes: int = COMMON_BYTES) -> DataFrame:
@@ -29,19 +31,20 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_bytes: int = COMMO
     common = table.common
 
     def tally(batches: Batches) -> Iterator[Columns]:
-        return (_tally(batch, common.value) for batch in portions(batches, "n_bytes"))
+        return (_tally(batch, common.value) for batch in portions(batches, "text"))
 
-    tallies = numbered(map_batches(split_texts(texts, tokenizer), tally, TALLY_SCHEMA), "word-frequencies")
+    tallies = numbered(map_batches(texts, tally, TALLY_SCHEMA), "word-frequencies")
     rare = lookup_join(tallies.select("row_no", F.inline("rare")), table.rare.select("word", "n_pieces"), ["word"])
     sums = rare.groupBy("row_no").agg(F.sum(F.col("frequency") * F.col("n_pieces")).alias("n_rare"))
     n_tokens = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
     return tallies.join(sums, "row_no", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
 
 
-def _tally(batch: pa.RecordBatch, common: pa.Table) -> Columns:
+def _tally(batch: pa.RecordBatch, common: pa.RecordBatch) -> Columns:
     """Per document, the tokens in its common pre-tokens and the frequencies of its rare ones."""
-    codes, rare_words = join_common(batch["words"].flatten(), common)
-    rows = np.repeat(np.arange(len(batch)), batch["words"].value_lengths())
+    words, text_offsets = split_words(batch["text"])
+    codes, rare_words = code_words(words, common["word"])
+    rows = np.repeat(np.arange(len(batch)), np.diff(text_offsets))
     pairs, frequencies = np.unique(rows << 32 | codes, return_counts=True)
     rows, codes = pairs >> 32, pairs & 0xFFFFFFFF
     is_rare = codes >= len(common)
@@ -51,7 +54,7 @@ def _tally(batch: pa.RecordBatch, common: pa.Table) -> Columns:
     rare_offsets = offsets_of(np.bincount(rows[is_rare], minlength=len(batch)))
     return {
         "doc_id": batch["doc_id"],
-        "n_bytes": batch["n_bytes"],
+        "n_bytes": pc.binary_length(batch["text"]),
         "n_common": np.bincount(rows, frequencies * n_pieces[codes], len(batch)).astype(np.int64),
         "rare": lists(pa.StructArray.from_arrays(rare, ["word", "frequency"]), rare_offsets),
     }

@@ -11,26 +11,20 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from riskloom.llm.batches import Columns, lists, offsets_of
+from riskloom.llm.words import STOPS
 from riskloom.sources.tfrecord import wire
 
 # Token ids come in two forms: a list, and the same numbers as little-endian unsigned 32-bit integers.
 ID_COLUMNS = "ids array<int>, id_bytes binary"
 ID_TYPE = np.dtype("<u4")
 
-# The pre-tokens of byte-level tokenizers, and those of tokenizers that mark word ends and drop white space.
-BYTE_LEVEL_PRE_TOKEN = r"(?U) ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The pre-tokens of tokenizers that mark word ends and drop white space.
 WORD_END_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Coarser splits that never cut through such a pre-token, whatever the Unicode version or normal form.
-STOPS = ".,;:!?"
-SPACED_RUN = r"(?U)\s*+\S++|\s++"
-PLAIN_WORD_OR_RUN = rf"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\s{STOPS}])|\S++"
-
 WORDS_PER_CALL = 1024
 
 
@@ -68,7 +62,6 @@ class SharedTokenizer:
 
     definition: Broadcast
     is_byte_level: bool
-    special_strings: tuple[str, ...]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SharedTokenizer":
@@ -82,22 +75,7 @@ class SharedTokenizer:
         )
         if reaches_over_cuts or not (_is_byte_level(parts) or _marks_word_ends(parts)):
             raise ValueError(f"{path} is neither a plain byte-level tokenizer nor one that marks word ends")
-        specials = tuple(token["content"] for token in added)
-        return cls(spark.sparkContext.broadcast(definition), _is_byte_level(parts), specials)
-
-    def split(self, text: Column) -> Column:
-        """The words of a text, such that their ids end to end are the ids of the text.
-
-        For a byte-level tokenizer these are its pre-tokens. A text with special strings, or with characters newer
-        than the JVM, is cut at white space only, and the tokenizer finds the pre-tokens within those words.
-        """
-        if not self.is_byte_level:
-            return F.regexp_extract_all(text, F.lit(PLAIN_WORD_OR_RUN), 0)
-        is_unusual = text.rlike(r"\p{Cn}")
-        for special in self.special_strings:
-            is_unusual |= text.contains(special)
-        coarse, exact = (F.regexp_extract_all(text, F.lit(each), 0) for each in (SPACED_RUN, BYTE_LEVEL_PRE_TOKEN))
-        return F.when(is_unusual, coarse).otherwise(exact)
+        return cls(spark.sparkContext.broadcast(definition), _is_byte_level(parts))
 
     def encode_words(self, words: pa.Array) -> pa.Array:
         """The ``id_bytes`` of each word on its own."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import Batches, Columns, map_batches, portions
 from riskloom.llm.tokenizer import SharedTokenizer, unpack_ids
+from riskloom.llm.words import split_words
 from riskloom.sources.workspace import materialize
 
 COMMON_BYTES = 24 << 20
@@ -26,7 +27,7 @@ GRADES_PER_DOUBLING = 4
 
 @dataclass(frozen=True)
 class WordTable:
-    """Two parts with the columns ``word``, ``id_bytes`` and ``n_pieces``. ``common`` is an Arrow table."""
+    """Two parts with the columns ``word``, ``id_bytes`` and ``n_pieces``. ``common`` is one Arrow batch."""
 
     common: Broadcast
     rare: DataFrame
@@ -35,32 +36,25 @@ class WordTable:
     def of(cls, texts: DataFrame, tokenizer: SharedTokenizer, common_bytes: int = COMMON_BYTES) -> "WordTable":
         """Count and encode all words of ``text``. The most frequent ones that fit ``common_bytes`` are common."""
 
+        def count(batches: Batches) -> Iterator[Columns]:
+            for batch in portions(batches, "text"):
+                yield dict(zip(["word", "count"], split_words(batch["text"])[0].value_counts().flatten()))
+
         def encode(batches: Batches) -> Iterator[Columns]:
             for batch in portions(batches, "word"):
                 id_bytes = tokenizer.encode_words(batch["word"])
                 n_pieces = np.diff(unpack_ids(id_bytes)[1])
                 yield {"word": batch["word"], "grade": batch["grade"], "id_bytes": id_bytes, "n_pieces": n_pieces}
 
-        words = texts.select(F.explode(tokenizer.split(F.col("text"))).alias("word"))
-        graded = words.groupBy("word").agg((F.log2(F.count("*")) * GRADES_PER_DOUBLING).cast("int").alias("grade"))
-        encoded = map_batches(graded, encode, "word string, grade int, id_bytes binary, n_pieces int")
+        grade = (F.log2(F.sum("count")) * GRADES_PER_DOUBLING).cast("int").alias("grade")
+        graded = map_batches(texts.select("text"), count, "word binary, count long").groupBy("word").agg(grade)
+        encoded = map_batches(graded, encode, "word binary, grade int, id_bytes binary, n_pieces int")
         table = materialize(encoded, "words")
 
-        size = F.sum(F.octet_length("word") + F.octet_length("id_bytes") + OVERHEAD_BYTES)
+        size = F.sum(F.length("word") + F.length("id_bytes") + OVERHEAD_BYTES)
         sizes = sorted(table.groupBy("grade").agg(size).collect(), reverse=True)
         totals = np.cumsum([n_bytes for _, n_bytes in sizes])
-        is_common = F.col("grade").isin([grade for (grade, _), total in zip(sizes, totals) if total <= common_bytes])
-        common = table.where(is_common).toArrow().sort_by([("grade", "descending")]).drop_columns("grade")
+        is_common = F.col("grade").isin([row.grade for row, total in zip(sizes, totals) if total <= common_bytes])
+        by_count = table.where(is_common).toArrow().sort_by([("grade", "descending")]).drop_columns("grade")
+        common = pa.record_batch({name: by_count[name].combine_chunks() for name in by_count.column_names})
         return cls(texts.sparkSession.sparkContext.broadcast(common), table.where(~is_common).drop("grade"))
-
-
-def split_texts(texts: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
-    """Per row: ``doc_id``, the ``n_bytes`` of its text and its ``words``."""
-    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
-    return texts.select("doc_id", n_bytes, tokenizer.split(F.col("text")).alias("words"))
-
-
-def join_common(words: pa.Array, common: pa.Table) -> tuple[np.ndarray, pa.Array]:
-    """A code for each word, and the distinct rare words. Codes count the rows of ``common``, and then those."""
-    coded = pa.concat_arrays([*common["word"].chunks, words]).dictionary_encode()
-    return coded.indices.to_numpy()[len(common) :], coded.dictionary[len(common) :]
