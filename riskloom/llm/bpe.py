@@ -13,14 +13,13 @@ from pyspark.sql.types import StructType
 from riskloom.columns import quoted, require_columns
 from riskloom.llm.batches import Batches, Columns, lists, map_batches, offsets_of, portions
 from riskloom.llm.documents import numbered, texts_of
-from riskloom.llm.lookups import releasing_shuffles
 from riskloom.llm.tokenizer import ID_COLUMNS, SharedTokenizer, id_columns, unpack_ids
-from riskloom.llm.word_table import COMMON_BYTES, WordTable
+from riskloom.llm.word_table import COMMON_BYTES, word_table
 from riskloom.llm.words import code_words, split_words
 from riskloom.sources.workspace import materialize
 
 # A draft is a few megabytes of documents, with a code in the position of every word.
-DRAFT_SCHEMA = "doc_ids array<long>, n_words array<int>, codes binary, rare_words array<binary>"
+DRAFT_SCHEMA = "doc_ids array<long>, n_words array<int>, codes array<binary>, rare_words array<binary>"
 
 IDS_AT_ONCE = 1 << 19
 
@@ -32,8 +31,7 @@ def encode(docs: DataFrame, tokenizer_path: str, common_bytes: int = COMMON_BYTE
     rare words are joined by word and sent back to their positions. A draft asks for a word only once, so no word
     or group of copies can overload that join. ``common_bytes`` changes no result.
     """
-    spark, texts = docs.sparkSession, texts_of(docs)
-    tokenizer = SharedTokenizer.load(spark, tokenizer_path)
+    texts, tokenizer = texts_of(docs), SharedTokenizer.load(docs.sparkSession, tokenizer_path)
 
     def draft(batches: Batches) -> Iterator[Columns]:
         return (_draft(batch, common.value) for batch in portions(batches, "text"))
@@ -41,8 +39,7 @@ def encode(docs: DataFrame, tokenizer_path: str, common_bytes: int = COMMON_BYTE
     def fill_in(batches: Batches) -> Iterator[Columns]:
         return (_fill_in(row, common.value) for batch in batches for row in batch.to_struct_array())
 
-    with releasing_shuffles(spark):
-        table = WordTable.of(texts, tokenizer, common_bytes)
+    with word_table(texts, tokenizer, common_bytes) as table:
         common = table.common
         drafts = numbered(map_batches(texts, draft, DRAFT_SCHEMA), "drafts")
         found = drafts.select("row_no", F.posexplode("rare_words").alias("position", "word")).join(table.rare, "word")
@@ -98,10 +95,20 @@ def _fill_in(draft: pa.StructScalar, common: pa.RecordBatch) -> Columns:
     return {"doc_id": draft["doc_ids"].values, **id_columns(ids, offsets)}
 
 
-def _compress(codes: np.ndarray) -> bytes:
-    """Frequent words have small codes, so the bytes compress well once those of equal weight stand together."""
-    return zstandard.compress(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+def _compress(codes: np.ndarray) -> list[bytes]:
+    """Layers of seven bits, each with a mark on the codes that go on. Frequent words have small codes and end early."""
+    layers = []
+    while len(codes):
+        goes_on = codes > 0x7F
+        layers.append(zstandard.compress((codes & 0x7F | goes_on << 7).astype(np.uint8), 1))
+        codes = codes[goes_on] >> 7
+    return layers
 
 
-def _expand(compressed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(compressed), np.uint8).reshape(4, -1).T.ravel().view("<u4")
+def _expand(layers: list[bytes]) -> np.ndarray:
+    codes = np.zeros(0, np.int32)
+    for layer in reversed(layers):
+        higher, codes = codes, np.frombuffer(zstandard.decompress(layer), np.uint8).astype(np.int32)
+        goes_on = codes > 0x7F
+        codes[goes_on] = codes[goes_on] & 0x7F | higher << 7
+    return codes

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import Batches, Columns, lists, map_batches, offsets_of, portions
 from riskloom.llm.documents import numbered, texts_of
-from riskloom.llm.lookups import releasing_shuffles
 from riskloom.llm.tokenizer import SharedTokenizer
-from riskloom.llm.word_table import COMMON_BYTES, WordTable
+from riskloom.llm.word_table import COMMON_BYTES, word_table
 from riskloom.llm.words import code_words, split_words
 from riskloom.operators.joins import lookup_join
+from riskloom.sources.workspace import materialize
 
 TALLY_SCHEMA = "doc_id long, n_bytes long, n_common long, rare array<struct<word: binary, frequency: long>>"
 
@@ -26,16 +26,16 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_bytes: int = COMMO
     those counts, and the products are summed. Only rare pre-tokens are shuffled; ``common_bytes`` changes no result.
     """
     texts, tokenizer = texts_of(docs), SharedTokenizer.load(docs.sparkSession, tokenizer_path)
-    with releasing_shuffles(docs.sparkSession):
-        table = WordTable.of(texts, tokenizer, common_bytes)
-    common = table.common
 
     def tally(batches: Batches) -> Iterator[Columns]:
         return (_tally(batch, common.value) for batch in portions(batches, "text"))
 
-    tallies = numbered(map_batches(texts, tally, TALLY_SCHEMA), "word-frequencies")
-    rare = lookup_join(tallies.select("row_no", F.inline("rare")), table.rare.select("word", "n_pieces"), ["word"])
-    sums = rare.groupBy("row_no").agg(F.sum(F.col("frequency") * F.col("n_pieces")).alias("n_rare"))
+    with word_table(texts, tokenizer, common_bytes) as table:
+        common = table.common
+        tallies = numbered(map_batches(texts, tally, TALLY_SCHEMA), "word-frequencies")
+        rare = lookup_join(tallies.select("row_no", F.inline("rare")), table.rare.select("word", "n_pieces"), ["word"])
+        n_rare = F.sum(F.col("frequency") * F.col("n_pieces")).alias("n_rare")
+        sums = materialize(rare.groupBy("row_no").agg(n_rare), "rare-counts")
     n_tokens = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
     return tallies.join(sums, "row_no", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
 

@@ -5,6 +5,7 @@ two parts: common words, of bounded size, which are broadcast, and all the rest,
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import Batches, Columns, map_batches, portions
+from riskloom.llm.lookups import releasing_shuffles
 from riskloom.llm.tokenizer import SharedTokenizer, unpack_ids
 from riskloom.llm.words import split_words
-from riskloom.sources.workspace import materialize
+from riskloom.sources.workspace import temporary_table
 
 COMMON_BYTES = 24 << 20
 OVERHEAD_BYTES = 24
@@ -32,29 +34,36 @@ class WordTable:
     common: Broadcast
     rare: DataFrame
 
-    @classmethod
-    def of(cls, texts: DataFrame, tokenizer: SharedTokenizer, common_bytes: int = COMMON_BYTES) -> "WordTable":
-        """Count and encode all words of ``text``. The most frequent ones that fit ``common_bytes`` are common."""
-
-        def count(batches: Batches) -> Iterator[Columns]:
-            for batch in portions(batches, "text"):
-                yield dict(zip(["word", "count"], split_words(batch["text"])[0].value_counts().flatten()))
-
-        def encode(batches: Batches) -> Iterator[Columns]:
-            for batch in portions(batches, "word"):
-                id_bytes = tokenizer.encode_words(batch["word"])
-                n_pieces = np.diff(unpack_ids(id_bytes)[1])
-                yield {"word": batch["word"], "grade": batch["grade"], "id_bytes": id_bytes, "n_pieces": n_pieces}
-
-        grade = (F.log2(F.sum("count")) * GRADES_PER_DOUBLING).cast("int").alias("grade")
-        graded = map_batches(texts.select("text"), count, "word binary, count long").groupBy("word").agg(grade)
-        encoded = map_batches(graded, encode, "word binary, grade int, id_bytes binary, n_pieces int")
-        table = materialize(encoded, "words")
-
-        size = F.sum(F.length("word") + F.length("id_bytes") + OVERHEAD_BYTES)
-        sizes = sorted(table.groupBy("grade").agg(size).collect(), reverse=True)
-        totals = np.cumsum([n_bytes for _, n_bytes in sizes])
-        is_common = F.col("grade").isin([row.grade for row, total in zip(sizes, totals) if total <= common_bytes])
+
+@contextmanager
+def word_table(texts: DataFrame, tokenizer: SharedTokenizer, common_bytes: int = COMMON_BYTES) -> Iterator[WordTable]:
+    """Count and encode all words of ``text``. The most frequent ones that fit ``common_bytes`` are common.
+
+    The rare part, and the shuffle files of all that runs meanwhile, last only until the block is left.
+    """
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for batch in portions(batches, "text"):
+            yield dict(zip(["word", "count"], split_words(batch["text"])[0].value_counts().flatten()))
+
+    def encode(batches: Batches) -> Iterator[Columns]:
+        for batch in portions(batches, "word"):
+            id_bytes = tokenizer.encode_words(batch["word"])
+            n_pieces = np.diff(unpack_ids(id_bytes)[1])
+            yield {"word": batch["word"], "grade": batch["grade"], "id_bytes": id_bytes, "n_pieces": n_pieces}
+
+    grade = (F.log2(F.sum("count")) * GRADES_PER_DOUBLING).cast("int").alias("grade")
+    graded = map_batches(texts.select("text"), count, "word binary, count long").groupBy("word").agg(grade)
+    encoded = map_batches(graded, encode, "word binary, grade int, id_bytes binary, n_pieces int")
+    with releasing_shuffles(texts.sparkSession), temporary_table(encoded, "words") as table:
+        is_common = F.col("grade").isin(_common_grades(table, common_bytes))
         by_count = table.where(is_common).toArrow().sort_by([("grade", "descending")]).drop_columns("grade")
         common = pa.record_batch({name: by_count[name].combine_chunks() for name in by_count.column_names})
-        return cls(texts.sparkSession.sparkContext.broadcast(common), table.where(~is_common).drop("grade"))
+        yield WordTable(texts.sparkSession.sparkContext.broadcast(common), table.where(~is_common).drop("grade"))
+
+
+def _common_grades(table: DataFrame, common_bytes: int) -> list[int]:
+    size = F.sum(F.length("word") + F.length("id_bytes") + OVERHEAD_BYTES)
+    sizes = sorted(table.groupBy("grade").agg(size).collect(), reverse=True)
+    totals = np.cumsum([n_bytes for _, n_bytes in sizes])
+    return [row.grade for row, total in zip(sizes, totals) if total <= common_bytes]
