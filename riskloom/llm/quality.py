@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from riskloom.columns import require_columns
 from riskloom.llm.batches import per_text
 from riskloom.llm.documents import whole_text
-from riskloom.llm.robust_covariance import chi_squared_quantile, fit_robust, squared_distance
+from riskloom.llm.lookups import Lookup
+from riskloom.llm.robust_covariance import chi_squared_quantile, estimate_bytes, fit_robust, squared_distance
 from riskloom.sources.workspace import materialize
 
 WINDOW_WORDS = 5
@@ -107,15 +108,22 @@ def _assess(docs: DataFrame, carried: Sequence[str], rules: QualityRules) -> Dat
     scoped = points.select(F.explode("scopes").alias("scope"), "point")
     models = fit_robust(scoped, list(COORDINATES.values()), rules.least_group_rows)
 
-    rows = rows.withColumn("distance", F.lit(None).cast("double"))
     distance = squared_distance(len(COORDINATES)) * n_words / (n_words + NOISY_WORDS)
-    for level in range(3):
-        joined = models.join(rows.withColumn("scope", F.col("scopes")[level]), ["scope"], "left")
-        rows = joined.withColumn("distance", F.coalesce("distance", distance)).select(rows.columns)
+    by_group = _narrowest(models, points.select("scopes").distinct())
+    rows = by_group.join(rows.withColumn("scope", F.col("scopes")[0]), ["scope"], "left")
+    rows = rows.withColumn("distance", distance)
     is_outlier = F.col("distance") > chi_squared_quantile(1 - rules.false_alarms, len(COORDINATES))
     return rows.withColumn("kept", ~F.col("base_failed") & ~is_outlier.eqNullSafe(True))
 
 
+def _narrowest(models: Lookup, groups: DataFrame) -> Lookup:
+    """For the first of each list of ``scopes``, the estimate of the first in that list that has one."""
+    wider = groups.select(F.col("scopes")[0].alias("own"), F.posexplode("scopes").alias("level", "scope"))
+    estimate = F.min_by(F.struct("center", "whitening"), "level").alias("estimate")
+    chosen = models.join(wider, ["scope"]).groupBy(F.col("own").alias("scope")).agg(estimate)
+    return Lookup.store(chosen.select("scope", "estimate.*"), "covariances", estimate_bytes(len(COORDINATES)))
+
+
 def _scopes() -> Column:
     """The names of a document's groups from narrow to wide: its language and source, its language, and the corpus."""
     names = F.array(F.col("lang").cast("string"), F.col("source").cast("string"))

@@ -39,7 +39,7 @@ def fit_robust(points: DataFrame, resolutions: Sequence[float], least_rows: int)
     the variances, so that an estimate exists even if most rows agree exactly.
     """
     width, floor = len(resolutions), np.diag(np.square(resolutions))
-    model_bytes = F.octet_length("scope") + 8 * (width + 2) ** 2
+    model_bytes = estimate_bytes(width)
     # Rounding leaves few distinct values, which bounds the memory of an exact median.
     medians = [F.median(F.round(F.col("point")[axis] / step, 1)) * step for axis, step in enumerate(resolutions)]
     starts = points.groupBy("scope").agg(F.count("*").alias("n_rows"), F.array(*medians).alias("center"))
@@ -60,6 +60,11 @@ def fit_robust(points: DataFrame, resolutions: Sequence[float], least_rows: int)
     return refit(models.join(points, ["scope"]).where(is_inlier), 1.0, REWEIGHTED_SHARE)
 
 
+def estimate_bytes(width: int) -> Column:
+    """An upper bound of the size of a scope's name and estimate."""
+    return F.octet_length("scope") + 8 * (width + 2) ** 2
+
+
 def squared_distance(width: int) -> Column:
     """The squared Mahalanobis distance of ``point`` from ``center``. ``whitening`` is lower triangular."""
     rows = (
