@@ -21,6 +21,7 @@ FEATURE_BITS = 18
 TABLE_ROWS = 2 << FEATURE_BITS
 
 NGRAM_SCALE = 0.25
+NGRAMS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,11 @@ class Words:
         """A row per spelling, its own vector beside the scaled sum of its n-grams', and a last row of zeros."""
         vectors = np.zeros((len(self.word_rows) + 1, 2 * WIDTH), table.dtype)
         vectors[:-1, :WIDTH] = table.take(self.word_rows, axis=0)
-        sums = np.add.reduceat(table.take(self.ngram_rows, axis=0), self.ngram_offsets[:-1])
-        vectors[:-1, WIDTH:] = NGRAM_SCALE * sums
+        for start in range(0, len(self.ngram_rows), NGRAMS_AT_ONCE):
+            found = table.take(self.ngram_rows[start : start + NGRAMS_AT_ONCE], axis=0)
+            first, end = np.searchsorted(self.ngram_offsets, [start + 1, start + len(found)]) - [1, 0]
+            sums = np.add.reduceat(found, np.maximum(self.ngram_offsets[first:end] - start, 0))
+            vectors[first:end, WIDTH:] += NGRAM_SCALE * sums
         return vectors
 
     def add_to(self, table: np.ndarray, codes: np.ndarray, changes: np.ndarray) -> None:
