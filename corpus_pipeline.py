@@ -1,15 +1,18 @@
 """From raw documents to packed training sequences: filter, de-duplicate, redact and pack.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given. As a command:
+
+    spark-submit corpus_pipeline.py run --data FOLDER --output FOLDER
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.llm.command import run_command
 from riskloom.llm.exact_dedup import drop_copies
 from riskloom.llm.pii import redact
 from riskloom.llm.quality import drop_poor_quality
-from riskloom.llm.queries import packing_manifest, read_documents
+from riskloom.llm.queries import pack_documents, read_documents
 from riskloom.llm.simhash import drop_near_copies
 from riskloom.sources.workspace import materialize
 
@@ -35,8 +38,8 @@ def pii_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into training sequences, and return a row for each piece of a document."""
-    return packing_manifest(docs)
+    """Pack the documents into training sequences, and return each piece of a document with its ids."""
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -54,3 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    run_command("corpus_pipeline.py", [run])

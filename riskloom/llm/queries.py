@@ -48,14 +48,14 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    return packing_manifest(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("id_bytes")
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` in sequences of 1,024 byte-level tokens, with a checksum in place of their ids."""
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` in sequences of 1,024 byte-level tokens, each with its ids and their checksum."""
     pieces = pack(docs, tokenizer_file(BYTE_VOCABULARY), Packing(length=1024, end_id=0))
     checksum = F.crc32("id_bytes").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "id_bytes")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +125,17 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def _is_held_out() -> Column:
     """Whether its id's checksum puts a document into the test fold. Null ids are in no fold and teach nothing."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0).alias("held_out")
+
+
+QUERIES = (
+    quality,
+    exact_copies,
+    near_copies,
+    personal_data,
+    languages,
+    toxicity,
+    token_counts,
+    bpe_round_trip,
+    packed_pieces,
+    token_records_round_trip,
+)
