@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from codecs import charmap_decode
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched
@@ -10,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -25,6 +27,13 @@ ID_TYPE = np.dtype("<u4")
 # The pre-tokens of tokenizers that mark word ends and drop white space.
 WORD_END_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# To a byte-level tokenizer, such a word is exactly one pre-token.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
+# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the hidden ones as U+0100 onwards.
+HIDDEN_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+BYTE_ALPHABET = "".join(chr(256 + HIDDEN_BYTES.index(byte) if byte in HIDDEN_BYTES else byte) for byte in range(256))
+
 WORDS_PER_CALL = 1024
 
 
@@ -68,35 +77,48 @@ class SharedTokenizer:
         """Read a ``tokenizers`` JSON file. Refuses one whose words could not be encoded apart from each other."""
         definition = Path(path).read_text(encoding="utf-8")
         parts = json.loads(definition)
-        added = parts["added_tokens"]
-        reaches_over_cuts = any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(rf"[\s{STOPS}]", token["content"])
-            for token in added
-        )
-        if reaches_over_cuts or not (_is_byte_level(parts) or _marks_word_ends(parts)):
+        if not all(map(_stays_apart, parts["added_tokens"])) or not (_is_byte_level(parts) or _marks_word_ends(parts)):
             raise ValueError(f"{path} is neither a plain byte-level tokenizer nor one that marks word ends")
         return cls(spark.sparkContext.broadcast(definition), _is_byte_level(parts))
 
     def encode_words(self, words: pa.Array) -> pa.Array:
         """The ``id_bytes`` of each word on its own."""
         tokenizer = _parse(self.definition.value)
-        ids, lengths = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
-        for some in batched(words.cast(pa.string()).to_pylist(), WORDS_PER_CALL):
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return wire.binary(np.concatenate(ids), offsets_of(np.concatenate(lengths)) * ID_TYPE.itemsize)
+        if not self.is_byte_level:
+            return _encode_fully(tokenizer, words)
+        is_plain = pc.match_substring_regex(words.cast(pa.string()), PLAIN_WORD)
+        parts = [_encode_fully(tokenizer, words.filter(pc.invert(is_plain))), _merge(tokenizer, words.filter(is_plain))]
+        return pa.concat_arrays(parts).take(pc.sort_indices(pc.sort_indices(is_plain)))
 
     def pieces(self) -> dict[int, bytes]:
         """What each id decodes to."""
         vocabulary = _parse(self.definition.value).get_vocab()
-        byte_of = _byte_alphabet() if self.is_byte_level else {}
+        byte_of = {char: byte for byte, char in enumerate(BYTE_ALPHABET)} if self.is_byte_level else {}
         return {
             number: bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
             for token, number in vocabulary.items()
         }
 
 
+def _encode_fully(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    ids, lengths = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
+    for some in batched(words.cast(pa.string()).to_pylist(), WORDS_PER_CALL):
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, ID_TYPE))
+        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+    return wire.binary(np.concatenate(ids), offsets_of(np.concatenate(lengths)) * ID_TYPE.itemsize)
+
+
+def _merge(tokenizer: Tokenizer, pre_tokens: pa.Array) -> pa.Array:
+    """Only the last step of a byte-level tokenizer, its merges, which is all that whole pre-tokens need."""
+    spelled = (charmap_decode(each, "strict", BYTE_ALPHABET)[0] for each in pre_tokens.to_numpy(zero_copy_only=False))
+    ids, offsets = [], [0]
+    for tokens in map(tokenizer.model.tokenize, spelled):
+        ids += [token.id for token in tokens]
+        offsets.append(len(ids))
+    return wire.binary(np.array(ids, ID_TYPE), np.array(offsets) * ID_TYPE.itemsize)
+
+
 def _is_byte_level(parts: dict) -> bool:
     splitter, decoder = parts["pre_tokenizer"] or {}, parts["decoder"] or {}
     is_plain = not parts["normalizer"] and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
@@ -108,8 +130,7 @@ def _marks_word_ends(parts: dict) -> bool:
     return first_step.get("pattern") == {"Regex": WORD_END_PRE_TOKEN} and not parts["decoder"]
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others as U+0100 onwards."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
+def _stays_apart(added_token: dict) -> bool:
+    """Whether a special string can neither span two words nor lie within a plain one."""
+    looks_around = added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"]
+    return not looks_around and not re.search(rf"[\s{STOPS}]|{PLAIN_WORD}", added_token["content"])
