@@ -28,6 +28,7 @@ WINDOWS_AT_ONCE = 512
 BATCH_TEXTS = 16
 EPOCHS, FEWEST_STEPS = 3, 300
 NETWORK_STEP, TABLE_STEP = 0.01, 0.05
+WORD_DROPOUT = 0.3
 
 # Adam's decay rates, and the standard deviations by which a feature's toxic share is discounted.
 MOMENTUM, SMOOTHING = 0.9, 0.999
@@ -74,7 +75,7 @@ def fit_toxicity(labelled: DataFrame, label: str = "toxic", bound: SampleBound =
     moments = {name: np.zeros((2, *weight.shape), np.float32) for name, weight in model.weights.items()}
     for step, turn in enumerate(turns, 1):
         pace = min(2 - 2 * (step - 1) / len(turns), 1)
-        for name, slope in _learn_from(model, *batches[turn], pace * TABLE_STEP).items():
+        for name, slope in _learn_from(model, *batches[turn], pace * TABLE_STEP, random).items():
             mean, square = moments[name]
             mean += (1 - MOMENTUM) * (slope - mean)
             square += (1 - SMOOTHING) * (slope**2 - square)
@@ -115,15 +116,22 @@ def _inputs(vectors: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.nd
     return vectors.take(windows.T, axis=0), is_word
 
 
-def _learn_from(model: ToxicityModel, words: Words, labels: np.ndarray, table_step: float) -> recurrent.Weights:
-    """Move the table against the batch's log loss, and return the slopes of that loss for the network."""
+def _learn_from(
+    model: ToxicityModel, words: Words, labels: np.ndarray, table_step: float, random: np.random.Generator
+) -> recurrent.Weights:
+    """Move the table against the batch's log loss, and return the slopes of that loss for the network.
+
+    Some spellings are dropped at random, so that the network cannot rest on the most telling word of a text.
+    """
     vectors, (windows, offsets) = words.vectors(model.table), _windows(words)
+    is_kept = np.r_[random.random(len(vectors) - 1) >= WORD_DROPOUT, False]
+    vectors *= is_kept[:, None] / np.float32(1 - WORD_DROPOUT)
     by_text = np.split(model.logits(vectors, windows), offsets[1:-1])
     worst = windows[offsets[:-1] + list(map(np.argmax, by_text))]
     logits, backward = recurrent.forward(model.weights, *_inputs(vectors, worst), learning=True)
     slopes, d_inputs = backward(recurrent.sigmoid(logits) - labels)
-    is_word = worst.T >= 0
-    words.add_to(model.table, worst.T[is_word], -table_step * d_inputs[is_word])
+    was_read = is_kept[worst.T]
+    words.add_to(model.table, worst.T[was_read], -table_step * d_inputs[was_read])
     return slopes
 
 

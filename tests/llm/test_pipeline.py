@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from riskloom.sources.workspace import materialize
-from tests.comparing import bag
+from tests.comparing import assert_same_rows, bag
 from tests.llm.corpus import ODD_ROWS, SCHEMA, prose, rows
 
 ORIGINAL = prose("original", 3000)
@@ -43,7 +43,7 @@ def test_each_filter_drops_its_own_cases_and_keeps_the_columns(outputs):
 @pytest.mark.parametrize("number", range(4))
 def test_a_stage_gives_the_same_rows_if_no_table_is_small_enough_to_broadcast(spark, outputs, monkeypatch, number):
     monkeypatch.setattr("riskloom.operators.joins.BROADCAST_BYTES", -1)
-    assert bag(corpus_pipeline.STAGES[number][1](spark, outputs[number], "unused")) == bag(outputs[number + 1])
+    assert_same_rows(corpus_pipeline.STAGES[number][1](spark, outputs[number], "unused"), outputs[number + 1])
 
 
 def test_the_redacted_texts_are_packed(outputs, byte_vocabulary):
