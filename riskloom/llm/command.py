@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.session import build_session
-from riskloom.sources.tables import write_table
+from riskloom.sources.tables import write_new_table
 from riskloom.sources.workspace import scratch_scope
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -19,10 +19,10 @@ def run_command(program: str, queries: Sequence[Query], arguments: Sequence[str]
     for query in queries:
         command = commands.add_parser(query.__name__.replace("_", "-"), help=query.__doc__, description=query.__doc__)
         command.add_argument("--data", required=True, help="the folder that holds documents.parquet")
-        command.add_argument("--output", required=True, help="the folder to store the result in, as Parquet")
+        command.add_argument("--output", required=True, help="a new folder for the result, as Parquet")
         command.set_defaults(query=query)
     options = parser.parse_args(arguments)
 
     spark = build_session(f"{program} {options.query.__name__}")
     with scratch_scope(spark):
-        write_table(options.query(spark, options.data), options.output)
+        write_new_table(options.query(spark, options.data), options.output)

@@ -47,9 +47,10 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
     Otherwise those files fill the executors' disks until a garbage collection happens to find them.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP)
+    was_on = spark.conf.get(SHUFFLE_CLEANUP) == "true"
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        if not was_on:
+            spark.conf.set(SHUFFLE_CLEANUP, "false")
