@@ -33,6 +33,9 @@ NETWORK_STEP, TABLE_STEP = 0.01, 0.05
 MOMENTUM, SMOOTHING = 0.9, 0.999
 CAUTION = 3.0
 
+# A feature that recurs in a text is stronger evidence, but one text cannot make a case on its own.
+MOST_USES_PER_TEXT = 3
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -136,7 +139,8 @@ def _toxic_evidence(batches: list[tuple[Words, np.ndarray]]) -> np.ndarray:
     counts = np.zeros((2, TABLE_ROWS))
     for words, labels in batches:
         for features, label in zip(words.features_by_text(), labels):
-            counts[int(label), features] += 1
+            rows, uses = np.unique(features, return_counts=True)
+            counts[int(label), rows] += np.minimum(uses, MOST_USES_PER_TEXT)
     clean, toxic, total = *counts, counts.sum(axis=0)
     doubt = CAUTION * np.sqrt(toxic * clean / np.maximum(total, 1) + CAUTION**2 / 4)
     least_share = (toxic + CAUTION**2 / 2 - doubt) / (total + CAUTION**2)
