@@ -40,11 +40,15 @@ def check(results, query):
         rows = [tuple(row.values()) for row in results[query].result().to_pylist()]
         assert Counter(row[:width] for row in rows) == Counter(expected.keys())
         for row in rows:
-            assert row[width:] == pytest.approx(tuple(expected[row[:width]]), rel=1e-9, abs=1e-9), row[:width]
+            assert row[width:] == tuple(map(about, expected[row[:width]])), row[:width]
 
     return compare
 
 
+def about(value):
+    return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
+
+
 def grouped(rows, key):
     groups = defaultdict(list)
     for row in rows:
