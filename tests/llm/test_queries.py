@@ -92,12 +92,18 @@ def test_languages_of_held_out_documents(result, data_dir):
     assert np.mean([lang == truth[doc_id] for doc_id, held_out, lang, *_ in found if held_out]) > 0.97
 
 
-def test_toxicity_of_held_out_documents(result, texts, data_dir):
-    truth = {row["doc_id"]: row["toxic"] for row in rows_of(data_dir, "labels")}
+def test_every_document_gets_a_toxicity_score(result, texts):
     found = result(queries.toxicity)
     assert [row[0] for row in found] == list(texts)
+    assert all(0 <= score <= 1 and guess == (score >= 0.5) for _, _, score, guess in found)
+
+
+def test_toxicity_of_held_out_documents(spark, data_root):
+    """Only the largest tables hold out more than a handful of toxic documents."""
+    truth = {row["doc_id"]: row["toxic"] for row in rows_of(f"{data_root}/sf0.1", "labels")}
+    found = queries.toxicity(spark, f"{data_root}/sf0.1").collect()
     cells = Counter((truth[doc_id], guess) for doc_id, held_out, _, guess in found if held_out and doc_id in truth)
-    assert 2 * cells[1, 1] / (2 * cells[1, 1] + cells[0, 1] + cells[1, 0]) > 0.75
+    assert 2 * cells[1, 1] / (2 * cells[1, 1] + cells[0, 1] + cells[1, 0]) > 0.85
 
 
 def test_personal_data(result, texts):
