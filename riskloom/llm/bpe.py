@@ -1,25 +1,29 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces."""
 
+import hashlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.columns import quoted, require_columns
 from riskloom.llm.batches import Batches, Columns, lists, map_batches, offsets_of, portions
-from riskloom.llm.documents import numbered, texts_of
+from riskloom.llm.documents import DIGEST_BYTES, texts_of
 from riskloom.llm.tokenizer import ID_COLUMNS, SharedTokenizer, id_columns, unpack_ids
 from riskloom.llm.word_table import COMMON_BYTES, word_table
 from riskloom.llm.words import code_words, split_words
+from riskloom.sources.tfrecord import wire
 from riskloom.sources.workspace import materialize
 
-# A draft is a few megabytes of documents, with a code in the position of every word.
-DRAFT_SCHEMA = "doc_ids array<long>, n_words array<int>, codes array<binary>, rare_words array<binary>"
+# A draft is a few megabytes of documents, with a code in the position of every word. Drafts are made twice
+# rather than stored: to ask for their rare words, and to take in the answer. The key is a digest of place and question.
+DRAFT_SCHEMA = "key binary, doc_ids array<long>, n_words array<int>, codes array<binary>, rare_words array<binary>"
 
 IDS_AT_ONCE = 1 << 19
 
@@ -34,18 +38,19 @@ def encode(docs: DataFrame, tokenizer_path: str, common_bytes: int = COMMON_BYTE
     texts, tokenizer = texts_of(docs), SharedTokenizer.load(docs.sparkSession, tokenizer_path)
 
     def draft(batches: Batches) -> Iterator[Columns]:
-        return (_draft(batch, common.value) for batch in portions(batches, "text"))
+        for number, batch in enumerate(portions(batches, "text")):
+            yield _draft(batch, common.value, (TaskContext.get().partitionId(), number))
 
     def fill_in(batches: Batches) -> Iterator[Columns]:
-        return (_fill_in(row, common.value) for batch in batches for row in batch.to_struct_array())
+        return (_fill_in(row, common.value, tokenizer) for batch in batches for row in batch.to_struct_array())
 
     with word_table(texts, tokenizer, common_bytes) as table:
         common = table.common
-        drafts = numbered(map_batches(texts, draft, DRAFT_SCHEMA), "drafts")
-        found = drafts.select("row_no", F.posexplode("rare_words").alias("position", "word")).join(table.rare, "word")
+        drafts = map_batches(texts, draft, DRAFT_SCHEMA)
+        found = drafts.select("key", F.posexplode("rare_words").alias("position", "word")).join(table.rare, "word")
         in_position = F.sort_array(F.collect_list(F.struct("position", "id_bytes")))["id_bytes"]
-        answers = materialize(found.groupBy("row_no").agg(in_position.alias("rare_ids")), "rare-ids")
-    return map_batches(drafts.drop("rare_words").join(answers, "row_no", "left"), fill_in, f"doc_id long, {ID_COLUMNS}")
+        answers = materialize(found.groupBy("key").agg(in_position.alias("rare_ids")), "rare-ids")
+    return map_batches(drafts.join(answers, "key", "left"), fill_in, f"doc_id long, {ID_COLUMNS}")
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -77,10 +82,11 @@ def _join_pieces(ids: pa.ListArray, pieces: pa.RecordBatch, separator: bytes) ->
     return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
-def _draft(batch: pa.RecordBatch, common: pa.RecordBatch) -> Columns:
+def _draft(batch: pa.RecordBatch, common: pa.RecordBatch, place: tuple[int, int]) -> Columns:
     words, text_offsets = split_words(batch["text"])
     codes, rare_words = code_words(words, common["word"])
     return {
+        "key": [hashlib.sha256(b"".join([np.int64(place), *wire.flatten(rare_words)])).digest()[:DIGEST_BYTES]],
         "doc_ids": lists(batch["doc_id"], [0, len(batch)]),
         "n_words": [np.diff(text_offsets)],
         "codes": [_compress(codes)],
@@ -88,8 +94,10 @@ def _draft(batch: pa.RecordBatch, common: pa.RecordBatch) -> Columns:
     }
 
 
-def _fill_in(draft: pa.StructScalar, common: pa.RecordBatch) -> Columns:
-    by_code = pa.concat_arrays([common["id_bytes"], draft["rare_ids"].values or pa.array([], pa.binary())])
+def _fill_in(draft: pa.StructScalar, common: pa.RecordBatch, tokenizer: SharedTokenizer) -> Columns:
+    """A draft finds no answer if its rows came in another order this time, and then encodes its rare words itself."""
+    rare_ids = draft["rare_ids"].values or tokenizer.encode_words(draft["rare_words"].values)
+    by_code = pa.concat_arrays([common["id_bytes"], rare_ids])
     ids, word_offsets = unpack_ids(by_code.take(_expand(draft["codes"].as_py())))
     offsets = word_offsets[offsets_of(draft["n_words"].values.to_numpy())]
     return {"doc_id": draft["doc_ids"].values, **id_columns(ids, offsets)}

@@ -18,7 +18,7 @@ from riskloom.llm.tokenizer import SharedTokenizer, unpack_ids
 from riskloom.llm.word_table import word_table
 from riskloom.llm.words import split_words
 from tests.comparing import bag, plan_of
-from tests.llm.corpus import AWKWARD_TEXTS, ODD_ROWS, prose
+from tests.llm.corpus import AWKWARD_TEXTS, ODD_ROWS, prose, rows
 
 FRAGMENTS = [*"aZ9é .,!'\n\t\xa0 　\x85́क़İΣ中😀\U0001e290<", "'s", "  ", "<|endoftext|>", "word"]
 
@@ -71,6 +71,13 @@ def test_odd_rows_are_encoded_and_decoded_as_the_library_does(odd_documents, voc
     assert bag(found) == expected
 
 
+def test_rows_that_are_batched_differently_the_second_time_get_the_same_ids(documents, byte_vocabulary, configure):
+    texts = {number: prose(number, 50) for number in range(20)}
+    encoded = bpe.encode(documents(rows(texts.items())), byte_vocabulary.path, common_bytes=500)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    assert dict(encoded.drop("id_bytes").collect()) == {key: byte_vocabulary.ids(text) for key, text in texts.items()}
+
+
 def test_any_ids_are_decoded_as_the_library_does_without_a_shuffle(table, vocabulary):
     rng = random.Random(0)
     lists = [None, [], [10**6], [127, 10**6, 102], *(rng.choices(range(50_257), k=n) for n in (5, 300_000, 9, 20_000))]
