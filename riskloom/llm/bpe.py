@@ -2,13 +2,14 @@
 
 import hashlib
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,21 +29,47 @@ DRAFT_SCHEMA = "key binary, doc_ids array<long>, n_words array<int>, codes array
 IDS_AT_ONCE = 1 << 19
 
 
-def encode(docs: DataFrame, tokenizer_path: str, common_bytes: int = COMMON_BYTES) -> DataFrame:
+@dataclass(frozen=True)
+class PieceTable:
+    """The broadcast table from ``id`` to ``piece``, whose size the vocabulary fixes, and what goes between pieces."""
+
+    rows: Broadcast
+    separator: bytes
+
+    @classmethod
+    def of(cls, spark: SparkSession, tokenizer: SharedTokenizer) -> "PieceTable":
+        """Byte-level pieces follow each other directly, and other pieces with a space."""
+        rows = pa.record_batch(list(zip(*tokenizer.pieces().items())), ["id", "piece"])
+        return cls(spark.sparkContext.broadcast(rows), b"" if tokenizer.is_byte_level else b" ")
+
+    def join(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids. Pieces that do not add up to whole characters leave replacement marks."""
+        matched = self.rows.value["piece"].take(pc.index_in(ids.flatten(), self.rows.value["id"]))
+        offsets = offsets_of(np.asarray(matched.is_valid()))[offsets_of(ids.value_lengths().to_numpy())]
+        joined = pc.binary_join(lists(matched.drop_null(), offsets), self.separator)
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
+
+def encode(docs: DataFrame, tokenizer_path: str, common_bytes: int = COMMON_BYTES, decoded: bool = False) -> DataFrame:
     """Per row: ``doc_id``, and the tokenizer's ``ids`` and ``id_bytes`` for its whole text; none for a null text.
 
     Tasks split the words, and each distinct one is encoded once. The ids of common words are broadcast. Those of
     rare words are joined by word and sent back to their positions. A draft asks for a word only once, so no word
     or group of copies can overload that join. ``common_bytes`` changes no result.
+
+    With ``decoded``, the same tasks add the ``text`` of :func:`decode`, which saves a second set of Python workers.
     """
     texts, tokenizer = texts_of(docs), SharedTokenizer.load(docs.sparkSession, tokenizer_path)
+    pieces = PieceTable.of(docs.sparkSession, tokenizer) if decoded else None
 
     def draft(batches: Batches) -> Iterator[Columns]:
         for number, batch in enumerate(portions(batches, "text")):
             yield _draft(batch, common.value, (TaskContext.get().partitionId(), number))
 
     def fill_in(batches: Batches) -> Iterator[Columns]:
-        return (_fill_in(row, common.value, tokenizer) for batch in batches for row in batch.to_struct_array())
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            columns = _fill_in(row, common.value, tokenizer)
+            yield columns | ({"text": pieces.join(columns["ids"])} if pieces else {})
 
     with word_table(texts, tokenizer, common_bytes) as table:
         common = table.common
@@ -50,7 +77,8 @@ def encode(docs: DataFrame, tokenizer_path: str, common_bytes: int = COMMON_BYTE
         found = drafts.select("key", F.posexplode("rare_words").alias("position", "word")).join(table.rare, "word")
         in_position = F.sort_array(F.collect_list(F.struct("position", "id_bytes")))["id_bytes"]
         answers = materialize(found.groupBy("key").agg(in_position.alias("rare_ids")), "rare-ids")
-    return map_batches(drafts.join(answers, "key", "left"), fill_in, f"doc_id long, {ID_COLUMNS}")
+    schema = f"doc_id long, {ID_COLUMNS}" + (", text string" if decoded else "")
+    return map_batches(drafts.join(answers, "key", "left"), fill_in, schema)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -60,28 +88,17 @@ def decode(encoded: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_
     Every task joins its ids to a broadcast table of pieces, so they keep their order and nothing is shuffled.
     """
     require_columns(encoded, [*keep, "ids"])
-    tokenizer = SharedTokenizer.load(encoded.sparkSession, tokenizer_path)
-    by_id = pa.record_batch(list(zip(*tokenizer.pieces().items())), ["id", "piece"])
-    pieces = encoded.sparkSession.sparkContext.broadcast(by_id)
-    separator = b"" if tokenizer.is_byte_level else b" "
+    pieces = PieceTable.of(encoded.sparkSession, SharedTokenizer.load(encoded.sparkSession, tokenizer_path))
 
     def spell(batches: Batches) -> Iterator[Columns]:
         for batch in portions(batches, "n_ids", IDS_AT_ONCE):
-            yield {"kept": batch["kept"], "text": _join_pieces(batch["ids"], pieces.value, separator)}
+            yield {"kept": batch["kept"], "text": pieces.join(batch["ids"])}
 
     rows = encoded.select(F.struct(*map(quoted, keep)).alias("kept"), F.coalesce("ids", F.array()).alias("ids"))
     schema = StructType([rows.schema["kept"]]).add("text", "string")
     return map_batches(rows.withColumn("n_ids", F.size("ids")), spell, schema).select("kept.*", "text")
 
 
-def _join_pieces(ids: pa.ListArray, pieces: pa.RecordBatch, separator: bytes) -> pa.Array:
-    """The text of each list of ids. Pieces that do not add up to whole characters leave replacement marks."""
-    matched = pieces["piece"].take(pc.index_in(ids.flatten(), pieces["id"]))
-    offsets = offsets_of(np.asarray(matched.is_valid()))[offsets_of(ids.value_lengths().to_numpy())]
-    joined = pc.binary_join(lists(matched.drop_null(), offsets), separator)
-    return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
-
-
 def _draft(batch: pa.RecordBatch, common: pa.RecordBatch, place: tuple[int, int]) -> Columns:
     words, text_offsets = split_words(batch["text"])
     codes, rare_words = code_words(words, common["word"])

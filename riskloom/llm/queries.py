@@ -60,11 +60,9 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, digests of its word-level BPE ids and of the text that those decode to."""
-    vocabulary = tokenizer_file(WORD_VOCABULARY)
-    digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2("id_bytes", 256)}
-    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary).withColumns(digests)
-    decoded = bpe.decode(encoded, vocabulary, keep=["doc_id", *digests])
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    encoded = bpe.encode(read_documents(spark, data_dir), tokenizer_file(WORD_VOCABULARY), decoded=True)
+    digests = [F.sha2("id_bytes", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")]
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), *digests)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

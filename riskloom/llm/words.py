@@ -9,6 +9,7 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from riskloom.sources.tfrecord import wire
 
@@ -55,5 +56,11 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def code_words(words: pa.Array, known: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """A code for each word, and the distinct new words. Codes count the ``known`` words, and then the new ones."""
-    coded = pa.concat_arrays([known, words]).dictionary_encode()
-    return coded.indices.to_numpy()[len(known) :], coded.dictionary[len(known) :]
+    coded = words.dictionary_encode()
+    # There are far fewer distinct words than known ones, so they are the side of this join that is hashed.
+    places = pc.index_in(known, coded.dictionary)
+    codes = np.full(len(coded.dictionary), -1, np.int32)
+    codes[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+    new = np.flatnonzero(codes < 0)
+    codes[new] = len(known) + np.arange(len(new))
+    return codes.take(coded.indices.to_numpy()), coded.dictionary.take(new)
