@@ -17,19 +17,33 @@ Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, pa.Array | np.ndarray | list]
 
 PORTION_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Unless its owner has chosen otherwise, have the session send Python a portion at a time instead of 64 MB."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, PORTION_BYTES)
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for ``work`` that yields its columns by name, in any type that converts to ``schema``."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     types = to_arrow_schema(struct)
-    return rows.mapInArrow(lambda batches: (pa.record_batch(each, schema=types) for each in work(batches)), struct)
+
+    def run(batches: Batches) -> Batches:
+        yield from (pa.record_batch(columns, schema=types) for columns in work(batches))
+        # Workers are reused, and would otherwise hold the most memory that any of their tasks has needed.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, struct)
 
 
 def per_text(spark: SparkSession, compute: Callable[[bytes], object], result_type: str, text: Column) -> Column:
     """The column that ``compute`` makes of the UTF-8 bytes of each text. Texts travel in Arrow batches."""
-    ship_library(spark)
+    _prepare(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from riskloom.columns import quoted, require_columns
 from riskloom.llm.batches import Batches, Columns, lists, map_batches, offsets_of, portions
 from riskloom.llm.documents import DIGEST_BYTES, texts_of
-from riskloom.llm.tokenizer import ID_COLUMNS, SharedTokenizer, id_columns, unpack_ids
+from riskloom.llm.tokenizer import ID_COLUMNS, ID_TYPE, SharedTokenizer, id_columns, unpack_ids
 from riskloom.llm.word_table import COMMON_BYTES, word_table
 from riskloom.llm.words import code_words, split_words
 from riskloom.sources.tfrecord import wire
@@ -26,7 +26,7 @@ from riskloom.sources.workspace import materialize
 # rather than stored: to ask for their rare words, and to take in the answer. The key is a digest of place and question.
 DRAFT_SCHEMA = "key binary, doc_ids array<long>, n_words array<int>, codes array<binary>, rare_words array<binary>"
 
-IDS_AT_ONCE = 1 << 19
+IDS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -67,9 +67,9 @@ def encode(docs: DataFrame, tokenizer_path: str, common_bytes: int = COMMON_BYTE
             yield _draft(batch, common.value, (TaskContext.get().partitionId(), number))
 
     def fill_in(batches: Batches) -> Iterator[Columns]:
-        for row in (row for batch in batches for row in batch.to_struct_array()):
-            columns = _fill_in(row, common.value, tokenizer)
-            yield columns | ({"text": pieces.join(columns["ids"])} if pieces else {})
+        filled = (_fill_in(row, common.value, tokenizer) for batch in batches for row in batch.to_struct_array())
+        for batch in portions(filled, "id_bytes", IDS_AT_ONCE * ID_TYPE.itemsize):
+            yield dict(zip(batch.column_names, batch.columns)) | ({"text": pieces.join(batch["ids"])} if pieces else {})
 
     with word_table(texts, tokenizer, common_bytes) as table:
         common = table.common
@@ -111,13 +111,13 @@ def _draft(batch: pa.RecordBatch, common: pa.RecordBatch, place: tuple[int, int]
     }
 
 
-def _fill_in(draft: pa.StructScalar, common: pa.RecordBatch, tokenizer: SharedTokenizer) -> Columns:
+def _fill_in(draft: pa.StructScalar, common: pa.RecordBatch, tokenizer: SharedTokenizer) -> pa.RecordBatch:
     """A draft finds no answer if its rows came in another order this time, and then encodes its rare words itself."""
     rare_ids = draft["rare_ids"].values or tokenizer.encode_words(draft["rare_words"].values)
     by_code = pa.concat_arrays([common["id_bytes"], rare_ids])
     ids, word_offsets = unpack_ids(by_code.take(_expand(draft["codes"].as_py())))
     offsets = word_offsets[offsets_of(draft["n_words"].values.to_numpy())]
-    return {"doc_id": draft["doc_ids"].values, **id_columns(ids, offsets)}
+    return pa.record_batch({"doc_id": draft["doc_ids"].values, **id_columns(ids, offsets)})
 
 
 def _compress(codes: np.ndarray) -> list[bytes]:
