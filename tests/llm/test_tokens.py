@@ -17,6 +17,7 @@ from riskloom.llm.token_counts import count_tokens
 from riskloom.llm.tokenizer import SharedTokenizer, unpack_ids
 from riskloom.llm.word_table import word_table
 from riskloom.llm.words import split_words
+from riskloom.sources.workspace import materialize
 from tests.comparing import bag, plan_of
 from tests.llm.corpus import AWKWARD_TEXTS, ODD_ROWS, prose, rows
 
@@ -71,6 +72,14 @@ def test_odd_rows_are_encoded_and_decoded_as_the_library_does(odd_documents, voc
     assert bag(found) == expected
 
 
+def test_all_ids_of_a_stored_table_come_from_the_word_table(documents, byte_vocabulary, monkeypatch):
+    """The last step is denied its tokenizer. In a worker, the lambda calls the function as it was."""
+    monkeypatch.setattr(bpe, "_fill_in", lambda draft, common, _: bpe._fill_in(draft, common, tokenizer=None))
+    texts = {number: prose(number, 50) for number in range(20)}
+    encoded = bpe.encode(materialize(documents(rows(texts.items())), "texts"), byte_vocabulary.path, common_bytes=500)
+    assert dict(encoded.drop("id_bytes").collect()) == {key: byte_vocabulary.ids(text) for key, text in texts.items()}
+
+
 def test_rows_that_are_batched_differently_the_second_time_get_the_same_ids(documents, byte_vocabulary, configure):
     texts = {number: prose(number, 50) for number in range(20)}
     encoded = bpe.encode(documents(rows(texts.items())), byte_vocabulary.path, common_bytes=500)
