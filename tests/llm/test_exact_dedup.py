@@ -9,7 +9,7 @@ from tests.comparing import bag
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, prose, rows
 
-VERDICT = ("doc_id", "keep_id", "group_size", "kept")
+OUTCOME = ("doc_id", "keep_id", "group_size", "kept")
 
 
 def expected(some_rows):
@@ -19,13 +19,13 @@ def expected(some_rows):
 def test_odd_rows_ties_and_long_texts_that_differ_in_one_character(documents):
     long = prose("long", 60_000)
     more = rows([(100, long[:-1] + "!"), (101, long.replace(" ", "  ")), (103, "a b"), (102, "a\nb"), (104, "a\xa0b")])
-    assert bag(find_copies(documents(ODD_ROWS + more), 20_000), *VERDICT) == expected(ODD_ROWS + more)
+    assert bag(find_copies(documents(ODD_ROWS + more), 20_000), *OUTCOME) == expected(ODD_ROWS + more)
 
 
 def test_names_tell_texts_apart_even_if_all_hashes_collide(documents, monkeypatch):
     monkeypatch.setattr(exact_dedup.F, "xxhash64", lambda *_: F.lit(7).cast("long"))
     texts = ["abcd", "cdab", "abcdab", "ab cd ab", "abcdabcd", "abcda", "ab", "a", "", "😀😀😀", "😀 😀😀", "abcdabcdab"]
-    assert bag(find_copies(documents(rows(enumerate(texts))), 2), *VERDICT) == expected(rows(enumerate(texts)))
+    assert bag(find_copies(documents(rows(enumerate(texts))), 2), *OUTCOME) == expected(rows(enumerate(texts)))
 
 
 def test_a_block_in_half_of_all_rows_is_sorted_in_several_cells_and_gets_one_name(spark, monkeypatch):
