@@ -46,6 +46,7 @@ FEATURES = tuple(FEATURE_TYPES)
 
 # The score columns of loan_scores. The first two are an earlier model's probabilities of the two labels.
 SCORES = ("old_prob", "old_prob2", "bureau_score", "vendor_score", "rule_score")
+HIGH_IS_SAFE = ("bureau_score",)
 
 # Output columns for the rates of the two labels.
 LABEL_RATES = {"mean": "label", "mean2": "label2"}

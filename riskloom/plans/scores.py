@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from riskloom.columns import LABELS, SPLIT, TEST
 from riskloom.functions.labels import in_a_split, month
 from riskloom.functions.literals import name_at
+from riskloom.jobs import calibration
 from riskloom.operators import classification, probability_metrics, rolling, score_reports, separation
 from riskloom.operators.merges import before_any_report, merge_labels
 from riskloom.operators.reshape import stack_values
-from riskloom.plans.lender import LABEL_RATES, SCORES, label_reports, scored_loans
-from riskloom.sources.workspace import materialize
+from riskloom.plans.lender import HIGH_IS_SAFE, LABEL_RATES, SCORES, label_reports, scored_loans
+from riskloom.sources.workspace import materialize, new_folder
 
 DIMENSIONS = (SPLIT, "biz_date", "channel", "product")
 
@@ -143,3 +144,9 @@ def auc_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     values = stack_values(loans, SCORES, ["product", "label"])
     errors = separation.auc_standard_errors(values, ["product", "pos"], "label")
     return errors.select("product", name_at(SCORES).alias("score"), "n_bad", "n_good", "auc", "std_error")
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loan's scores as default probabilities, by order-keeping maps that are fitted on the training split."""
+    output = new_folder(spark, "calibration")
+    return calibration.calibrate_scores(scored_loans(spark, data_dir), SCORES, output, HIGH_IS_SAFE)
