@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.columns import ROW_COLUMNS, SPLIT, TRAIN, VALIDATION, VECTORS, quoted
+from riskloom.columns import LABELS, ROW_COLUMNS, SPLIT, TRAIN, VALIDATION, VECTORS, quoted, require_columns
 from riskloom.operators.feature_config import (
     MOMENTS,
     FeatureConfig,
@@ -15,6 +15,7 @@ from riskloom.operators.feature_config import (
     load_config,
     save_config,
 )
+from riskloom.operators.feature_selection import CORRELATION_LIMIT, KEPT, select_features
 from riskloom.operators.feature_vectors import feature_vectors, pack_vectors
 from riskloom.operators.quantiles import approximate_edges
 from riskloom.operators.validation import check_feature_table, count_failures, failing_rows
@@ -38,6 +39,25 @@ def validate_features(table: DataFrame, features: Sequence[str], output: str) ->
     return count_failures(quarantined).withColumn("total_rows", F.lit(table.count()).cast("long"))
 
 
+def choose_features(
+    table: DataFrame, candidates: Sequence[str], output: str, label: str = LABELS[0], limit: float = CORRELATION_LIMIT
+) -> DataFrame:
+    """Judge the candidates on the training split, store the kept ones in ``output/features``, and return all verdicts.
+
+    :func:`load_feature_list` reads that list for :func:`prepare_training_sets`.
+    """
+    require_columns(table, [SPLIT])
+    verdicts = select_features(example_set(table, TRAIN), candidates, label, limit)
+    kept = verdicts.where(F.col("status") == KEPT).select("pos", "feature")
+    write_table(kept.coalesce(1).sortWithinPartitions("pos"), f"{output}/features")
+    return verdicts
+
+
+def load_feature_list(spark: SparkSession, path: str) -> list[str]:
+    """The features that :func:`choose_features` stored at ``path``, in the order of the candidates."""
+    return [feature for _, feature in sorted(spark.read.parquet(path).select("pos", "feature").collect())]
+
+
 def fit_and_save_config(table: DataFrame, features: Sequence[str], output: str) -> FeatureConfig:
     """Fit on ``table``, store the config in ``output/config`` and return it as a later job will read it."""
     save_config(table.sparkSession, fit_config(table, features), f"{output}/config")

@@ -114,6 +114,25 @@ def roc_curve(values: DataFrame, by: Sequence[str], label: str) -> DataFrame:
     ).withColumns({"tpr": F.try_divide("tp", "n_bad"), "fpr": F.try_divide("fp", "n_good")})
 
 
+def pair_counts(values: DataFrame, by: Sequence[str], label: str) -> DataFrame:
+    """Per group with a value, the integers behind its ROC area, which is ``half_wins / (2 * n_bad * n_good)``.
+
+    Unlike rounded areas they tell a tie from a tiny lead. ``least`` and ``greatest`` cover unlabelled rows too.
+    """
+    tallies = tally(values.dropna(subset=["value"]), by, [outcome(label)])
+    return (
+        running_totals(tallies, by, ["value"], ["bad0", "good0"])
+        .groupBy(*by)
+        .agg(
+            F.sum("bad0").alias("n_bad"),
+            F.sum("good0").alias("n_good"),
+            F.expr("sum(bad0 * CAST(2 * good0_through - good0 AS decimal(18))) AS half_wins"),
+            F.min("value").alias("least"),
+            F.max("value").alias("greatest"),
+        )
+    )
+
+
 def auc_standard_errors(values: DataFrame, by: Sequence[str], label: str, min_class_rows: int = 20) -> DataFrame:
     """Per group: ``n_bad``, ``n_good``, the folded ``auc`` and its ``std_error`` (DeLong et al., 1988).
 

@@ -102,6 +102,11 @@ def feature_auc_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.selectExpr("score AS feature", SPLIT, "target", "n_rows", "auc", "ks")
 
 
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose and save the features to model with, and show why each of the others is unusable or redundant."""
+    return prepare.choose_features(applications(spark, data_dir), FEATURES, new_folder(spark, "selection"))
+
+
 def bin_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How both label rates move across every feature's bins, per split."""
     rows = applications(spark, data_dir)
