@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.columns import KEYS, ROW_COLUMNS, SPLIT, TRAIN, VECTORS
-from riskloom.jobs import deliveries, prepare
+from riskloom.jobs import deliveries, prepare, staging
 from riskloom.operators import sampling, validation
 from riskloom.operators.feature_vectors import with_unpacked_vectors
 from riskloom.operators.reshape import stack_vectors
 from riskloom.plans.lender import FEATURES, PARTNER_WIDTH, applications, packed_examples, record_files, table
 from riskloom.sources.shards import example_set
 from riskloom.sources.tables import write_table
-from riskloom.sources.workspace import new_folder
+from riskloom.sources.workspace import mounted_folder, new_folder
 
 
 def prepare_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +75,9 @@ def reshard_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     written = deliveries.reshard_records(record_files(spark, data_dir), PARTNER_WIDTH, new_folder(spark, "shards"))
     digests = written.selectExpr("folder", "sha2(message, 256) AS digest", "bigint(length(message)) AS n_bytes")
     return digests.groupBy("folder", "digest", "n_bytes").agg(F.count("*").alias("copies"))
+
+
+def stage_record_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass the partner's shards through a mounted store to a trainer's folder, and list what arrived by digest."""
+    with mounted_folder(spark, "store") as store:
+        return staging.stage_records(record_files(spark, data_dir), store, new_folder(spark, "trainer"))

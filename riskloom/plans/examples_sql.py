@@ -21,3 +21,7 @@ SCORING_EXAMPLES = f"SELECT uid, biz_date, {_BY_POSITION} FROM {CHECKED_EXAMPLES
 EXPORT_SHARDS = f"""
 SELECT folder, {ROW_COLUMNS}, {_BY_POSITION}
 FROM (SELECT *, {EXAMPLE_SETS} AS folder FROM {CHECKED_EXAMPLES} WHERE scorable)"""
+
+STAGE_RECORD_FOLDERS = """
+SELECT path, octet_length(content) AS n_bytes, sha256(content) AS digest
+FROM record_files WHERE regexp_full_match(path, '(train|testA|dataset)/part[A-Za-z0-9._-]*')"""

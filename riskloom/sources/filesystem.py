@@ -10,10 +10,15 @@ from pyspark.sql import SparkSession
 SUCCESS = "_SUCCESS"
 
 
+def hadoop_settings(spark: SparkSession) -> JavaObject:
+    """The settings that Spark's own readers and writers use: the cluster's, and those set on this session."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(hadoop_settings(spark)), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -22,6 +27,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """Like :func:`qualified`, but an address in a mount table gives way to the place that it stands for."""
+    system, location = hadoop_path(spark, path)
+    location, unmade = system.makeQualified(location), []
+    if system.getChildFileSystems() is None or location.toUri().getScheme() == "file":
+        return location.toString()
+    while not (location.isRoot() or system.exists(location)):
+        location, unmade = location.getParent(), [location.getName(), *unmade]
+    target = system.resolvePath(location)
+    if target.toUri().getScheme() == "viewfs":
+        raise FileNotFoundError(f"no mount covers {path}")
+    return "/".join([target.toString().rstrip("/"), *unmade])
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = hadoop_path(spark, path)
@@ -49,7 +68,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def row_groups(spark: SparkSession, file: str) -> int:
     """How many row groups a Parquet file has, which is how many tasks can share the reading of it."""
-    parquet, configuration = spark._jvm.org.apache.parquet.hadoop, spark._jsc.hadoopConfiguration()
+    parquet, configuration = spark._jvm.org.apache.parquet.hadoop, hadoop_settings(spark)
     source = parquet.util.HadoopInputFile.fromPath(hadoop_path(spark, file)[1], configuration)
     with closing(parquet.ParquetFileReader.open(source)) as reader:
         return reader.getRowGroups().size()

@@ -1,13 +1,17 @@
 """Record folders on shared storage. Tasks have no Hadoop client, so these go through Arrow's file systems."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from urllib.parse import quote, urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyarrow import NativeFile, fs
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from riskloom.sources.filesystem import qualified
+from riskloom.sources.filesystem import resolved
 
 # A folder written here has a status file. It says "complete", and how many shards count, only while those belong
 # together. It says "retired" once a later delivery to the same place has left the folder out.
@@ -55,6 +59,19 @@ class Folder:
         with self.system.open_output_stream(f"{self.path}/{name}", compression=None) as stream:
             stream.write(content)
 
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[NativeFile]:
+        """A stream to a hidden file, which takes the place of ``name`` only once it is whole."""
+        hidden = f"{self.path}/_{uuid.uuid4().hex}"
+        try:
+            with self.system.open_output_stream(hidden, compression=None) as stream:
+                yield stream
+            self.system.move(hidden, f"{self.path}/{name}")
+        except BaseException:
+            with suppress(OSError):
+                self.system.delete_file(hidden)
+            raise
+
     def open(self, name: str) -> NativeFile:
         """A stream of the file's bytes."""
         return self.system.open_input_stream(f"{self.path}/{name}", compression=None)
@@ -65,16 +82,25 @@ class Folder:
             state, _, count = stream.read().strip().partition(b" ")
         return state, int(count) if count else None
 
-    def set_status(self, state: bytes, shards: int = 0) -> None:
-        """Say what state the folder is in, and how many of its shards hold the current records."""
-        self.write(STATUS_FILE, b"%s %d\n" % (state, shards))
+    def set_status(self, state: bytes, shards: int | None = 0) -> None:
+        """Say what state the folder is in, and how many of its shards hold the current records; None for all."""
+        self.write(STATUS_FILE, b"%s\n" % state if shards is None else b"%s %d\n" % (state, shards))
 
 
 def locate(spark: SparkSession, path: str) -> Folder:
-    """The folder that Spark means by ``path``, opened with the session's ``spark.hadoop`` settings."""
-    prefix, settings = "spark.hadoop.", spark.sparkContext.getConf().getAll()
+    """The folder that Spark means by ``path``, found and opened with the session's storage settings.
+
+    Those are the ``spark.hadoop`` settings that it started with, and any ``fs`` and ``dfs`` settings given since.
+    """
+    prefix, settings = "spark.hadoop.", spark.conf.getAll.items()
     hadoop = {key.removeprefix(prefix): value for key, value in settings if key.startswith(prefix)}
-    return open_folder(qualified(spark, path), hadoop)
+    hadoop |= {key: value for key, value in settings if key.startswith(("fs.", "dfs."))}
+    try:
+        return open_folder(resolved(spark, path), hadoop)
+    except Py4JJavaError as error:
+        raise UnreachableStore(f"cannot reach {path}: {error.java_exception.getMessage()}") from error
+    except (OSError, PySparkException) as error:
+        raise UnreachableStore(f"cannot reach {path}: {error}") from error
 
 
 def open_folder(uri: str, hadoop: Mapping[str, str]) -> Folder:
@@ -85,7 +111,7 @@ def open_folder(uri: str, hadoop: Mapping[str, str]) -> Folder:
     authority, _, inner = rest.removeprefix("//").partition("/")
     if scheme in ("s3", "s3a", "s3n"):
         return Folder(fs.S3FileSystem(**_s3_options(authority, hadoop)), f"{authority}/{inner}")
-    if scheme in ("hdfs", "viewfs"):
+    if scheme == "hdfs":
         host, port = f"{scheme}://{authority.partition(':')[0]}", urlsplit(uri).port or 0
         return Folder(fs.HadoopFileSystem(host, port, extra_conf=dict(hadoop)), f"/{inner}")
     if scheme not in OTHER_STORES:

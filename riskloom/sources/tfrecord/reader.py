@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 from operator import or_
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +112,13 @@ class RecordFiles:
         return self.frames(columns).where(F.when(state.isin(SOUND, COMPLETE), state == SOUND).otherwise(failure))
 
 
+def open_each(files: pa.RecordBatch, root: Folder | None) -> Iterator[tuple[str, BinaryIO]]:
+    """The path and a stream of each row of :attr:`RecordFiles.files`. A stream is closed when the next is opened."""
+    for index, path in enumerate(files["path"].to_pylist()):
+        with root.open(path) if root else io.BytesIO(files["content"][index].as_py()) as stream:
+            yield path, stream
+
+
 def _without_superseded(root: Folder, sizes: dict[str, int]) -> dict[str, int]:
     """Leave out the shards that a folder's status no longer counts, and fail on an unfinished folder."""
     counts = {}
@@ -131,14 +139,13 @@ def _cut(files: Iterator[pa.RecordBatch], root: Folder | None, schema: pa.Schema
     """The blocks of the files. A file in a folder is streamed, so it may be larger than a task's memory."""
     waiting, n_bytes = [], 0
     for batch in files:
-        for index, path in enumerate(batch["path"].to_pylist()):
-            with root.open(path) if root else io.BytesIO(batch["content"][index].as_py()) as stream:
-                for block in cut_blocks(stream, BLOCK_BYTES):
-                    waiting.append({"path": path, **block._asdict()})
-                    n_bytes += len(path) + len(block.content)
-                    if n_bytes >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(waiting, schema)
-                        waiting, n_bytes = [], 0
+        for path, stream in open_each(batch, root):
+            for block in cut_blocks(stream, BLOCK_BYTES):
+                waiting.append({"path": path, **block._asdict()})
+                n_bytes += len(path) + len(block.content)
+                if n_bytes >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(waiting, schema)
+                    waiting, n_bytes = [], 0
     if waiting:
         yield pa.RecordBatch.from_pylist(waiting, schema)
 

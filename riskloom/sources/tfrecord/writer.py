@@ -4,9 +4,7 @@ A task writes under a hidden name and renames the file when it is whole, so a re
 shard instead of doubling it. The folder's status says "complete" only after every task has finished.
 """
 
-import contextlib
 import re
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby, pairwise
@@ -80,7 +78,9 @@ def _write(placed: DataFrame, root: str, shards: Mapping[str, int], encode: Enco
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (folder, shard), runs in groupby(_runs(batches), itemgetter(0)):
-            _write_shard(base.child(folder), shard_name(shard), (encode(rows) for _, rows in runs))
+            with base.child(folder).replacing(shard_name(shard)) as stream:
+                for _, rows in runs:
+                    stream.write(join_frames(encode(rows)))
             yield pa.record_batch({"folder": [folder], "shard": [shard]})
 
     def finish(name: str) -> None:
@@ -119,16 +119,3 @@ def _begin(folder: Folder) -> set[str]:
         raise FileExistsError(f"{folder.path} holds shards that this library did not write")
     folder.set_status(WRITING)
     return earlier
-
-
-def _write_shard(folder: Folder, name: str, batches: Iterable[pa.Array]) -> None:
-    hidden = f"{folder.path}/_{name}.{uuid.uuid4().hex}"
-    try:
-        with folder.system.open_output_stream(hidden, compression=None) as stream:
-            for messages in batches:
-                stream.write(join_frames(messages))
-        folder.system.move(hidden, f"{folder.path}/{name}")
-    except BaseException:
-        with contextlib.suppress(OSError):
-            folder.system.delete_file(hidden)
-        raise

@@ -44,6 +44,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/riskloom/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def mounted_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new working folder under a mount name, which is among this session's storage settings until leaving."""
+    system, location = filesystem.hadoop_path(spark, filesystem.resolved(spark, new_folder(spark, purpose)))
+    system.mkdirs(location)
+    setting = f"fs.viewfs.mounttable.{location.getName()}.link./{purpose}"
+    spark.conf.set(setting, location.toUri().toString())
+    try:
+        yield f"viewfs://{location.getName()}/{purpose}"
+    finally:
+        spark.conf.unset(setting)
+
+
 def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a working folder. Later reads start there, also after executors are lost."""
     folder = new_folder(df.sparkSession, purpose)
