@@ -13,17 +13,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import SPLIT, SchemaError
-from riskloom.jobs import app_risk, deliveries, loan_models, network, updates
+from riskloom.jobs import app_risk, calibration, deliveries, loan_models, network, staging, updates
 from riskloom.jobs.app_lists import AppListStore
-from riskloom.jobs.prepare import prepare_training_sets, validate_features
+from riskloom.jobs.prepare import choose_features, load_feature_list, prepare_training_sets, validate_features
 from riskloom.models.network.training import Training, trained_weights
 from riskloom.models.network.weights import WeightsError, load_weights
 from riskloom.operators.feature_config import load_config
+from riskloom.operators.feature_selection import CORRELATION_LIMIT
 from riskloom.operators.score_reports import auc_ks_report
 from riskloom.plans.catalog import ready_made_queries
 from riskloom.session import build_session
 from riskloom.sources.shards import UnfinishedFolder
 from riskloom.sources.tables import create_table_as, is_location, read_table, write_table
+from riskloom.sources.tfrecord.folders import UnreachableStore
 from riskloom.sources.tfrecord.reader import RecordFiles
 from riskloom.sources.versioned import MonthlyTable
 from riskloom.sources.workspace import scratch_scope
@@ -37,7 +39,9 @@ ROWS_SHOWN = 40
 OPTION_KINDS = {
     int: {"type": int},
     int | None: {"type": int},
+    float: {"type": float},
     list[str]: {"nargs": "+"},
+    Sequence[str]: {"nargs": "+"},
     bool: {"action": "store_true"},
 }
 
@@ -52,6 +56,7 @@ MISTAKES = (
     SchemaError,
     WeightsError,
     UnfinishedFolder,
+    UnreachableStore,
     FileExistsError,
     FileNotFoundError,
     AnalysisException,
@@ -72,15 +77,49 @@ def report(
     return _stored(auc_ks_report(read_table(spark, table), scores, label, group), output).orderBy("group")
 
 
+def calibrate(
+    spark: SparkSession,
+    table: str,
+    scores: list[str],
+    output: str,
+    high_is_safe: Sequence[str] = (),
+    label: str = "label",
+    weight: str = "label_wgt",
+) -> DataFrame:
+    """Fit and save order-keeping maps from scores to default probabilities, and apply them to all rows."""
+    return calibration.calibrate_scores(read_table(spark, table), scores, output, high_is_safe, label, weight)
+
+
 def validate(spark: SparkSession, table: str, features: list[str], output: str) -> DataFrame:
     """Count and quarantine the rows of a feature table that training or scoring cannot use."""
     return validate_features(read_table(spark, table), features, output)
 
 
+def select(
+    spark: SparkSession,
+    table: str,
+    features: list[str],
+    output: str,
+    label: str = "label",
+    correlation_limit: float = CORRELATION_LIMIT,
+) -> DataFrame:
+    """Keep the strongest features, drop unusable and redundant ones, and save the list in OUTPUT/features."""
+    return choose_features(read_table(spark, table), features, output, label, correlation_limit).orderBy("pos")
+
+
 def prepare(
-    spark: SparkSession, table: str, features: list[str], output: str, shards: int | None = None, resume: bool = False
+    spark: SparkSession,
+    table: str,
+    output: str,
+    features: Sequence[str] = (),
+    feature_list: str = "",
+    shards: int | None = None,
+    resume: bool = False,
 ) -> None:
     """Turn a feature table into a saved config, model input tables and three record folders."""
+    if bool(features) == bool(feature_list):
+        raise UsageError("give either --features or the --feature-list that select saved")
+    features = features or load_feature_list(spark, feature_list)
     written = prepare_training_sets(read_table(spark, table), features, output, shards, resume)
     print(f"written to {output}: {', '.join(written) or 'nothing; all outputs were complete'}")
 
@@ -96,6 +135,11 @@ def reshard(spark: SparkSession, records: str, width: int, output: str, shards:
     return written.groupBy("folder").count().orderBy("folder")
 
 
+def stage(spark: SparkSession, records: str, store: str, trainer: str) -> DataFrame:
+    """Put the record folders train, testA and dataset on a store, and fetch exact copies to a trainer's folder."""
+    return staging.stage_records(RecordFiles.below(spark, records), store, trainer).orderBy("path")
+
+
 def train(spark: SparkSession, records: str, width: int, output: str, epochs: int = Training.epochs) -> DataFrame:
     """Train the two-label network on the record folders train and testA. A stopped run is resumed."""
     return network.train_from_records(RecordFiles.below(spark, records), width, output, Training(epochs=epochs))
@@ -192,10 +236,13 @@ def query(spark: SparkSession, name: str, data: str, output: str = "") -> DataFr
 
 COMMANDS = (
     report,
+    calibrate,
     validate,
+    select,
     prepare,
     audit,
     reshard,
+    stage,
     train,
     fine_tune,
     score,

@@ -46,6 +46,19 @@ def test_from_a_feature_table_through_record_folders_to_predictions(spark, run,
     assert "val_loss" in run(f"{tuning} --epochs 1")
 
 
+def test_selected_features_are_prepared_and_staged_for_a_trainer(spark, run, loans, output):
+    assert "unusable" in run(f"select --table {loans} --features {FEATURES} --output {output} --correlation-limit 1")
+    run(f"prepare --table {loans} --feature-list {output}/features --output {output}/sets --shards 1")
+    assert len(spark.read.parquet(f"{output}/sets/vectors").first().f) == len(made_up.FEATURES) - 1
+    staged = run(f"stage --records {output}/sets --store {output}/store --trainer {output}/trainer")
+    assert "testA/part-00000.tfrecord" in staged
+
+
+def test_scores_are_calibrated_in_either_direction(spark, run, loans, output):
+    assert "prob" in run(f"calibrate --table {loans} --scores debt outside --high-is-safe outside --output {output}")
+    assert spark.read.parquet(f"{output}/probabilities").count() == 2 * spark.read.parquet(loans).count()
+
+
 def test_a_trained_network_is_reported_on_and_serves_the_same_scores(spark, run, loans, feed, output):
     assert "testB" in run(f"train-and-score --table {loans} --features {FEATURES} --output {output} --epochs 1")
     assert "prob2_auc" in run(f"report --table {output}/predictions --scores prob prob2 --output {output}/by-split")
