@@ -11,7 +11,6 @@ A dataset is a folder with two parts:
     the number of ids in all earlier frames. It is written last, so a dataset that has it is whole.
 """
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -66,8 +65,8 @@ def write_token_records(
     def write_shards(batches: Batches) -> Iterator[Columns]:
         encoder = TextEncoder(tokenizer)
         for shard, runs in shard_runs(batches):
-            hidden, n_written = f"{records.path}/_{uuid.uuid4().hex}", 0
-            with records.system.open_output_stream(hidden, compression=None) as stream:
+            n_written = 0
+            with records.replacing(_file_name(shard)) as stream:
                 for run in runs:
                     ids, offsets = encoder.encode(run["text"], end_id)
                     n_bytes = np.diff(offsets) * id_width + PREFIX.itemsize + FRAME_BYTES
@@ -81,7 +80,6 @@ def write_token_records(
                     }
                     stream.write(join_frames(_serialize(run["doc_id"], ids, offsets, id_width)))
                     n_written += len(ids)
-            records.system.move(hidden, _file(records, shard))
 
     entries = materialize(map_batches(shard_in_order(docs, shard_bytes), write_shards, ENTRY_SCHEMA), "entries")
     # One row per shard, of which there are at most shards.MOST_SHARDS.
@@ -114,8 +112,8 @@ def read_token_records(spark: SparkSession, folder: str, shuffle_seed: int | Non
     return map_batches(wanted.sortWithinPartitions(*order), fetch, f"doc_id long, start long, {ID_COLUMNS}")
 
 
-def _file(records: Folder, shard: int) -> str:
-    return f"{records.path}/part-{shard:06d}.tokens"
+def _file_name(shard: int) -> str:
+    return f"part-{shard:06d}.tokens"
 
 
 def _serialize(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, id_width: int) -> pa.Array:
@@ -145,7 +143,7 @@ def _read_frames(records: Folder, entries: pa.RecordBatch) -> np.ndarray:
     bounds = offsets_of(sizes)[np.r_[firsts, len(sizes)]]
     data = np.zeros(bounds[-1], np.uint8)
     for shard in np.unique(shards):
-        with records.system.open_input_file(_file(records, shard)) as file:
+        with records.system.open_input_file(f"{records.path}/{_file_name(shard)}") as file:
             for run in np.flatnonzero(shards[firsts] == shard):
                 found = file.read_at(bounds[run + 1] - bounds[run], offsets[firsts[run]])
                 data[bounds[run] : bounds[run] + len(found)] = np.frombuffer(found, np.uint8)
