@@ -3,6 +3,6 @@
 MLlib's forest makes every row dense, at four bytes for each term of the vocabulary, and holds all its nodes
 in one process. Here rows stay sparse and the fitted forest is a table.
 
-``training`` and ``crowns`` have the Spark jobs that grow a forest, ``model`` those that apply it, and ``trees``
-the arithmetic that their tasks do on the rows they are sent. ``growth`` has the settings.
+``training``, ``crowns`` and ``branches`` have the Spark jobs that grow a forest, ``model`` those that apply it, and
+``trees`` the arithmetic that their tasks do on the rows they are sent. ``growth`` has the settings.
 """
