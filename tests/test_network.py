@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from riskloom.models import arrays
-from riskloom.models.network import checkpoints, inspection, training
+from riskloom.models.network import checkpoints, inspection, layers, training
 from riskloom.models.network.checkpoints import checkpoint_path
 from riskloom.models.network.history import Epoch, best_epoch, is_finished, next_rate
 from riskloom.models.network.layers import BatchPass
@@ -257,3 +257,20 @@ def test_mean_attention_is_the_mean_of_the_attention_matrices(table):
 def test_there_is_nothing_to_inspect_without_examples(table):
     for look in (inspection.feature_ablation, inspection.greedy_elimination, inspection.mean_attention):
         assert look(table([], EXAMPLE_SCHEMA), WEIGHTS).collect() == []
+
+
+def test_attention_is_computed_once_per_step_as_far_as_it_can_be_kept(monkeypatch):
+    computed, attention_row, inputs = [], layers._attention_row, made_up.inputs_of(ROWS[:16])
+    monkeypatch.setattr(layers, "_attention_row", lambda *given: computed.append(1) or attention_row(*given))
+
+    def step():
+        computed.clear()
+        batch = BatchPass(WEIGHTS, np.random.default_rng(1))
+        batch.logits(inputs)[1](np.ones((16, 2)))
+        return batch.gradients
+
+    gradients = step()
+    assert len(computed) == 2 * 6
+    monkeypatch.setattr(layers, "KEPT_ATTENTION_BYTES", 2 * 2 * 6 * 16 * 8)
+    assert_same_weights(step(), gradients)
+    assert len(computed) == 2 * (6 + 4)
