@@ -1,10 +1,12 @@
 """Arrays of numbers as delimited text, for systems without array columns."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.functions.literals import array_literal
 from riskloom.functions.numeric import parse_decimal
 
 # What stands between two numbers in the packed format.
@@ -16,6 +18,19 @@ def pack(values: Column, separator: str = SEPARATOR) -> Column:
     return F.array_join(values.cast("array<string>"), separator, "")
 
 
+def spell(values: Column, usual: Sequence[Sequence[float]]) -> Column:
+    """An array of doubles cast to text. That is slow, so the ``usual`` values of each position are cast only once."""
+    # Zero is left out, since a search cannot tell it from minus zero.
+    known = array_literal(([value for value in each if value] for each in usual), "array<double>")
+    texts = known.cast("array<array<string>>")
+
+    def text_of(value: Column, pos: Column) -> Column:
+        place = F.array_position(F.get(known, pos), value).cast("int") - 1
+        return F.coalesce(F.get(F.get(texts, pos), place), value.cast("string"))
+
+    return F.transform(values, text_of)
+
+
 def unpack(text: Column, separator: str = SEPARATOR) -> Column:
     """One element per piece, empty pieces too. A piece that is no finite number gives a null element."""
     return F.transform(F.split(text, re.escape(separator), -1), parse_decimal)
