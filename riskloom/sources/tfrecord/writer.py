@@ -28,6 +28,9 @@ Encoder = Callable[[pa.RecordBatch], pa.Array]
 OWN_SHARD = re.compile(rf"{SHARD_PREFIX}-([0-9]{{5,}})\.tfrecord")
 FOLDERS_AT_ONCE = 32
 
+# An optional column of examples: a running number that stays the same when a task is retried.
+TURN = "shard_turn"
+
 
 def shard_name(number: int) -> str:
     """The file name of a folder's shard, counting from 0."""
@@ -37,11 +40,16 @@ def shard_name(number: int) -> str:
 def write_examples(examples: DataFrame, root: str, folder: str, shards: int | None = SHARDS) -> None:
     """Make ``root/folder`` hold exactly these examples, dealt in turn to ``shards`` files.
 
-    With ``shards=None`` nothing is shuffled, and every partition that has rows becomes a shard.
+    With ``shards=None`` nothing is shuffled, and every partition that has rows becomes a shard. Examples that
+    come without a ``TURN`` are sorted first, so that a retried task deals them alike.
     """
     require_columns(examples, FIELDS)
-    typed = examples.select(*map(_as_stored, FIELDS))
-    dealt = typed.repartition(shards) if shards else typed
+    if shards and TURN in examples.columns:
+        typed = examples.select(*map(_as_stored, FIELDS), F.pmod(TURN, F.lit(shards)).cast("int").alias(TURN))
+        dealt = typed.repartitionById(shards, TURN).drop(TURN)
+    else:
+        typed = examples.select(*map(_as_stored, FIELDS))
+        dealt = typed.repartition(shards) if shards else typed
     placed = dealt.withColumns({"folder": F.lit(folder), "shard": F.spark_partition_id()})
     _write(placed, root, {folder: shards or 0}, encode_examples)
 

@@ -12,6 +12,7 @@ from riskloom.jobs import deliveries, prepare
 from riskloom.operators.feature_vectors import with_unpacked_vectors
 from riskloom.sources.shards import LARGEST_SHARD_BYTES, UnfinishedFolder, read_parquet_shards, shard_count
 from riskloom.sources.tables import register_table
+from riskloom.sources.tfrecord import writer
 from tests import made_up
 from tests.comparing import assert_same_rows, bag, plan_of
 from tests.made_up import FEATURES, LOAN_SCHEMA, PACKED_SCHEMA
@@ -124,3 +125,15 @@ def test_parquet_shards_are_even_although_most_rows_are_equal(spark, table, outp
 
 def test_large_sets_get_more_than_ten_shards():
     assert [shard_count(0), shard_count(25 * LARGEST_SHARD_BYTES), shard_count(10**15, 3)] == [10, 25, 3]
+
+
+def test_no_task_has_to_sort_its_examples_to_store_or_deal_them(spark, table, output, monkeypatch):
+    key, open_files, dealt = "spark.sql.maxConcurrentOutputFileWriters", [], []
+    store, write, before = prepare.write_table, writer._write, spark.conf.get(key)
+    monkeypatch.setattr(prepare, "write_table", lambda *given: open_files.append(spark.conf.get(key)) or store(*given))
+    monkeypatch.setattr(writer, "_write", lambda placed, *rest: dealt.append(placed) or write(placed, *rest))
+    loans = table(LOANS[:1] * 100, LOAN_SCHEMA).coalesce(1)
+    prepare.prepare_training_sets(loans, FEATURES, output, exports=["packed", "dataset"])
+    assert (open_files, spark.conf.get(key)) == (["4", "4"], before)
+    assert "RoundRobinPartitioning" not in plan_of(dealt[0])
+    assert bag(dealt[0], "shard") == {(shard,): 10 for shard in range(10)}
