@@ -6,9 +6,18 @@ from pyspark.ml.linalg import SparseVector
 from riskloom.jobs.app_risk import fit_vocabulary
 from riskloom.operators.class_codes import decode, encode, fit_classes
 from riskloom.operators.term_reports import vocabulary_sizes
-from riskloom.operators.tfidf import Vocabulary, ml_vector, term_counts, tfidf, tfidf_columns, tfidf_vectors
+from riskloom.operators.tfidf import (
+    VOCABULARY_SCHEMA,
+    Vocabulary,
+    ml_vector,
+    term_counts,
+    tfidf,
+    tfidf_columns,
+    tfidf_lists,
+    tfidf_vectors,
+)
 from tests import brute_force, made_up
-from tests.comparing import bag
+from tests.comparing import bag, plan_of
 
 USERS = made_up.users(200)
 TEXTS = [text for _, text, _ in USERS]
@@ -48,6 +57,30 @@ def test_weights_are_the_same_however_many_terms_fit_a_broadcast(
         assert {TERMS[index]: value for index, value in zip(indices, values)} == pytest.approx(EXPECTED[user])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 1000, 0])
+def test_the_matrix_reads_each_text_once_and_has_the_listed_weights_exactly(
+    table, vocabulary, configure, broadcast_bytes
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    shared_ids = [*LATER[:9], (-5, "chat save1 save1", None), (None, "chat", None), (None, " ".join(TERMS * 3), None)]
+    docs = table([*LATER, *shared_ids, (-7, None, None)], made_up.USER_SCHEMA).repartition(2)
+    measured = Vocabulary.measure(vocabulary.terms, broadcast_bytes)
+    vectors = tfidf_vectors(docs, ["user_id"], "applist", measured)
+    assert plan_of(vectors).count("regexp_extract_all") == 1
+    assert "Generate" not in plan_of(vectors)
+    found = [(user, list(zip(indices, values))) for user, _, indices, values in vectors.collect()]
+    listed = tfidf_lists(docs, ["user_id"], "applist", measured, "idx").collect()
+    assert len(found) == len(listed) and dict(found) == dict(listed)
+
+
+def test_a_term_that_reads_like_the_hash_of_an_id_stays_out_of_that_document(table):
+    docs = table([(1, "chat")], "id int, text string")
+    lookalike = docs.selectExpr("string(xxhash64(id))").first()[0]
+    terms = table([(lookalike, 0, 1, 2.0), ("chat", 1, 2, 1.0)], VOCABULARY_SCHEMA)
+    assert tfidf_vectors(docs, ["id"], "text", Vocabulary(terms, 2, common_from=2)).collect() == [(1, 2, [1], [1.0])]
+
+
 def test_the_matrix_as_mllib_vectors_and_as_columns(later, vocabulary):
     rows = dict(tfidf_vectors(later, ["user_id"], "applist", vocabulary).select("user_id", ml_vector()).collect())
     assert rows[-6] == SparseVector(len(TERMS), [], [])
