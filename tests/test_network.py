@@ -1,5 +1,6 @@
 """The two-label network: its arithmetic, its training rules, and training across stops and lost tasks."""
 
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
@@ -274,3 +275,33 @@ def test_attention_is_computed_once_per_step_as_far_as_it_can_be_kept(monkeypatc
     monkeypatch.setattr(layers, "KEPT_ATTENTION_BYTES", 2 * 2 * 6 * 16 * 8)
     assert_same_weights(step(), gradients)
     assert len(computed) == 2 * (6 + 4)
+
+
+def test_the_way_back_through_a_tower_layer_copies_no_whole_batch():
+    rng, weights = np.random.default_rng(0), fresh_weights(Architecture(), 3, seed=0)
+    batch = BatchPass(weights, rng, tower_dropout=0.5)
+    first_layer = batch._tower("t1")[1:4]
+    outputs, backward = layers._chain(rng.normal(size=(28, 1024)).astype(np.float32), first_layer)
+    gradient = rng.normal(size=outputs.shape).astype(np.float32)
+    tracemalloc.start()
+    try:
+        backward(gradient)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < gradient.nbytes / 2
+
+
+@pytest.mark.parametrize("block_bytes", [1, 700])
+def test_the_size_of_the_blocks_changes_no_bit_of_a_training_step(monkeypatch, block_bytes):
+    def step():
+        batch = BatchPass(WEIGHTS, np.random.default_rng(1), attention_dropout=0.2, tower_dropout=0.5)
+        logits, backward = batch.logits(made_up.inputs_of(ROWS[:37]).astype(np.float32))
+        backward(logits)
+        optimizer = np.pad([np.concatenate([each.ravel() for each in WEIGHTS.values()])], [(0, 2), (0, 0)])
+        training._adam_step(optimizer, np.concatenate([batch.gradients[name].ravel() for name in WEIGHTS]), 1e-3, 1)
+        return batch.moments | {"optimizer": optimizer}
+
+    in_one_block = step()
+    monkeypatch.setattr(arrays, "BLOCK_BYTES", block_bytes)
+    assert_same_weights(step(), in_one_block)
