@@ -305,3 +305,12 @@ def test_the_size_of_the_blocks_changes_no_bit_of_a_training_step(monkeypatch, b
     in_one_block = step()
     monkeypatch.setattr(arrays, "BLOCK_BYTES", block_bytes)
     assert_same_weights(step(), in_one_block)
+
+
+def test_scoring_builds_no_attention_rows_and_is_right_for_inputs_of_any_size(monkeypatch):
+    monkeypatch.setattr(layers, "_attention_row", lambda *_: pytest.fail("an attention row was built"))
+    weights = {name: tensor.astype(float) for name, tensor in WEIGHTS.items()}
+    inputs = made_up.inputs_of(ROWS[:60]) * np.logspace(-3, 6, 60)[:, None]
+    together = predict(weights, inputs)
+    np.testing.assert_allclose(together, brute_force.network(WEIGHTS, inputs)[0], rtol=1e-9, atol=1e-12)
+    np.testing.assert_array_equal(together, np.vstack([predict(weights, row[None]) for row in inputs]))
